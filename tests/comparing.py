@@ -40,10 +40,9 @@ def duck_records(data_dir: str, sql: str) -> list[dict]:
     return _plain(duck(data_dir, sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Equal columns and equal rows in any order. Doubles may differ in their last few digits only."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert found.column_names == wanted.column_names
     assert [_kind(column.type) for column in found.schema] == [_kind(column.type) for column in wanted.schema]
     assert found.num_rows == wanted.num_rows

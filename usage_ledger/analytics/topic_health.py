@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from usage_ledger.functions.json_values import json_type, with_json_object
+from usage_ledger.functions.json_values import json_type, variant_kind, with_json_object
 from usage_ledger.functions.numeric import sum_usd, sum_usd_if, zero_if_null
 from usage_ledger.functions.times import MINUTE, day_start, period_number
 from usage_ledger.operators.codec import decode_events, payload_text
@@ -41,16 +41,16 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     shapes = (
         objects.select(
             F.map_keys("fields").alias("names"),
-            F.transform(F.map_values("fields"), json_type).alias("types"),
+            F.transform(F.map_values("fields"), variant_kind).alias("kinds"),
             F.col("appended_at").alias("first_seen"),
             F.col("appended_at").alias("last_seen"),
         )
-        .groupBy("names", "types")
+        .groupBy("names", "kinds")
         .agg(F.count("*").alias("messages"), *seen)
     )
     missing = F.array_except(F.lit(list(EVENT_FIELDS)), "names")
     names = F.concat("names", missing)
-    types = F.concat("types", F.array_repeat(F.lit("missing"), F.size(missing)))
+    types = F.concat(F.transform("kinds", json_type), F.array_repeat(F.lit("missing"), F.size(missing)))
     # Of a name that comes twice in one object, the last counts.
     is_last = F.array_position(F.reverse("names"), F.col("field.names")) == F.size("names") - F.col("position")
     return (

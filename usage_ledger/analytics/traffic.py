@@ -5,12 +5,12 @@ Request bodies never cross a shuffle. Where calls are compared by body, a digest
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.json_values import json_int
 from usage_ledger.functions.names import digest
-from usage_ledger.functions.numeric import sum_usd, sum_usd_if, total_tokens
+from usage_ledger.functions.numeric import sum_usd, sum_usd_if, total_tokens, zero_if_null
 from usage_ledger.functions.times import DAY, day_start, duration, hour_start
 from usage_ledger.operators.marts import PAIR
 from usage_ledger.operators.metering import (
@@ -168,11 +168,17 @@ def peak_token_rate(staged: DataFrame, span_s: int = 60) -> DataFrame:
         raise ValueError("the span must be between a second and a day")
     seconds = staged.groupBy(*PAIR, "event_at").agg(F.sum(total_tokens()).alias("tokens"), F.count("*").alias("calls"))
     own_day, day_reached = day_start("event_at"), day_start(F.col("event_at") + duration(timedelta(seconds=span_s - 1)))
-    span = Window.partitionBy("event_date", *PAIR).orderBy(F.unix_seconds("event_at")).rangeBetween(1 - span_s, 0)
+    by_second = Window.partitionBy("event_date", *PAIR).orderBy(F.unix_seconds("event_at"))
+
+    def over_span(column: str) -> Column:
+        """A difference of two running totals, which unlike a sliding frame isn't added up anew for each row."""
+        before_span = F.sum(column).over(by_second.rangeBetween(Window.unboundedPreceding, -span_s))
+        return F.sum(column).over(by_second) - zero_if_null(before_span)
+
     peak = F.min(F.struct((-F.col("tokens")).alias("depth"), "event_at"))
     return (
         seconds.withColumn("event_date", F.explode(F.array_distinct(F.array(own_day, day_reached))))
-        .withColumns({"tokens": F.sum("tokens").over(span), "calls": F.sum("calls").over(span)})
+        .withColumns({"tokens": over_span("tokens"), "calls": over_span("calls")})
         .where(F.col("event_at") >= F.col("event_date"))
         .groupBy("event_date", *PAIR)
         .agg(

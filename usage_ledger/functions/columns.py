@@ -1,6 +1,6 @@
-"""Accepting a column either as an expression or by name."""
+"""Small helpers for building with columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -8,3 +8,12 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for an expression that must be computed only once per row.
+
+    The optimiser pushes a filter beneath a projection by copying the expressions that it uses, once
+    per use. It can't do that to the output of a generator, so the value passes through one.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))

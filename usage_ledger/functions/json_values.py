@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.functions.columns import ColumnOrName, as_column
+from usage_ledger.functions.columns import ColumnOrName, as_column, with_costly_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -14,15 +14,13 @@ def with_json_object(df: DataFrame, name: str, text: ColumnOrName, data_type: st
     A field of the wrong type becomes null and leaves the others intact.
 
     ``from_json`` alone stops at the first closing brace and gives the same row for ``{}`` as for
-    garbage. Read as the only item of a list that must then close, the text has to be one whole
-    object. The result passes through a generator, which keeps later filters from being pushed
-    beneath it and parsing the text again.
+    garbage. Read as the only item of a list that must then close, the text has to be one whole object.
     """
     framed = F.concat(F.lit('{"items":['), as_column(text), F.lit('],"closed":true}'))
     parsed = F.from_json(framed, f"items array<{data_type}>, closed boolean", _STRICT)
     items, closed = F.col("_framed.items"), F.col("_framed.closed")
     return (
-        df.withColumn("_framed", F.explode(F.array(parsed)))
+        with_costly_column(df, "_framed", parsed)
         .withColumn(name, F.when(closed & (F.size(items) == 1), F.get(items, 0)))
         .drop("_framed")
     )
@@ -33,14 +31,12 @@ def json_int(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type == "VOID", "null")
-        .when(spark_type.startswith("OBJECT"), "object")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+def variant_kind(value: Column) -> Column:
+    """A short code for a variant's type that is the same for all objects, all arrays and all decimals."""
+    return F.substring(F.schema_of_variant(value), 1, 3)
+
+
+def json_type(kind: Column) -> Column:
+    """The JSON type that a ``variant_kind`` stands for."""
+    others = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
+    return F.coalesce(*(F.when(kind == code, name) for code, name in others.items()), F.lit("number"))

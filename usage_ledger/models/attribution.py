@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from usage_ledger.functions.names import is_known
 from usage_ledger.functions.times import instant, utc_date, week_start
-from usage_ledger.models.backoff import best_answer, on_each_rung
+from usage_ledger.models.backoff import on_each_rung, with_best_answer
 from usage_ledger.operators.staging import each_id_once
 
 # The user says most, and their calls of the same week say more still, because users change teams.
@@ -45,7 +45,7 @@ def team_attribution_model(staged: DataFrame, train_before: date) -> DataFrame:
     confidence = F.max("weight") / F.sum("weight") * F.sum("calls") / (F.sum("calls") + 1)
     answers = votes.groupBy("context").agg(F.struct(winner.alias("team"), confidence.alias("confidence")).alias("answer"))
 
-    return best_answer(calls.where(~F.col("trains")), ["id", "team"], _LADDER, answers).select(
+    return with_best_answer(each_id_once(calls.where(~F.col("trains")), *evidence), _LADDER, answers).select(
         "id",
         F.when(F.col("team").isNull(), "unattributed").otherwise("test").alias("split_name"),
         F.col("team").alias("actual_team"),

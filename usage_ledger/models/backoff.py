@@ -15,21 +15,26 @@ from usage_ledger.operators.joins import lookup_side
 Ladder = Sequence[Sequence[str]]
 
 
-def on_each_rung(df: DataFrame, ladder: Ladder) -> DataFrame:
-    """Each row once per rung that applies to it, with the ``rung`` and a ``context`` key for its values there."""
-    keys = [
+def _contexts(ladder: Ladder) -> list[Column]:
+    """Per rung, a key for a row's values there; null where the rung doesn't apply."""
+    return [
         F.when(
             reduce(Column.__and__, (F.col(column).isNotNull() for column in columns), F.lit(True)),
             F.xxhash64(F.lit(rung), *columns),
         )
         for rung, columns in enumerate(ladder)
     ]
-    return df.select("*", F.posexplode(F.array(*keys)).alias("rung", "context")).where(F.col("context").isNotNull())
 
 
-def best_answer(df: DataFrame, keep: Sequence[str], ladder: Ladder, answers: DataFrame) -> DataFrame:
-    """The distinct rows of ``keep`` with the ``answer`` of their most specific ``context``; null if none has one."""
-    matched = on_each_rung(df, ladder).join(lookup_side(answers.select("context", "answer")), "context", "left")
-    return matched.groupBy(*keep).agg(
-        F.min_by("answer", F.when(F.col("answer").isNotNull(), F.col("rung"))).alias("answer")
-    )
+def on_each_rung(df: DataFrame, ladder: Ladder) -> DataFrame:
+    """Each row once per rung that applies to it, with the ``context`` that it has there."""
+    return df.withColumn("context", F.explode(F.array(*_contexts(ladder)))).where(F.col("context").isNotNull())
+
+
+def with_best_answer(df: DataFrame, ladder: Ladder, answers: DataFrame) -> DataFrame:
+    """Add the ``answer`` of each row's most specific ``context`` that has one; null if none has."""
+    lookup = lookup_side(answers.select("context", "answer"))
+    found = df
+    for rung, context in enumerate(_contexts(ladder)):
+        found = found.join(lookup.toDF(f"_context_{rung}", f"_answer_{rung}"), context == F.col(f"_context_{rung}"), "left")
+    return found.select(*df.columns, F.coalesce(*(f"_answer_{rung}" for rung in range(len(ladder)))).alias("answer"))

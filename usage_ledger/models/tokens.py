@@ -9,7 +9,7 @@ from usage_ledger.functions.json_values import json_int
 from usage_ledger.functions.names import clean_name
 from usage_ledger.functions.numeric import zero_if_null
 from usage_ledger.functions.times import instant
-from usage_ledger.models.backoff import best_answer, on_each_rung
+from usage_ledger.models.backoff import on_each_rung, with_best_answer
 from usage_ledger.models.regression import fit_plane
 from usage_ledger.operators.metering import metered_log
 from usage_ledger.session import materialize
@@ -64,9 +64,11 @@ def precall_token_estimate(calls: DataFrame, rates: DataFrame, train_before: dat
         .agg(F.percentile_approx("output_tokens", 0.5, 1_000).alias("answer"), F.count("*").alias("examples"))
         .where(F.col("examples") >= _MIN_EXAMPLES)
     )
-    shown = ["call_id", "model", "input_tokens", "output_tokens"]
-    return best_answer(sizes.where(~earlier), [*shown, "characters", "messages", "max_tokens"], _LADDER, usual_output).select(
-        *shown,
+    return with_best_answer(sizes.where(~earlier), _LADDER, usual_output).select(
+        "call_id",
+        "model",
+        "input_tokens",
+        "output_tokens",
         F.greatest(predicted_input, F.lit(0.0)).alias("predicted_input_tokens"),
         F.least(F.greatest("answer", F.lit(0)), "max_tokens").cast("double").alias("predicted_output_tokens"),
     )

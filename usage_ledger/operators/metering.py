@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usage_ledger.functions.columns import with_costly_column
 from usage_ledger.functions.json_values import json_int, with_json_object
 from usage_ledger.functions.names import UNKNOWN
 from usage_ledger.functions.numeric import zero_if_null
@@ -75,20 +76,20 @@ def extract_usage(calls: DataFrame) -> DataFrame:
     is there but no 32-bit integer; ``usage_complete`` is true if both counts are stated.
     """
     usage, upstream_id = F.col("response.usage"), F.col("response.id")
-    stated = calls.withColumn("_counts", usage.try_cast("struct<prompt_tokens variant, completion_tokens variant>"))
-    prompt, completion = F.col("_counts.prompt_tokens"), F.col("_counts.completion_tokens")
-    counted = stated.withColumns({"input_tokens": json_int(prompt), "output_tokens": json_int(completion)})
-    has_input, has_output = F.col("input_tokens").isNotNull(), F.col("output_tokens").isNotNull()
-    counts_readable = F.col("_counts").isNotNull() & (prompt.isNull() | has_input) & (completion.isNull() | has_output)
+    stated = with_costly_column(calls, "_stated", usage.try_cast("struct<prompt_tokens variant, completion_tokens variant>"))
+    prompt, completion = F.col("_stated.prompt_tokens"), F.col("_stated.completion_tokens")
+    counted = with_costly_column(stated, "_counts", F.array(json_int(prompt), json_int(completion)))
+    sent, made = F.col("_counts")[0], F.col("_counts")[1]
+    counts_readable = (prompt.isNull() | sent.isNotNull()) & (completion.isNull() | made.isNotNull())
     return counted.withColumns(
         {
-            "usage_readable": usage.isNull() | counts_readable,
-            "usage_complete": has_input & has_output,
-            "input_tokens": zero_if_null("input_tokens"),
-            "output_tokens": zero_if_null("output_tokens"),
+            "usage_readable": usage.isNull() | (F.col("_stated").isNotNull() & counts_readable),
+            "usage_complete": sent.isNotNull() & made.isNotNull(),
+            "input_tokens": zero_if_null(sent),
+            "output_tokens": zero_if_null(made),
             "request_id": F.when(upstream_id.isNull(), "").otherwise(upstream_id.cast("string")),
         }
-    ).drop("_counts")
+    ).drop("_stated", "_counts")
 
 
 def call_latency(calls: DataFrame) -> DataFrame:

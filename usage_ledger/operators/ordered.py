@@ -47,6 +47,11 @@ def _sliced(df: DataFrame, sort_keys: Sequence[ColumnOrName]) -> DataFrame:
     return materialize(df.repartitionByRange(*sort_keys).withColumn(_SLICE, F.spark_partition_id()))
 
 
+def _task_per_slice(rows: DataFrame) -> DataFrame:
+    """Partition for a window within slices. Hashing the numbers would give some tasks several and others none."""
+    return rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), _SLICE)
+
+
 def with_previous(df: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the last non-null ``value`` before each row in its group; null if there is none.
 
@@ -78,7 +83,8 @@ def with_previous(df: DataFrame, name: str, value: Column, keys: Sequence[str],
 
     earlier_rows = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumn(name, F.last(own, ignorenulls=True).over(earlier_rows))
+        _task_per_slice(rows)
+        .withColumn(name, F.last(own, ignorenulls=True).over(earlier_rows))
         # One row per slice, so no more rows than the shuffle has partitions.
         .join(F.broadcast(carried), _SLICE)
         .withColumn(name, F.coalesce(name, F.when(group == F.col("_group"), F.col("_carried"))))
@@ -95,7 +101,7 @@ def with_running(
     carried = _carry_within_groups(per_slice, totals, keys) if keys else _carry_across_table(per_slice, totals)
 
     so_far = Window.partitionBy(_SLICE, *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = rows.withColumns({name: t.aggregate(t.value).over(so_far) for name, t in totals.items()})
+    local = _task_per_slice(rows).withColumns({name: t.aggregate(t.value).over(so_far) for name, t in totals.items()})
     return join_null_safe(local, carried, [_SLICE, *keys], "left").select(
         *df.columns,
         *(

@@ -9,9 +9,10 @@ from usage_ledger.analytics.hygiene import TEAM_MEMORY, missing_team_sources
 from usage_ledger.analytics.topic_health import triage_messages
 from usage_ledger.functions.times import whole_quotient
 from usage_ledger.operators.codec import to_event_rows
+from usage_ledger.operators.joins import lookup_side
 from usage_ledger.plans.refresh import Refresh, gated_refresh
 from usage_ledger.session import materialize, run_together
-from usage_ledger.sources.versioned import VersionedTable, days_in
+from usage_ledger.sources.versioned import VersionedTable
 from usage_ledger.sources.warehouse import Warehouse
 
 # The stored columns whose nulls fail a check, and the reason given for each.
@@ -75,19 +76,14 @@ def backfill_attribution(spark: SparkSession, table: VersionedTable, memory: tim
     """Give the events of a ``store_for_repair`` table that lack a team the team their user last called for.
 
     Returns every event that came without a team, with what it was given. A repaired event is never
-    a source for another, so a second run finds the same and writes nothing. Only days with a new
-    repair are rewritten.
+    a source for another, so a second run finds the same and writes nothing.
     """
     stored = table.read(spark)
     repaired = F.col("source_id").isNotNull()
     found = materialize(missing_team_sources(stored.withColumn("team", F.when(~repaired, F.col("team"))), memory))
-    fills = found.where(repaired).join(stored.where(repaired), ["id", "source_id"], "left_anti")
-    if days := days_in(fills, "event_at"):
-        fills = fills.select("id", "filled_team", F.col("source_id").alias("filled_from"))
-        table.replace_days(
-            table.read(spark, days)
-            .join(fills, "id", "left")
-            .withColumns({"team": F.coalesce("filled_team", "team"), "source_id": F.coalesce("filled_from", "source_id")})
-            .select(*stored.columns)
-        )
+    new = found.where(repaired).join(stored.where(repaired), ["id", "source_id"], "left_anti")
+    fills = lookup_side(new.select("id", "filled_team", F.col("source_id").alias("filled_from")))
+    if not fills.isEmpty():
+        mended = {"team": F.coalesce("filled_team", "team"), "source_id": F.coalesce("filled_from", "source_id")}
+        table.replace(stored.join(fills, "id", "left").withColumns(mended).select(*stored.columns))
     return found

@@ -1,42 +1,45 @@
-"""Choosing a database from the session's settings."""
+"""Database tables named by the session's settings, and an embedded database for trials.
+
+The settings ``spark.usage_ledger.jdbc.*`` hold ``url`` and any of Spark's JDBC options, such as
+``user`` and ``password``, so that no connection detail lives in code.
+"""
 
 from pyspark.sql import SparkSession
 
-from usage_ledger.session import new_run_folder
 from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import JdbcTable
 
 SETTINGS_PREFIX = "spark.usage_ledger.jdbc."
+EVENT_TABLE = "inference_events"
+WINDOW_TABLE = "minute_cost_windows"
 
 
-def configured_database(spark: SparkSession) -> JdbcTable:
-    """The event table that the settings ``spark.usage_ledger.jdbc.*`` name.
+def has_database(spark: SparkSession) -> bool:
+    return spark.conf.get(f"{SETTINGS_PREFIX}url", None) is not None
 
-    They are ``url``, ``table`` and any of Spark's JDBC options, such as ``user`` and ``password``.
-    Without a ``url`` the table is in a new embedded database, which serves one machine only.
-    """
-    options = {
-        key.removeprefix(SETTINGS_PREFIX): value
-        for key, value in spark.conf.getAll.items()
-        if key.startswith(SETTINGS_PREFIX)
-    }
-    name = options.pop("table", "inference_events")
-    if "url" not in options:
-        return embedded_table(spark, new_run_folder(spark, "database"), name)
-    return JdbcTable(options.pop("url"), name, options, split_on="id")
-
-
-def embedded_table(spark: SparkSession, path: str, name: str) -> JdbcTable:
+
+def database_table(spark: SparkSession, name: str, split_on: str | None = None) -> JdbcTable:
+    """A table of the configured database."""
+    if not has_database(spark):
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url to the database's JDBC address")
+    settings = spark.conf.getAll.items()
+    options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
+    return JdbcTable(options.pop("url"), name, options, split_on)
+
+
+def embedded_table(spark: SparkSession, path: str, name: str, split_on: str | None = None) -> JdbcTable:
     """A table in the Derby database that ships with Spark, kept under ``path``.
 
     It runs inside the application's process and opens no port, so executors in other processes
     can't reach it. Use it for trials and tests, and a database server on a cluster.
     """
     folder = Folder(spark, path)
+    if folder.scheme != "file":
+        raise RuntimeError(f"an embedded database needs a mounted folder; set {SETTINGS_PREFIX}url instead")
     folder.create()
     local_path = path.removeprefix("file://").removeprefix("file:")
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.file", f"{local_path}/derby.log")
     # Spark stores text there as CLOB, which Derby can't compare, so filters stay in Spark.
     options = {"pushDownPredicate": "false", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    return JdbcTable(f"jdbc:derby:{local_path}/events;create=true", name, options, split_on="id")
+    return JdbcTable(f"jdbc:derby:{local_path}/events;create=true", name, options, split_on)

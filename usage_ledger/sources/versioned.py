@@ -92,8 +92,9 @@ class VersionedTable:
             rows.write.parquet(f"{self.path}/{data}")
             return {_WHOLE_TABLE: data}
         day = F.coalesce(utc_date(self.day_of).cast("string"), F.lit(_NO_DAY))
-        # Rebalancing gives a small day one file and spreads a large day over many tasks.
-        by_day = rows.withColumn(DAY_PARTITION, day).hint("rebalance", DAY_PARTITION)
+        # Tables stored by day are aggregates, so one task and one file can hold a day.
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        by_day = rows.withColumn(DAY_PARTITION, day).repartition(tasks, DAY_PARTITION)
         by_day.write.partitionBy(DAY_PARTITION).parquet(f"{self.path}/{data}")
         written = Folder(rows.sparkSession, self.path).names(data)
         return {name.removeprefix(f"{DAY_PARTITION}="): f"{data}/{name}" for name in written}

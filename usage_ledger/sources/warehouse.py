@@ -2,7 +2,10 @@
 
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from usage_ledger.schemas import INGESTED_EVENT, MINUTE_WINDOW
+from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import ParquetTable
 from usage_ledger.sources.versioned import VersionedTable
 
@@ -29,3 +32,12 @@ class Warehouse:
     def table(self, name: str, day_of: str | None = None) -> VersionedTable:
         """A mart or other table that its job replaces."""
         return VersionedTable(f"{self.root}/{name}", day_of)
+
+    def register_views(self, spark: SparkSession) -> list[str]:
+        """Expose the two ingested tables and every published one to SQL, as they are now. Returns the names."""
+        published = {name: self.table(name) for name in Folder(spark, self.root).names()}
+        tables = {name: table for name, table in published.items() if table.exists(spark)}
+        tables |= {"event_table": self.events, "window_table": self.minute_windows}
+        for name, table in tables.items():
+            table.read(spark).createOrReplaceTempView(name)
+        return sorted(tables)

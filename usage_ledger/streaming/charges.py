@@ -10,6 +10,7 @@ from usage_ledger.functions.names import has_request_id
 from usage_ledger.functions.numeric import to_units
 from usage_ledger.functions.times import duration, period_number, whole_quotient
 from usage_ledger.operators.staging import stage_events
+from usage_ledger.session import default_settings
 from usage_ledger.sources.tables import Table
 from usage_ledger.streaming.runner import StreamRun, counting_rows, start_stream
 
@@ -74,4 +75,7 @@ def start_charge_match(
 ) -> StreamingQuery:
     """Append each match as soon as both of its sides have arrived."""
     matches = match_charges(events, charges, allowed_lateness=allowed_lateness)
-    return start_stream(events.sparkSession, target.stream_writer(counting_rows(matches)), run, "charge_match")
+    spark = events.sparkSession
+    # Every row enters three state stores, and keeping count of their sizes would add a lookup to each write.
+    with default_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}):
+        return start_stream(spark, target.stream_writer(counting_rows(matches)), run, "charge_match")
