@@ -176,11 +176,12 @@ def audit_sample(staged: DataFrame, size: int = 500, seed: int = 1) -> DataFrame
     Thompson). A call's draw is a hash of its id and the seed, so it doesn't depend on row order,
     partitioning or retried tasks.
     """
-    calls = each_id_once(staged.where(F.col("cost_usd") > 0), "team", "model", "cost_usd")
-    probability = F.least(F.lit(1.0), size * F.col("cost_usd") / calls.agg(sum_usd()).scalar())
+    paid = staged.where(F.col("cost_usd") > 0)
+    total = each_id_once(paid, "cost_usd").agg(sum_usd()).scalar()
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / float(1 << 53)
     return (
-        calls.withColumn("inclusion_probability", probability)
+        paid.withColumn("inclusion_probability", F.least(F.lit(1.0), size * F.col("cost_usd") / total))
         .where(draw < F.col("inclusion_probability"))
+        .transform(each_id_once, "team", "model", "cost_usd", "inclusion_probability")
         .withColumn("weighted_cost_usd", F.col("cost_usd") / F.col("inclusion_probability"))
     )

@@ -12,7 +12,7 @@ from usage_ledger.operators.codec import decode_events, payload_text
 from usage_ledger.operators.ordered import running_max, with_running
 from usage_ledger.operators.staging import event_time
 from usage_ledger.schemas import EVENT_FIELDS
-from usage_ledger.session import materialize
+from usage_ledger.session import default_settings, materialize
 
 # The fields without which an event can't be billed, in the order in which they are reported.
 REQUIRED_FIELDS = {"event_ts": "no_time", "team": "no_team", "cost_usd": "no_cost", "model": "no_model"}
@@ -36,18 +36,21 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
 
     Payloads come in few shapes, so they are counted by shape first and only the shapes are unpacked.
     """
-    objects = with_json_object(messages, "fields", payload_text(), "map<string, variant>").where(F.col("fields").isNotNull())
+    parsed = with_json_object(messages, "fields", payload_text(), "map<string, variant>")
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    shapes = (
-        objects.select(
-            F.map_keys("fields").alias("names"),
-            F.transform(F.map_values("fields"), variant_kind).alias("kinds"),
-            F.col("appended_at").alias("first_seen"),
-            F.col("appended_at").alias("last_seen"),
+    # Spark would otherwise reject a whole payload for a name that is repeated in one of its nested objects.
+    with default_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        shapes = materialize(
+            parsed.where(F.col("fields").isNotNull())
+            .select(
+                F.map_keys("fields").alias("names"),
+                F.transform(F.map_values("fields"), variant_kind).alias("kinds"),
+                F.col("appended_at").alias("first_seen"),
+                F.col("appended_at").alias("last_seen"),
+            )
+            .groupBy("names", "kinds")
+            .agg(F.count("*").alias("messages"), *seen)
         )
-        .groupBy("names", "kinds")
-        .agg(F.count("*").alias("messages"), *seen)
-    )
     missing = F.array_except(F.lit(list(EVENT_FIELDS)), "names")
     names = F.concat("names", missing)
     types = F.concat(F.transform("kinds", json_type), F.array_repeat(F.lit("missing"), F.size(missing)))

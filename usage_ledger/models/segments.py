@@ -45,8 +45,11 @@ def user_segments(staged: DataFrame, segments: int = 5, seed: int = 1) -> DataFr
         f"z_{name}": (value - mean) / deviation if deviation else F.lit(0.0)
         for name, value, mean, deviation in zip(_MEASURES, logs, means, deviations, strict=True)
     }
-    points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(profiles.withColumns(coordinates))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    placed = profiles.withColumns(coordinates)
+    points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(placed)
+    # The fit fails unless its seeding finds as many different points as there are clusters.
+    clusters = placed.select(*coordinates).distinct().limit(segments).count()
+    model = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=0.01).fit(points)
     centres = model.clusterCenters()
     lightest_first = sorted(range(len(centres)), key=lambda cluster: centres[cluster][0])
     segment = F.array_position(F.lit(lightest_first), F.col("prediction")) - 1
