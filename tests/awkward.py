@@ -23,11 +23,14 @@ PROVIDERS = ["openai", "openai", "OpenAI", "anthropic", "xai", "groq", "unknown"
 COSTS = [0.0, 0.005, 0.005, 0.01, 0.0025, 0.00000001, 0.00000005, -0.005, 0.1, 0.2, 0.33333333, None]
 LATENCIES = [0.0, -41.5, 499.99, 500.0, 500.01, 2000.0, 2000.01, 100.5, 101.5, 30_000.0, None]
 TOKENS = [0, 1, 5, 5, 100, 1_000, 2_000_000_000, None]
+HEADER_VALUES = {"x-team": ["data"] * 30 + TEAMS, "x-user-id": ["svc"] * 30 + USERS, "x-feature": FEATURES}
 
 # Times cluster just before and after these instants, at the distances on which the jobs' rules turn.
 ANCHORS = [datetime(2025, *day, tzinfo=UTC) for day in [(2, 1), (2, 8), (2, 15), (3, 1), (3, 3), (3, 25), (3, 31, 22)]]
 STEPS_S = [0, 0, 0.001, 0.999, 1, 30, 59, 60, 61, 120, 300, 1_800, 1_801, 3_600, 7_200, 86_400]
 SHIFTS_H = [0, 0, 0, 0, 1, -1, 24, 48]
+DURATIONS_US = [-5, 0, 5, 15, 1_000, 10**6, 6 * 10**7, 4 * 10**9]
+CHARGE_DELAYS_S = [-60.000001, -60, -0.5, 0, 1.5, 86_400, 86_400.000001]
 
 BROKEN_PAYLOADS = [
     None,
@@ -60,10 +63,14 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
             prices("Unused", "9999", "0.00000001"),
         ],
         "rate_changes": [
-            prices(model, price, "0.002", change_id=number, effective_at=random.choice([*ANCHORS, None]))
-            for number, (model, price) in enumerate(
-                (random.choice(["gpt-a", "GPT-A", "unlisted"]), random.choice(["0.001", "0.000005", None])) for _ in range(25)
+            prices(
+                random.choice(["gpt-a", "GPT-A", "unlisted"]),
+                random.choice(["0.001", "0.000005", None]),
+                "0.002",
+                change_id=number,
+                effective_at=random.choice([*ANCHORS, None]),
             )
+            for number in range(25)
         ],
         "provider_charges": _charges(random, events),
         "budget_lines": [
@@ -154,7 +161,8 @@ def _calls(random: Random, size: int) -> list[dict]:
         request = {"model": pick(["gpt-a"] * 6 + MODELS), "messages": pick([sent] * 20 + [[], None])}
         if random.random() < 0.3:
             request["max_tokens"] = pick([64, 64, 0, -1, "64", 1.5, 3_000_000_000, None])
-        counts = {"prompt_tokens": pick([1, 5, 1_000]), "completion_tokens": pick([0, 1, 64] * 9 + ["5", 1.5, 2**31, None])}
+        completion_tokens = pick([0, 1, 64] * 9 + ["5", 1.5, 2**31, None])
+        counts = {"prompt_tokens": pick([1, 5, 1_000]), "completion_tokens": completion_tokens}
         response = {
             "id": pick(["up-1", "", 7, None]),
             "choices": pick([[{"message": reply, "finish_reason": pick(["stop", "length"])}]] * 15 + [[], None]),
@@ -164,7 +172,7 @@ def _calls(random: Random, size: int) -> list[dict]:
             del response[pick(list(response))]
         headers = [
             {"name": pick([name, name.title()]), "value": pick(values)}
-            for name, values in [("x-team", ["data"] * 30 + TEAMS), ("x-user-id", ["svc"] * 30 + USERS), ("x-feature", FEATURES)]
+            for name, values in HEADER_VALUES.items()
             for _ in range(pick([1, 1, 1, 1, 2, 0]))
         ] + pick([[], [], [], [{"name": "X-Model", "value": pick(["", *MODELS])}]])
         started_at = _moment(random)
@@ -176,7 +184,7 @@ def _calls(random: Random, size: int) -> list[dict]:
                 "status": pick([200] * 12 + [201, 299, 300, 199, 429, 429, 500, 599, 600, None]),
                 "response_body": pick([json.dumps(response)] * 40 + [None, "", "<html>", "{}"]),
                 "started_at": started_at,
-                "finished_at": started_at + timedelta(microseconds=pick([-5, 0, 5, 15, 1_000, 10**6, 6 * 10**7, 4 * 10**9])),
+                "finished_at": started_at + timedelta(microseconds=pick(DURATIONS_US)),
             }
         )
     return calls + random.sample(calls, size // 10) + [calls[0]] * 20
@@ -194,7 +202,7 @@ def _charges(random: Random, events: list[dict]) -> list[dict]:
                 "request_id": random.choice([event["request_id"]] * 9 + ["elsewhere"]),
                 "model": event["model"],
                 "amount_usd": None if amount is None else Decimal(f"{amount:.8f}"),
-                "charged_at": finished + timedelta(seconds=random.choice([-60.000001, -60, -0.5, 0, 1.5, 86_400, 86_400.000001])),
+                "charged_at": finished + timedelta(seconds=random.choice(CHARGE_DELAYS_S)),
             }
         )
     return charges + random.sample(charges, 30)

@@ -72,14 +72,14 @@ def hourly_series(*costs: float, **fields) -> list[dict]:
     return [event(hour * HOUR, cost_usd=float(cost), **fields) for hour, cost in enumerate(costs)]
 
 
-def message(payload: dict | str | bytes | None, offset: int | None = None, partition: int = 0, appended: float = 0) -> dict:
+def message(payload: dict | str | bytes | None, offset: int | None = None, partition: int = 0) -> dict:
     """A message that carries an event, or any text or bytes."""
     if isinstance(payload, dict):
         payload = json.dumps({name: payload[name] for name in EVENT_FIELDS})
     return {
         "topic_partition": partition,
         "topic_offset": next(_ids) if offset is None else offset,
-        "appended_at": utc(appended),
+        "appended_at": utc(0),
         "payload": payload.encode() if isinstance(payload, str) else payload,
     }
 
@@ -88,7 +88,7 @@ def messages(spark: SparkSession, *items: dict) -> DataFrame:
     return frame(spark, MESSAGE, list(items))
 
 
-def call(headers: dict | list | None = None, request=None, response=None, seconds: float = 0, took: float = 1, **fields) -> dict:
+def call(headers=None, request=None, response=None, seconds: float = 0, took: float = 1, **fields) -> dict:
     """A logged call that succeeded. A body is given as text, or as the fields that differ from the usual one."""
     usual_request = {"model": "gpt-4o", "messages": []}
     usual_response = {"id": "up-1", "usage": {"prompt_tokens": 1000, "completion_tokens": 500}}

@@ -34,7 +34,7 @@ def test_sketches_stay_small_and_accurate_for_many_users(spark):
         .withColumn("user_id", F.concat_ws("-", "id", "number"))
     )
     sketches = users.daily_user_sketches(crowd)
-    assert sketches.agg(F.max(F.octet_length("users"))).first()[0] < 10_000
+    assert sketches.agg(F.max(F.octet_length("users"))).first()[0] < 2**users.SKETCH_BITS + 100
     weekly = [count for _, count in tuples(users.approx_active_users(sketches), "event_date", "users_7d")]
     assert weekly == approx([50_000, 100_000, 100_000], rel=0.03)
 
@@ -45,7 +45,8 @@ def test_the_empty_name_is_a_user_and_null_is_not(spark):
 
 
 def test_latency_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    timed = f"SELECT * FROM ({specification('stage_events')}) SEMI JOIN (FROM inference_events WHERE latency_ms NOTNULL) USING (id)"
+    timed = """SELECT lower(trim(provider, ' ')) AS provider, lower(trim(model, ' ')) AS model, latency_ms
+               FROM inference_events WHERE event_ts NOTNULL AND latency_ms NOTNULL"""
     groups = defaultdict(list)
     for row in duck_records(data_dir, timed):
         for key in (("model", row["provider"], row["model"]), ("provider", row["provider"], None), ("all", None, None)):
@@ -63,13 +64,15 @@ def test_latency_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 def test_exact_percentiles_take_the_nearest_rank_and_skip_missing_latencies(spark):
     latencies = [-5.0, 0.0, *(1_000 + n / 100 for n in range(97)), 9_000.0, None]
-    percentiles = latency.latency_percentiles(stored(spark, *(event(latency_ms=value) for value in latencies)), (1, 2, 50, 99, 100))
+    events = stored(spark, *(event(latency_ms=value) for value in latencies))
+    percentiles = latency.latency_percentiles(events, (1, 2, 50, 99, 100))
     assert tuples(percentiles.drop("event_date", "model")) == [(100, -5, 0, 1_000.47, 1_000.96, 9_000, 9_000, 0.01)]
 
 
 def test_the_audit_sample_is_unbiased_and_depends_only_on_its_seed(spark, data_dir):
     events = staged_events(spark, data_dir)
-    costs = {row["id"]: row["cost_usd"] for row in duck_records(data_dir, specification("stage_events")) if row["cost_usd"] > 0}
+    rows = duck_records(data_dir, specification("stage_events"))
+    costs = {row["id"]: row["cost_usd"] for row in rows if row["cost_usd"] > 0}
     total = sum(costs.values())
     chances = {key: min(1, 500 * cost / total) for key, cost in costs.items()}
 

@@ -69,7 +69,8 @@ def test_efficiency_lists_a_model_without_output_last(raw):
 
 def test_anomalies_leave_out_a_null_team_and_list_the_newest_hour_first(raw):
     anomalies = records(marts.order_anomalies(marts.cost_anomalies(stage_events(raw))))
-    assert [(row["cost_ratio"], row["is_anomaly"]) for row in anomalies] == [(0.09, False), (1.55, False), (1.36, False)]
+    assert [row["cost_ratio"] for row in anomalies] == [0.09, 1.55, 1.36]
+    assert [row["is_anomaly"] for row in anomalies] == [False] * 3
 
 
 @pytest.mark.parametrize(
@@ -152,7 +153,8 @@ def test_the_views_answer_sql_under_any_names(spark, raw):
 
 def test_every_mart_adds_up_to_the_staged_total_and_comes_in_order(spark, data_dir):
     total = sum(row["cost_usd"] for row in records(queries.stage_events(spark, data_dir)))
-    daily, efficiency = records(queries.daily_team_cost(spark, data_dir)), records(queries.model_efficiency(spark, data_dir))
+    daily = records(queries.daily_team_cost(spark, data_dir))
+    efficiency = records(queries.model_efficiency(spark, data_dir))
     assert sum(row["total_cost_usd"] for row in daily) == approx(total)
     assert sum(row["total_cost_usd"] for row in efficiency) == approx(total)
     listed = [(row["event_date"], row["total_cost_usd"]) for row in daily]

@@ -69,7 +69,8 @@ def test_the_first_non_null_header_counts_and_an_empty_one_stays_empty(spark):
 
 def test_absent_usage_bills_nothing_and_a_null_id_stays_null(spark):
     events = meter(spark, call(response="{}"), call(response={"id": None, "usage": {"prompt_tokens": 2}}))
-    assert pick(events, "input_tokens", "output_tokens", "cost_usd", "request_id") == [(0, 0, 0.0, ""), (2, 0, 0.000005, None)]
+    assert pick(events, "input_tokens", "output_tokens", "cost_usd") == [(0, 0, 0.0), (2, 0, 0.000005)]
+    assert pick(events, "request_id") == [("",), (None,)]
 
 
 def test_the_card_the_default_model_and_the_fallback_are_parameters(spark):

@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows, duck_records, only, records, tuple
 from usage_ledger.functions.times import instant
 from usage_ledger.models.attribution import team_attribution_model
 from usage_ledger.models.forecast import spend_forecast
-from usage_ledger.models.latency import latency_model
+from usage_ledger.models.latency import latency_model, slow_model_hours
 from usage_ledger.models.segments import user_segments
 from usage_ledger.models.tokens import precall_token_estimate
 from usage_ledger.models.unusual import unusual_usage
@@ -42,7 +42,8 @@ def test_latency_fits_equal_least_squares(spark, data_dir):
     for model, fit in fits.items():
         inputs, target = np.array(groups[model])[:, :3], np.array(groups[model])[:, 3]
         weights = np.linalg.lstsq(inputs, target)[0]
-        assert fit == approx([len(target), *weights, 1 - np.var(target - inputs @ weights) / np.var(target)], rel=1e-8, abs=1e-10)
+        r_squared = 1 - np.var(target - inputs @ weights) / np.var(target)
+        assert fit == approx([len(target), *weights, r_squared], rel=1e-8, abs=1e-10)
 
 
 def test_latency_fits_of_constant_and_dependent_counts(spark):
@@ -65,9 +66,21 @@ def test_latency_fits_of_constant_and_dependent_counts(spark):
     ]
 
 
+def test_a_slow_provider_is_told_from_long_answers(spark):
+    def hour_of_calls(hour, output_tokens, slowdown=1, size=5):
+        sizes = [output_tokens + n for n in range(size)]
+        return [event(hour * HOUR, output_tokens=made, latency_ms=slowdown * (200.0 + 10 * made)) for made in sizes]
+
+    events = [row for hour in range(200) for row in hour_of_calls(hour, 50 + hour)]
+    events += hour_of_calls(300, 5_000) + hour_of_calls(301, 100, slowdown=3) + hour_of_calls(302, 100, 3, size=4)
+    slow = only(slow_model_hours(stored(spark, *events, event(model=None), event(None), event(latency_ms=-1.0))))
+    assert (slow["event_hour"], slow["calls"], slow["slowdown"]) == (at(301 * HOUR), 5, approx(3, rel=0.03))
+
+
 def test_the_forecast_beats_repeating_last_week(spark, traffic):
     week = records(learning.spend_forecast(spark, traffic))
-    forecast, actual, last_week = (np.array([row[f"{name}_usd"] for row in week]) for name in ("forecast", "actual", "last_week"))
+    columns = ("forecast_usd", "actual_usd", "last_week_usd")
+    forecast, actual, last_week = (np.array([row[column] for row in week]) for column in columns)
     assert len(week) == 7 * len({row["team"] for row in week})
     assert forecast.min() >= 0
     assert np.abs(forecast - actual).sum() < np.abs(last_week - actual).sum()
@@ -101,14 +114,16 @@ def test_attribution_makes_far_fewer_errors_than_going_by_feature(spark, traffic
 
 def test_attribution_never_sees_the_held_out_teams(spark, data_dir):
     events = staged_events(spark, data_dir)
-    relabelled = events.withColumn("team", F.when(F.col("event_at") < instant(LAST_WEEK), F.col("team")).otherwise("other"))
-    predicted = (team_attribution_model(rows, LAST_WEEK).select("id", "predicted_team") for rows in (events, relabelled))
-    assert_same_rows(*predicted)
+    held_out = F.col("event_at") >= instant(LAST_WEEK)
+    relabelled = events.withColumn("team", F.when(held_out, "other").otherwise(F.col("team")))
+    first, second = (team_attribution_model(rows, LAST_WEEK) for rows in (events, relabelled))
+    assert_same_rows(first.select("id", "predicted_team"), second.select("id", "predicted_team"))
 
 
 def test_attribution_follows_a_user_who_changed_teams(spark):
     history = [event(day * DAY, team="old" if day < 21 else "new") for day in range(28)]
-    questions = [event(DAY, id=-1, team=None), event(40 * DAY, id=-2, team=""), event(id=-3, team=None, user_id=None, feature=None)]
+    stranger = event(id=-3, team=None, user_id=None, feature=None)
+    questions = [event(DAY, id=-1, team=None), event(40 * DAY, id=-2, team=""), stranger]
     answers = team_attribution_model(staged(spark, *history, *questions), at(28 * DAY))
     assert tuples(answers, "id", "predicted_team") == [(-3, "new"), (-2, "new"), (-1, "old")]
     assert only(team_attribution_model(staged(spark, questions[0]), at(0)))["predicted_team"] is None
@@ -166,14 +181,15 @@ def test_a_leaked_key_and_a_runaway_client_stand_out_and_a_busy_service_does_not
 
     def working_day(user, day, calls_made, hours=range(9, 17), tokens=1_000, **fields):
         sizes = (int(tokens * random.lognormvariate(0, 0.4)) for _ in range(calls_made))
-        return [
-            event(day * DAY + random.choice(hours) * HOUR, user_id=user, input_tokens=size, cost_usd=size / 1e6, **fields)
-            for size in sizes
-        ]
-
-    events = [row for user in range(30) for day in range(20) for row in working_day(f"u{user}", day, random.randint(3, 12))]
-    events += [row for day in range(20) for row in working_day("service", day, 300, hours=range(24))]
-    events += working_day("u1", 20, 10, hours=range(4), tokens=30_000, model="o1") + working_day("u2", 20, 600, hours=[11])
+        times = (day * DAY + random.choice(hours) * HOUR for _ in range(calls_made))
+        return [event(next(times), user_id=user, input_tokens=size, cost_usd=size / 1e6, **fields) for size in sizes]
+
+    events = []
+    for day in range(20):
+        events += [row for user in range(30) for row in working_day(f"u{user}", day, random.randint(3, 12))]
+        events += working_day("service", day, 300, hours=range(24))
+    events += working_day("u1", 20, 10, hours=range(4), tokens=30_000, model="o1")
+    events += working_day("u2", 20, 600, hours=[11])
     scores = records(unusual_usage(staged(spark, *events)).orderBy(F.desc("score")))
     assert {(row["user_id"], row["event_date"]) for row in scores[:2]} == {("u1", at(20 * DAY)), ("u2", at(20 * DAY))}
     assert scores[0]["is_unusual"] and scores[1]["is_unusual"]

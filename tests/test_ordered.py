@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from usage_ledger.operators.joins import join_null_safe, lookup_side
+from usage_ledger.operators.joins import join_hot_keys_apart, join_null_safe, lookup_side
 from usage_ledger.operators.ordered import running_count, running_max, running_sum, with_previous, with_running
 
 
@@ -14,7 +14,7 @@ def rows(request, spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", request.param)
     key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 7 > 0, (F.col("id") % 11).cast("string"))
-    return session.range(600).select("id", key.alias("key"), (F.hash("id") % 5).alias("at"), (F.hash("id", "id") % 9).alias("n"))
+    return session.range(600).withColumns({"key": key, "at": F.hash("id") % 5, "n": F.hash("id", "id") % 9})
 
 
 @pytest.mark.parametrize("every", [1, 97], ids=["every row has a value", "few rows have a value"])
@@ -53,3 +53,8 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark):
         joined = join_null_safe(keys, lookup_side(keys, max_bytes), ["key"])
         assert len(joined.collect()) == 100
         assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == broadcast
+
+
+def test_joining_hot_keys_apart_loses_no_row(rows):
+    lookup = rows.where("key <> '3'").groupBy("key").agg(F.min("id").alias("first"))
+    assert_same_rows(join_hot_keys_apart(rows, lookup, "key", hot_keys=3), rows.join(lookup, "key"))

@@ -61,8 +61,8 @@ def test_a_rerun_from_the_call_log_adds_only_what_is_new(spark, tmp_path, wareho
     log, topic = SegmentedTable(str(tmp_path / "calls"), API_CALL), FolderTopic(str(tmp_path / "topic"))
 
     def total_calls():
-        refresh = scheduled.calls_to_report(log.read_stream(spark), rate_card(spark), topic, warehouse).raise_if_failed()
-        return only(refresh.outputs["team_cost_report"])["total_calls"]
+        refresh = scheduled.calls_to_report(log.read_stream(spark), rate_card(spark), topic, warehouse)
+        return only(refresh.raise_if_failed().outputs["team_cost_report"])["total_calls"]
 
     logged = call({"x-team": "Data"})
     log.append(calls(spark, logged, logged))
@@ -101,7 +101,8 @@ def test_each_message_is_either_an_event_or_an_untouched_dead_letter(spark, ware
     topic = messages(spark, message(event(team="", feature=None)), message(b"\xff{"), message(None), message("{}"))
     repair.route_messages(topic, accepted, letters)
     assert tuples(accepted.read(spark), "team", "event_at") == [("", at(0))]
-    assert tuples(letters.read(spark), "reason", "payload") == [("empty", None), ("no_time", b"{}"), ("not_object", b"\xff{")]
+    rejected = tuples(letters.read(spark), "reason", "payload")
+    assert rejected == [("empty", None), ("no_time", b"{}"), ("not_object", b"\xff{")]
 
 
 def test_backfilled_teams_are_never_passed_on_and_a_rerun_changes_nothing(spark, warehouse):
@@ -121,4 +122,5 @@ def test_backfilled_teams_are_never_passed_on_and_a_rerun_changes_nothing(spark,
     version = table.current(spark)
     assert tuples(repair.backfill_attribution(spark, table), "id", "filled_team", "source_id") == expected
     assert table.current(spark) == version
-    assert [team for _, team in tuples(table.read(spark), "id", "team")] == ["old", "new", "new", "new", "", "data", None]
+    teams = [team for _, team in tuples(table.read(spark), "id", "team")]
+    assert teams == ["old", "new", "new", "new", "", "data", None]

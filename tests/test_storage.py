@@ -37,7 +37,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     with default_settings(spark, {"spark.sql.shuffle.partitions": "99", "spark.sql.cbo.enabled": "true"}):
-        assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.cbo.enabled")) == ("4", "true")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+        assert spark.conf.get("spark.sql.cbo.enabled") == "true"
     assert spark.conf.get("spark.sql.cbo.enabled") == "false"
 
 

@@ -70,7 +70,8 @@ def test_a_late_event_reaches_the_event_table_but_no_window(spark, rig):
     def run_with(*seconds):
         if seconds:
             rig.send(*map(event, seconds))
-        storing, windowing = ingest.start_ingest(rig.events(), rig.warehouse.events, rig.warehouse.minute_windows, rig.run)
+        tables = (rig.warehouse.events, rig.warehouse.minute_windows)
+        storing, windowing = ingest.start_ingest(rig.events(), *tables, rig.run)
         drain_stream(storing, windowing)
         return tuples(rig.warehouse.minute_windows.read(spark), "window_start", "call_count"), windowing
 
@@ -97,7 +98,8 @@ def test_window_size_lateness_and_threshold_are_parameters(spark, rig):
     rig.send(event(0), event(299), event(310))
     rules = ingest.WindowRules(size="5 minutes", allowed_lateness="10 seconds", threshold_usd=1)
     drain_stream(ingest.sink_minute_windows(rig.events(), rig.warehouse.minute_windows, rig.run, rules))
-    assert tuples(rig.warehouse.minute_windows.read(spark), "window_end", "call_count", "anomaly_flag") == [(at(300), 2, None)]
+    windows = rig.warehouse.minute_windows.read(spark)
+    assert tuples(windows, "window_end", "call_count", "anomaly_flag") == [(at(300), 2, None)]
 
 
 def test_only_a_first_start_skips_to_the_latest_offsets(spark, rig, caplog):
@@ -129,7 +131,8 @@ def test_a_failing_query_stops_its_companion(rig):
     rig.send(event())
     run = StreamRun(rig.run.checkpoint_root, "1 second")
     healthy = ingest.sink_minute_windows(rig.events(), rig.warehouse.minute_windows, run)
-    broken = ingest.sink_raw_events(rig.events().withColumn("team", F.raise_error("boom").cast("string")), rig.warehouse.events, run)
+    poisoned = rig.events().withColumn("team", F.raise_error("boom").cast("string"))
+    broken = ingest.sink_raw_events(poisoned, rig.warehouse.events, run)
     with pytest.raises(StreamingQueryException):
         watch_streams([healthy, broken], timeout_s=120, poll_s=0.2)
     assert not healthy.isActive
@@ -166,7 +169,8 @@ def test_copies_are_dropped_across_batches_and_forgotten_in_time(spark, rig):
     rig.crash_before_commit("dedupe", last_batch)
     run_with()
     assert state_rows(run_with(event(DAY, request_id="b"))) == 1
-    assert tuples(table.read(spark), "request_id", "team") == [("", "data")] * 3 + [("a", "Data"), ("a", "data"), ("b", "data")]
+    kept = tuples(table.read(spark), "request_id", "team")
+    assert kept == [("", "data")] * 3 + [("a", "Data"), ("a", "data"), ("b", "data")]
 
 
 def test_hourly_totals_take_late_events_and_count_a_repeated_batch_once(spark, rig):
@@ -208,7 +212,8 @@ def test_a_baseline_alert_comes_when_its_hour_closes_and_only_once(spark, rig):
     table = rig.table(schemas.BASELINE_ALERT)
     baseline = cost_baseline(hourly_cost(staged(spark, *hourly_series(1, 2, 3))))
     seen = []
-    for batch in ([event(DAY, cost_usd=3.0)], [event(DAY + 1, cost_usd=1.5), event(DAY + HOUR + 120)], [event(2 * DAY)]):
+    closing = [event(DAY + 1, cost_usd=1.5), event(DAY + HOUR + 120)]
+    for batch in ([event(DAY, cost_usd=3.0)], closing, [event(2 * DAY)]):
         rig.send(*batch)
         drain_stream(alerts.start_baseline_alerts(rig.events(), baseline, table, rig.run))
         seen.append(tuples(table.read(spark), "event_hour", "hourly_cost_usd", "threshold_usd"))
@@ -239,7 +244,8 @@ def test_a_charge_matches_whichever_side_came_first_and_old_rows_are_forgotten(s
     table, lines = rig.table(schemas.CHARGE_MATCH), rig.segments(schemas.PROVIDER_CHARGE, "charges")
 
     def charge(charge_id, request_id, seconds):
-        return {"charge_id": charge_id, "request_id": request_id, "amount_usd": Decimal("0.0075"), "charged_at": utc(seconds)}
+        amount = Decimal("0.0075")
+        return {"charge_id": charge_id, "request_id": request_id, "amount_usd": amount, "charged_at": utc(seconds)}
 
     def run_with(events, new_lines):
         rig.send(*events)
@@ -249,5 +255,6 @@ def test_a_charge_matches_whichever_side_came_first_and_old_rows_are_forgotten(s
     run_with([event(0, request_id="a")], [charge(1, "b", 40)])
     run_with([event(100, request_id="b")], [charge(1, "b", 40), charge(2, "a", DAY), charge(3, "a", DAY + 1)])
     query = run_with([event(30 * DAY, request_id="c")], [charge(4, "d", 30 * DAY)])
-    assert tuples(table.read(spark), "charge_id", "delay_seconds", "amount_differs") == [(1, -60, False), (2, DAY, False)]
+    matches = tuples(table.read(spark), "charge_id", "delay_seconds", "amount_differs")
+    assert matches == [(1, -60, False), (2, DAY, False)]
     assert 0 < state_rows(query) <= 5

@@ -46,6 +46,7 @@ def seasonal_anomalies(staged: DataFrame, deviations: float = 5) -> DataFrame:
     """
     peers = Window.partitionBy("team", hour_of_day("event_hour"), is_weekend("event_hour"))
     cost, median, mad = to_units("hourly_cost_usd"), F.col("median"), F.col("mad")
+    is_anomaly = (F.col("peer_hours") >= MIN_BASELINE_HOURS) & (mad > 0) & (cost > median + deviations * mad)
     return (
         staged.where(F.col("team").isNotNull())
         .groupBy("event_hour", "team")
@@ -59,7 +60,7 @@ def seasonal_anomalies(staged: DataFrame, deviations: float = 5) -> DataFrame:
             "peer_hours",
             to_usd(median).alias("median_usd"),
             to_usd(mad).alias("mad_usd"),
-            ((F.col("peer_hours") >= MIN_BASELINE_HOURS) & (mad > 0) & (cost > median + deviations * mad)).alias("is_anomaly"),
+            is_anomaly.alias("is_anomaly"),
         )
     )
 

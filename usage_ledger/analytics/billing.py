@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from usage_ledger.functions.names import clean_name, has_request_id
 from usage_ledger.functions.numeric import exact_usd, sum_usd, sum_usd_if, to_units, zero_if_null
+from usage_ledger.functions.times import utc_date
 from usage_ledger.operators.joins import lookup_side
 from usage_ledger.operators.metering import metered_log
 from usage_ledger.operators.pricing import attach_rates, price_calls, provider_of, token_cost
@@ -86,6 +87,38 @@ def reprice_history(staged: DataFrame, rate_changes: DataFrame, rates: DataFrame
     )
 
 
+def stale_price_periods(repriced: DataFrame) -> DataFrame:
+    """The stretches of days on which the gateway billed a model at other prices than those in force.
+
+    ``repriced`` comes from ``reprice_history``; calls without a known price are left out. A day is stale
+    if most of the model's calls are mispriced, which a few misspelt names can't cause. An idle day
+    doesn't end a stretch.
+    """
+    priced = repriced.where(F.col("price_source") != "fallback")
+    days = priced.groupBy("model", utc_date("event_at").alias("day")).agg(
+        F.count("*").alias("calls"),
+        F.count_if(to_units("stored_cost_usd") != to_units("repriced_cost_usd")).alias("mispriced_calls"),
+        sum_usd("stored_cost_usd").alias("stored_cost_usd"),
+        sum_usd("repriced_cost_usd").alias("repriced_cost_usd"),
+    )
+    stale = 2 * F.col("mispriced_calls") > F.col("calls")
+    stored, due = sum_usd("stored_cost_usd"), sum_usd("repriced_cost_usd")
+    return (
+        days.withColumn("good_days_so_far", F.count_if(~stale).over(Window.partitionBy("model").orderBy("day")))
+        .where(stale)
+        .groupBy("model", "good_days_so_far")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.sum("calls").alias("calls"),
+            F.sum("mispriced_calls").alias("mispriced_calls"),
+            stored.alias("stored_cost_usd"),
+            exact_usd(stored - due).alias("overbilled_usd"),
+        )
+        .drop("good_days_so_far")
+    )
+
+
 def charge_reconciliation(staged: DataFrame, charges: DataFrame) -> DataFrame:
     """The requests on which metered cost and the provider's charges disagree, for providers that export charges.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.numeric import sum_usd
+from usage_ledger.operators.joins import join_hot_keys_apart
 from usage_ledger.operators.metering import metered_log
 from usage_ledger.session import materialize
 
@@ -22,7 +23,7 @@ def _extend(digest_so_far: Column, message: Column) -> Column:
 
 
 def dialogue_digests(calls: DataFrame, rates: DataFrame) -> DataFrame:
-    """Each metered call once, with the digest of its ``dialogue`` and those of its possible ``ancestors``, nearest first."""
+    """Each metered call once, with digests of its ``dialogue`` and of its possible ``ancestors``, nearest first."""
     metered = metered_log(
         calls,
         rates,
@@ -36,7 +37,8 @@ def dialogue_digests(calls: DataFrame, rates: DataFrame) -> DataFrame:
         lambda known, message: F.array_append(known, _extend(F.element_at(known, -1), message)),
     )
     reply = F.get("response.choices", 0)["message"]
-    ancestors = F.filter(F.reverse("beginnings"), lambda _, dropped: (dropped % 2 == 1) & (dropped < F.size("beginnings") - 1))
+    sent = F.size("beginnings") - 1
+    ancestors = F.filter(F.reverse("beginnings"), lambda _, dropped: (dropped % 2 == 1) & (dropped < sent))
     return (
         metered.withColumn("beginnings", beginnings)
         .select(
@@ -57,16 +59,16 @@ def conversation_costs(calls: DataFrame, rates: DataFrame) -> DataFrame:
     If several calls had the same dialogue, the one with the lowest id is the parent of all follow-ups.
     """
     turns = materialize(dialogue_digests(calls, rates))
-    # Stored, so that adaptive execution can split the join where many calls continue one dialogue.
-    parents = materialize(turns.where(F.col("dialogue").isNotNull()).groupBy("dialogue").agg(F.min("call_id").alias("ancestor")))
+    parents = turns.where(F.col("dialogue").isNotNull()).groupBy("dialogue").agg(F.min("call_id").alias("ancestor"))
+    sought = turns.select("call_id", F.posexplode("ancestors").alias("steps_up", "dialogue"))
     found = (
-        turns.select("call_id", F.posexplode("ancestors").alias("steps_up", "dialogue"))
-        .join(parents, "dialogue")
+        join_hot_keys_apart(sought, parents, "dialogue")
         .groupBy("call_id")
         .agg(F.sort_array(F.collect_list(F.struct("steps_up", "ancestor"))).alias("found"))
     )
     # The line ends at the first ancestor that the log lacks, even if earlier ones are there.
-    lines = found.select("call_id", F.filter("found", lambda link, position: link["steps_up"] == position).alias("line"))
+    unbroken = F.filter("found", lambda link, position: link["steps_up"] == position)
+    lines = found.select("call_id", unbroken.alias("line"))
     root = F.coalesce(F.try_element_at("line", F.lit(-1))["ancestor"], "call_id")
     return (
         turns.drop("dialogue", "ancestors")

@@ -1,4 +1,4 @@
-"""Finding what is wrong with stored events: copies, spellings and missing teams."""
+"""Finding what is wrong with stored events: copies, spellings, wrong clocks and missing teams."""
 
 from datetime import timedelta
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from usage_ledger.functions.names import clean_name, has_request_id, is_known
 from usage_ledger.functions.numeric import sum_usd, zero_if_null
-from usage_ledger.functions.times import duration
+from usage_ledger.functions.times import MINUTE, day_start, duration, from_epoch_millis, whole_quotient
 from usage_ledger.operators.ordered import with_previous
 from usage_ledger.schemas import DIMENSIONS, EVENT_FIELDS
 
@@ -43,6 +43,25 @@ def name_variants(raw: DataFrame) -> DataFrame:
     )
 
 
+def writer_clock_drift(raw: DataFrame) -> DataFrame:
+    """Per day, the stored events whose ``event_at`` is a minute or more off their ``event_ts``, by how far.
+
+    A writer in the wrong time zone causes this. Staging ignores the stored stamp, but any dashboard
+    that reads it directly puts the ``wrong_day_events`` on another day than the marts do.
+    """
+    finished = from_epoch_millis("event_ts")
+    drift = whole_quotient(F.unix_seconds("event_at") - F.unix_seconds(finished), MINUTE)
+    return (
+        raw.where(drift != 0)
+        .groupBy(day_start(finished).alias("event_date"), drift.alias("drift_minutes"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(day_start("event_at") != day_start(finished)).alias("wrong_day_events"),
+            zero_if_null(sum_usd()).alias("cost_usd"),
+        )
+    )
+
+
 def missing_team_sources(events: DataFrame, memory: timedelta = TEAM_MEMORY) -> DataFrame:
     """Each event without a team, with the team and id of its user's last event that had one, within ``memory``.
 
@@ -51,10 +70,12 @@ def missing_team_sources(events: DataFrame, memory: timedelta = TEAM_MEMORY) ->
     events = events.select("id", "user_id", "event_at", "cost_usd", "team", (~is_known("team")).alias("lacks_team"))
     as_source = F.when(~F.col("lacks_team"), F.struct("team", "id", "event_at"))
     # Within one second, the events that have a team come first, so they can serve those that don't.
-    traced = with_previous(events.where(is_known("user_id")), "source", as_source, ["user_id"], ["event_at", "lacks_team", "id"])
+    order = ["event_at", "lacks_team", "id"]
+    traced = with_previous(events.where(is_known("user_id")), "source", as_source, ["user_id"], order)
     source = F.when(F.col("event_at") <= F.col("source.event_at") + duration(memory), F.col("source"))
     return (
         traced.unionByName(events.where(~is_known("user_id")), allowMissingColumns=True)
         .where("lacks_team")
-        .select("id", "user_id", "event_at", "cost_usd", source["team"].alias("filled_team"), source["id"].alias("source_id"))
+        .withColumns({"filled_team": source["team"], "source_id": source["id"]})
+        .select("id", "user_id", "event_at", "cost_usd", "filled_team", "source_id")
     )

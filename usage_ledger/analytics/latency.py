@@ -13,6 +13,10 @@ from usage_ledger.operators.staging import stage_events
 # Fifty bands to each factor of e, so that a band is 2% wide.
 _BANDS_PER_LOG = 50
 
+# A sketch of this size holds about 50 KB and is off by less than 0.15% in rank, 99 times in 100.
+_SKETCH_SIZE = 2_048
+_MERGE_GROUPS = 256
+
 
 def timed_calls(raw: DataFrame) -> DataFrame:
     """The staged events whose latency was recorded."""
@@ -35,7 +39,11 @@ def latency_percentiles(raw: DataFrame, percents: Sequence[int] = (50, 95, 99))
     rank = whole_quotient(F.col("calls") * F.col("percent") + 99, 100)
     wanted = (
         calls.groupBy(*keys, "band")
-        .agg(F.count("*").alias("in_band"), F.max(latency).alias("max_ms"), F.count_if(latency > SLOW_OVER_MS).alias("slow"))
+        .agg(
+            F.count("*").alias("in_band"),
+            F.max(latency).alias("max_ms"),
+            F.count_if(latency > SLOW_OVER_MS).alias("slow"),
+        )
         .withColumns(
             {
                 "calls": F.sum(in_band).over(group),
@@ -68,19 +76,20 @@ def latency_percentiles(raw: DataFrame, percents: Sequence[int] = (50, 95, 99))
     )
 
 
-def approx_latency_quantiles(raw: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001) -> DataFrame:
-    """Latency quantiles per model, per provider and overall, from one pass and summaries of bounded size."""
-    level = F.when(F.grouping("model") == 0, "model").when(F.grouping("provider") == 0, "provider").otherwise("all")
-    quantiles = F.percentile_approx("latency_ms", [percent / 100 for percent in percents], round(1 / rank_error))
-    return (
+def approx_latency_quantiles(raw: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Latency quantiles per model, per provider and overall, from one pass and KLL sketches of bounded size.
+
+    The tasks' sketches are merged in two steps, so that no task has to merge one from every other.
+    """
+    sketches = (
         timed_calls(raw)
-        .rollup("provider", "model")
-        .agg(level.alias("level"), F.count("*").alias("calls"), quantiles.alias("quantiles"))
-        .select(
-            "level",
-            "provider",
-            "model",
-            "calls",
-            *(F.col("quantiles")[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
-        )
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("provider", "model", "merge_group")
+        .agg(F.count("*").alias("calls"), F.kll_sketch_agg_double("latency_ms", F.lit(_SKETCH_SIZE)).alias("sketch"))
+    )
+    level = F.when(F.grouping("model") == 0, "model").when(F.grouping("provider") == 0, "provider").otherwise("all")
+    merged = sketches.rollup("provider", "model").agg(
+        level.alias("level"), F.sum("calls").alias("calls"), F.kll_merge_agg_double("sketch").alias("sketch")
     )
+    quantiles = [F.kll_sketch_get_quantile_double("sketch", F.lit(n / 100)).alias(f"p{n}_ms") for n in percents]
+    return merged.select("level", "provider", "model", "calls", *quantiles)

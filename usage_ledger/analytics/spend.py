@@ -61,20 +61,18 @@ def monthly_chargeback(staged: DataFrame) -> DataFrame:
 
     ``level`` tells a subtotal's nulls from names that are null in the data.
     """
-    names = ["team", "feature", "model"]
-    tokens = ["input_tokens", "output_tokens"]
-    calls = each_id_once(staged.withColumn("event_month", month_start("event_at")), "event_month", *names, *tokens, "cost_usd")
+    names, tokens = ["team", "feature", "model"], ["input_tokens", "output_tokens"]
+    keys = ["event_month", *names]
+    calls = each_id_once(staged.withColumn("event_month", month_start("event_at")), *keys, *tokens, "cost_usd")
     sums = [*(F.sum(column).alias(column) for column in tokens), sum_usd().alias("cost_usd")]
     # Subtotals are taken from the finest lines, so the events aren't multiplied by the number of levels.
-    finest = calls.groupBy("event_month", *names).agg(F.count("*").alias("calls"), *sums)
+    finest = calls.groupBy(*keys).agg(F.count("*").alias("calls"), *sums)
+    subtotals = finest.groupingSets([keys[:depth] for depth in range(1, len(keys) + 1)], *keys)
     level = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in reversed(names)), F.lit("month"))
-    lines = materialize(
-        finest.groupingSets([["event_month", *names[:depth]] for depth in range(len(names) + 1)], "event_month", *names)
-        .agg(level.alias("level"), F.sum("calls").alias("calls"), *sums)
-    )
+    lines = materialize(subtotals.agg(level.alias("level"), F.sum("calls").alias("calls"), *sums))
     months = lines.where(F.col("level") == "month").select("event_month", F.col("cost_usd").alias("month_usd"))
     return join_null_safe(lines, months, ["event_month"]).select(
-        "level", "event_month", *names, "calls", *tokens, "cost_usd", F.try_divide("cost_usd", "month_usd").alias("month_share")
+        "level", *keys, "calls", *tokens, "cost_usd", F.try_divide("cost_usd", "month_usd").alias("month_share")
     )
 
 

@@ -106,16 +106,15 @@ def watermark_delay_loss(
     Messages are put in the batch in which they were appended. An event is late if earlier batches
     had already moved the clock, the newest event time, at least the delay past the end of its minute.
     """
-    cells = materialize(
-        event_time(decode_events(messages))
-        .where(F.col("event_at").isNotNull())
-        .groupBy(period_number("appended_at", batch_s).alias("batch"), period_number("event_at", MINUTE).alias("minute"))
-        .agg(F.count("*").alias("events"), sum_usd().alias("cost_usd"))
+    timed = event_time(decode_events(messages)).where(F.col("event_at").isNotNull())
+    batch, minute = period_number("appended_at", batch_s), period_number("event_at", MINUTE)
+    cells = timed.groupBy(batch.alias("batch"), minute.alias("minute")).agg(
+        F.count("*").alias("events"), sum_usd().alias("cost_usd")
     )
     # Delays are whole minutes, so the clock's minute decides. In this order a batch's own cells
     # never put the clock ahead of the cell at hand, so only earlier batches can make it late.
     clocked = with_running(cells, {"clock": running_max("minute")}, ["batch", "minute"])
-    timed = zero_if_null(F.sum("events"))
+    timed_events = zero_if_null(F.sum("events"))
     lines = []
     for delay in delays_minutes:
         late = F.col("minute") + 1 <= F.col("clock") - delay
@@ -123,10 +122,10 @@ def watermark_delay_loss(
         lines.append(
             F.struct(
                 F.lit(delay).alias("delay_minutes"),
-                timed.alias("timed_events"),
+                timed_events.alias("timed_events"),
                 late_events.alias("late_events"),
                 sum_usd_if(late).alias("late_cost_usd"),
-                F.try_divide(late_events, timed).alias("late_share"),
+                F.try_divide(late_events, timed_events).alias("late_share"),
             )
         )
     return clocked.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
@@ -135,7 +134,7 @@ def watermark_delay_loss(
 def window_coverage(events: DataFrame, windows: DataFrame) -> DataFrame:
     """Per day, what the event table holds beside what reached the window table. The gap came late or is still open."""
     stored = events.select(day_start("event_at").alias("event_date"), "id", "cost_usd")
-    windowed = windows.select(day_start("window_start").alias("event_date"), "call_count", "total_cost_usd", "anomaly_flag")
+    windowed = windows.withColumn("event_date", day_start("window_start"))
     return (
         stored.unionByName(windowed, allowMissingColumns=True)
         .groupBy("event_date")

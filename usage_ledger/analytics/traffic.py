@@ -60,8 +60,9 @@ def retry_chains(calls: DataFrame, within: timedelta = RETRY_WITHIN) -> DataFram
     )
     linked = with_previous(attempts, "previous", F.struct("failed", "finished_at"), same_request, _CALL_ORDER)
     retries = F.col("previous.failed") & (F.col("started_at") <= F.col("previous.finished_at") + duration(within))
+    marked = linked.withColumn("is_retry", F.coalesce(retries, F.lit(False))).drop("previous")
     # Calls that succeed at once are most of the log and in no chain, so the second pass leaves them out.
-    chained = linked.withColumn("is_retry", F.coalesce(retries, F.lit(False))).where("failed OR is_retry").drop("previous")
+    chained = marked.where("failed OR is_retry")
     opens_chain = F.when(~F.col("is_retry"), F.col("call_id"))
     last = F.max(F.struct(*_CALL_ORDER, "status", "failed", "finished_at"))
     return (

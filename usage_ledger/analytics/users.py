@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from usage_ledger.functions.names import is_known
 from usage_ledger.functions.numeric import sum_usd, to_units
 from usage_ledger.functions.stats import exceeds
-from usage_ledger.functions.times import DAY, month_start, period_number, week_start
+from usage_ledger.functions.times import DAY, month_start, period_number, utc_date, week_start
 from usage_ledger.operators.joins import join_null_safe
 from usage_ledger.operators.ordered import running_count, running_sum, top_per_group, with_running
 from usage_ledger.session import materialize
 
-# 2**14 registers: at most 8 KB a sketch, and a standard error of 0.8%.
+# 2**14 registers of one byte: 16 KB a sketch at most, and a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
@@ -74,6 +74,36 @@ def user_cohorts(staged: DataFrame) -> DataFrame:
     )
 
 
+def team_membership_history(staged: DataFrame) -> DataFrame:
+    """The stretches of days for which each known user worked for one team, to charge moves to the right budget.
+
+    A user's team on a day is the known team with most of their calls, the first by name on a tie.
+    Idle days don't end a stretch. ``calls`` and ``cost_usd`` are those made for that team.
+    """
+    by_team = (
+        staged.where(is_known("user_id") & is_known("team"))
+        .groupBy("user_id", utc_date("event_at").alias("day"), "team")
+        .agg(F.count("*").alias("calls"), sum_usd().alias("cost_usd"))
+        .repartition("user_id")
+    )
+    days = top_per_group(by_team, ["user_id", "day"], [F.desc("calls"), F.asc("team")], 1, "place")
+    by_day = Window.partitionBy("user_id").orderBy("day")
+    moved = F.col("team") != F.lag("team").over(by_day)
+    return (
+        days.withColumns({"moved": moved, "is_latest": F.lead("day").over(by_day).isNull()})
+        .withColumn("moves_so_far", F.count_if("moved").over(by_day))
+        .groupBy("user_id", "team", "moves_so_far")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.sum("calls").alias("calls"),
+            sum_usd().alias("cost_usd"),
+            F.bool_or("is_latest").alias("is_current"),
+        )
+        .drop("moves_so_far")
+    )
+
+
 def heavy_spenders(staged: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The user and feature combinations that hold at least ``min_share`` of all positive spend.
 

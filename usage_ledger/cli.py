@@ -75,7 +75,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _topic(args: argparse.Namespace) -> Topic:
-    return KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.topic)
+    options = dict(args.topic_option)
+    return KafkaTopic(args.kafka, args.topic, options) if args.kafka else FolderTopic(args.topic, options)
 
 
 def _stream_run(args: argparse.Namespace) -> StreamRun:
@@ -105,10 +106,13 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+_SETTINGS = {"type": _setting, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="usage-ledger", description=__doc__)
     parser.add_argument("--master", help="the Spark master; by default the one that Spark is configured with")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", **_SETTINGS, help="a Spark setting; may be repeated")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of a result to print")
     commands = parser.add_subparsers(dest="command", required=True)
 
@@ -116,9 +120,10 @@ def _parser() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
 
     warehouse, topic, stream, clock, output = (options() for _ in range(5))
-    warehouse.add_argument("--warehouse", required=True, help="the folder that holds the tables and the streams' progress")
+    warehouse.add_argument("--warehouse", required=True, help="the folder for the tables and the streams' progress")
     topic.add_argument("--topic", required=True, help="a folder or, with --kafka, the name of a topic")
     topic.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
+    topic.add_argument("--topic-option", **_SETTINGS, help="an option of the Kafka or file source; may be repeated")
     stream.add_argument("--interval", default=TRIGGER_INTERVAL, help="the time between batches")
     stream.add_argument("--drain", action="store_true", help="take what is waiting, then stop")
     stream.add_argument("--seconds", type=float, help="stop after this long")

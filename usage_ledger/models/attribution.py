@@ -27,8 +27,9 @@ def team_attribution_model(staged: DataFrame, train_before: date) -> DataFrame:
             "user": F.when(is_known("user_id"), F.col("user_id")),
             "week": week_start("event_at"),
             "team": F.when(is_known("team"), F.col("team")),
+            "trains": is_known("team") & F.coalesce(F.col("event_at") < instant(train_before), F.lit(False)),
         }
-    ).withColumn("trains", F.coalesce(F.col("team").isNotNull() & (F.col("event_at") < instant(train_before)), F.lit(False)))
+    )
     evidence = ["user", "week", "feature", "model", "team"]
 
     weeks_old = F.floor(F.datediff(utc_date(instant(train_before)), "week") / 7)
@@ -43,9 +44,11 @@ def team_attribution_model(staged: DataFrame, train_before: date) -> DataFrame:
     )
     winner = F.min(F.struct(-F.col("weight"), "team"))["team"]
     confidence = F.max("weight") / F.sum("weight") * F.sum("calls") / (F.sum("calls") + 1)
-    answers = votes.groupBy("context").agg(F.struct(winner.alias("team"), confidence.alias("confidence")).alias("answer"))
+    answer = F.struct(winner.alias("team"), confidence.alias("confidence"))
+    answers = votes.groupBy("context").agg(answer.alias("answer"))
 
-    return with_best_answer(each_id_once(calls.where(~F.col("trains")), *evidence), _LADDER, answers).select(
+    questions = each_id_once(calls.where(~F.col("trains")), *evidence)
+    return with_best_answer(questions, _LADDER, answers).select(
         "id",
         F.when(F.col("team").isNull(), "unattributed").otherwise("test").alias("split_name"),
         F.col("team").alias("actual_team"),

@@ -36,5 +36,6 @@ def with_best_answer(df: DataFrame, ladder: Ladder, answers: DataFrame) -> DataF
     lookup = lookup_side(answers.select("context", "answer"))
     found = df
     for rung, context in enumerate(_contexts(ladder)):
-        found = found.join(lookup.toDF(f"_context_{rung}", f"_answer_{rung}"), context == F.col(f"_context_{rung}"), "left")
+        on_rung = lookup.toDF(f"_context_{rung}", f"_answer_{rung}")
+        found = found.join(on_rung, context == F.col(f"_context_{rung}"), "left")
     return found.select(*df.columns, F.coalesce(*(f"_answer_{rung}" for rung in range(len(ladder)))).alias("answer"))

@@ -2,11 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usage_ledger.analytics.spend import daily_spend
-from usage_ledger.functions.numeric import sum_usd_if, zero_if_null
+from usage_ledger.functions.numeric import sum_usd, zero_if_null
 from usage_ledger.session import materialize
 
 HISTORY_DAYS = 42
@@ -26,11 +26,15 @@ def spend_forecast(staged: DataFrame, start: date) -> DataFrame:
     """
     daily = materialize(daily_spend(staged.where(F.col("team").isNotNull())))
     day = F.col("spend_date")
-    earliest = F.greatest(F.min(day), F.lit(start - timedelta(days=HISTORY_DAYS)))
+
+    def days_from_start(days: int) -> Column:
+        return F.lit(start + timedelta(days=days))
+
+    first_day = F.least(F.greatest(F.min(day), days_from_start(-HISTORY_DAYS)), days_from_start(-7))
     calendar = (
         daily.where(day < start)
         .groupBy("team")
-        .agg(F.sequence(F.least(earliest, F.lit(start - timedelta(days=7))), F.lit(start + timedelta(days=6))).alias("days"))
+        .agg(F.sequence(first_day, days_from_start(6)).alias("days"))
         .select("team", F.explode("days").alias("spend_date"))
         .join(daily, ["team", "spend_date"], "left")
         .select("team", day, zero_if_null("cost_usd").alias("cost_usd"))
@@ -47,7 +51,7 @@ def spend_forecast(staged: DataFrame, start: date) -> DataFrame:
         .where(day >= start)
     )
 
-    total, last_week = F.sum("usual_usd"), sum_usd_if(F.lit(True), "last_week_usd")
+    total, last_week = F.sum("usual_usd"), sum_usd("last_week_usd")
     low, high = (bound * F.greatest(last_week, F.lit(0.0)) for bound in TOTAL_BOUNDS)
     scale = week.agg(zero_if_null(F.try_divide(F.least(F.greatest(total, low), high), total))).scalar()
     return week.select(

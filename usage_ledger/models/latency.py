@@ -4,21 +4,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.names import clean_name
+from usage_ledger.functions.numeric import mean_ms
+from usage_ledger.functions.times import from_epoch_millis, hour_start
 from usage_ledger.models.regression import fit_plane
 
 
-def latency_model(raw: DataFrame, min_calls: int = 30) -> DataFrame:
-    """Each model's fixed overhead and its time per input and per output token, by least squares.
-
-    It learns from the stored events that state a time, a model, both token counts and a positive latency.
-    """
-    calls = (
+def _measured_calls(raw: DataFrame) -> DataFrame:
+    """The stored events that state a time, a model, both token counts and a positive latency."""
+    return (
         raw.dropna(subset=["event_ts", "model", "input_tokens", "output_tokens"])
         .where(F.col("latency_ms") > 0)
         .withColumn("model", clean_name("model"))
     )
+
+
+def latency_model(raw: DataFrame, min_calls: int = 30) -> DataFrame:
+    """Each model's fixed overhead and its time per input and per output token, by least squares."""
     return (
-        fit_plane(calls, ["model"], "input_tokens", "output_tokens", "latency_ms")
+        fit_plane(_measured_calls(raw), ["model"], "input_tokens", "output_tokens", "latency_ms")
         .where(F.col("rows") >= min_calls)
         .toDF("model", "calls", "base_ms", "ms_per_input_token", "ms_per_output_token", "r_squared")
     )
+
+
+def slow_model_hours(raw: DataFrame, min_slowdown: float = 2, min_calls: int = 5) -> DataFrame:
+    """The hours in which a model took at least ``min_slowdown`` times as long as calls of those sizes usually do.
+
+    Plain latency also rises when someone asks for long answers; this rises only when the provider is
+    slow. The fit is linear, so an hour's expected mean follows from its mean token counts.
+    """
+    hours = (
+        _measured_calls(raw)
+        .groupBy(hour_start(from_epoch_millis("event_ts")).alias("event_hour"), "model")
+        .agg(
+            F.count("*").alias("calls"),
+            mean_ms().alias("avg_latency_ms"),
+            F.avg("input_tokens").alias("input_tokens"),
+            F.avg("output_tokens").alias("output_tokens"),
+        )
+        .where(F.col("calls") >= min_calls)
+    )
+    expected = (
+        F.col("base_ms")
+        + F.col("ms_per_input_token") * F.col("input_tokens")
+        + F.col("ms_per_output_token") * F.col("output_tokens")
+    )
+    return (
+        hours.join(latency_model(raw).drop("calls"), "model")
+        .select("event_hour", "model", "calls", "avg_latency_ms", expected.alias("expected_latency_ms"))
+        .withColumn("slowdown", F.try_divide("avg_latency_ms", "expected_latency_ms"))
+        .where(F.col("slowdown") >= min_slowdown)
+    )

@@ -7,23 +7,36 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from usage_ledger.functions.columns import ColumnOrName
 from usage_ledger.functions.names import is_known
-from usage_ledger.functions.numeric import sum_usd
+from usage_ledger.functions.numeric import sum_usd, zero_if_null
 from usage_ledger.functions.times import hour_of_day
 from usage_ledger.session import materialize
 
-SIGNALS = ("volume", "burst", "hours_active", "odd_hours", "odd_models", "input_size", "output_size", "spend")
+# Some signals measure a day as a whole, and the others its mean call.
+_DAY_SIGNALS = ("volume", "burst", "hours_active", "spend")
+_CALL_SIGNALS = ("odd_hours", "odd_models", "input_size", "output_size")
+SIGNALS = _DAY_SIGNALS + _CALL_SIGNALS
 
 # With eight independent normal signals, one day in a thousand scores more.
 UNUSUAL_SCORE = 5.1
 
-# How many days of an average user are mixed into each user's own history, which may be short or empty.
+# A user's history may be short or empty, so a little of an average user is mixed into it.
 _PRIOR_DAYS = 2
 _PRIOR_CALLS = 10
 _HOURS_OR_MODELS = 24
+
+# The mean of a few calls says little: at this many calls, a departure counts half.
+_CALLS_TO_CONVINCE = 5
+
+# Keeps the covariance invertible where two signals never differ.
 _RIDGE = 0.05
 
 
+def _log_size(amount: ColumnOrName) -> Column:
+    return F.log1p(F.greatest(amount, F.lit(0)))
+
+
 def user_days(staged: DataFrame) -> DataFrame:
     """Each known user's days, with their calls, their cost and one column per signal.
 
@@ -35,7 +48,8 @@ def user_days(staged: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("calls"),
             sum_usd().alias("cost_usd"),
-            *(F.sum(F.log1p(F.greatest(f"{side}_tokens", F.lit(0)))).alias(f"{side}_logs") for side in ("input", "output")),
+            F.sum(_log_size("input_tokens")).alias("input_logs"),
+            F.sum(_log_size("output_tokens")).alias("output_logs"),
         )
         .repartition("user_id")
     )
@@ -49,20 +63,22 @@ def user_days(staged: DataFrame) -> DataFrame:
         return -F.log(alike / (calls_by() - calls_by("event_date") + _PRIOR_CALLS))
 
     calls = F.sum("calls")
+    hours_seen = F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour").cast("int")))
     return (
-        cells.withColumns({"hour_calls": calls_by("event_date", "hour"), "by_hour": surprise("hour"), "by_model": surprise("model")})
+        cells.withColumn("hour_calls", calls_by("event_date", "hour"))
+        .withColumns({"by_hour": surprise("hour"), "by_model": surprise("model")})
         .groupBy("user_id", "event_date")
         .agg(
             calls.alias("calls"),
             sum_usd().alias("cost_usd"),
             F.log(calls).alias("volume"),
             F.log(F.max("hour_calls")).alias("burst"),
-            F.log(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("hour").cast("int"))))).alias("hours_active"),
+            F.log(F.bit_count(hours_seen)).alias("hours_active"),
             (F.sum(F.col("by_hour") * F.col("calls")) / calls).alias("odd_hours"),
             (F.sum(F.col("by_model") * F.col("calls")) / calls).alias("odd_models"),
             (F.sum("input_logs") / calls).alias("input_size"),
             (F.sum("output_logs") / calls).alias("output_size"),
-            F.log1p(F.greatest(sum_usd() * 1000, F.lit(0.0))).alias("spend"),
+            _log_size(sum_usd() * 1000).alias("spend"),
         )
     )
 
@@ -76,14 +92,15 @@ def unusual_usage(staged: DataFrame, threshold: float = UNUSUAL_SCORE) -> DataFr
     no threat, so signals that fell count as unchanged. ``main_signal`` is the one that rose most.
     """
     days = materialize(user_days(staged))
-    typical = days.agg(*(F.coalesce(F.avg(signal), F.lit(0.0)).alias(signal) for signal in SIGNALS)).first()
+    typical = days.agg(*(zero_if_null(F.avg(signal)).alias(signal) for signal in SIGNALS)).first()
     user = Window.partitionBy("user_id")
 
     def departure(signal: str) -> Column:
         other_days = F.sum(signal).over(user) - F.col(signal) + _PRIOR_DAYS * typical[signal]
-        return F.col(signal) - other_days / (F.count("*").over(user) - 1 + _PRIOR_DAYS)
+        change = F.col(signal) - other_days / (F.count("*").over(user) - 1 + _PRIOR_DAYS)
+        return change * F.col("calls") / (F.col("calls") + _CALLS_TO_CONVINCE) if signal in _CALL_SIGNALS else change
 
-    departures = materialize(days.select("user_id", "event_date", "calls", "cost_usd", *(departure(s).alias(s) for s in SIGNALS)))
+    departures = materialize(days.withColumns({signal: departure(signal) for signal in SIGNALS}))
     scales, whitening = _learn_whitening(departures)
 
     rises = [F.greatest(F.col(signal) / scale, F.lit(0.0)) for signal, scale in zip(SIGNALS, scales, strict=True)]
@@ -107,7 +124,8 @@ def _learn_whitening(departures: DataFrame) -> tuple[list[float], list[list[floa
     """Each signal's usual size, and the matrix that makes the signals, divided by those sizes, independent."""
     size = len(SIGNALS)
     rows, columns = np.triu_indices(size)
-    products = [F.coalesce(F.avg(F.col(SIGNALS[i]) * F.col(SIGNALS[j])), F.lit(0.0)) for i, j in zip(rows, columns, strict=True)]
+    pairs = zip(rows, columns, strict=True)
+    products = [zero_if_null(F.avg(F.col(SIGNALS[row]) * F.col(SIGNALS[column]))) for row, column in pairs]
     moments = np.zeros((size, size))
     moments[rows, columns] = moments[columns, rows] = departures.agg(F.array(*products)).first()[0]
     scales = np.sqrt(np.maximum(np.diag(moments), 1e-6))

@@ -1,4 +1,4 @@
-"""Joins on names that may be null, and broadcasts behind a size check."""
+"""Joins that cope with null names, hot keys and lookups of unknown size."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from usage_ledger.session import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+HOT_KEYS = 10_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -27,3 +28,15 @@ def lookup_side(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFram
     stored = materialize(df)
     size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(stored) if size <= max_bytes else stored
+
+
+def join_hot_keys_apart(large: DataFrame, lookup: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:
+    """An inner join with a lookup that has each key once but is too large to broadcast.
+
+    The most frequent keys of ``large`` get their lookup rows by broadcast, so their rows stay where
+    they are. Each remaining key holds less than one row in ``hot_keys``, and these are shuffled.
+    ``large`` is read three times, so it should be stored.
+    """
+    hot = F.broadcast(materialize(large.groupBy(key).count().orderBy(F.desc("count")).limit(hot_keys).select(key)))
+    frequent = large.join(F.broadcast(lookup.join(hot, key, "left_semi")), key)
+    return frequent.unionByName(large.join(hot, key, "left_anti").join(lookup, key))

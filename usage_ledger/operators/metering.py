@@ -76,7 +76,8 @@ def extract_usage(calls: DataFrame) -> DataFrame:
     is there but no 32-bit integer; ``usage_complete`` is true if both counts are stated.
     """
     usage, upstream_id = F.col("response.usage"), F.col("response.id")
-    stated = with_costly_column(calls, "_stated", usage.try_cast("struct<prompt_tokens variant, completion_tokens variant>"))
+    as_object = usage.try_cast(_struct_of("prompt_tokens variant", "completion_tokens variant"))
+    stated = with_costly_column(calls, "_stated", as_object)
     prompt, completion = F.col("_stated.prompt_tokens"), F.col("_stated.completion_tokens")
     counted = with_costly_column(stated, "_counts", F.array(json_int(prompt), json_int(completion)))
     sent, made = F.col("_counts")[0], F.col("_counts")[1]

@@ -61,10 +61,8 @@ def with_previous(df: DataFrame, name: str, value: Column, keys: Sequence[str],
     group, own = F.struct(*keys), F.col("_value")
 
     # Only a slice's first group can have begun earlier, and only its last value can be needed later.
-    edges = rows.groupBy(_SLICE).agg(
-        F.min(group).alias("opening"),
-        F.max_by(F.struct(group.alias("group"), own), F.when(own.isNotNull(), F.struct(*keys, *order))).alias("closing"),
-    )
+    closing = F.max_by(F.struct(group.alias("group"), own), F.when(own.isNotNull(), F.struct(*keys, *order)))
+    edges = rows.groupBy(_SLICE).agg(F.min(group).alias("opening"), closing.alias("closing"))
     ends = edges.select(
         _SLICE,
         F.inline(

@@ -93,7 +93,9 @@ def quality_suite(raw: DataFrame, staged: DataFrame, daily: DataFrame) -> DataFr
     return run_checks({"raw": raw, "staged": staged, "daily": daily}, CHECKS)
 
 
-def violating_rows(relations: Mapping[str, DataFrame], keep: Sequence[str], checks: Sequence[Check] = CHECKS) -> DataFrame:
+def violating_rows(
+    relations: Mapping[str, DataFrame], keep: Sequence[str], checks: Sequence[Check] = CHECKS
+) -> DataFrame:
     """The columns ``keep`` of every row that fails a not-null check, once per check, from one scan per relation."""
     found = []
     for name, relation in relations.items():

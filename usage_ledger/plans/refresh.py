@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 GATED_OUTPUTS = ("recent_anomalies", "team_cost_report")
 
-_COST_COLUMNS = ("cost_usd", "total_cost_usd", "hourly_cost_usd")
+_COST_COLUMNS = {"cost_usd", "total_cost_usd", "hourly_cost_usd"}
 
 
 class ChecksFailed(RuntimeError):
@@ -47,7 +47,7 @@ class Refresh:
             if rows is None:
                 status, figures = "withheld", spark.range(1, numPartitions=1).drop("id")
             else:
-                costs = [zero_if_null(sum_usd(column)).alias("cost_usd") for column in _COST_COLUMNS if column in rows.columns]
+                costs = [zero_if_null(sum_usd(cost)).alias("cost_usd") for cost in _COST_COLUMNS & set(rows.columns)]
                 status, figures = "built", rows.agg(F.count("*").alias("row_count"), *costs)
             lines.append(figures.withColumns({"output_name": F.lit(name), "status": F.lit(status)}))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), lines).select(

@@ -11,6 +11,7 @@ from usage_ledger.functions.times import whole_quotient
 from usage_ledger.operators.codec import to_event_rows
 from usage_ledger.operators.joins import lookup_side
 from usage_ledger.plans.refresh import Refresh, gated_refresh
+from usage_ledger.schemas import POSITION
 from usage_ledger.session import materialize, run_together
 from usage_ledger.sources.versioned import VersionedTable
 from usage_ledger.sources.warehouse import Warehouse
@@ -59,7 +60,7 @@ def route_messages(messages: DataFrame, accepted: VersionedTable, dead_letters:
     """Decode each message once, and store it as an event or, untouched and with a reason, as a dead letter."""
     rejected = F.col("reason").isNotNull()
     triaged = materialize(triage_messages(messages).withColumn("payload", F.when(rejected, F.col("payload"))))
-    letters = triaged.where(rejected).select("topic_partition", "topic_offset", "appended_at", "reason", "payload_bytes", "payload")
+    letters = triaged.where(rejected).select(*POSITION.names, "appended_at", "reason", "payload_bytes", "payload")
     run_together(
         messages.sparkSession,
         lambda: accepted.replace(to_event_rows(triaged.where(~rejected))),

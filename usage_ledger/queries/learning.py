@@ -18,6 +18,11 @@ def latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.latency_model(stored_events(spark, data_dir))
 
 
+def slow_model_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a model was at least twice as slow as the sizes of its calls explain."""
+    return latency.slow_model_hours(stored_events(spark, data_dir))
+
+
 def team_attribution_model(spark: SparkSession, data_dir: str, train_before: date = LAST_WEEK) -> DataFrame:
     """The likely team of each unattributed call, and of each held-out call to measure the accuracy by."""
     return attribution.team_attribution_model(staged_events(spark, data_dir), train_before)

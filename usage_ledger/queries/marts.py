@@ -41,6 +41,11 @@ def cost_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.order_anomalies(_as_view("cost_anomalies", marts.cost_anomalies(staged_events(spark, data_dir))))
 
 
+def hourly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, cost and latency per hour, team and model, including the unnamed ones that the anomaly mart drops."""
+    return marts.hourly_cost(staged_events(spark, data_dir))
+
+
 def cost_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team and model's usual hourly cost, and the cost at which an hour is flagged."""
     return marts.cost_baseline(marts.hourly_cost(staged_events(spark, data_dir)))
@@ -53,7 +58,10 @@ def team_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recent_anomalies(
-    spark: SparkSession, data_dir: str, as_of: datetime | None = PERIOD_CLOSE, lookback: timedelta = reports.ALERT_LOOKBACK
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime | None = PERIOD_CLOSE,
+    lookback: timedelta = reports.ALERT_LOOKBACK,
 ) -> DataFrame:
     """Alerts for the flagged hours within ``lookback`` of ``as_of`` (None is now), and how many there are."""
     anomalies = marts.cost_anomalies(staged_events(spark, data_dir))

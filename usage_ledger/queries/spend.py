@@ -71,6 +71,11 @@ def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.user_cohorts(staged_events(spark, data_dir))
 
 
+def team_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For which team each user worked from when to when, and what they spent for it."""
+    return users.team_membership_history(staged_events(spark, data_dir))
+
+
 def heavy_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user and feature combinations that carry at least a thousandth of all spend."""
     return users.heavy_spenders(staged_events(spark, data_dir))
@@ -104,14 +109,24 @@ def pricing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reprice_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store every event restated at the price that was in force when the call finished."""
+    table = Warehouse(output_folder(spark, target, "repricing")).table("repriced_events")
+    return table.replace(_repriced(spark, data_dir))
+
+
+def stale_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the gateway billed a model at outdated prices, and by how much the teams were over- or undercharged."""
+    return billing.stale_price_periods(_repriced(spark, data_dir))
+
+
+def _repriced(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_input(spark, data_dir, "rate_changes")
-    restated = billing.reprice_history(staged_events(spark, data_dir), changes, model_rates(spark, data_dir))
-    return Warehouse(output_folder(spark, target, "repricing")).table("repriced_events").replace(restated)
+    return billing.reprice_history(staged_events(spark, data_dir), changes, model_rates(spark, data_dir))
 
 
 def charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request on which the metered cost and the provider's charges disagree."""
-    return billing.charge_reconciliation(staged_events(spark, data_dir), read_input(spark, data_dir, "provider_charges"))
+    charges = read_input(spark, data_dir, "provider_charges")
+    return billing.charge_reconciliation(staged_events(spark, data_dir), charges)
 
 
 def model_switch_savings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 SELECT event_hour, team, model,
-       (row_number() OVER (PARTITION BY event_hour, team, model ORDER BY sum(usd) DESC, user_id NULLS LAST, feature NULLS LAST))::INTEGER
+       (row_number()
+           OVER (PARTITION BY event_hour, team, model ORDER BY sum(usd) DESC, user_id NULLS LAST,
+               feature NULLS LAST))::INTEGER
            AS driver_rank,
        user_id, feature,
        count(*) AS calls,

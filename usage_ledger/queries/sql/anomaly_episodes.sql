@@ -1,9 +1,13 @@
 WITH flagged AS (
-    SELECT *, event_hour - INTERVAL 1 HOUR IS DISTINCT FROM lag(event_hour) OVER (PARTITION BY team, model ORDER BY event_hour) AS opens
+    SELECT *,
+           event_hour - INTERVAL 1 HOUR IS DISTINCT FROM lag(event_hour)
+               OVER (PARTITION BY team, model ORDER BY event_hour) AS opens
     FROM ${cost_anomalies}
     WHERE is_anomaly
 ),
-numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY team, model ORDER BY event_hour) AS episode FROM flagged)
+numbered AS (
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY team, model ORDER BY event_hour) AS episode FROM flagged
+)
 SELECT team, model,
        min(event_hour) AS episode_start,
        max(event_hour) + INTERVAL 1 HOUR AS episode_end,

@@ -1,4 +1,6 @@
-WITH lines AS (SELECT DISTINCT charge_id, lower(trim(provider, ' ')) AS provider, request_id, amount_usd FROM provider_charges),
+WITH lines AS (
+    SELECT DISTINCT charge_id, lower(trim(provider, ' ')) AS provider, request_id, amount_usd FROM provider_charges
+),
 charged AS (
     SELECT provider, request_id, count(*) AS n, coalesce(sum(amount_usd), 0) AS usd
     FROM lines
@@ -12,7 +14,8 @@ metered AS (
     GROUP BY provider, request_id
 )
 SELECT provider, request_id,
-       CASE WHEN charged.n IS NULL THEN 'not_charged' WHEN metered.n IS NULL THEN 'not_metered' ELSE 'amount_differs' END AS status,
+       CASE WHEN charged.n IS NULL THEN 'not_charged' WHEN metered.n IS NULL THEN 'not_metered'
+           ELSE 'amount_differs' END AS status,
        coalesce(metered.n, 0) AS metered_events,
        coalesce(metered.usd, 0)::DOUBLE AS metered_usd,
        coalesce(charged.n, 0) AS charge_lines,

@@ -1,6 +1,7 @@
 WITH RECURSIVE hours AS (SELECT team, model, usd FROM ${shared/hours} WHERE team IS NOT NULL AND model IS NOT NULL),
 passes AS (
-    SELECT team, model, 0 AS rounds, list(usd) AS kept, count(*) AS active_hours, sum(usd) AS usd FROM hours GROUP BY team, model
+    SELECT team, model, 0 AS rounds, list(usd) AS kept, count(*) AS active_hours, sum(usd) AS usd
+    FROM hours GROUP BY team, model
     UNION ALL
     SELECT team, model, rounds + 1, [cost FOR cost IN kept IF cost <= ceiling], active_hours, usd
     FROM (SELECT *, list_avg(kept) + 3 * list_stddev_samp(kept) AS ceiling FROM passes)

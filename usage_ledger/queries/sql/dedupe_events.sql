@@ -1,4 +1,5 @@
-SELECT min(id) AS id, event_ts, team, user_id, feature, model, provider, input_tokens, output_tokens, cost_usd, latency_ms,
+SELECT min(id) AS id, event_ts, team, user_id, feature, model, provider, input_tokens, output_tokens, cost_usd,
+       latency_ms,
        request_id, count(*) AS copies
 FROM inference_events
 WHERE request_id <> ''

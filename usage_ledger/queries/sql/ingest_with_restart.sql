@@ -1,5 +1,6 @@
 WITH stored AS (
-    SELECT date_trunc('day', event_at)::TIMESTAMP AS event_date, count(*) AS events, sum(cost_usd::DECIMAL(18, 8)) AS usd
+    SELECT date_trunc('day', event_at)::TIMESTAMP AS event_date, count(*) AS events,
+           sum(cost_usd::DECIMAL(18, 8)) AS usd
     FROM ${shared/decoded}
     GROUP BY ALL
 ),

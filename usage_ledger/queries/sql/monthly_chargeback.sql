@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT CASE grouping(team, feature, model) WHEN 0 THEN 'model' WHEN 1 THEN 'feature' WHEN 3 THEN 'team' ELSE 'month' END AS level,
+    SELECT CASE grouping(team, feature, model) WHEN 0 THEN 'model' WHEN 1 THEN 'feature' WHEN 3 THEN 'team'
+               ELSE 'month' END AS level,
            event_month, team, feature, model,
            count(*) AS calls,
            sum(input_tokens)::BIGINT AS input_tokens,

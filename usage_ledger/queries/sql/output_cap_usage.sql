@@ -1,6 +1,7 @@
 WITH answers AS (
     SELECT feature, usd, output_tokens,
-           if(json_type(request, '$.max_tokens') = 'UBIGINT', nullif(try_cast(request ->> 'max_tokens' AS INTEGER), 0), NULL)
+           if(json_type(request, '$.max_tokens') = 'UBIGINT', nullif(try_cast(request ->> 'max_tokens' AS INTEGER), 0),
+               NULL)
                AS max_tokens,
            (response ->> '$.choices[0].finish_reason') = 'length' AS cut_off
     FROM ${shared/metered_once}

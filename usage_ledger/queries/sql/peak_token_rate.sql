@@ -3,7 +3,8 @@ WITH spans AS (
            sum(input_tokens::BIGINT + output_tokens) OVER span AS tokens,
            count(*) OVER span AS calls
     FROM ${shared/staged}
-    WINDOW span AS (PARTITION BY team, model ORDER BY event_at RANGE BETWEEN INTERVAL 59 SECOND PRECEDING AND CURRENT ROW)
+    WINDOW span
+        AS (PARTITION BY team, model ORDER BY event_at RANGE BETWEEN INTERVAL 59 SECOND PRECEDING AND CURRENT ROW)
 )
 SELECT event_date, team, model,
        max(tokens)::BIGINT AS peak_tokens,

@@ -5,7 +5,9 @@ WITH events AS (
     WHERE event_ts IS NOT NULL
 ),
 priced AS (
-    SELECT *, round((input_tokens * coalesce(input_per_1k, 0.00059) + output_tokens * coalesce(output_per_1k, 0.00079)) * 0.001, 8)
+    SELECT *,
+           round((input_tokens * coalesce(input_per_1k, 0.00059) + output_tokens * coalesce(output_per_1k,
+               0.00079)) * 0.001, 8)
                AS card_usd
     FROM events LEFT JOIN model_rates USING (model)
 )

@@ -1,7 +1,8 @@
 WITH marked AS (
     SELECT team, feature, usd,
            started_at - INTERVAL 1 HOUR
-               <= lag(started_at) OVER (PARTITION BY team, model, request_body ORDER BY started_at, call_id) AS is_repeat
+               <= lag(started_at) OVER (PARTITION BY team, model, request_body ORDER BY started_at, call_id)
+                   AS is_repeat
     FROM ${shared/metered_once}
 )
 SELECT team, feature,

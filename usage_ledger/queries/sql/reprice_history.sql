@@ -1,6 +1,7 @@
 SELECT id, event_at, e.model,
        cost_usd AS stored_cost_usd,
-       CASE WHEN change_id NOTNULL THEN 'history' WHEN card.model NOTNULL THEN 'card' ELSE 'fallback' END AS price_source,
+       CASE WHEN change_id NOTNULL THEN 'history' WHEN card.model NOTNULL THEN 'card' ELSE 'fallback' END
+           AS price_source,
        change_id,
        round((input_tokens::HUGEINT * coalesce(dated.input_per_1k, card.input_per_1k, 0.00059)
               + output_tokens::HUGEINT * coalesce(dated.output_per_1k, card.output_per_1k, 0.00079)) * 0.001, 8)::DOUBLE

@@ -5,12 +5,15 @@ WITH attempts AS (
     WHERE request_body IS NOT NULL
 ),
 linked AS (
-    SELECT *, coalesce(lag(failed) OVER same AND started_at <= lag(finished_at) OVER same + INTERVAL 5 MINUTE, false) AS joins
+    SELECT *,
+           coalesce(lag(failed) OVER same AND started_at <= lag(finished_at) OVER same + INTERVAL 5 MINUTE, false)
+               AS joins
     FROM attempts
     WINDOW same AS (PARTITION BY user_id, request_body ORDER BY started_at, call_id)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (NOT joins) OVER (PARTITION BY user_id, request_body ORDER BY started_at, call_id) AS chain
+    SELECT *,
+           count(*) FILTER (NOT joins) OVER (PARTITION BY user_id, request_body ORDER BY started_at, call_id) AS chain
     FROM linked
 )
 SELECT first(call_id ORDER BY started_at, call_id) AS first_call_id,

@@ -1,4 +1,6 @@
-WITH days AS (SELECT team, event_date::DATE AS day, count(*) AS calls, sum(usd) AS usd FROM ${shared/staged} GROUP BY ALL),
+WITH days AS (
+    SELECT team, event_date::DATE AS day, count(*) AS calls, sum(usd) AS usd FROM ${shared/staged} GROUP BY ALL
+),
 calendar AS (
     SELECT team, unnest(generate_series(min(day), (SELECT max(day) FROM days), INTERVAL 1 DAY))::DATE AS spend_date
     FROM days

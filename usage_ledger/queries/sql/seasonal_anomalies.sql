@@ -7,8 +7,10 @@ centred AS (
     WINDOW peers AS (PARTITION BY team, hour(event_hour), isodow(event_hour) >= 6)
 ),
 scored AS (
-    SELECT *, median(abs(usd - middle)) OVER (PARTITION BY team, hour(event_hour), isodow(event_hour) >= 6) AS mad FROM centred
+    SELECT *, median(abs(usd - middle)) OVER (PARTITION BY team, hour(event_hour), isodow(event_hour) >= 6) AS mad
+    FROM centred
 )
-SELECT event_hour, team, usd::DOUBLE AS hourly_cost_usd, peer_hours, middle::DOUBLE AS median_usd, mad::DOUBLE AS mad_usd,
+SELECT event_hour, team, usd::DOUBLE AS hourly_cost_usd, peer_hours, middle::DOUBLE AS median_usd,
+       mad::DOUBLE AS mad_usd,
        peer_hours >= 6 AND mad > 0 AND usd > middle + 5 * mad AS is_anomaly
 FROM scored

@@ -2,19 +2,24 @@
 WITH fields AS (
     SELECT topic_partition, topic_offset, appended_at, payload, doc,
            topic_partition * 281474976710656 + topic_offset AS id,
-           if(json_type(doc, '$.event_ts') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> 'event_ts' AS BIGINT), NULL) AS event_ts,
+           if(json_type(doc, '$.event_ts') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> 'event_ts' AS BIGINT), NULL)
+               AS event_ts,
            doc ->> 'team' AS team,
            doc ->> 'user_id' AS user_id,
            doc ->> 'feature' AS feature,
            doc ->> 'model' AS model,
            doc ->> 'provider' AS provider,
-           if(json_type(doc, '$.input_tokens') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> 'input_tokens' AS INTEGER), NULL)
+           if(json_type(doc, '$.input_tokens') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> 'input_tokens' AS INTEGER),
+               NULL)
                AS input_tokens,
-           if(json_type(doc, '$.output_tokens') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> 'output_tokens' AS INTEGER), NULL)
+           if(json_type(doc, '$.output_tokens') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> 'output_tokens' AS INTEGER),
+               NULL)
                AS output_tokens,
-           if(json_type(doc, '$.cost_usd') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(doc ->> 'cost_usd' AS DOUBLE), NULL)
+           if(json_type(doc, '$.cost_usd') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(doc ->> 'cost_usd' AS DOUBLE),
+               NULL)
                AS cost_usd,
-           if(json_type(doc, '$.latency_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast(doc ->> 'latency_ms' AS DOUBLE), NULL)
+           if(json_type(doc, '$.latency_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
+               try_cast(doc ->> 'latency_ms' AS DOUBLE), NULL)
                AS latency_ms,
            doc ->> 'request_id' AS request_id
     FROM ${shared/payloads}

@@ -10,5 +10,6 @@ SELECT (SELECT run_number FROM clock) AS run_number, *
 FROM (
     SELECT * FROM refreshed
     UNION ALL
-    SELECT output_name, 'built', row_count, coalesce(usd, 0)::DOUBLE, (SELECT max(failed_checks) FROM refreshed) FROM ingested
+    SELECT output_name, 'built', row_count, coalesce(usd, 0)::DOUBLE, (SELECT max(failed_checks) FROM refreshed)
+    FROM ingested
 )

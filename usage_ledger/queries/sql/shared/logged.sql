@@ -4,8 +4,10 @@ WITH opened AS (
            make_timestamp(epoch_us(started_at)) AS started_at,
            make_timestamp(epoch_us(finished_at)) AS finished_at,
            coalesce([h.value FOR h IN headers IF lower(h.name) = 'x-team' AND h.value NOTNULL][1], 'unknown') AS team,
-           coalesce([h.value FOR h IN headers IF lower(h.name) = 'x-user-id' AND h.value NOTNULL][1], 'unknown') AS user_id,
-           coalesce([h.value FOR h IN headers IF lower(h.name) = 'x-feature' AND h.value NOTNULL][1], 'unknown') AS feature,
+           coalesce([h.value FOR h IN headers IF lower(h.name) = 'x-user-id' AND h.value NOTNULL][1], 'unknown')
+               AS user_id,
+           coalesce([h.value FOR h IN headers IF lower(h.name) = 'x-feature' AND h.value NOTNULL][1], 'unknown')
+               AS feature,
            nullif([h.value FOR h IN headers IF lower(h.name) = 'x-model' AND h.value NOTNULL][1], '') AS override,
            CASE WHEN try(json_type(request_body)) = 'OBJECT' THEN request_body::JSON END AS request,
            CASE WHEN try(json_type(response_body)) = 'OBJECT' THEN response_body::JSON END AS response

@@ -15,7 +15,9 @@ WITH outputs (output_name, gated, row_count, usd) AS (
     UNION ALL
     SELECT 'team_cost_report', true, count(*), sum(total_cost_usd::DECIMAL(18, 8)) FROM ${shared/report}
 ),
-judged AS (SELECT *, (SELECT count(*) FROM ${shared/verdicts} WHERE should_error)::INTEGER AS failed_checks FROM outputs)
+judged AS (
+    SELECT *, (SELECT count(*) FROM ${shared/verdicts} WHERE should_error)::INTEGER AS failed_checks FROM outputs
+)
 SELECT output_name,
        if(gated AND failed_checks > 0, 'withheld', 'built') AS status,
        if(status = 'built', row_count, NULL) AS row_count,

@@ -2,12 +2,14 @@
 WITH staged AS ${shared/cleaned},
 daily AS ${shared/daily},
 counted (relation, column_name, check_name, failures) AS (
-    SELECT 'raw', 'id', 'unique', count(*) FROM (SELECT id FROM raw_events WHERE id NOTNULL GROUP BY id HAVING count(*) > 1)
+    SELECT 'raw', 'id', 'unique', count(*)
+    FROM (SELECT id FROM raw_events WHERE id NOTNULL GROUP BY id HAVING count(*) > 1)
     UNION ALL SELECT 'raw', 'id', 'not_null', count(*) - count(id) FROM raw_events
     UNION ALL SELECT 'raw', 'team', 'not_null', count(*) - count(team) FROM raw_events
     UNION ALL SELECT 'raw', 'cost_usd', 'not_null', count(*) - count(cost_usd) FROM raw_events
     UNION ALL
-    SELECT 'staged', 'id', 'unique', count(*) FROM (SELECT id FROM staged WHERE id NOTNULL GROUP BY id HAVING count(*) > 1)
+    SELECT 'staged', 'id', 'unique', count(*)
+    FROM (SELECT id FROM staged WHERE id NOTNULL GROUP BY id HAVING count(*) > 1)
     UNION ALL SELECT 'staged', 'id', 'not_null', count(*) - count(id) FROM staged
     UNION ALL SELECT 'staged', 'team', 'not_null', count(*) - count(team) FROM staged
     UNION ALL SELECT 'staged', 'cost_usd', 'not_null', count(*) - count(cost_usd) FROM staged

@@ -9,7 +9,9 @@ WITH totals AS (
     GROUP BY team, model
 ),
 split AS (
-    SELECT *, coalesce(round((units_after * tokens_before - units_before * tokens_after) / nullif(tokens_before, 0)), 0) AS price_units
+    SELECT *,
+           coalesce(round((units_after * tokens_before - units_before * tokens_after) / nullif(tokens_before, 0)), 0)
+               AS price_units
     FROM totals
 )
 SELECT team, model, tokens_before::BIGINT AS tokens_before, tokens_after::BIGINT AS tokens_after,

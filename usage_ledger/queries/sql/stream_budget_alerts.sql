@@ -7,7 +7,8 @@ WITH batches AS (
     GROUP BY ALL
 ),
 running AS (
-    SELECT *, sum(usd) OVER (PARTITION BY team, budget_month ORDER BY batch) AS so_far, unnest([50, 80, 100]) AS threshold_pct
+    SELECT *, sum(usd) OVER (PARTITION BY team, budget_month ORDER BY batch) AS so_far,
+           unnest([50, 80, 100]) AS threshold_pct
     FROM batches
 )
 SELECT team, budget_month, threshold_pct, budget::DOUBLE AS budget_usd, min(so_far)::DOUBLE AS spend_at_alert_usd

@@ -1,5 +1,7 @@
 WITH events AS ${shared/staged_messages},
-placed AS (SELECT *, time_bucket(INTERVAL 5 MINUTE, event_at) - to_minutes(unnest([0, 5, 10])) AS window_start FROM events)
+placed AS (
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, event_at) - to_minutes(unnest([0, 5, 10])) AS window_start FROM events
+)
 SELECT window_start,
        window_start + INTERVAL 15 MINUTE AS window_end,
        team,

@@ -1,5 +1,7 @@
 WITH events AS (
-    SELECT *, coalesce(event_at > lag(event_at) OVER (PARTITION BY user_id ORDER BY event_at) + INTERVAL 30 MINUTE, true) AS opens
+    SELECT *,
+           coalesce(event_at > lag(event_at) OVER (PARTITION BY user_id ORDER BY event_at) + INTERVAL 30 MINUTE, true)
+               AS opens
     FROM ${shared/staged_messages}
     WHERE user_id NOT IN ('', 'unknown')
 ),

@@ -1,5 +1,7 @@
 WITH staged AS ${shared/staged},
-models AS (SELECT model, 1000 * sum(usd) / nullif(sum(output_tokens), 0) AS model_cost_per_1k FROM staged GROUP BY model),
+models AS (
+    SELECT model, 1000 * sum(usd) / nullif(sum(output_tokens), 0) AS model_cost_per_1k FROM staged GROUP BY model
+),
 flagged AS (SELECT team, model, count(*) FILTER (is_anomaly) AS anomaly_hours FROM ${cost_anomalies} GROUP BY ALL)
 SELECT team, model,
        count(DISTINCT event_date) AS active_days,

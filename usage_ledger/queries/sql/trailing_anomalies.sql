@@ -4,7 +4,8 @@ SELECT own.event_hour, own.team, own.model,
        count(past.usd) AS baseline_hours,
        sum(past.usd)::DOUBLE / count(past.usd) AS baseline_mean,
        stddev_samp(past.usd) AS baseline_stddev,
-       baseline_hours >= 6 AND min(past.usd) < max(past.usd) AND hourly_cost_usd > baseline_mean + 2 * baseline_stddev AS is_anomaly
+       baseline_hours >= 6 AND min(past.usd) < max(past.usd) AND hourly_cost_usd > baseline_mean + 2 * baseline_stddev
+           AS is_anomaly
 FROM hours AS own
 LEFT JOIN hours AS past
        ON past.team = own.team AND past.model = own.model

@@ -11,5 +11,6 @@ SELECT event_date, dimension,
        count(*) FILTER (missing) AS missing_calls,
        coalesce(sum(usd) FILTER (missing), 0)::DOUBLE AS missing_cost_usd,
        missing_cost_usd / nullif(cost_usd, 0) AS missing_share
-FROM (SELECT *, team OR user_id OR feature AS "any" FROM marked) UNPIVOT (missing FOR dimension IN (team, user_id, feature, "any"))
+FROM (SELECT *, team OR user_id OR feature AS "any" FROM marked)
+UNPIVOT (missing FOR dimension IN (team, user_id, feature, "any"))
 GROUP BY event_date, dimension

@@ -1,7 +1,8 @@
 WITH clocked AS (
     SELECT date_trunc('minute', event_at) + INTERVAL 1 MINUTE AS minute_end,
            coalesce(cost_usd, 0)::DECIMAL(18, 8) AS usd,
-           max(event_at) OVER (ORDER BY epoch_us(appended_at) // 30000000 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           max(event_at)
+               OVER (ORDER BY epoch_us(appended_at) // 30000000 RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
                AS clock
     FROM ${shared/decoded}
     WHERE event_at IS NOT NULL

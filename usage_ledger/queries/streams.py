@@ -88,7 +88,8 @@ def minute_cost_windows(
 ) -> DataFrame:
     """Track spend per minute, team and model, flag costly windows, and append each once it is final."""
     warehouse, run = _workspace(spark, target, "minutes")
-    drain_stream(ingest.sink_minute_windows(_recorded_events(spark, data_dir, run), warehouse.minute_windows, run, rules))
+    events = _recorded_events(spark, data_dir, run)
+    drain_stream(ingest.sink_minute_windows(events, warehouse.minute_windows, run, rules))
     return warehouse.minute_windows.read(spark)
 
 
@@ -116,20 +117,24 @@ def ingest_from_latest(
     topic = _own_topic(warehouse)
     backlog, later = split_backlog(topic_messages(spark, data_dir), attach_at)
     for _ in play_back([backlog, *cut_at(later, "appended_at", stops)], topic.log):
-        drain_stream(ingest.sink_raw_events(ingest.read_event_stream(spark, topic, run, "latest"), warehouse.events, run))
+        events = ingest.read_event_stream(spark, topic, run, "latest")
+        drain_stream(ingest.sink_raw_events(events, warehouse.events, run))
     return partition_coverage(warehouse.events.read(spark), backlog)
 
 
 def hourly_run(
-    spark: SparkSession, data_dir: str, target: str | None = None, run_times: Sequence[date] = (CURRENT_MONTH, PERIOD_CLOSE)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_times: Sequence[date] = (CURRENT_MONTH, PERIOD_CLOSE),
 ) -> DataFrame:
     """Do the scheduled job at each of ``run_times``, the last with all that is left, and list each run's outputs."""
     warehouse, _ = _workspace(spark, target, "hourly")
     topic = _own_topic(warehouse)
-    summaries = [
-        scheduled.hourly_run(spark, topic, warehouse, run_times[number - 1]).summary().select(F.lit(number).alias("run_number"), "*")
-        for number in play_back(cut_at(topic_messages(spark, data_dir), "appended_at", run_times[:-1]), topic.log)
-    ]
+    summaries = []
+    for number in play_back(cut_at(topic_messages(spark, data_dir), "appended_at", run_times[:-1]), topic.log):
+        refresh = scheduled.hourly_run(spark, topic, warehouse, as_of=run_times[number - 1])
+        summaries.append(refresh.summary().select(F.lit(number).alias("run_number"), "*"))
     return reduce(DataFrame.unionByName, summaries)
 
 
@@ -139,8 +144,9 @@ def calls_to_report(
     """Go from the call log through the topic, the event table, the marts and the checks to the team report."""
     warehouse, _ = _workspace(spark, target, "report")
     calls, rates = stream_input(spark, data_dir, "api_calls"), model_rates(spark, data_dir)
-    outputs = scheduled.calls_to_report(calls, rates, _own_topic(warehouse), warehouse, as_of).raise_if_failed().outputs
-    return finished_report(outputs["team_cost_report"], anomaly_count=anomaly_count(outputs["recent_anomalies"]).first()[0])
+    refresh = scheduled.calls_to_report(calls, rates, _own_topic(warehouse), warehouse, as_of).raise_if_failed()
+    alerts_raised = anomaly_count(refresh.outputs["recent_anomalies"]).first()[0]
+    return finished_report(refresh.outputs["team_cost_report"], anomaly_count=alerts_raised)
 
 
 def stream_dedupe(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -158,7 +164,8 @@ def stream_hourly_upsert(
     warehouse, run = _workspace(spark, target, "hourly-upsert")
     topic, table = _own_topic(warehouse), warehouse.table("live_hourly_cost", day_of="event_hour")
     for _ in play_back(cut_at(topic_messages(spark, data_dir), "appended_at", stops), topic.log):
-        drain_stream(live_spend.start_hourly_upsert(ingest.read_event_stream(spark, topic, run, "earliest"), table, run))
+        events = ingest.read_event_stream(spark, topic, run, "earliest")
+        drain_stream(live_spend.start_hourly_upsert(events, table, run))
     return table.read(spark).drop("total_latency_ms")
 
 

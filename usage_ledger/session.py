@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot key's partition in a join even where the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -59,6 +61,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` now and keep it for the length of a block. A lost executor's share is computed again."""
+    df.persist()
+    try:
+        df.count()
+        yield df
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, except those that the session already has."""

@@ -21,13 +21,9 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name])
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream a Parquet folder, with its subfolders, or a single file."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
+    """Stream a Parquet folder, with its subfolders, or a single file. ``options`` are the file source's."""
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup="true", **options)
     if Folder(spark, path).is_file():
         # The file source accepts folders and patterns only, so name the file by a pattern.
         parent, slash, name = path.rpartition("/")

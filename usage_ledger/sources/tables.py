@@ -96,11 +96,11 @@ class SegmentedTable:
             return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
 
-    def read_stream(self, spark: SparkSession, max_files_per_batch: int | None = None) -> DataFrame:
+    def read_stream(self, spark: SparkSession, **options: str) -> DataFrame:
         folder = Folder(spark, self.path)
         if not folder.exists():
             folder.create()
-        return stream_parquet(spark, self.path, self.schema, max_files_per_batch)
+        return stream_parquet(spark, self.path, self.schema, **options)
 
     def append(self, rows: DataFrame, segment: str | None = None) -> None:
         """Add rows as a segment, unless one of that name is already there."""
@@ -157,7 +157,8 @@ class JdbcTable:
         return rows.writeStream.foreachBatch(lambda batch, _batch_id: self.append(batch))
 
     def _options(self, **defaults: str) -> dict[str, str]:
-        return {"url": self.url, "dbtable": self.name, "numPartitions": str(self.connections), **defaults, **self.options}
+        table = {"url": self.url, "dbtable": self.name, "numPartitions": str(self.connections)}
+        return {**table, **defaults, **self.options}
 
     def _bounds(self, spark: SparkSession) -> tuple[int | None, int | None]:
         """The least and greatest ``split_on``, asked of the database so that no row travels."""

@@ -32,7 +32,11 @@ class Topic(Protocol):
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. It needs Spark's ``spark-sql-kafka-0-10`` package; publishing is at least once."""
+    """A Kafka topic. It needs Spark's ``spark-sql-kafka-0-10`` package; publishing is at least once.
+
+    ``options`` go to the connector: ``maxOffsetsPerTrigger`` cuts a long backlog into batches, and
+    ``minPartitions`` spreads a busy partition over several tasks.
+    """
 
     servers: str
     name: str
@@ -80,10 +84,13 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages kept as Parquet. One job publishes to a folder at a time, each batch exactly once."""
+    """Messages kept as Parquet. One job publishes to a folder at a time, each batch exactly once.
+
+    ``options`` go to the file source; ``maxFilesPerTrigger`` cuts a long backlog into batches.
+    """
 
     path: str
-    max_files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def log(self) -> SegmentedTable:
@@ -94,7 +101,7 @@ class FolderTopic:
         return self.log.read(spark)
 
     def read_stream(self, spark: SparkSession, start: Start, checkpoint_root: str) -> DataFrame:
-        messages = self.log.read_stream(spark, self.max_files_per_batch)
+        messages = self.log.read_stream(spark, **self.options)
         # The backlog is measured at the first start only, so a restart never skips to the end again.
         backlog = VersionedTable(f"{checkpoint_root}/backlog")
         if not backlog.exists(spark):

@@ -13,7 +13,7 @@ from usage_ledger.operators.marts import PAIR, with_team_and_model
 from usage_ledger.operators.staging import stage_events
 from usage_ledger.operators.windows import ALLOWED_LATENESS, late_data_watermark
 from usage_ledger.schemas import BUDGET_ALERT
-from usage_ledger.session import materialize
+from usage_ledger.session import cached
 from usage_ledger.sources.tables import SegmentedTable, Table, batch_segment
 from usage_ledger.streaming.runner import StreamRun, counting_rows, finalized_windows, start_stream
 
@@ -79,10 +79,11 @@ def start_budget_alerts(
 
     def raise_new_alerts(changed: DataFrame, batch_id: int) -> None:
         raised = target.read(changed.sparkSession)
-        # Stored first: a join may skip a side that can't match, and state is saved only if the batch is computed.
-        reached = thresholds_reached(materialize(changed), budgets, thresholds_pct)
-        new = reached.join(raised, ["team", "budget_month", "threshold_pct"], "left_anti")
-        target.append(new, batch_segment(batch_id))
+        # Computed first: a join may skip a side that can't match, and state is saved only as the batch is computed.
+        with cached(changed):
+            reached = thresholds_reached(changed, budgets, thresholds_pct)
+            new = reached.join(raised, ["team", "budget_month", "threshold_pct"], "left_anti")
+            target.append(new, batch_segment(batch_id))
 
     writer = spend.writeStream.outputMode("update").foreachBatch(raise_new_alerts)
     return start_stream(events.sparkSession, writer, run, "budget_alerts")

@@ -12,7 +12,7 @@ from usage_ledger.functions.times import duration
 from usage_ledger.operators.marts import HOURLY_KEYS
 from usage_ledger.operators.staging import stage_events
 from usage_ledger.operators.windows import ALLOWED_LATENESS, flatten_windows, late_data_watermark
-from usage_ledger.session import materialize
+from usage_ledger.session import cached
 from usage_ledger.sources.tables import Table
 from usage_ledger.sources.versioned import VersionedTable, days_in
 from usage_ledger.streaming.runner import StreamRun, counting_rows, finalized_windows, start_stream
@@ -35,22 +35,25 @@ def upsert_hourly_cost(staged: DataFrame, batch_id: int, table: VersionedTable)
     stored = table.current(spark)
     if stored.batch_id is not None and batch_id <= stored.batch_id:
         return
-    totals = staged.groupBy(*HOURLY_KEYS).agg(
+    added = staged.groupBy(*HOURLY_KEYS).agg(
         F.count("*").alias("call_count"), sum_usd().alias("hourly_cost_usd"), sum_ms().alias("total_latency_ms")
     )
-    if stored.folders:
-        totals = materialize(totals)
-        earlier = table.read(spark, days_in(totals, "event_hour")).select(*totals.columns)
-        totals = (
-            totals.unionByName(earlier)
-            .groupBy(*HOURLY_KEYS)
-            .agg(
-                F.sum("call_count").alias("call_count"),
-                sum_usd("hourly_cost_usd").alias("hourly_cost_usd"),
-                sum_ms("total_latency_ms").alias("total_latency_ms"),
-            )
-        )
-    table.replace_days(totals.withColumn("avg_latency_ms", F.col("total_latency_ms") / F.col("call_count")), batch_id)
+    if not stored.folders:
+        table.replace_days(_hourly_totals(added), batch_id)
+        return
+    with cached(added):
+        earlier = table.read(spark, days_in(added, "event_hour")).select(*added.columns)
+        table.replace_days(_hourly_totals(added.unionByName(earlier)), batch_id)
+
+
+def _hourly_totals(parts: DataFrame) -> DataFrame:
+    calls, latency = F.sum("call_count"), sum_ms("total_latency_ms")
+    return parts.groupBy(*HOURLY_KEYS).agg(
+        calls.alias("call_count"),
+        sum_usd("hourly_cost_usd").alias("hourly_cost_usd"),
+        (latency / calls).alias("avg_latency_ms"),
+        latency.alias("total_latency_ms"),
+    )
 
 
 def start_hourly_upsert(events: DataFrame, table: VersionedTable, run: StreamRun) -> StreamingQuery:
