@@ -96,6 +96,14 @@ def test_the_forecast_follows_the_weekly_rhythm_and_ignores_the_future(spark):
     assert (last_week, actual) == ((10, 10, 10, 10, 10, 1, 1), (500, 0, 0, 0, 0, 0, 0))
 
 
+def test_the_forecast_keeps_up_with_steady_growth(spark):
+    growing = staged(spark, *(event(day * DAY, id=day) for day in range(49))).withColumn(
+        "copy", F.explode(F.sequence(F.lit(1), F.round(500 * F.pow(F.lit(1.01), "id")).cast("int")))
+    )
+    for row in records(spend_forecast(growing, at(42 * DAY).date())):
+        assert row["forecast_usd"] == approx(row["actual_usd"], rel=0.005)
+
+
 def test_attribution_makes_far_fewer_errors_than_going_by_feature(spark, traffic):
     events = {row["id"]: row for row in duck_records(traffic, specification("stage_events"))}
     teams_by_feature = defaultdict(Counter)

@@ -35,7 +35,10 @@ def with_best_answer(df: DataFrame, ladder: Ladder, answers: DataFrame) -> DataF
     """Add the ``answer`` of each row's most specific ``context`` that has one; null if none has."""
     lookup = lookup_side(answers.select("context", "answer"))
     found = df
-    for rung, context in enumerate(_contexts(ladder)):
-        on_rung = lookup.toDF(f"_context_{rung}", f"_answer_{rung}")
-        found = found.join(on_rung, context == F.col(f"_context_{rung}"), "left")
+    for rung, (columns, context) in enumerate(zip(ladder, _contexts(ladder), strict=True)):
+        key, answer = f"_context_{rung}", f"_answer_{rung}"
+        if columns:
+            found = found.join(lookup.toDF(key, answer), context == F.col(key), "left")
+        else:
+            found = found.withColumn(answer, lookup.where(F.col("context") == context).select("answer").scalar())
     return found.select(*df.columns, F.coalesce(*(f"_answer_{rung}" for rung in range(len(ladder)))).alias("answer"))

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usage_ledger.analytics.spend import daily_spend
@@ -13,41 +13,65 @@ HISTORY_DAYS = 42
 HALF_LIFE_DAYS = 14
 SPIKE_QUANTILE = 0.9
 
+# A team's own growth counts as much as everyone's once it has made this many calls.
+GROWTH_PRIOR_CALLS = 2_000
+DAILY_GROWTH_BOUNDS = (0.98, 1.02)
+
 # How far the forecast for all teams together may stray from what they spent last week.
 TOTAL_BOUNDS = (0.6, 1.6)
 
 
+def team_growth(history: DataFrame) -> DataFrame:
+    """Each team's ``age`` in days and daily ``growth`` factor, from its calls per day and that day's ``age``.
+
+    Calls vary less than spend, so growth is taken from them: the latest whole weeks against as many
+    before. A small team's figure is drawn toward that of all teams.
+    """
+    age, half = F.col("age"), F.col("half")
+    team_age = F.max(age).over(Window.partitionBy("team"))
+    halves = (
+        history.withColumn("half", F.floor(F.least(team_age, F.lit(HISTORY_DAYS)) / 14) * 7)
+        .groupBy("team", "half")
+        .agg(
+            F.max(age).alias("age"),
+            zero_if_null(F.sum(F.when(age <= half, F.col("calls")))).alias("newer"),
+            zero_if_null(F.sum(F.when(age.between(half + 1, 2 * half), F.col("calls")))).alias("older"),
+        )
+    )
+    overall = halves.agg(F.coalesce(F.try_divide(F.sum("newer"), F.sum("older")), F.lit(1.0))).scalar()
+    ratio = (F.col("newer") + GROWTH_PRIOR_CALLS * overall) / (F.col("older") + GROWTH_PRIOR_CALLS)
+    growth = F.when(half > 0, F.pow(ratio, 1 / half)).otherwise(1.0)
+    slowest, fastest = map(F.lit, DAILY_GROWTH_BOUNDS)
+    return halves.select("team", "age", F.least(F.greatest(growth, slowest), fastest).alias("growth"))
+
+
 def spend_forecast(staged: DataFrame, start: date) -> DataFrame:
     """Forecast the seven days from ``start`` from earlier events, beside what happened and the week before.
 
-    A day is forecast as the mean of the team's recent days of the same kind, working day or weekend.
-    Newer days weigh more, idle days count as 0, and spikes are cut off at the team's 90th percentile,
-    since a burst rarely comes again on the same day of the next week.
+    A day is forecast as the mean of the team's recent days of the same kind, working day or weekend,
+    carried forward at the team's rate of growth. Newer days weigh more, idle days count as 0, and
+    spikes are cut off at the team's 90th percentile, since a burst rarely comes again on schedule.
     """
+    day, age = F.col("spend_date"), F.datediff(F.lit(start), "spend_date")
     daily = materialize(daily_spend(staged.where(F.col("team").isNotNull())))
-    day = F.col("spend_date")
-
-    def days_from_start(days: int) -> Column:
-        return F.lit(start + timedelta(days=days))
-
-    first_day = F.least(F.greatest(F.min(day), days_from_start(-HISTORY_DAYS)), days_from_start(-7))
+    days_back = F.greatest(F.least("age", F.lit(HISTORY_DAYS)), F.lit(7))
+    days = F.sequence(F.date_sub(F.lit(start), days_back), F.lit(start + timedelta(days=6)))
     calendar = (
-        daily.where(day < start)
-        .groupBy("team")
-        .agg(F.sequence(first_day, days_from_start(6)).alias("days"))
-        .select("team", F.explode("days").alias("spend_date"))
+        team_growth(daily.where(day < start).withColumn("age", age))
+        .select("team", "growth", F.explode(days).alias("spend_date"))
         .join(daily, ["team", "spend_date"], "left")
-        .select("team", day, zero_if_null("cost_usd").alias("cost_usd"))
+        .withColumn("cost_usd", zero_if_null("cost_usd"))
     )
 
     same_kind = Window.partitionBy("team", F.weekday(day) >= 5)
-    past_cost = F.when(day < start, F.col("cost_usd"))
-    weight = F.when(day < start, F.pow(F.lit(0.5), F.datediff(F.lit(start), day) / HALF_LIFE_DAYS))
-    usual = F.sum(F.least(past_cost, "spike_usd") * weight).over(same_kind) / F.sum(weight).over(same_kind)
+    growth_until_start = F.pow("growth", age)
+    as_at_start = F.when(day < start, F.col("cost_usd") * growth_until_start)
+    weight = F.when(day < start, F.pow(F.lit(0.5), age / HALF_LIFE_DAYS))
+    level = F.sum(F.least(as_at_start, "spike_usd") * weight).over(same_kind) / F.sum(weight).over(same_kind)
     week = materialize(
         calendar.withColumn("last_week_usd", F.lag("cost_usd", 7).over(Window.partitionBy("team").orderBy(day)))
-        .withColumn("spike_usd", F.percentile(past_cost, SPIKE_QUANTILE).over(same_kind))
-        .withColumn("usual_usd", F.greatest(usual, F.lit(0.0)))
+        .withColumn("spike_usd", F.percentile(as_at_start, SPIKE_QUANTILE).over(same_kind))
+        .withColumn("usual_usd", F.greatest(level / growth_until_start, F.lit(0.0)))
         .where(day >= start)
     )
 
