@@ -18,7 +18,7 @@ from usage_ledger.functions.numeric import (
 )
 from usage_ledger.functions.stats import mean_usd
 from usage_ledger.functions.times import month_start, utc_date, week_start
-from usage_ledger.operators.joins import join_null_safe
+from usage_ledger.operators.joins import join_null_safe, lookup_side
 from usage_ledger.operators.marts import PAIR, latency_band_cost
 from usage_ledger.operators.ordered import top_per_group
 from usage_ledger.operators.pricing import PROVIDER_PREFIXES
@@ -138,14 +138,19 @@ def spend_change_drivers(raw: DataFrame, before: date, after: date) -> DataFrame
 
 
 def costliest_calls(staged: DataFrame, per_day: int = 20) -> DataFrame:
-    """Each day's most expensive calls, each as a multiple of its model's mean call."""
-    details = ["team", "user_id", "feature", "model", "input_tokens", "output_tokens", "cost_usd"]
-    calls = each_id_once(staged, "event_date", *details)
-    top = top_per_group(calls, ["event_date"], [F.desc("cost_usd"), F.asc("id")], per_day, "cost_rank")
-    means = calls.groupBy("model").agg(mean_usd("cost_usd").alias("model_mean"))
-    return join_null_safe(top, means, ["model"]).select(
-        "event_date", "cost_rank", "id", *details, F.try_divide("cost_usd", "model_mean").alias("times_model_mean")
+    """Each day's most expensive calls, each as a multiple of its model's mean call.
+
+    Only four columns are shuffled and ranked; the winners then fetch their details from a second scan.
+    """
+    costs = each_id_once(staged, "event_date", "model", "cost_usd")
+    top = top_per_group(costs, ["event_date"], [F.desc("cost_usd"), F.asc("id")], per_day, "cost_rank")
+    means = costs.groupBy("model").agg(mean_usd("cost_usd").alias("model_mean"))
+    winners = join_null_safe(top, means, ["model"]).select(
+        "id", "cost_rank", F.try_divide("cost_usd", "model_mean").alias("times_model_mean")
     )
+    details = ["team", "user_id", "feature", "model", "input_tokens", "output_tokens", "cost_usd"]
+    found = staged.join(lookup_side(winners), "id")
+    return found.select("event_date", "cost_rank", "id", *details, "times_model_mean").distinct()
 
 
 def feature_unit_costs(staged: DataFrame) -> DataFrame:

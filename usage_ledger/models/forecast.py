@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usage_ledger.analytics.spend import daily_spend
-from usage_ledger.functions.numeric import sum_usd, zero_if_null
+from usage_ledger.functions.numeric import exact_usd, sum_usd, zero_if_null
 from usage_ledger.session import materialize
 
 HISTORY_DAYS = 42
@@ -81,7 +81,7 @@ def spend_forecast(staged: DataFrame, start: date) -> DataFrame:
     return week.select(
         "team",
         day.alias("forecast_date"),
-        (F.col("usual_usd") * scale).alias("forecast_usd"),
+        exact_usd(F.col("usual_usd") * scale).alias("forecast_usd"),
         F.col("cost_usd").alias("actual_usd"),
         "last_week_usd",
     )

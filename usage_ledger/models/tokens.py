@@ -58,10 +58,11 @@ def precall_token_estimate(calls: DataFrame, rates: DataFrame, train_before: dat
     else:
         predicted_input = fit.intercept + fit.first_slope * F.col("characters") + fit.second_slope * F.col("messages")
 
+    # The median keeps one counter per distinct token count, however many calls a context has.
     usual_output = (
         on_each_rung(training, _LADDER)
         .groupBy("context")
-        .agg(F.percentile_approx("output_tokens", 0.5, 1_000).alias("answer"), F.count("*").alias("examples"))
+        .agg(F.median("output_tokens").alias("answer"), F.count("*").alias("examples"))
         .where(F.col("examples") >= _MIN_EXAMPLES)
     )
     return with_best_answer(sizes.where(~earlier), _LADDER, usual_output).select(
@@ -69,6 +70,6 @@ def precall_token_estimate(calls: DataFrame, rates: DataFrame, train_before: dat
         "model",
         "input_tokens",
         "output_tokens",
-        F.greatest(predicted_input, F.lit(0.0)).alias("predicted_input_tokens"),
+        F.greatest(F.round(predicted_input, 2), F.lit(0.0)).alias("predicted_input_tokens"),
         F.least(F.greatest("answer", F.lit(0)), "max_tokens").cast("double").alias("predicted_output_tokens"),
     )

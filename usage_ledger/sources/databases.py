@@ -4,8 +4,11 @@ The settings ``spark.usage_ledger.jdbc.*`` hold ``url`` and any of Spark's JDBC
 ``user`` and ``password``, so that no connection detail lives in code.
 """
 
+from urllib.parse import urlparse
+
 from pyspark.sql import SparkSession
 
+from usage_ledger.session import runs_on_one_machine
 from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import JdbcTable
 
@@ -34,10 +37,10 @@ def embedded_table(spark: SparkSession, path: str, name: str, split_on: str | No
     can't reach it. Use it for trials and tests, and a database server on a cluster.
     """
     folder = Folder(spark, path)
-    if folder.scheme != "file":
-        raise RuntimeError(f"an embedded database needs a mounted folder; set {SETTINGS_PREFIX}url instead")
+    if folder.scheme != "file" or not runs_on_one_machine(spark):
+        raise RuntimeError(f"an embedded database serves one machine only; set {SETTINGS_PREFIX}url instead")
     folder.create()
-    local_path = path.removeprefix("file://").removeprefix("file:")
+    local_path = urlparse(path).path
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.file", f"{local_path}/derby.log")
     # Spark stores text there as CLOB, which Derby can't compare, so filters stay in Spark.
