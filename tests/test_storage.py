@@ -1,6 +1,6 @@
 from datetime import date
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +12,7 @@ from usage_ledger.operators.codec import encode_events, events_from_messages
 from usage_ledger.schemas import MESSAGE, STAGED_EVENT, STORED_EVENT
 from usage_ledger.session import default_settings, new_run_folder, shared_folder
 from usage_ledger.sources.databases import database_table, embedded_table
+from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable, scan_table
 from usage_ledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from usage_ledger.sources.versioned import VersionedTable
@@ -90,6 +91,8 @@ def test_a_segment_appears_once_and_only_when_whole(spark, tmp_path):
     table, rows = SegmentedTable(str(tmp_path), STORED_EVENT), stored(spark, event())
     with pytest.raises(PySparkException):
         table.append(failing(rows), "first")
+    with patch.object(Folder, "reveal", side_effect=OSError), pytest.raises(OSError):
+        table.append(rows, "first")
     assert table.read(spark).count() == 0
     table.append(rows, "first")
     table.append(rows, "first")

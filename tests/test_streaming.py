@@ -4,6 +4,7 @@ import logging
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -16,6 +17,7 @@ from usage_ledger.analytics.budgets import monthly_budgets
 from usage_ledger.operators.marts import cost_baseline, hourly_cost
 from usage_ledger.operators.pricing import rate_card
 from usage_ledger.sources.databases import embedded_table
+from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable
 from usage_ledger.sources.topics import FolderTopic
 from usage_ledger.sources.warehouse import Warehouse
@@ -117,6 +119,14 @@ def test_only_a_first_start_skips_to_the_latest_offsets(spark, rig, caplog):
     assert tuples(rig.warehouse.events.read(spark), "team") == [("a",), ("b",)]
 
 
+def test_a_stream_does_not_see_a_segment_that_is_still_being_written(spark, rig):
+    with patch.object(Folder, "reveal", side_effect=OSError), pytest.raises(OSError):
+        rig.send(event(team="unfinished"))
+    rig.send(event())
+    drain_stream(ingest.sink_raw_events(rig.events(), rig.warehouse.events, rig.run))
+    assert tuples(rig.warehouse.events.read(spark), "team") == [("data",)]
+
+
 def test_a_running_stream_takes_messages_as_they_come_until_its_time_is_up(spark, rig):
     query = ingest.sink_raw_events(rig.events(), rig.warehouse.events, StreamRun(rig.run.checkpoint_root, "1 second"))
     rig.send(event())

@@ -4,13 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usage_ledger.analytics import billing, conversations, traffic
 from usage_ledger.operators import metering
+from usage_ledger.operators.pricing import DEFAULT_MODEL, FALLBACK_PRICES, Prices
 from usage_ledger.queries.common import call_log, model_rates, output_folder
 from usage_ledger.sources.warehouse import Warehouse
 
 
-def meter_calls(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def meter_calls(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    default_model: str = DEFAULT_MODEL,
+    fallback: Prices = FALLBACK_PRICES,
+) -> DataFrame:
     """Turn each successful call into a priced event with its team, user and feature, and store the events."""
-    events = metering.meter_calls(call_log(spark, data_dir), model_rates(spark, data_dir))
+    events = metering.meter_calls(call_log(spark, data_dir), model_rates(spark, data_dir), default_model, fallback)
     return Warehouse(output_folder(spark, target, "metering")).table("metered_events").replace(events)
 
 

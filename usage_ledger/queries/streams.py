@@ -42,11 +42,11 @@ from usage_ledger.schemas import (
 )
 from usage_ledger.sources.inputs import input_path, stream_input
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable
-from usage_ledger.sources.topics import FolderTopic
+from usage_ledger.sources.topics import FolderTopic, Start
 from usage_ledger.sources.warehouse import Warehouse
 from usage_ledger.streaming import alerts, charges, dedupe, ingest, live_spend
 from usage_ledger.streaming.playback import cut_at, play_back, split_backlog
-from usage_ledger.streaming.runner import StreamRun, drain_stream
+from usage_ledger.streaming.runner import DRAIN_TIMEOUT_S, StreamRun, drain_stream
 
 ATTACH_DAY = date(2025, 2, 8)
 
@@ -56,9 +56,9 @@ def _workspace(spark: SparkSession, target: str | None, job: str) -> tuple[Wareh
     return warehouse, StreamRun.until_drained(warehouse.checkpoints)
 
 
-def _recorded_events(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
-    """The recorded topic as a stream of events, from its first message."""
-    return ingest.read_event_stream(spark, FolderTopic(input_path(data_dir, "event_messages")), run, "earliest")
+def _recorded_events(spark: SparkSession, data_dir: str, run: StreamRun, start: Start = "earliest") -> DataFrame:
+    """The recorded topic as a stream of events."""
+    return ingest.read_event_stream(spark, FolderTopic(input_path(data_dir, "event_messages")), run, start)
 
 
 def _own_topic(warehouse: Warehouse) -> FolderTopic:
@@ -76,10 +76,17 @@ def meter_and_publish_stream(
     return decode_events(topic.read(spark)).select(*EVENT_FIELDS)
 
 
-def ingest_raw_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def ingest_raw_events(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    start: Start = "earliest",
+    timeout_s: float | None = DRAIN_TIMEOUT_S,
+) -> DataFrame:
     """Decode every message of the topic and append it to the event table, readable or not."""
     warehouse, run = _workspace(spark, target, "ingest")
-    drain_stream(ingest.sink_raw_events(_recorded_events(spark, data_dir, run), warehouse.events, run))
+    events = _recorded_events(spark, data_dir, run, start)
+    drain_stream(ingest.sink_raw_events(events, warehouse.events, run), timeout_s=timeout_s)
     return warehouse.events.read(spark)
 
 

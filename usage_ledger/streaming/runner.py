@@ -15,7 +15,9 @@ from usage_ledger.sources.files import Folder
 log = logging.getLogger(__name__)
 
 TRIGGER_INTERVAL = "30 seconds"
-DRAIN_TIMEOUT_S = 3_000
+
+# Ten minutes of the hour are left for the refresh that follows a scheduled drain.
+DRAIN_TIMEOUT_S = 50 * 60
 
 _ROWS_METRIC = "batch_rows"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -117,7 +119,7 @@ def _log_batches_after(query: StreamingQuery, last_reported: int) -> int:
     return last_reported
 
 
-def drain_stream(*queries: StreamingQuery, timeout_s: float | None = DRAIN_TIMEOUT_S) -> None:
+def drain_stream(*queries: StreamingQuery, timeout_s: float | None = None) -> None:
     """Wait until queries started with ``StreamRun.until_drained`` have taken all that was waiting.
 
     Past the time limit they are stopped and ``TimeoutError`` is raised. Finished batches are kept,
