@@ -1,9 +1,11 @@
 """Properties of the physical plans that matter at scale and that results on small data can't show."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from usage_ledger.operators.codec import events_from_messages
 from usage_ledger.operators.metering import meter_calls
@@ -16,6 +18,13 @@ def final_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def all_plans(query, spark, folder) -> str:
+    """The plans of the steps that a query stores along the way, and that of its result."""
+    with patch.object(DataFrame, "checkpoint", autospec=True, side_effect=DataFrame.checkpoint) as checkpoint:
+        result = query(spark, folder)
+    return "\n".join(final_plan(df) for df in [*(step.args[0] for step in checkpoint.call_args_list), result])
+
+
 @pytest.fixture(scope="module")
 def folder(data_root) -> str:
     return str(data_root / "sf0.001")
@@ -45,15 +54,27 @@ def test_a_comparison_of_months_skips_other_months_in_the_scan(spark, folder):
 
 @pytest.mark.parametrize("name", ["top_users", "costliest_calls", "anomaly_drivers"])
 def test_top_lists_are_cut_before_the_shuffle(spark, folder, name):
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan(catalog()[name](spark, folder)))
+    assert re.search(r"WindowGroupLimit .*Partial", all_plans(catalog()[name], spark, folder))
 
 
 @pytest.mark.parametrize("name", ["costliest_calls", "heavy_spenders"])
 def test_two_uses_of_one_aggregate_share_its_shuffle(spark, folder, name):
-    assert "ReusedExchange" in final_plan(catalog()[name](spark, folder))
+    assert "ReusedExchange" in all_plans(catalog()[name], spark, folder)
 
 
 def test_the_audit_sample_is_drawn_before_its_rows_are_shuffled(spark, folder):
     plan = spend.audit_sample(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.startswith("Aggregate")
     assert "xxhash64" in plan
+
+
+@pytest.mark.parametrize("name", ["retry_chains", "peak_concurrency", "spend_concentration", "user_cap_for_budget"])
+def test_windows_over_rows_that_grow_with_the_traffic_stay_within_slices(spark, folder, name):
+    windows = re.findall(r"\bWindow \[.*", all_plans(catalog()[name], spark, folder))
+    assert windows
+    assert all("_slice" in window for window in windows)
+
+
+@pytest.mark.parametrize("name", ["conversation_costs", "model_switch_savings", "team_attribution_model"])
+def test_no_join_compares_all_pairs(spark, folder, name):
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", all_plans(catalog()[name], spark, folder))

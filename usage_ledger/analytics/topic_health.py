@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.json_values import json_type, variant_kind, with_json_object
@@ -54,12 +54,16 @@ def payload_schema_drift(messages: DataFrame) -> DataFrame:
     missing = F.array_except(F.lit(list(EVENT_FIELDS)), "names")
     names = F.concat("names", missing)
     types = F.concat(F.transform("kinds", json_type), F.array_repeat(F.lit("missing"), F.size(missing)))
-    # Of a name that comes twice in one object, the last counts.
-    is_last = F.array_position(F.reverse("names"), F.col("field.names")) == F.size("names") - F.col("position")
+    has_repeats = F.size(F.array_distinct("names")) < F.size("names")
+
+    def counts(field: Column, position: Column) -> Column:
+        """Of a name that comes twice in one object, only the last counts."""
+        later_names = F.slice("names", position + 2, F.size("names"))
+        return ~(F.col("has_repeats") & F.array_contains(later_names, field["names"]))
+
     return (
-        shapes.withColumns({"names": names, "types": types})
-        .select("*", F.posexplode(F.arrays_zip("names", "types")).alias("position", "field"))
-        .where(is_last)
+        shapes.withColumns({"names": names, "types": types, "has_repeats": has_repeats})
+        .withColumn("field", F.explode(F.filter(F.arrays_zip("names", "types"), counts)))
         .groupBy(F.col("field.names").alias("field_name"), F.col("field.types").alias("json_type"))
         .agg(F.col("field_name").isin(*EVENT_FIELDS).alias("in_schema"), F.sum("messages").alias("messages"), *seen)
     )

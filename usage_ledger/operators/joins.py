@@ -18,16 +18,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
+def broadcast_if_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Mark a stored table for broadcast if it measures no more than ``max_bytes``; else leave it to a shuffle."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def lookup_side(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Prepare a computed table for a join with a far larger one: broadcast only if it measures small.
+    """Prepare a computed table for a join with a far larger one: store it, and broadcast it only if it is small.
 
     Spark can't know the size of an aggregate when it plans a join, so it would shuffle the large
     side before finding out. A table that proves too large is joined by shuffle, and because it is
     stored by then, adaptive execution can split the partitions of a hot key.
     """
-    stored = materialize(df)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    return broadcast_if_small(materialize(df), max_bytes)
 
 
 def join_hot_keys_apart(large: DataFrame, lookup: DataFrame, key: str, hot_keys: int = HOT_KEYS) -> DataFrame:

@@ -9,7 +9,7 @@ from usage_ledger.analytics.hygiene import TEAM_MEMORY, missing_team_sources
 from usage_ledger.analytics.topic_health import triage_messages
 from usage_ledger.functions.times import whole_quotient
 from usage_ledger.operators.codec import to_event_rows
-from usage_ledger.operators.joins import lookup_side
+from usage_ledger.operators.joins import broadcast_if_small
 from usage_ledger.plans.refresh import Refresh, gated_refresh
 from usage_ledger.schemas import POSITION
 from usage_ledger.session import materialize, run_together
@@ -83,8 +83,9 @@ def backfill_attribution(spark: SparkSession, table: VersionedTable, memory: tim
     repaired = F.col("source_id").isNotNull()
     found = materialize(missing_team_sources(stored.withColumn("team", F.when(~repaired, F.col("team"))), memory))
     new = found.where(repaired).join(stored.where(repaired), ["id", "source_id"], "left_anti")
-    fills = lookup_side(new.select("id", "filled_team", F.col("source_id").alias("filled_from")))
+    fills = materialize(new.select("id", "filled_team", F.col("source_id").alias("filled_from")))
     if not fills.isEmpty():
         mended = {"team": F.coalesce("filled_team", "team"), "source_id": F.coalesce("filled_from", "source_id")}
-        table.replace(stored.join(fills, "id", "left").withColumns(mended).select(*stored.columns))
+        merged = stored.join(broadcast_if_small(fills), "id", "left").withColumns(mended)
+        table.replace(merged.select(*stored.columns))
     return found

@@ -17,6 +17,9 @@ from usage_ledger.sources.inputs import stream_parquet
 
 DAY_PARTITION = "day"
 
+# Segments mostly hold JSON that is costly to parse. Small row groups let several tasks share one file.
+_SEGMENT_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 
 class Table(Protocol):
     """What a job needs from a table that it appends to."""
@@ -111,7 +114,8 @@ class SegmentedTable:
             rows.write.format("noop").mode("append").save()
             return
         draft = f"_draft-{uuid.uuid4().hex}"
-        rows.select(*self.schema.names).write.parquet(f"{folder.path}/{draft}")
+        writer = rows.select(*self.schema.names).write.option("parquet.block.size", _SEGMENT_ROW_GROUP_BYTES)
+        writer.parquet(f"{folder.path}/{draft}")
         folder.reveal(draft, segment)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
