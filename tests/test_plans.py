@@ -25,7 +25,8 @@ def warehouse(tmp_path) -> Warehouse:
 
 def test_clean_events_release_everything_and_a_failed_check_withdraws_it(spark, warehouse):
     clean = hourly_series(1, 1, 1, 1, 1, 10)
-    refresh = gated_refresh(stored(spark, *clean), warehouse, at(6 * HOUR)).raise_if_failed()
+    refresh = gated_refresh(stored(spark, *clean), warehouse, at(6 * HOUR), store_staging=True).raise_if_failed()
+    assert set(refresh.outputs) <= set(warehouse.register_views(spark))
     assert tuples(refresh.summary()) == [
         ("cost_anomalies", "built", 6, 15, 0),
         ("daily_team_cost", "built", 1, 15, 0),
@@ -44,7 +45,8 @@ def test_clean_events_release_everything_and_a_failed_check_withdraws_it(spark,
         ("recent_anomalies", "withheld", None, None, 1),
         ("team_cost_report", "withheld", None, None, 1),
     ]
-    assert "team_cost_report" not in warehouse.register_views(spark)
+    assert not {"stage_events", "recent_anomalies", "team_cost_report"} & set(warehouse.register_views(spark))
+    assert not spark.catalog.tableExists("team_cost_report")
     assert spark.table("stage_events").count() == 7
 
 

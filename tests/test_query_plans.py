@@ -15,7 +15,7 @@ from usage_ledger.queries.common import call_log, model_rates, topic_messages
 
 def final_plan(df) -> str:
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def all_plans(query, spark, folder) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usage_ledger.operators.pricing import rate_card
 from usage_ledger.operators.reports import order_alerts, order_report
+from usage_ledger.operators.staging import stage_events
 from usage_ledger.plans.refresh import Refresh, gated_refresh
 from usage_ledger.plans.repair import quarantine_and_refresh
 from usage_ledger.plans.scheduled import hourly_run
@@ -56,8 +57,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(args.warehouse)
     source = database_table(spark, EVENT_TABLE, split_on="id") if args.database else args.source or warehouse.events
-    job = quarantine_and_refresh if args.quarantine else gated_refresh
-    return _show_refresh(job(scan_table(spark, source), warehouse, args.as_of), args)
+    raw = scan_table(spark, source)
+    if args.quarantine:
+        return _show_refresh(quarantine_and_refresh(raw, warehouse, args.as_of), args)
+    return _show_refresh(gated_refresh(raw, warehouse, args.as_of, store_staging=args.database), args)
 
 
 def _hourly(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -70,7 +73,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    Warehouse(args.warehouse).register_views(spark)
+    warehouse = Warehouse(args.warehouse)
+    if "stage_events" not in warehouse.register_views(spark):
+        stage_events(warehouse.events.read(spark)).createOrReplaceTempView("stage_events")
     _deliver(spark.sql(args.statement), args)
 
 

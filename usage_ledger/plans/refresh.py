@@ -29,7 +29,7 @@ class ChecksFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Refresh:
-    """What a refresh published, as stored, by output name. A withheld output is None."""
+    """What a refresh published, by output name. A withheld output is None."""
 
     outputs: dict[str, DataFrame | None]
     failed_checks: tuple[Check, ...]
@@ -40,7 +40,7 @@ class Refresh:
         return self
 
     def summary(self) -> DataFrame:
-        """One row per output: whether it was built, its rows and its cost, counted in the stored tables."""
+        """One row per output: whether it was built, its rows and its cost, counted in what was published."""
         spark = self.outputs["quality_suite"].sparkSession
         lines = []
         for name, rows in self.outputs.items():
@@ -56,27 +56,43 @@ class Refresh:
 
 
 def gated_refresh(
-    raw: DataFrame, warehouse: Warehouse, as_of: datetime | None = None, lookback: timedelta = ALERT_LOOKBACK
+    raw: DataFrame,
+    warehouse: Warehouse,
+    as_of: datetime | None = None,
+    lookback: timedelta = ALERT_LOOKBACK,
+    store_staging: bool = False,
 ) -> Refresh:
     """Publish staging, the marts and the verdicts; then alerts and the report, only if every check passes.
 
+    Each output becomes a view of its name, and all but staging are stored in the warehouse. Staging
+    is as large as the events and cheaper to derive again than to write, so ask to ``store_staging``
+    only for a source that is slow to read, such as a database.
+
     Nothing is repaired to make a check pass, and anomalies withhold nothing. When checks fail, the
     alerts and report of an earlier refresh are withdrawn, since they no longer match the marts.
     """
     spark = raw.sparkSession
     outputs: dict[str, DataFrame | None] = {}
 
-    def publish(name: str, rows: DataFrame) -> None:
-        outputs[name] = warehouse.table(name).replace(rows)
+    def expose(name: str, rows: DataFrame) -> None:
+        rows.createOrReplaceTempView(name)
+        outputs[name] = rows
+
+    def store(name: str, rows: DataFrame) -> None:
+        expose(name, warehouse.table(name).replace(rows))
 
-    def publish_together(frames: dict[str, DataFrame]) -> None:
+    def store_together(frames: dict[str, DataFrame]) -> None:
         outputs.update(dict.fromkeys(frames))
-        run_together(spark, *(partial(publish, name, rows) for name, rows in frames.items()))
+        run_together(spark, *(partial(store, name, rows) for name, rows in frames.items()))
 
-    publish("stage_events", stage_events(raw))
+    if store_staging:
+        store("stage_events", stage_events(raw))
+    else:
+        warehouse.table("stage_events").withdraw(spark)
+        expose("stage_events", stage_events(raw))
     staged = outputs["stage_events"]
-    publish_together({name: build(staged) for name, build in MARTS.items()})
-    publish("quality_suite", quality_suite(raw, staged, outputs["daily_team_cost"]))
+    store_together({name: build(staged) for name, build in MARTS.items()})
+    store("quality_suite", quality_suite(raw, staged, outputs["daily_team_cost"]))
 
     failures = outputs["quality_suite"].where("should_error").collect()
     for row in failures:
@@ -84,8 +100,9 @@ def gated_refresh(
     if failures:
         for name in GATED_OUTPUTS:
             warehouse.table(name).withdraw(spark)
+            spark.catalog.dropTempView(name)
             outputs[name] = None
     else:
         alerts = recent_anomalies(outputs["cost_anomalies"], as_of, lookback)
-        publish_together({"recent_anomalies": alerts, "team_cost_report": team_cost_report(outputs["daily_team_cost"])})
+        store_together({"recent_anomalies": alerts, "team_cost_report": team_cost_report(outputs["daily_team_cost"])})
     return Refresh(outputs, tuple(Check(row.relation, row.column_name, row.check_name) for row in failures))

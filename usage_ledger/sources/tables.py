@@ -15,7 +15,7 @@ from usage_ledger.functions.times import utc_date
 from usage_ledger.sources.files import Folder
 from usage_ledger.sources.inputs import stream_parquet
 
-DAY_PARTITION = "day"
+DAY_PARTITION = "utc_day"
 
 # Segments mostly hold JSON that is costly to parse. Small row groups let several tasks share one file.
 _SEGMENT_ROW_GROUP_BYTES = 4 * 1024 * 1024
