@@ -3,7 +3,7 @@ from pathlib import Path
 from unittest.mock import Mock, patch
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from tests.building import DAY, event, staged, stored, utc
@@ -16,6 +16,7 @@ from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable, scan_table
 from usage_ledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from usage_ledger.sources.versioned import VersionedTable
+from usage_ledger.sources.warehouse import Warehouse
 
 FIRST_DAY, SECOND_DAY = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -80,7 +81,7 @@ def test_replacing_days_leaves_the_files_of_other_days(spark, tmp_path):
 
 def test_a_table_stored_by_day_reads_only_the_days_asked_for(spark, tmp_path):
     table = ParquetTable(str(tmp_path / "events"), STAGED_EVENT, day_of="event_at")
-    assert table.read(spark).count() == 0
+    assert not table.exists(spark)
     table.append(staged(spark, event(DAY - 1, id=1), event(DAY, id=2)))
     assert tuples(table.read(spark, [SECOND_DAY]), "id") == [(2,)]
     assert table.read(spark).schema == STAGED_EVENT
@@ -99,6 +100,15 @@ def test_a_segment_appears_once_and_only_when_whole(spark, tmp_path):
     assert table.read(spark).count() == 1
 
 
+def test_a_mistyped_folder_is_an_error_and_is_not_created(spark, tmp_path):
+    missing = str(tmp_path / "missing")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        FolderTopic(missing).read_stream(spark, "earliest", str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        Warehouse(missing).register_views(spark)
+    assert not Path(missing).exists()
+
+
 def test_equal_messages_get_positions_of_their_own(spark, tmp_path):
     topic, same = FolderTopic(str(tmp_path)), event()
     for _ in range(2):

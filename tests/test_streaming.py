@@ -32,6 +32,7 @@ class Rig:
         self.spark, self.folder = spark, folder
         self.topic, self.warehouse = FolderTopic(str(folder / "topic")), Warehouse(str(folder))
         self.run = StreamRun.until_drained(self.warehouse.checkpoints)
+        self.topic.log.create(spark)
 
     def send(self, *events: dict) -> None:
         self.topic.log.append(messages(self.spark, *map(message, events)))
@@ -203,10 +204,10 @@ def test_hourly_totals_take_late_events_and_count_a_repeated_batch_once(spark, r
 
 def test_a_session_goes_on_across_a_restart_and_is_written_once_finished(spark, rig):
     table = rig.table(schemas.USER_SESSION)
-    for seconds in ([0, 600], [2_400, 4_201], [2_400 + 32 * 60]):
-        assert table.read(spark).count() == 0
+    for seconds, finished in (([0, 600], 0), ([2_400, 4_201], 0), ([2_400 + 32 * 60], 1)):
         rig.send(*map(event, seconds))
         query = drained(live_spend.start_user_sessions(rig.events(), table, rig.run))
+        assert table.read(spark).count() == finished
     assert tuples(table.read(spark)) == [("ada", at(0), at(2_400), 3, 0.0225, 4_500)]
     assert state_rows(query) == 1
 

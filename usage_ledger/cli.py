@@ -73,9 +73,9 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse(args.warehouse)
-    if "stage_events" not in warehouse.register_views(spark):
-        stage_events(warehouse.events.read(spark)).createOrReplaceTempView("stage_events")
+    names = Warehouse(args.warehouse).register_views(spark)
+    if "event_table" in names and "stage_events" not in names:
+        stage_events(spark.table("event_table")).createOrReplaceTempView("stage_events")
     _deliver(spark.sql(args.statement), args)
 
 

@@ -34,10 +34,12 @@ def merge_load(messages: DataFrame, warehouse: Warehouse) -> list[date]:
     taken, mart = merged_events(warehouse), merged_daily_cost(warehouse)
     fresh = materialize(stage_events(events_from_messages(messages)))
     days = days_in(fresh, "event_date")
-    if days and mart.exists(spark):
+    events = fresh
+    if days and taken.exists(spark):
         fresh = materialize(fresh.join(taken.read(spark, days).select("id"), "id", "left_anti"))
         days = days_in(fresh, "event_date")
+        events = taken.read(spark, days).unionByName(fresh)
     if days or not mart.exists(spark):
-        mart.replace_days(daily_team_cost(taken.read(spark, days).unionByName(fresh)))
+        mart.replace_days(daily_team_cost(events))
         taken.append(fresh)
     return days

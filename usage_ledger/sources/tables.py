@@ -38,10 +38,6 @@ def scan_table(spark: SparkSession, source: Table | str) -> DataFrame:
     return spark.read.parquet(source) if "/" in source else spark.table(source)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
-
-
 @dataclass(frozen=True)
 class ParquetTable:
     """A Parquet folder, with one subfolder per UTC day of the column ``day_of`` if that is given.
@@ -54,10 +50,11 @@ class ParquetTable:
     schema: StructType
     day_of: str | None = None
 
-    def read(self, spark: SparkSession, days: list[date] | None = None) -> DataFrame:
+    def exists(self, spark: SparkSession) -> bool:
+        return Folder(spark, self.path).exists()
+
+    def read(self, spark: SparkSession, days: list[date | None] | None = None) -> DataFrame:
         """All rows, or those of some days, in which case no other day's files are opened."""
-        if not Folder(spark, self.path).exists():
-            return no_rows(spark, self.schema)
         partition = [StructField(DAY_PARTITION, DateType())] if self.day_of else []
         rows = spark.read.schema(StructType(self.schema.fields + partition)).parquet(self.path)
         if days is not None:
@@ -91,18 +88,17 @@ class SegmentedTable:
     path: str
     schema: StructType
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the table readable before it has rows."""
+        Folder(spark, self.path).create()
+
     def segments(self, spark: SparkSession) -> list[str]:
         return Folder(spark, self.path).names()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if not Folder(spark, self.path).exists():
-            return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
 
     def read_stream(self, spark: SparkSession, **options: str) -> DataFrame:
-        folder = Folder(spark, self.path)
-        if not folder.exists():
-            folder.create()
         return stream_parquet(spark, self.path, self.schema, **options)
 
     def append(self, rows: DataFrame, segment: str | None = None) -> None:
@@ -119,6 +115,7 @@ class SegmentedTable:
         folder.reveal(draft, segment)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        self.create(rows.sparkSession)
         return rows.writeStream.foreachBatch(lambda batch, batch_id: self.append(batch, batch_segment(batch_id)))
 
 

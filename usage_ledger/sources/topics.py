@@ -126,4 +126,5 @@ class FolderTopic:
         self.log.append(positioned, segment)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        self.log.create(messages.sparkSession)
         return messages.writeStream.foreachBatch(lambda batch, batch_id: self.publish(batch, batch_segment(batch_id)))

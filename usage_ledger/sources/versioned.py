@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from usage_ledger.functions.times import utc_date
 from usage_ledger.sources.files import Folder
-from usage_ledger.sources.tables import DAY_PARTITION, no_rows
+from usage_ledger.sources.tables import DAY_PARTITION
 
 _WHOLE_TABLE = "all"
 _NO_DAY = "none"
@@ -57,7 +57,9 @@ class VersionedTable:
         schema = StructType.fromJson(version.schema)
         wanted = version.folders if days is None else {_day_key(day) for day in days}
         paths = [f"{self.path}/{folder}" for key, folder in version.folders.items() if key in wanted]
-        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+        if not paths:
+            return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+        return spark.read.schema(schema).parquet(*paths)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""

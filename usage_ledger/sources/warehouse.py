@@ -34,10 +34,12 @@ class Warehouse:
         return VersionedTable(f"{self.root}/{name}", day_of)
 
     def register_views(self, spark: SparkSession) -> list[str]:
-        """Expose the two ingested tables and every published one to SQL, as they are now. Returns the names."""
-        published = {name: self.table(name) for name in Folder(spark, self.root).names()}
-        tables = {name: table for name, table in published.items() if table.exists(spark)}
+        """Expose the ingested and the published tables to SQL, as they are now, and return their names."""
+        tables = {name: self.table(name) for name in Folder(spark, self.root).names()}
         tables |= {"event_table": self.events, "window_table": self.minute_windows}
-        for name, table in tables.items():
-            table.read(spark).createOrReplaceTempView(name)
-        return sorted(tables)
+        names = sorted(name for name, table in tables.items() if table.exists(spark))
+        if not names:
+            raise FileNotFoundError(f"there are no tables under {self.root}")
+        for name in names:
+            tables[name].read(spark).createOrReplaceTempView(name)
+        return names

@@ -85,5 +85,6 @@ def start_budget_alerts(
             new = reached.join(raised, ["team", "budget_month", "threshold_pct"], "left_anti")
             target.append(new, batch_segment(batch_id))
 
+    target.create(events.sparkSession)
     writer = spend.writeStream.outputMode("update").foreachBatch(raise_new_alerts)
     return start_stream(events.sparkSession, writer, run, "budget_alerts")

@@ -2,6 +2,7 @@
 
 import logging
 import time
+import zlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -73,7 +74,8 @@ def start_stream(spark: SparkSession, writer: DataStreamWriter, run: StreamRun,
     """Start a query under ``name`` in the run's checkpoint folder. The session's own settings take precedence."""
     writer = micro_batch_trigger(resume_from_checkpoint(writer, run.checkpoint_root, name), run.interval)
     with default_settings(spark, _stream_settings(spark, run.checkpoint_root)):
-        return writer.start()
+        # Running queries need different names, and one job may run for several warehouses at once.
+        return writer.queryName(f"{name}-{zlib.crc32(run.checkpoint_root.encode()):08x}").start()
 
 
 def counting_rows(stream: DataFrame) -> DataFrame:
@@ -114,7 +116,7 @@ def watch_streams(queries: Iterable[StreamingQuery], timeout_s: float | None = N
 def _log_batches_after(query: StreamingQuery, last_reported: int) -> int:
     for batch_id, rows in batch_row_counts(query):
         if batch_id > last_reported:
-            log.info("stream %s, batch %d: %d rows", query.id, batch_id, rows)
+            log.info("stream %s, batch %d: %d rows", query.name, batch_id, rows)
             last_reported = batch_id
     return last_reported
 
