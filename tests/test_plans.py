@@ -52,10 +52,11 @@ def test_clean_events_release_everything_and_a_failed_check_withdraws_it(spark,
 
 def test_quarantine_keeps_or_sets_aside_every_row_once(spark, warehouse):
     copied, nameless = event(), event(team=None)
-    raw = stored(spark, event(team=""), event(None), event(cost_usd=None), *[nameless] * 2, *[copied] * 25_001)
+    faulty = [event(cost_usd=None), event(event_ts=10**18), nameless, nameless]
+    raw = stored(spark, event(team=""), event(None), *faulty, *[copied] * 25_001)
     refresh = repair.quarantine_and_refresh(raw, warehouse).raise_if_failed()
     reasons = warehouse.table("quarantine").read(spark).groupBy("reason").count()
-    assert tuples(reasons) == [("duplicate_id", 25_000), ("no_cost", 1), ("no_team", 2)]
+    assert tuples(reasons) == [("duplicate_id", 25_000), ("impossible_time", 1), ("no_cost", 1), ("no_team", 2)]
     assert tuples(refresh.outputs["team_cost_report"], "team", "total_calls") == [("", 1), ("data", 1)]
 
 

@@ -18,7 +18,7 @@ _DAY_SIGNALS = ("volume", "burst", "hours_active", "spend")
 _CALL_SIGNALS = ("odd_hours", "odd_models", "input_size", "output_size")
 SIGNALS = _DAY_SIGNALS + _CALL_SIGNALS
 
-# With eight independent normal signals, one day in a thousand scores more.
+# If the signals were independent and normal, fewer than one day in a thousand would score more.
 UNUSUAL_SCORE = 5.1
 
 # A user's history may be short or empty, so a little of an average user is mixed into it.

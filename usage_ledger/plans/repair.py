@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from usage_ledger.analytics.hygiene import TEAM_MEMORY, missing_team_sources
 from usage_ledger.analytics.topic_health import triage_messages
-from usage_ledger.functions.times import whole_quotient
+from usage_ledger.functions.times import from_epoch_millis, whole_quotient
 from usage_ledger.operators.codec import to_event_rows
 from usage_ledger.operators.joins import broadcast_if_small
 from usage_ledger.plans.refresh import Refresh, gated_refresh
@@ -28,7 +28,10 @@ def split_for_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows with one id are equal, so copies are counted by an aggregate instead of numbered by a window,
     which would send all copies of an id to one task.
     """
-    reason = F.coalesce(*(F.when(F.col(column).isNull(), why) for column, why in QUARANTINE_REASONS.items()))
+    reason = F.coalesce(
+        *(F.when(F.col(column).isNull(), why) for column, why in QUARANTINE_REASONS.items()),
+        F.when(F.col("event_ts").isNotNull() & from_epoch_millis("event_ts").isNull(), "impossible_time"),
+    )
     counted = materialize(raw.groupBy(*raw.columns).agg(F.count("*").alias("copies")).withColumn("reason", reason))
     valid = F.col("reason").isNull()
     set_aside = counted.withColumns(

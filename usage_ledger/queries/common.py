@@ -16,6 +16,7 @@ log = logging.getLogger(__name__)
 
 # The period on which the queries report unless they are given other dates.
 PREVIOUS_MONTH = date(2025, 2, 1)
+SECOND_WEEK = date(2025, 2, 8)
 CURRENT_MONTH = date(2025, 3, 1)
 LAST_WEEK = date(2025, 3, 25)
 LAST_DAY = date(2025, 3, 31)

@@ -15,7 +15,7 @@ WITH outputs (output_name, gated, row_count, usd) AS (
     UNION ALL
     SELECT 'team_cost_report', true, count(*), sum(total_cost_usd::DECIMAL(18, 8)) FROM ${shared/report}
 ),
-judged AS (
+gated_outputs AS (
     SELECT *, (SELECT count(*) FROM ${shared/verdicts} WHERE should_error)::INTEGER AS failed_checks FROM outputs
 )
 SELECT output_name,
@@ -23,4 +23,4 @@ SELECT output_name,
        if(status = 'built', row_count, NULL) AS row_count,
        if(status = 'built' AND output_name <> 'quality_suite', coalesce(usd, 0), NULL)::DOUBLE AS cost_usd,
        failed_checks
-FROM judged
+FROM gated_outputs

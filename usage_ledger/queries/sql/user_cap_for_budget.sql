@@ -4,7 +4,7 @@ WITH users AS (
     FROM ${shared/staged}
     GROUP BY 1, 2, 3
 ),
-judged AS (
+weighed AS (
     SELECT team, budget_month, budget, own.usd, sum(least(other.usd, own.usd)) > budget AS capped
     FROM users AS own JOIN users AS other USING (team, budget_month) JOIN ${shared/budgets} USING (team, budget_month)
     GROUP BY team, budget_month, budget, own.user_id, own.usd
@@ -15,6 +15,6 @@ SELECT team, budget_month,
        count(*) AS team_users,
        (budget - coalesce(sum(usd) FILTER (NOT capped), 0)) / count(*) FILTER (capped) AS cap_usd,
        count(*) FILTER (capped) AS capped_users
-FROM judged
+FROM weighed
 GROUP BY team, budget_month, budget
 HAVING budget > 0 AND sum(usd) > budget

@@ -21,6 +21,7 @@ from usage_ledger.queries.common import (
     CURRENT_MONTH,
     LAST_WEEK,
     PERIOD_CLOSE,
+    SECOND_WEEK,
     call_log,
     finished_report,
     model_rates,
@@ -48,8 +49,6 @@ from usage_ledger.streaming import alerts, charges, dedupe, ingest, live_spend
 from usage_ledger.streaming.playback import cut_at, play_back, split_backlog
 from usage_ledger.streaming.runner import DRAIN_TIMEOUT_S, StreamRun, drain_stream
 
-ATTACH_DAY = date(2025, 2, 8)
-
 
 def _workspace(spark: SparkSession, target: str | None, job: str) -> tuple[Warehouse, StreamRun]:
     warehouse = Warehouse(output_folder(spark, target, job))
@@ -116,7 +115,7 @@ def ingest_from_latest(
     spark: SparkSession,
     data_dir: str,
     target: str | None = None,
-    attach_at: date = ATTACH_DAY,
+    attach_at: date = SECOND_WEEK,
     stops: Sequence[date] = (CURRENT_MONTH,),
 ) -> DataFrame:
     """Attach to a running topic, skip its backlog and lose nothing after that; account for each partition."""
@@ -206,7 +205,7 @@ def stream_baseline_alerts(
 
 
 def stream_budget_alerts(
-    spark: SparkSession, data_dir: str, target: str | None = None, stops: Sequence[date] = (ATTACH_DAY, LAST_WEEK)
+    spark: SparkSession, data_dir: str, target: str | None = None, stops: Sequence[date] = (SECOND_WEEK, LAST_WEEK)
 ) -> DataFrame:
     """Alert once when a team's monthly spend reaches 50, 80 and 100 percent of its budget, across restarts."""
     warehouse, run = _workspace(spark, target, "budget-alerts")
