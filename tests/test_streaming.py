@@ -1,6 +1,7 @@
 """The streams batch by batch: late events, restarts, and batches that are delivered again after a crash."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -22,7 +23,7 @@ from usage_ledger.sources.tables import ParquetTable, SegmentedTable
 from usage_ledger.sources.topics import FolderTopic
 from usage_ledger.sources.warehouse import Warehouse
 from usage_ledger.streaming import alerts, charges, dedupe, ingest, live_spend
-from usage_ledger.streaming.runner import StreamRun, batch_row_counts, drain_stream, watch_streams
+from usage_ledger.streaming.runner import StreamRun, batch_row_counts, drain_stream, state_fits_in_memory, watch_streams
 
 
 class Rig:
@@ -138,6 +139,16 @@ def test_a_running_stream_takes_messages_as_they_come_until_its_time_is_up(spark
     assert rig.warehouse.events.read(spark).count() == 1
 
 
+@pytest.mark.parametrize("in_memory", [False, True])
+def test_state_is_kept_in_rocksdb_unless_it_is_known_to_fit_in_memory(spark, rig, in_memory):
+    assert state_fits_in_memory(spark, 1_000) and not state_fits_in_memory(spark, 10**9)
+    rig.send(event())
+    run = replace(rig.run, state_in_memory=in_memory)
+    query = drained(ingest.sink_minute_windows(rig.events(), rig.warehouse.minute_windows, run))
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert any(name.startswith("rocksdb") for name in metrics) != in_memory
+
+
 def test_a_failing_query_stops_its_companion(rig):
     rig.send(event())
     run = StreamRun(rig.run.checkpoint_root, "1 second")

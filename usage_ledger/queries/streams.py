@@ -5,6 +5,7 @@ a failure would do.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 
@@ -41,13 +42,13 @@ from usage_ledger.schemas import (
     STORED_EVENT,
     USER_SESSION,
 )
-from usage_ledger.sources.inputs import input_path, stream_input
+from usage_ledger.sources.inputs import input_path, read_input, stream_input
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable
 from usage_ledger.sources.topics import FolderTopic, Start
 from usage_ledger.sources.warehouse import Warehouse
 from usage_ledger.streaming import alerts, charges, dedupe, ingest, live_spend
 from usage_ledger.streaming.playback import cut_at, play_back, split_backlog
-from usage_ledger.streaming.runner import DRAIN_TIMEOUT_S, StreamRun, drain_stream
+from usage_ledger.streaming.runner import DRAIN_TIMEOUT_S, StreamRun, drain_stream, state_fits_in_memory
 
 
 def _workspace(spark: SparkSession, target: str | None, job: str) -> tuple[Warehouse, StreamRun]:
@@ -220,7 +221,10 @@ def stream_budget_alerts(
 def stream_charge_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Match provider charges to metered events as both arrive, to see billing differences within a day."""
     warehouse, run = _workspace(spark, target, "charge-match")
-    events, lines = (stream_input(spark, data_dir, name) for name in ("inference_events", "provider_charges"))
+    sides = ("inference_events", "provider_charges")
+    waiting = sum(read_input(spark, data_dir, name).count() for name in sides)
+    run = replace(run, state_in_memory=state_fits_in_memory(spark, waiting))
+    events, lines = (stream_input(spark, data_dir, name) for name in sides)
     table = ParquetTable(f"{warehouse.root}/charge_matches", CHARGE_MATCH)
     drain_stream(charges.start_charge_match(events, lines, table, run))
     return table.read(spark)

@@ -20,6 +20,7 @@ TRIGGER_INTERVAL = "30 seconds"
 # Ten minutes of the hour are left for the refresh that follows a scheduled drain.
 DRAIN_TIMEOUT_S = 50 * 60
 
+_HEAP_BYTES_PER_STATE_ROW = 1_000
 _ROWS_METRIC = "batch_rows"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -29,16 +30,25 @@ class StreamRun:
     """Where a job keeps its progress, and how often it looks for input.
 
     With ``interval=None`` the job takes what is waiting when it starts and then ends by itself.
+    State is kept in RocksDB, where disk is the limit. ``state_in_memory`` is faster for joins, but
+    only for input of a size that ``state_fits_in_memory`` has checked. The first start settles the choice.
     """
 
     checkpoint_root: str
     interval: str | None = TRIGGER_INTERVAL
+    state_in_memory: bool = False
 
     @classmethod
     def until_drained(cls, checkpoint_root: str) -> "StreamRun":
         return cls(checkpoint_root, interval=None)
 
 
+def state_fits_in_memory(spark: SparkSession, rows: int) -> bool:
+    """Whether one machine could hold so many narrow rows as state in a quarter of its heap."""
+    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return runs_on_one_machine(spark) and rows * _HEAP_BYTES_PER_STATE_ROW <= heap_bytes // 4
+
+
 def micro_batch_trigger(writer: DataStreamWriter, interval: str | None = TRIGGER_INTERVAL) -> DataStreamWriter:
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
@@ -53,17 +63,18 @@ def finalized_windows(writer: DataStreamWriter) -> DataStreamWriter:
     return writer.outputMode("append")
 
 
-def _stream_settings(spark: SparkSession, checkpoint_root: str) -> dict[str, str]:
+def _stream_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
+    store = "HDFSBackedStateStoreProvider" if run.state_in_memory else "RocksDBStateStoreProvider"
     settings = {
-        # State lives outside the JVM heap, and a batch uploads only what it changed.
-        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.{store}",
+        # A batch uploads only the state that it changed.
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Each task merges its share of a session before the shuffle, so a hot user sends few rows.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     }
     if runs_on_one_machine(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    if Folder(spark, checkpoint_root).scheme == "file":
+    if Folder(spark, run.checkpoint_root).scheme == "file":
         # Without Hadoop's native library, the default manager starts several processes per renamed file.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
@@ -73,7 +84,7 @@ def _stream_settings(spark: SparkSession, checkpoint_root: str) -> dict[str, str
 def start_stream(spark: SparkSession, writer: DataStreamWriter, run: StreamRun, name: str) -> StreamingQuery:
     """Start a query under ``name`` in the run's checkpoint folder. The session's own settings take precedence."""
     writer = micro_batch_trigger(resume_from_checkpoint(writer, run.checkpoint_root, name), run.interval)
-    with default_settings(spark, _stream_settings(spark, run.checkpoint_root)):
+    with default_settings(spark, _stream_settings(spark, run)):
         # Running queries need different names, and one job may run for several warehouses at once.
         return writer.queryName(f"{name}-{zlib.crc32(run.checkpoint_root.encode()):08x}").start()
 
