@@ -62,6 +62,28 @@ def test_latency_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
             assert bisect_right(values, estimate) / len(values) >= percent / 100 - 0.005
 
 
+def test_quantile_levels_keep_null_names_apart_from_subtotals(spark):
+    named = [event(model=" GPT-4o", latency_ms=value) for value in (-1.0, 0.0, 30.0)]
+    odd = [event(model=None, latency_ms=40.0), event(provider=None, latency_ms=5.0)]
+    odd += [event(latency_ms=None), event(None)]
+    assert tuples(latency.approx_latency_quantiles(stored(spark, *named, *odd))) == [
+        ("all", None, None, 5, 5, 40, 40),
+        ("model", None, "gpt-4o", 1, 5, 5, 5),
+        ("model", "openai", None, 1, 40, 40, 40),
+        ("model", "openai", "gpt-4o", 3, 0, 30, 30),
+        ("provider", None, None, 1, 5, 5, 5),
+        ("provider", "openai", None, 4, 0, 40, 40),
+    ]
+
+
+def test_quantiles_stay_accurate_when_many_sketches_are_merged(spark):
+    calls = spark.range(0, 400_000, 1, 300).select(
+        "*", *(F.lit(value).alias(name) for name, value in event().items() if name not in ("id", "latency_ms"))
+    )
+    estimates = latency.approx_latency_quantiles(calls.withColumn("latency_ms", F.col("id").cast("double")))
+    assert tuples(estimates, "p50_ms", "p90_ms", "p99_ms") == [approx((200_000, 360_000, 396_000), abs=2_000)] * 3
+
+
 def test_exact_percentiles_take_the_nearest_rank_and_skip_missing_latencies(spark):
     latencies = [-5.0, 0.0, *(1_000 + n / 100 for n in range(97)), 9_000.0, None]
     events = stored(spark, *(event(latency_ms=value) for value in latencies))
@@ -85,3 +107,11 @@ def test_the_audit_sample_is_unbiased_and_depends_only_on_its_seed(spark, data_d
 
     assert {key for (key,) in tuples(billing.audit_sample(events.union(events).repartition(7)), "id")} == set(drawn)
     assert {key for (key,) in tuples(billing.audit_sample(events, seed=2), "id")} != set(drawn)
+
+
+def test_the_audit_sample_takes_each_paid_call_once_and_nothing_else(spark):
+    costly = event(id=1, cost_usd=99.0, team=None)
+    unpaid = [event(cost_usd=cost) for cost in (0.0, -5.0, None)]
+    events = staged(spark, costly, costly, event(id=2, cost_usd=1.0), event(None), *unpaid)
+    sample = tuples(billing.audit_sample(events), "id", "team", "inclusion_probability", "weighted_cost_usd")
+    assert sample == [(1, None, 1, 99), (2, "data", 1, 1)]

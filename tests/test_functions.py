@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
@@ -10,7 +10,15 @@ from usage_ledger.functions.json_values import with_json_object
 from usage_ledger.functions.names import clean_name, is_known
 from usage_ledger.functions.numeric import round_numeric, rounded_quotient, sum_usd
 from usage_ledger.functions.stats import exceeds, mean_usd, spread, upper_limit
-from usage_ledger.functions.times import day_start, from_epoch_millis, hour_start, instant, month_start, week_start
+from usage_ledger.functions.times import (
+    day_start,
+    duration,
+    from_epoch_millis,
+    hour_start,
+    instant,
+    month_start,
+    week_start,
+)
 
 
 def evaluate(spark, *columns):
@@ -63,6 +71,12 @@ def test_time_buckets_are_utc_whatever_the_session_says(spark):
     assert buckets == [at(6 * 86_400), at(6 * 86_400), date(2024, 1, 1), date(2024, 1, 1)]
 
 
+def test_a_duration_is_elapsed_time_even_when_the_sessions_clocks_change(spark):
+    before_the_change, week = datetime(2025, 3, 8), timedelta(days=7, microseconds=1)
+    later, earlier = instant(before_the_change) + duration(week), instant(before_the_change + week) - duration(week)
+    assert evaluate(spark, later, earlier) == [before_the_change + week, before_the_change]
+
+
 def test_epoch_milliseconds_are_cut_to_seconds_and_never_overflow(spark):
     millis = [1_704_067_201_999, 2**63 - 1, -(2**63) + 1]
     assert evaluate(spark, *(from_epoch_millis(F.lit(value)) for value in millis)) == [at(1), None, None]

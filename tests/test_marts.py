@@ -159,3 +159,8 @@ def test_every_mart_adds_up_to_the_staged_total_and_comes_in_order(spark, data_d
     assert sum(row["total_cost_usd"] for row in efficiency) == approx(total)
     listed = [(row["event_date"], row["total_cost_usd"]) for row in daily]
     assert listed == sorted(listed, reverse=True)
+
+
+def test_the_daily_mart_is_the_same_to_the_last_bit_however_the_events_are_split(spark, data_dir):
+    events = queries.stage_events(spark, data_dir)
+    assert tuples(marts.daily_team_cost(events.repartition(11))) == tuples(marts.daily_team_cost(events))

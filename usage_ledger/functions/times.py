@@ -1,6 +1,7 @@
 """UTC time buckets, computed on epoch numbers so that the session's time zone never matters."""
 
 from datetime import UTC, date, datetime, time, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ def instant(moment: date) -> Column:
 
 
 def duration(length: timedelta) -> Column:
-    """An interval literal that moves a timestamp by elapsed time, also across a change of clocks."""
-    return F.expr(f"INTERVAL '{length.total_seconds():.6f}' SECOND")
+    """An interval of elapsed time. A plain ``INTERVAL`` of a day or more would follow the session's clock changes."""
+    return F.make_interval(secs=F.lit(Decimal(length // timedelta(microseconds=1)).scaleb(-6)))
 
 
 def whole_quotient(dividend: ColumnOrName, divisor: int) -> Column:
