@@ -31,7 +31,10 @@ def folder(data_root) -> str:
 
 
 def test_metering_shuffles_nothing_and_parses_each_body_once(spark, folder):
-    plan = final_plan(meter_calls(call_log(spark, folder), model_rates(spark, folder)))
+    session = spark.newSession()
+    # As if the rate card had no statistics.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = final_plan(meter_calls(call_log(session, folder), model_rates(session, folder)))
     assert "hashpartitioning" not in plan
     assert plan.count("from_json") == 2
     assert "GreaterThanOrEqual(status,200)" in plan

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from usage_ledger.functions.names import clean_name, has_request_id
 from usage_ledger.functions.numeric import exact_usd, sum_usd, sum_usd_if, to_units, zero_if_null
 from usage_ledger.functions.times import utc_date
-from usage_ledger.operators.joins import lookup_side
+from usage_ledger.operators.joins import broadcast_if_small, lookup_side
 from usage_ledger.operators.metering import metered_log
 from usage_ledger.operators.pricing import attach_rates, price_calls, provider_of, token_cost
 from usage_ledger.operators.staging import drop_untimed, each_id_once, fill_measures
+from usage_ledger.schemas import RATE_CHANGE
 
 MAX_CANDIDATE_MODELS = 10_000
 
@@ -54,7 +55,7 @@ def price_periods(rate_changes: DataFrame) -> DataFrame:
     An entry that a later correction replaces at the same instant gets a period in which nothing falls.
     """
     history = Window.partitionBy("model").orderBy("effective_at", "change_id")
-    return rate_changes.dropna().withColumn("replaced_at", F.lead("effective_at").over(history))
+    return rate_changes.dropna(subset=RATE_CHANGE.names).withColumn("replaced_at", F.lead("effective_at").over(history))
 
 
 def reprice_history(staged: DataFrame, rate_changes: DataFrame, rates: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def reprice_history(staged: DataFrame, rate_changes: DataFrame, rates: DataFrame
     ]
     source = F.when(F.col("change_id").isNotNull(), "history").when(F.col("listed"), "card").otherwise("fallback")
     return (
-        calls.join(periods, in_force, "left")
+        calls.join(broadcast_if_small(periods), in_force, "left")
         .withColumns({f"{side}_per_1k": F.coalesce(f"dated_{side}", f"{side}_per_1k") for side in ("input", "output")})
         .select(
             "id",

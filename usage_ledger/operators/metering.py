@@ -12,6 +12,7 @@ from usage_ledger.functions.columns import with_costly_column
 from usage_ledger.functions.json_values import json_int, with_json_object
 from usage_ledger.functions.names import UNKNOWN
 from usage_ledger.functions.numeric import zero_if_null
+from usage_ledger.operators.joins import broadcast_if_small
 from usage_ledger.operators.pricing import DEFAULT_MODEL, FALLBACK_PRICES, Prices, classify_provider, price_calls
 from usage_ledger.schemas import EVENT_FIELDS
 
@@ -58,7 +59,7 @@ def _struct_of(*fields: str) -> str:
 
 def resolve_request_model(calls: DataFrame, rates: DataFrame, default_model: str = DEFAULT_MODEL) -> DataFrame:
     """Add ``request_model``, the model that served the call: the requested one if listed, else the default."""
-    listed = rates.select(F.col("model").alias("request_model"))
+    listed = broadcast_if_small(rates.select(F.col("model").alias("request_model")))
     return calls.join(listed, F.col("request.model") == F.col("request_model"), "left").withColumn(
         "request_model", F.coalesce("request_model", F.lit(default_model))
     )

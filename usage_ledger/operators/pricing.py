@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from usage_ledger.functions.columns import ColumnOrName, as_column
 from usage_ledger.functions.names import UNKNOWN
+from usage_ledger.operators.joins import broadcast_if_small
 from usage_ledger.schemas import PRICE
 
 
@@ -67,10 +68,10 @@ def attach_rates(
 ) -> DataFrame:
     """Add ``listed``, ``input_per_1k`` and ``output_per_1k`` by exact model name; a miss gets ``fallback``.
 
-    ``rates`` must list each model once. The join carries no hint: Spark broadcasts the card when its
-    stored size is under the session's threshold, and shuffles with skew handling when it is not.
+    ``rates`` must list each model once. Its size is measured, because a card that comes from a database
+    or a list has no statistics, and Spark would shuffle all calls by model for want of them.
     """
-    card = rates.select(F.col("model").alias("_listed_model"), "input_per_1k", "output_per_1k")
+    card = broadcast_if_small(rates.select(F.col("model").alias("_listed_model"), "input_per_1k", "output_per_1k"))
     return (
         df.join(card, F.col(model) == F.col("_listed_model"), "left")
         .withColumns(
