@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, only, tuples
 from usage_ledger.operators.codec import encode_events, events_from_messages
 from usage_ledger.schemas import MESSAGE, STAGED_EVENT, STORED_EVENT
 from usage_ledger.session import default_settings, new_run_folder, shared_folder
-from usage_ledger.sources.databases import database_table, embedded_table
+from usage_ledger.sources.databases import configured_database, embedded_database
 from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable, scan_table
 from usage_ledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
@@ -134,7 +134,7 @@ def test_kafka_options_and_records(spark):
 
 
 def test_a_database_returns_what_was_appended_and_is_read_in_parallel(spark, tmp_path):
-    table = embedded_table(spark, str(tmp_path), "events", split_on="id")
+    table = embedded_database(spark, str(tmp_path)).events
     odd = event(id=900, team="", feature=" é\t" * 20_000, user_id=None, event_at=utc(0.000001))
     rows = stored(spark, event(id=1), odd, odd, {"id": 2})
     table.append(rows.where("id = 1"))
@@ -148,10 +148,10 @@ def test_a_database_returns_what_was_appended_and_is_read_in_parallel(spark, tmp
 def test_the_connection_comes_from_the_session_and_stays_out_of_logs(spark):
     session = spark.newSession()
     with pytest.raises(RuntimeError, match="jdbc.url"):
-        database_table(session, "events")
+        configured_database(session)
     # An address and a password made up for this test.
     session.conf.set("spark.usage_ledger.jdbc.url", "jdbc:postgresql://db.example/usage")
     session.conf.set("spark.usage_ledger.jdbc.password", "not-a-secret")
-    table = database_table(session, "events")
+    table = configured_database(session).events
     assert (table.url, table.options) == ("jdbc:postgresql://db.example/usage", {"password": "not-a-secret"})
     assert "not-a-secret" not in repr(table)

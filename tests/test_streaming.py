@@ -17,7 +17,7 @@ from usage_ledger import schemas
 from usage_ledger.analytics.budgets import monthly_budgets
 from usage_ledger.operators.marts import cost_baseline, hourly_cost
 from usage_ledger.operators.pricing import rate_card
-from usage_ledger.sources.databases import embedded_table
+from usage_ledger.sources.databases import embedded_database
 from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable
 from usage_ledger.sources.topics import FolderTopic
@@ -160,13 +160,22 @@ def test_a_failing_query_stops_its_companion(rig):
     assert not healthy.isActive
 
 
-def test_both_outputs_can_go_to_a_database(spark, rig):
-    events, windows = (embedded_table(spark, str(rig.folder / "database"), name) for name in ("events", "windows"))
-    rig.send(event(0), event(1), event(HOUR))
-    drain_stream(ingest.sink_raw_events(rig.events(), events, rig.run))
-    drain_stream(*ingest.start_ingest(rig.events(), events, windows, rig.run))
-    assert tuples(events.read(spark), "event_at") == [(at(0),), (at(1),), (at(HOUR),)]
-    assert tuples(windows.read(spark), "window_start", "call_count") == [(at(0), 2)]
+def test_both_outputs_can_go_to_a_database_and_a_crash_adds_no_row_twice(spark, rig):
+    database = embedded_database(spark, str(rig.folder / "database"))
+
+    def run():
+        drain_stream(*ingest.start_ingest(rig.events(), database.events, database.minute_windows, rig.run))
+
+    same = event(1)
+    rig.send(event(0, team=None), same, same, event(None), event(HOUR))
+    run()
+    rig.crash_before_commit("events", 0)
+    rig.crash_before_commit("windows", 1)
+    run()
+    rig.send(event(2))
+    run()
+    assert tuples(database.events.read(spark), "event_at") == [(None,), *((at(s),) for s in (0, 1, 1, 2, HOUR))]
+    assert tuples(database.minute_windows.read(spark), "team", "call_count") == [(None, 1), ("data", 2)]
 
 
 def test_a_metered_batch_is_published_once_even_after_a_crash(spark, rig):

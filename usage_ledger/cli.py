@@ -17,7 +17,7 @@ from usage_ledger.plans.scheduled import hourly_run
 from usage_ledger.queries import catalog
 from usage_ledger.schemas import API_CALL
 from usage_ledger.session import build_session
-from usage_ledger.sources.databases import EVENT_TABLE, WINDOW_TABLE, database_table
+from usage_ledger.sources.databases import configured_database
 from usage_ledger.sources.inputs import stream_parquet
 from usage_ledger.sources.tables import scan_table
 from usage_ledger.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -47,16 +47,15 @@ def _meter(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse, run = Warehouse(args.warehouse), _stream_run(args)
-    tables = (warehouse.events, warehouse.minute_windows)
-    if args.database:
-        tables = (database_table(spark, EVENT_TABLE), database_table(spark, WINDOW_TABLE))
-    watch_streams(start_ingest(read_event_stream(spark, _topic(args), run, args.start), *tables, run), args.seconds)
+    store = configured_database(spark) if args.database else Warehouse(args.warehouse)
+    run = _stream_run(args)
+    events = read_event_stream(spark, _topic(args), run, args.start)
+    watch_streams(start_ingest(events, store.events, store.minute_windows, run), args.seconds)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:
     warehouse = Warehouse(args.warehouse)
-    source = database_table(spark, EVENT_TABLE, split_on="id") if args.database else args.source or warehouse.events
+    source = configured_database(spark).events if args.database else args.source or warehouse.events
     raw = scan_table(spark, source)
     if args.quarantine:
         return _show_refresh(quarantine_and_refresh(raw, warehouse, args.as_of), args)

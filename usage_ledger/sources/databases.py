@@ -1,9 +1,11 @@
-"""Database tables named by the session's settings, and an embedded database for trials.
+"""The database that the session's settings name, and an embedded one for trials.
 
 The settings ``spark.usage_ledger.jdbc.*`` hold ``url`` and any of Spark's JDBC options, such as
 ``user`` and ``password``, so that no connection detail lives in code.
 """
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -13,25 +15,38 @@ from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import JdbcTable
 
 SETTINGS_PREFIX = "spark.usage_ledger.jdbc."
-EVENT_TABLE = "inference_events"
-WINDOW_TABLE = "minute_cost_windows"
+
+
+@dataclass(frozen=True)
+class Database:
+    """A database and the tables that the jobs keep in it."""
+
+    url: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    @property
+    def events(self) -> JdbcTable:
+        return JdbcTable(self.url, "inference_events", self.options, split_on="id", identity=("event_at", "id"))
+
+    @property
+    def minute_windows(self) -> JdbcTable:
+        return JdbcTable(self.url, "minute_cost_windows", self.options, identity=("window_start", "team", "model"))
 
 
 def has_database(spark: SparkSession) -> bool:
     return spark.conf.get(f"{SETTINGS_PREFIX}url", None) is not None
 
 
-def database_table(spark: SparkSession, name: str, split_on: str | None = None) -> JdbcTable:
-    """A table of the configured database."""
+def configured_database(spark: SparkSession) -> Database:
     if not has_database(spark):
         raise RuntimeError(f"set {SETTINGS_PREFIX}url to the database's JDBC address")
     settings = spark.conf.getAll.items()
     options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
-    return JdbcTable(options.pop("url"), name, options, split_on)
+    return Database(options.pop("url"), options)
 
 
-def embedded_table(spark: SparkSession, path: str, name: str, split_on: str | None = None) -> JdbcTable:
-    """A table in the Derby database that ships with Spark, kept under ``path``.
+def embedded_database(spark: SparkSession, path: str) -> Database:
+    """The Derby database that ships with Spark, kept under ``path``.
 
     It runs inside the application's process and opens no port, so executors in other processes
     can't reach it. Use it for trials and tests, and a database server on a cluster.
@@ -45,4 +60,4 @@ def embedded_table(spark: SparkSession, path: str, name: str, split_on: str | No
     properties.putIfAbsent("derby.stream.error.file", f"{local_path}/derby.log")
     # Spark stores text there as CLOB, which Derby can't compare, so filters stay in Spark.
     options = {"pushDownPredicate": "false", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    return JdbcTable(f"jdbc:derby:{local_path}/events;create=true", name, options, split_on)
+    return Database(f"jdbc:derby:{local_path}/events;create=true", options)

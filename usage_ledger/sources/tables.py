@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructField, StructType
 
 from usage_ledger.functions.times import utc_date
+from usage_ledger.session import materialize
 from usage_ledger.sources.files import Folder
 from usage_ledger.sources.inputs import stream_parquet
 
@@ -130,15 +131,16 @@ class JdbcTable:
     At most ``connections`` tasks write at once. With ``split_on``, a whole-number column, as many
     read at once, each taking one range of it.
 
-    A database append is at least once: rows of a task or batch that fails after its commit come
-    again. Events carry an id made from their topic position, so the uniqueness check exposes such
-    repeats and the quarantine job removes them.
+    ``identity`` names a timestamp column and then further columns that together identify a row. With
+    it, a stream that restarts after a crash adds no row twice. A task that is lost just after its
+    commit still repeats its rows; the uniqueness check exposes those and the quarantine job removes them.
     """
 
     url: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     split_on: str | None = None
+    identity: tuple[str, ...] = ()
     connections: int = 8
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -154,8 +156,31 @@ class JdbcTable:
         """Add rows, creating the table if it is missing."""
         rows.write.format("jdbc").options(**self._options(batchsize="10000")).mode("append").save()
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Add the rows whose ``identity`` the table lacks. Only the stored rows of their time span are read."""
+        spark, moment = rows.sparkSession, F.col(self.identity[0])
+        rows = materialize(rows)
+        self.append(rows.limit(0))
+        first, last = rows.agg(F.unix_micros(F.min(moment)), F.unix_micros(F.max(moment))).first()
+        in_span = moment.isNull() | moment.between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
+        identity = F.struct(*self.identity)
+        stored = self.read(spark).where(in_span).select(identity.alias("_stored"))
+        # Settled before the write begins, so that the job never reads a table that it is adding to.
+        self.append(materialize(rows.join(stored, identity == F.col("_stored"), "left_anti")))
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(lambda batch, _batch_id: self.append(batch))
+        may_be_repeated = bool(self.identity)
+
+        def write(batch: DataFrame, _batch_id: int) -> None:
+            """Only the first batch after a start can be one that was partly written before."""
+            nonlocal may_be_repeated
+            if may_be_repeated:
+                self.append_missing(batch)
+            else:
+                self.append(batch)
+            may_be_repeated = False
+
+        return rows.writeStream.foreachBatch(write)
 
     def _options(self, **defaults: str) -> dict[str, str]:
         table = {"url": self.url, "dbtable": self.name, "numPartitions": str(self.connections)}
