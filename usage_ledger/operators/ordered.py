@@ -49,7 +49,7 @@ def _sliced(df: DataFrame, sort_keys: Sequence[ColumnOrName]) -> DataFrame:
 
 def _task_per_slice(rows: DataFrame) -> DataFrame:
     """Partition for a window within slices. Hashing the numbers would give some tasks several and others none."""
-    return rows.repartitionById(max(rows.rdd.getNumPartitions(), 1), _SLICE)
+    return rows.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _SLICE)
 
 
 def with_previous(df: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
