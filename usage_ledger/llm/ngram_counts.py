@@ -60,8 +60,8 @@ class Block:
         self.keys, self.slots = [], []
         hashes = tokens = vocabulary[ids]
         self._add_order(vocabulary & ~np.uint64(1), ids)
-        for _ in range(1, order):
-            hashes = scramble(self.shifted(hashes, hash_strings(pa.array([_BEGIN]))[0]) * np.uint64(3) + scramble(tokens))
+        for padding in hash_strings(pa.array([_BEGIN * length for length in range(1, order)], pa.string())):
+            hashes = scramble(self.shifted(hashes, padding) * np.uint64(3) + tokens)
             self._add_order(hashes | np.uint64(1))
 
     def _add_order(self, keys: np.ndarray, ids: np.ndarray | None = None) -> None:
