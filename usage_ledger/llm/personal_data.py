@@ -53,14 +53,9 @@ _PATTERNS = {
     "phone": re.compile(r"\+[0-9]([ ().0-9-]+[0-9])"),
 }
 
-# The weights that the field starts from, and keeps where the corpus has no evidence: (label, weight) by feature.
-_PRIOR = {
-    "bias": (0, 4.0),
-    "failed-check": (0, 2.0),
-    "key-like": (_LABELS["secret"], 2.0),
-    "capitalised": (_LABELS["name"], 1.5),
-    **{f"cued-{kind}": (_LABELS[kind], 11.0) for kind in (*_CUE_WORDS, "name")},
-}
+# The fixed weights, which decide alone where the corpus has no evidence: (label, weight) by feature.
+_BIAS = 4.0
+_PRIOR = {"bias": (0, _BIAS), **{f"cued-{kind}": (_LABELS[kind], 20.0) for kind in (*_CUE_WORDS, "name")}}
 _PRIOR_AGREEMENT = {NEXT: 3.5, SAME: 8.0, SIMILAR: 7.0}
 
 
@@ -102,11 +97,11 @@ def document_graph(text: str, known: list[Span]) -> tuple[list[tuple[int, int]],
     """The places of the tokens that could be personal, and their graph, with the labels of ``known`` fixed."""
     names, titled = set(), set()
     for match in _TITLED.finditer(text):
-        for word in _TOKEN.findall(match[1]):
-            if not word[0].isupper() or re.fullmatch(_TITLES, word):
+        for part in _TOKEN.finditer(text, *match.span(1)):
+            if not part[0][0].isupper() or re.fullmatch(_TITLES, part[0]):
                 break
-            names.add(word.casefold())
-            titled.add(match.end())
+            names.add(part[0].casefold())
+            titled.add(part.start())
     places = [
         match.span()
         for match in _TOKEN.finditer(text)
@@ -129,41 +124,34 @@ def document_graph(text: str, known: list[Span]) -> tuple[list[tuple[int, int]],
     features = []
     for run in runs:
         start, end = places[run[0]][0], places[run[-1]][1]
-        shared = _run_features(text[start:end], text[max(start - 40, 0) : start])
-        features += [[*shared, *_token_features(words[i], places[i][0] in titled)] for i in run]
+        setting, cued = _run_features(text[start:end], text[max(start - 40, 0) : start])
+        for i in run:
+            form = f"{_shape(words[i])}|{setting}"
+            cues = ["cued-name"] if places[i][0] in titled else cued
+            features.append(["bias", form, f"{form}|after {text[start - 1 : start]}", *cues])
     edges = [(i - 1, i, NEXT) for run in runs for i in run[1:]]
     return places, Graph(features, labels, edges + _skip_edges(words, features, labels))
 
 
-def _run_features(run: str, before: str) -> list[str]:
-    """What a run of adjacent tokens, such as the groups of a phone number, has in common."""
+def _run_features(run: str, before: str) -> tuple[str, list[str]]:
+    """What a run of adjacent tokens, such as the groups of a phone number, has in common, and its cue if it fits."""
     digits, cue = _digits(run), _CUE.search(before)
     is_number = not re.search(r"[^0-9 ().-]", run)
-    features = ["bias", f"digits={min(len(digits), 20)},{is_number}", f"before={before[-1:]}"]
-    if is_number and len(digits) >= 4 and not _is_valid("card", run) and not _looks_like_ip(run) and before[-1:] != "+":
-        features.append("failed-check")
+    is_ip = bool(re.fullmatch(r"[0-9]+(?:\.[0-9]+){3}", run)) and _is_valid("ip", run)
+    checks_out = is_ip or _is_valid("card", run) or before.endswith("+")
     fits = {
         "secret": len(run) >= 8 and " " not in run and "@" not in run and bool(digits) and not is_number,
         "phone": is_number and 7 <= len(digits) <= 15,
         "card": is_number and 13 <= len(digits) <= 19,
     }
-    if cue and fits[cue.lastgroup]:
-        features.append(f"cued-{cue.lastgroup}")
-    return features
-
-
-def _looks_like_ip(run: str) -> bool:
-    return bool(re.fullmatch(r"[0-9]+(?:\.[0-9]+){3}", run)) and _is_valid("ip", run)
+    setting = f"{min(len(digits), 20)} digits, {'valid' if checks_out else 'unchecked'}" if is_number else "text"
+    return setting, [f"cued-{cue.lastgroup}"] if cue and fits[cue.lastgroup] else []
 
 
-def _token_features(word: str, is_titled: bool) -> list[str]:
-    shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", "9", word[:64]))
-    flags = {
-        "key-like": len(word) >= 20 and "9a9" in shape and "@" not in word,
-        "capitalised": word[0].isupper() and "9" not in shape,
-        "cued-name": is_titled,
-    }
-    return [f"shape={shape[:8]}", f"length={min(len(word).bit_length(), 7)}", *(f for f, on in flags.items() if on)]
+def _shape(word: str) -> str:
+    """How a token begins, with each run of letters or digits as one sign, and roughly how long it is."""
+    signs = re.sub(r"[^\W\d_]+", "a", re.sub(r"\d+", "9", word[:64]))
+    return f"{signs[:8]}|{min(len(word).bit_length(), 7)}"
 
 
 def _skip_edges(words: list[str], features: list[list[str]], labels: list[int]) -> list[tuple[int, int, int]]:
@@ -174,7 +162,7 @@ def _skip_edges(words: list[str], features: list[list[str]], labels: list[int])
     """
     groups = defaultdict(list)
     for i, word in enumerate(words):
-        if len(word) >= 6 or "capitalised" in features[i]:
+        if len(word) >= 6 or word.isalpha():
             groups[SAME, word.casefold()].append(i)
         if re.fullmatch(r"[0-9.-]+", word) and len(digits := _digits(word)) >= 7:
             groups[SIMILAR, digits[-7:]].append(i)
@@ -193,18 +181,24 @@ def _cued_label(features: list[str]) -> int:
 
 
 def weakly_labelled(graph: Graph) -> Graph:
-    """Label every token by the patterns, else by its cue, else as its other mentions and the rest of its name."""
+    """Label every token by the patterns, else by its cue, else as its other mentions.
+
+    The cues are then hidden, since they would explain every label and leave nothing to learn from shapes.
+    """
     labels = [_cued_label(names) if label == UNKNOWN else label for label, names in zip(graph.labels, graph.features)]
-    for a, b, kind in graph.edges * 2:
-        if not labels[b] and (kind != NEXT or labels[a] == _LABELS["name"]):
-            labels[b] = labels[a]
-    return graph._replace(labels=labels)
+    for a, b, kind in graph.edges:
+        if kind != NEXT:
+            labels[b] = labels[b] or labels[a]
+    features = [[name for name in names if not name.startswith("cued-")] for names in graph.features]
+    return Graph(features, labels, graph.edges)
 
 
 def prior_model() -> SkipChainCrf:
     size = len(KINDS) + 1
     unary = np.stack([np.eye(size)[label] * weight for label, weight in _PRIOR.values()])
     pairwise = np.stack([np.eye(size) * _PRIOR_AGREEMENT[kind] for kind in EDGE_KINDS])
+    # A mention without evidence then follows its anchor, but many of them can't outvote it.
+    pairwise[[SAME, SIMILAR], 0, 0] -= _BIAS
     return SkipChainCrf({name: row for row, name in enumerate(_PRIOR)}, unary, pairwise)
 
 

@@ -41,7 +41,10 @@ class SkipChainCrf:
         return _propagate(scores, batch.edges, self.pairwise, self.rounds)[0]
 
     def fitted(self, graphs: Sequence[Graph], steps: int = 60, variance: float = 1.0) -> "SkipChainCrf":
-        """Maximise the likelihood of fully labelled graphs, under a Gaussian prior around this model's weights."""
+        """Maximise the likelihood of fully labelled graphs, under a Gaussian prior around this model's weights.
+
+        The features that the model already has keep their weights, so it stays as it is on what training never saw.
+        """
         seen = sorted({name for graph in graphs for names in graph.features for name in names} - set(self.feature_rows))
         rows = {**self.feature_rows, **{name: len(self.feature_rows) + i for i, name in enumerate(seen)}}
         batch, size = _Batch(graphs, rows), self.unary.shape[1]
@@ -53,6 +56,7 @@ class SkipChainCrf:
         for _ in range(steps):
             beliefs, pairs = _propagate(batch.scores(weights[0]), batch.edges, weights[1], self.rounds)
             gradients = _sum_rows((truth - beliefs)[batch.tokens], batch.rows, len(rows)), true_pairs - pairs
+            gradients[0][: len(self.unary)] = 0
             for weight, prior, square, gradient in zip(weights, priors, squares, gradients, strict=True):
                 gradient = gradient - (weight - prior) / variance
                 square += gradient**2
