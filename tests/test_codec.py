@@ -1,6 +1,6 @@
 import json
 
-from tests.building import at, event, message, messages, stored
+from tests.building import FORGED_ENDINGS, at, event, message, messages, stored
 from tests.comparing import assert_same_rows, only, records, tuples
 from usage_ledger.analytics.topic_health import lost_offsets, payload_schema_drift
 from usage_ledger.operators.codec import decode_events, encode_events, events_from_messages
@@ -68,3 +68,16 @@ def test_gaps_are_found_within_blocks_and_across_them(spark):
     topic = messages(spark, *(message(None, offset) for offset in offsets), message(None, 65_532, partition=1))
     gaps = tuples(lost_offsets(topic), "topic_partition", "first_missing", "last_missing")
     assert gaps == [(0, 65_532, 65_533), (0, 65_537, 65_537), (0, 65_539, 399_999)]
+
+
+def test_lists_objects_and_booleans_are_no_names_but_texts_that_look_like_them_are(spark):
+    teams = ['["a"]', '{"x":1}', "true", '{"a":{"x":1,"x":2}}', '"true"', '"[a]"', '"{\\"x\\":1}"', "1.5"]
+    topic = messages(spark, *(message(f'{{"team":{team},"model":"m"}}', i) for i, team in enumerate(teams)))
+    decoded = tuples(decode_events(topic), "topic_offset", "team", "model")
+    assert [row[1:] for row in decoded] == [(team, "m") for team in [*[None] * 4, "true", "[a]", '{"x":1}', "1.5"]]
+
+
+def test_text_after_the_object_cannot_pass_for_the_end_of_the_frame(spark):
+    topic = messages(spark, *(message('{"team":"a"}' + ending) for ending in FORGED_ENDINGS))
+    assert tuples(decode_events(topic), "is_object", "team") == [(False, None)] * len(FORGED_ENDINGS)
+    assert payload_schema_drift(topic).count() == 0

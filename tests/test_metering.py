@@ -2,7 +2,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.building import at, call, calls, frame, prices
+from tests.building import FORGED_ENDINGS, at, call, calls, frame, prices
 from tests.comparing import only, records, tuples
 from usage_ledger.functions.times import epoch_millis
 from usage_ledger.operators.metering import meter_calls, unmetered_calls
@@ -107,3 +107,23 @@ def test_the_built_in_card_lists_each_model_once(spark):
     models = [row["model"] for row in records(rate_card(spark))]
     assert len(set(models)) == len(models) == 16
     assert DEFAULT_MODEL in models
+
+
+def test_repeated_names_in_the_usage_are_billed_as_stated(spark):
+    counts = '"prompt_tokens":1000,"completion_tokens":500'
+    usages = [
+        f'{counts},"total_tokens":1,"total_tokens":1500',
+        f'"details":{{"a":{{"x":1,"x":2}}}},{counts}',
+        f'"prompt_tokens":1,{counts}',
+    ]
+    events = meter(spark, *(call(response=f'{{"usage":{{{usage}}},"id":"up"}}') for usage in usages))
+    assert pick(events, "input_tokens", "output_tokens", "cost_usd", "request_id") == [(1000, 500, 0.0075, "up")] * 3
+    unreadable = calls(spark, call(response='{"usage":{"prompt_tokens":{"x":1,"x":2}}}'))
+    assert tuples(unmetered_calls(unreadable), "reason") == [("bad_usage",)]
+
+
+def test_bodies_that_go_on_after_their_object_give_no_event(spark):
+    log = [call(**{body: "{}" + ending}) for body in ("request", "response") for ending in FORGED_ENDINGS]
+    assert meter(spark, *log) == []
+    reasons = [(reason,) for reason in ("bad_request", "bad_response") for _ in FORGED_ENDINGS]
+    assert tuples(unmetered_calls(calls(spark, *log)), "reason") == reasons

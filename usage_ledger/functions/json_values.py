@@ -1,31 +1,53 @@
 """Strict reading of JSON text that may be broken in any way."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.columns import ColumnOrName, as_column, with_costly_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SEAL = f"s{uuid.uuid4().hex[:15]}"
 
 
 def with_json_object(df: DataFrame, name: str, text: ColumnOrName, data_type: str) -> DataFrame:
     """Add ``text`` parsed as ``data_type`` (a struct or map); null unless it is one complete JSON object.
 
-    A field of the wrong type becomes null and leaves the others intact.
+    A field of the wrong type becomes null and leaves the others intact. Of a repeated name the last counts.
 
     ``from_json`` alone stops at the first closing brace and gives the same row for ``{}`` as for
-    garbage. Read as the only item of a list that must then close, the text has to be one whole object.
+    garbage. So the text is read as the first of two items in a list. The list and the second item
+    bear a random name, which a text that closes the list early can't know and so can't forge.
     """
-    framed = F.concat(F.lit('{"items":['), as_column(text), F.lit('],"closed":true}'))
-    parsed = F.from_json(framed, f"items array<{data_type}>, closed boolean", _STRICT)
-    items, closed = F.col("_framed.items"), F.col("_framed.closed")
+    is_map = data_type.startswith("map")
+    item_type = data_type if is_map else f"{data_type.removesuffix('>')}, {_SEAL} boolean>"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(framed, f"{_SEAL} array<{item_type}>", _STRICT)
+    items = F.col("_framed")[_SEAL]
+    first, is_sealed = F.get(items, 0), (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
     return (
         with_costly_column(df, "_framed", parsed)
-        .withColumn(name, F.when(closed & (F.size(items) == 1), F.get(items, 0)))
+        .withColumn(name, F.when(is_sealed, first if is_map else first.dropFields(_SEAL)))
         .drop("_framed")
     )
 
 
+def names_field(json_object: Column, name: str) -> Column:
+    """Whether an object's text has the name, even with a null. It parses, so ask only where a field came out null."""
+    return F.coalesce(F.array_contains(F.json_object_keys(json_object), name), F.lit(False))
+
+
+def text_or_number(value: Column, json_object: Column, name: str) -> Column:
+    """A field that was read as a string, or null if the object really has a list, an object or a boolean there.
+
+    Spark hands those over as their JSON text. Only a value that looks like such text is looked up again.
+    """
+    looks_like_json = value.startswith("[") | value.startswith("{") | value.isin("true", "false")
+    kind = variant_kind(F.try_variant_get(F.try_parse_json(json_object), f"$.{name}", "variant"))
+    return F.when(~looks_like_json, value).when(kind == "STR", value)
+
+
 def json_int(value: Column) -> Column:
     """A variant as a 32-bit integer; null if it is text, a fraction, out of range or anything else."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))

@@ -5,9 +5,9 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.functions.json_values import with_json_object
+from usage_ledger.functions.json_values import text_or_number, with_json_object
 from usage_ledger.operators.staging import event_time
-from usage_ledger.schemas import EVENT, EVENT_FIELDS, INGESTED_EVENT
+from usage_ledger.schemas import DIMENSIONS, EVENT, EVENT_FIELDS, INGESTED_EVENT
 
 _OFFSET_BITS = 48
 
@@ -26,10 +26,13 @@ def payload_text() -> Column:
 def decode_events(messages: DataFrame) -> DataFrame:
     """Add the event fields, and ``is_object``, to every message. No payload raises an error or loses its row.
 
-    A field that is missing or of the wrong type is null; if the payload isn't a JSON object, all are.
+    A field that is missing or of the wrong type is null, except that a number in a text field becomes
+    its text. If the payload isn't a JSON object, all fields are null.
     """
     parsed = with_json_object(messages, "_event", payload_text(), EVENT.simpleString())
     fields = {name: F.col("_event")[name] for name in EVENT_FIELDS}
+    for name in (*DIMENSIONS, "request_id"):
+        fields[name] = text_or_number(fields[name], payload_text(), name)
     for name in ("cost_usd", "latency_ms"):
         # A number like 1e999 is valid JSON, but as infinity it would swallow every sum.
         fields[name] = F.when(F.abs(fields[name]) <= sys.float_info.max, fields[name])

@@ -8,12 +8,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.functions.columns import with_costly_column
-from usage_ledger.functions.json_values import json_int, with_json_object
+from usage_ledger.functions.json_values import names_field, with_json_object
 from usage_ledger.functions.names import UNKNOWN
 from usage_ledger.functions.numeric import zero_if_null
-from usage_ledger.operators.joins import broadcast_if_small
-from usage_ledger.operators.pricing import DEFAULT_MODEL, FALLBACK_PRICES, Prices, classify_provider, price_calls
+from usage_ledger.operators.pricing import (
+    DEFAULT_MODEL,
+    FALLBACK_PRICES,
+    Prices,
+    Rates,
+    classify_provider,
+    measured_card,
+    price_calls,
+)
 from usage_ledger.schemas import EVENT_FIELDS
 
 # The request headers by which clients attribute a call and name a model to bill.
@@ -49,17 +55,18 @@ def parse_request(calls: DataFrame, more_fields: Sequence[str] = ()) -> DataFram
 
 
 def parse_response(calls: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
-    """Add the struct ``response``. Its variant fields tell a JSON null from an absent field."""
-    return with_json_object(calls, "response", "response_body", _struct_of("id variant", "usage variant", *more_fields))
+    """Add the struct ``response``, null unless the body is a JSON object."""
+    fields = _struct_of("id string", "usage struct<prompt_tokens int, completion_tokens int>", *more_fields)
+    return with_json_object(calls, "response", "response_body", fields)
 
 
 def _struct_of(*fields: str) -> str:
     return f"struct<{', '.join(fields)}>"
 
 
-def resolve_request_model(calls: DataFrame, rates: DataFrame, default_model: str = DEFAULT_MODEL) -> DataFrame:
+def resolve_request_model(calls: DataFrame, rates: Rates, default_model: str = DEFAULT_MODEL) -> DataFrame:
     """Add ``request_model``, the model that served the call: the requested one if listed, else the default."""
-    listed = broadcast_if_small(rates.select(F.col("model").alias("request_model")))
+    listed = measured_card(rates).table.select(F.col("model").alias("request_model"))
     return calls.join(listed, F.col("request.model") == F.col("request_model"), "left").withColumn(
         "request_model", F.coalesce("request_model", F.lit(default_model))
     )
@@ -76,22 +83,25 @@ def extract_usage(calls: DataFrame) -> DataFrame:
     An absent count is 0. ``usage_readable`` is false if the usage is there but no object, or a count
     is there but no 32-bit integer; ``usage_complete`` is true if both counts are stated.
     """
-    usage, upstream_id = F.col("response.usage"), F.col("response.id")
-    as_object = usage.try_cast(_struct_of("prompt_tokens variant", "completion_tokens variant"))
-    stated = with_costly_column(calls, "_stated", as_object)
-    prompt, completion = F.col("_stated.prompt_tokens"), F.col("_stated.completion_tokens")
-    counted = with_costly_column(stated, "_counts", F.array(json_int(prompt), json_int(completion)))
-    sent, made = F.col("_counts")[0], F.col("_counts")[1]
-    counts_readable = (prompt.isNull() | sent.isNotNull()) & (completion.isNull() | made.isNotNull())
-    return counted.withColumns(
+    body, usage, upstream_id = F.col("response_body"), F.col("response.usage"), F.col("response.id")
+    sent, made = usage["prompt_tokens"], usage["completion_tokens"]
+    # A null is either absent or unreadable. The few bodies that have one are searched for its name.
+    stated = F.get_json_object(body, "$.usage")
+    readable = (
+        F.when(usage.isNull(), ~names_field(body, "usage"))
+        .when(sent.isNull() & names_field(stated, "prompt_tokens"), False)
+        .when(made.isNull() & names_field(stated, "completion_tokens"), False)
+        .otherwise(True)
+    )
+    return calls.withColumns(
         {
-            "usage_readable": usage.isNull() | (F.col("_stated").isNotNull() & counts_readable),
+            "usage_readable": readable,
             "usage_complete": sent.isNotNull() & made.isNotNull(),
             "input_tokens": zero_if_null(sent),
             "output_tokens": zero_if_null(made),
-            "request_id": F.when(upstream_id.isNull(), "").otherwise(upstream_id.cast("string")),
+            "request_id": F.coalesce(upstream_id, F.when(~names_field(body, "id"), "")),
         }
-    ).drop("_stated", "_counts")
+    )
 
 
 def call_latency(calls: DataFrame) -> DataFrame:
@@ -117,6 +127,7 @@ def metered_log(
 
     Analyses that need more of the bodies name those fields here, so that each body is parsed once.
     """
+    card = measured_card(rates)
     return (
         successful_calls(calls)
         .transform(parse_request, request_fields)
@@ -124,9 +135,9 @@ def metered_log(
         .transform(extract_usage)
         .where(F.col("request").isNotNull() & F.col("response").isNotNull() & F.col("usage_readable"))
         .transform(attribute_calls)
-        .transform(resolve_request_model, rates, default_model)
+        .transform(resolve_request_model, card, default_model)
         .transform(resolve_billed_model)
-        .transform(price_calls, rates, fallback)
+        .transform(price_calls, card, fallback)
         .transform(classify_provider)
         .transform(call_latency)
         .transform(stamp_events)

@@ -63,15 +63,31 @@ def rate_card(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
+@dataclass(frozen=True)
+class MeasuredCard:
+    """A rate card that is marked for broadcast if it proved small, for jobs that join it more than once."""
+
+    table: DataFrame
+
+
+Rates = DataFrame | MeasuredCard
+
+
+def measured_card(rates: Rates) -> MeasuredCard:
+    """A card from a database or a list has no statistics, and for want of them Spark would shuffle all calls."""
+    if isinstance(rates, MeasuredCard):
+        return rates
+    return MeasuredCard(broadcast_if_small(rates.select("model", "input_per_1k", "output_per_1k")))
+
+
 def attach_rates(
-    df: DataFrame, rates: DataFrame, fallback: Prices = FALLBACK_PRICES, model: str = "model"
+    df: DataFrame, rates: Rates, fallback: Prices = FALLBACK_PRICES, model: str = "model"
 ) -> DataFrame:
     """Add ``listed``, ``input_per_1k`` and ``output_per_1k`` by exact model name; a miss gets ``fallback``.
 
-    ``rates`` must list each model once. Its size is measured, because a card that comes from a database
-    or a list has no statistics, and Spark would shuffle all calls by model for want of them.
+    ``rates`` must list each model once.
     """
-    card = broadcast_if_small(rates.select(F.col("model").alias("_listed_model"), "input_per_1k", "output_per_1k"))
+    card = measured_card(rates).table.select(F.col("model").alias("_listed_model"), "input_per_1k", "output_per_1k")
     return (
         df.join(card, F.col(model) == F.col("_listed_model"), "left")
         .withColumns(
@@ -92,7 +108,7 @@ def token_cost() -> Column:
 
 
 def price_calls(
-    df: DataFrame, rates: DataFrame, fallback: Prices = FALLBACK_PRICES, model: str = "model", cost: str = "cost_usd"
+    df: DataFrame, rates: Rates, fallback: Prices = FALLBACK_PRICES, model: str = "model", cost: str = "cost_usd"
 ) -> DataFrame:
     """Add the column ``cost``: each row's tokens at the prices of the column ``model``."""
     priced = attach_rates(df, rates, fallback, model).withColumn(cost, token_cost())

@@ -4,11 +4,11 @@ WITH fields AS (
            topic_partition * 281474976710656 + topic_offset AS id,
            if(json_type(doc, '$.event_ts') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> 'event_ts' AS BIGINT), NULL)
                AS event_ts,
-           doc ->> 'team' AS team,
-           doc ->> 'user_id' AS user_id,
-           doc ->> 'feature' AS feature,
-           doc ->> 'model' AS model,
-           doc ->> 'provider' AS provider,
+           if(json_type(doc, '$.team') IN ('ARRAY', 'OBJECT', 'BOOLEAN'), NULL, doc ->> 'team') AS team,
+           if(json_type(doc, '$.user_id') IN ('ARRAY', 'OBJECT', 'BOOLEAN'), NULL, doc ->> 'user_id') AS user_id,
+           if(json_type(doc, '$.feature') IN ('ARRAY', 'OBJECT', 'BOOLEAN'), NULL, doc ->> 'feature') AS feature,
+           if(json_type(doc, '$.model') IN ('ARRAY', 'OBJECT', 'BOOLEAN'), NULL, doc ->> 'model') AS model,
+           if(json_type(doc, '$.provider') IN ('ARRAY', 'OBJECT', 'BOOLEAN'), NULL, doc ->> 'provider') AS provider,
            if(json_type(doc, '$.input_tokens') IN ('BIGINT', 'UBIGINT'), try_cast(doc ->> 'input_tokens' AS INTEGER),
                NULL)
                AS input_tokens,
@@ -21,7 +21,7 @@ WITH fields AS (
            if(json_type(doc, '$.latency_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
                try_cast(doc ->> 'latency_ms' AS DOUBLE), NULL)
                AS latency_ms,
-           doc ->> 'request_id' AS request_id
+           if(json_type(doc, '$.request_id') IN ('ARRAY', 'OBJECT', 'BOOLEAN'), NULL, doc ->> 'request_id') AS request_id
     FROM ${shared/payloads}
 )
 SELECT *, make_timestamp(event_ts // 1000 * 1000000) AS event_at FROM fields
