@@ -11,9 +11,10 @@ from tests.comparing import assert_same_rows, only, tuples
 from usage_ledger.operators.codec import encode_events, events_from_messages
 from usage_ledger.schemas import MESSAGE, STAGED_EVENT, STORED_EVENT
 from usage_ledger.session import default_settings, new_run_folder, shared_folder
+from usage_ledger.sources import topics
 from usage_ledger.sources.databases import configured_database, embedded_database
 from usage_ledger.sources.files import Folder
-from usage_ledger.sources.tables import ParquetTable, SegmentedTable, scan_table
+from usage_ledger.sources.tables import JdbcTable, ParquetTable, SegmentedTable, scan_table
 from usage_ledger.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from usage_ledger.sources.versioned import VersionedTable
 from usage_ledger.sources.warehouse import Warehouse
@@ -155,3 +156,46 @@ def test_the_connection_comes_from_the_session_and_stays_out_of_logs(spark):
     table = configured_database(session).events
     assert (table.url, table.options) == ("jdbc:postgresql://db.example/usage", {"password": "not-a-secret"})
     assert "not-a-secret" not in repr(table)
+
+
+@pytest.mark.parametrize("bad_loads", [1, 3])
+def test_a_task_that_repeats_its_rows_adds_none_twice_to_a_database(spark, tmp_path, bad_loads):
+    table, same = embedded_database(spark, str(tmp_path)).events, event()
+    rows, insert, repeats = stored(spark, same, same, event()), JdbcTable._insert, [True] * bad_loads
+
+    def lose_a_task_after_its_commit(self, part):
+        insert(self, part)
+        if not part.isEmpty() and repeats and repeats.pop():
+            insert(self, part.limit(1))
+
+    with patch.object(JdbcTable, "_insert", lose_a_task_after_its_commit):
+        if bad_loads == 1:
+            table.append(rows)
+        else:
+            with pytest.raises(RuntimeError, match="nothing was added"):
+                table.append(rows)
+    assert_same_rows(table.read(spark), rows if bad_loads == 1 else rows.limit(0))
+    catalog = JdbcTable(table.url, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') t", table.options)
+    assert tuples(catalog.read(spark)) == [("INFERENCE_EVENTS",)]
+
+
+def test_publishing_fails_rather_than_repeat_a_position(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(topics, "_OFFSETS_PER_SEGMENT", 2)
+    with pytest.raises(PySparkException, match="too many messages"):
+        FolderTopic(str(tmp_path)).publish(encode_events(stored(spark, event(), event(), event())).coalesce(1))
+
+
+def test_topics_get_a_bound_on_their_batches_unless_they_have_one(spark):
+    assert "maxOffsetsPerTrigger" in KafkaTopic("broker", "events").in_batches(spark).consumer_options("latest")
+    for topic in (KafkaTopic("b", "t", {"maxOffsetsPerTrigger": "5"}), FolderTopic("t", {"maxFilesPerTrigger": "1"})):
+        assert topic.in_batches(spark) == topic
+
+
+def test_a_busy_day_is_written_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    seconds = F.when(F.col("id") > 0, F.col("id") % DAY).otherwise(DAY)
+    table = VersionedTable(str(tmp_path), day_of="at")
+    table.replace(session.range(100_000, numPartitions=4).withColumn("at", F.timestamp_seconds(seconds)))
+    busy, quiet = (len(table.read(session, [date(1970, 1, day)]).inputFiles()) for day in (1, 2))
+    assert busy > 1 and quiet == 1

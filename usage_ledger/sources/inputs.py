@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 from usage_ledger.schemas import INPUT_TABLES
 from usage_ledger.sources.files import Folder
 
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -16,9 +18,14 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def file_batch_bound(spark: SparkSession) -> dict[str, str]:
+    """The file source's option that cuts a backlog into batches of a few minutes, each committed by itself."""
+    return {"maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)}
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """An input table as a stream of the files that it has and gains."""
-    return stream_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name])
+    return stream_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name], **options)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Append-only tables, in Parquet or in a relational database."""
 
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Protocol
 
@@ -20,6 +21,7 @@ DAY_PARTITION = "utc_day"
 
 # Segments mostly hold JSON that is costly to parse. Small row groups let several tasks share one file.
 _SEGMENT_ROW_GROUP_BYTES = 4 * 1024 * 1024
+_LOAD_ATTEMPTS = 3
 
 
 class Table(Protocol):
@@ -124,6 +126,10 @@ def batch_segment(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"
 
 
+def is_batch_segment(name: str) -> bool:
+    return name.startswith("batch-")
+
+
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table. ``options`` are Spark's JDBC options, such as ``user`` and ``password``.
@@ -132,8 +138,7 @@ class JdbcTable:
     read at once, each taking one range of it.
 
     ``identity`` names a timestamp column and then further columns that together identify a row. With
-    it, a stream that restarts after a crash adds no row twice. A task that is lost just after its
-    commit still repeats its rows; the uniqueness check exposes those and the quarantine job removes them.
+    it, a stream that restarts after a crash adds no row twice.
     """
 
     url: str
@@ -153,20 +158,41 @@ class JdbcTable:
         return reader.options(partitionColumn=self.split_on, lowerBound=low, upperBound=high).load()
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if it is missing."""
-        rows.write.format("jdbc").options(**self._options(batchsize="10000")).mode("append").save()
+        """Add all rows exactly once or none, creating the table if it is missing.
+
+        Tasks commit by themselves, so one that is lost after its commit writes its rows again. They
+        therefore go to a staging table, and move on in one transaction only if their number is right.
+        """
+        spark, rows = rows.sparkSession, materialize(rows)
+        self._insert(rows.limit(0))
+        expected = rows.count()
+        if not expected:
+            return
+        columns = ", ".join(map(self._dialect(spark).quoteIdentifier, rows.columns))
+        for _ in range(_LOAD_ATTEMPTS):
+            staging = replace(self, name=f"{self.name}_load_{uuid.uuid4().hex[:8]}")
+            staging._insert(rows.limit(0))
+            try:
+                staging._insert(rows)
+                if staging._ask(spark, "COUNT(*) AS loaded")[0] == expected:
+                    with self._transaction(spark) as execute:
+                        execute(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging.name}")
+                    return
+            finally:
+                with self._transaction(spark) as execute:
+                    execute(f"DROP TABLE {staging.name}")
+        raise RuntimeError(f"tasks kept repeating rows while loading {self.name}; nothing was added")
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows whose ``identity`` the table lacks. Only the stored rows of their time span are read."""
         spark, moment = rows.sparkSession, F.col(self.identity[0])
         rows = materialize(rows)
-        self.append(rows.limit(0))
+        self._insert(rows.limit(0))
         first, last = rows.agg(F.unix_micros(F.min(moment)), F.unix_micros(F.max(moment))).first()
         in_span = moment.isNull() | moment.between(*(F.timestamp_micros(F.lit(end)) for end in (first, last)))
         identity = F.struct(*self.identity)
         stored = self.read(spark).where(in_span).select(identity.alias("_stored"))
-        # Settled before the write begins, so that the job never reads a table that it is adding to.
-        self.append(materialize(rows.join(stored, identity == F.col("_stored"), "left_anti")))
+        self.append(rows.join(stored, identity == F.col("_stored"), "left_anti"))
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         may_be_repeated = bool(self.identity)
@@ -186,8 +212,31 @@ class JdbcTable:
         table = {"url": self.url, "dbtable": self.name, "numPartitions": str(self.connections)}
         return {**table, **defaults, **self.options}
 
+    def _insert(self, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(**self._options(batchsize="10000")).mode("append").save()
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[Callable[[str], object]]:
+        """A function that executes statements, which take effect together at the end of the block."""
+        settings = spark._jvm.PythonUtils.toScalaMap(self._options())
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        connection = self._dialect(spark).createConnectionFactory(options).apply(-1)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement().executeUpdate
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def _ask(self, spark: SparkSession, aggregates: str) -> tuple:
+        """Aggregates over the table, worked out by the database so that no row travels."""
+        query = f"(SELECT {aggregates} FROM {self.name}) totals"
+        return tuple(spark.read.format("jdbc").options(**{**self._options(), "dbtable": query}).load().first())
+
     def _bounds(self, spark: SparkSession) -> tuple[int | None, int | None]:
-        """The least and greatest ``split_on``, asked of the database so that no row travels."""
-        column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(self.split_on)
-        bounds = f"(SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {self.name}) bounds"
-        return tuple(spark.read.format("jdbc").options(**{**self._options(), "dbtable": bounds}).load().first())
+        column = self._dialect(spark).quoteIdentifier(self.split_on)
+        return self._ask(spark, f"MIN({column}) AS low_end, MAX({column}) AS high_end")

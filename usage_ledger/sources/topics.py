@@ -4,7 +4,7 @@ Both give their readers the columns of ``schemas.MESSAGE`` and publish a ``paylo
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from usage_ledger.schemas import MESSAGE
-from usage_ledger.sources.tables import SegmentedTable, batch_segment
+from usage_ledger.sources.inputs import file_batch_bound
+from usage_ledger.sources.tables import SegmentedTable, batch_segment, is_batch_segment
 from usage_ledger.sources.versioned import VersionedTable
 
 Start = Literal["earliest", "latest"]
 
+BATCH_MESSAGES_PER_CORE = 1_000_000
+
 _OFFSETS_PER_SEGMENT = 1 << 28
+_IDS_PER_TASK = 1 << 33
 
 
 class Topic(Protocol):
@@ -25,6 +29,9 @@ class Topic(Protocol):
 
     def read_stream(self, spark: SparkSession, start: Start, checkpoint_root: str) -> DataFrame: ...
 
+    def in_batches(self, spark: SparkSession) -> "Topic":
+        """The same topic, read in batches of bounded size unless its options already set one."""
+
     def publish(self, messages: DataFrame) -> None: ...
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter: ...
@@ -61,6 +68,10 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession, start: Start, checkpoint_root: str) -> DataFrame:
         return from_kafka_records(spark.readStream.format("kafka").options(**self.consumer_options(start)).load())
 
+    def in_batches(self, spark: SparkSession) -> "KafkaTopic":
+        bound = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        return replace(self, options={"maxOffsetsPerTrigger": str(bound), **self.options})
+
     def publish(self, messages: DataFrame) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self.producer_options()).save()
 
@@ -114,17 +125,30 @@ class FolderTopic:
             .drop("skipped_to")
         )
 
-    def publish(self, messages: DataFrame, segment: str | None = None) -> None:
-        """Append messages. Each task writes one partition, and each segment has its own range of offsets."""
-        first_offset = len(self.log.segments(messages.sparkSession)) * _OFFSETS_PER_SEGMENT
-        positioned = messages.select(
+    def in_batches(self, spark: SparkSession) -> "FolderTopic":
+        if "maxFilesPerTrigger" in self.options:
+            return self
+        return replace(self, options={**file_batch_bound(spark), **self.options})
+
+    def publish(self, messages: DataFrame) -> None:
+        self._append(messages, len(self.log.segments(messages.sparkSession)))
+
+    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        self.log.create(messages.sparkSession)
+        others = sum(not is_batch_segment(name) for name in self.log.segments(messages.sparkSession))
+        return messages.writeStream.foreachBatch(
+            lambda batch, batch_id: self._append(batch, others + batch_id, batch_segment(batch_id))
+        )
+
+    def _append(self, messages: DataFrame, number: int, segment: str | None = None) -> None:
+        """Each task writes one partition, and the segment's number gives it a range of offsets of its own."""
+        place = F.col("_place")
+        overflow = F.raise_error("too many messages for one task; repartition them before publishing")
+        offset = F.when(place < _OFFSETS_PER_SEGMENT, number * _OFFSETS_PER_SEGMENT + place).otherwise(overflow)
+        positioned = messages.withColumn("_place", F.monotonically_increasing_id() % _IDS_PER_TASK).select(
             F.spark_partition_id().cast("long").alias("topic_partition"),
-            (first_offset + F.monotonically_increasing_id() % _OFFSETS_PER_SEGMENT).alias("topic_offset"),
+            offset.alias("topic_offset"),
             F.current_timestamp().alias("appended_at"),
             "payload",
         )
         self.log.append(positioned, segment)
-
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        self.log.create(messages.sparkSession)
-        return messages.writeStream.foreachBatch(lambda batch, batch_id: self.publish(batch, batch_segment(batch_id)))

@@ -42,9 +42,13 @@ class VersionedTable:
     day_of: str | None = None
 
     def current(self, spark: SparkSession) -> Version:
-        folder = Folder(spark, self.path)
-        names = folder.names("versions")
-        return Version(**json.loads(folder.read_text(f"versions/{names[-1]}"))) if names else Version()
+        """The latest version. Numbers have no gaps, so it is found by halving, without listing them all."""
+        folder, number, step = Folder(spark, f"{self.path}/versions"), 0, 1
+        while folder.exists(_version_file(number + step)):
+            number, step = number + step, step * 2
+        while step := step // 2:
+            number += step * folder.exists(_version_file(number + step))
+        return Version(**json.loads(folder.read_text(_version_file(number)))) if number else Version()
 
     def exists(self, spark: SparkSession) -> bool:
         return self.current(spark).schema is not None
@@ -94,15 +98,19 @@ class VersionedTable:
             rows.write.parquet(f"{self.path}/{data}")
             return {_WHOLE_TABLE: data}
         day = F.coalesce(utc_date(self.day_of).cast("string"), F.lit(_NO_DAY))
-        # Tables stored by day are aggregates, so one task and one file can hold a day.
+        # A quiet day gets one file, and adaptive execution splits a busy one over several tasks.
         tasks = rows.sparkSession.sparkContext.defaultParallelism
-        by_day = rows.withColumn(DAY_PARTITION, day).repartition(tasks, DAY_PARTITION)
+        by_day = rows.withColumn(DAY_PARTITION, day).hint("rebalance", tasks, F.col(DAY_PARTITION))
         by_day.write.partitionBy(DAY_PARTITION).parquet(f"{self.path}/{data}")
         written = Folder(rows.sparkSession, self.path).names(data)
         return {name.removeprefix(f"{DAY_PARTITION}="): f"{data}/{name}" for name in written}
 
     def _commit(self, spark: SparkSession, version: Version) -> None:
-        Folder(spark, f"{self.path}/versions").write_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        Folder(spark, f"{self.path}/versions").write_text(_version_file(version.number), json.dumps(asdict(version)))
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _day_key(day: date | None) -> str:
