@@ -12,8 +12,6 @@ from usage_ledger.operators.pricing import attach_rates, price_calls, provider_o
 from usage_ledger.operators.staging import drop_untimed, each_id_once, fill_measures
 from usage_ledger.schemas import RATE_CHANGE
 
-MAX_CANDIDATE_MODELS = 10_000
-
 
 def rate_card_usage(raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Every model that is listed or used, spelled as stored, with the prices it gets and its traffic."""
@@ -155,8 +153,6 @@ def model_switch_savings(staged: DataFrame, rates: DataFrame) -> DataFrame:
 
     The events shrink to one row per team and feature before the card multiplies them.
     """
-    if rates.limit(MAX_CANDIDATE_MODELS + 1).count() > MAX_CANDIDATE_MODELS:
-        raise ValueError(f"compare at most {MAX_CANDIDATE_MODELS} models at a time")
     keys = ["team", "feature"]
     tokens = [F.sum(column).alias(column) for column in ("input_tokens", "output_tokens")]
     per_model = staged.groupBy(*keys, "model").agg(F.count("*").alias("calls"), sum_usd().alias("cost_usd"), *tokens)
@@ -166,10 +162,9 @@ def model_switch_savings(staged: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(sum_usd().alias("current_cost_usd"), *tokens, F.map_from_entries(listed_calls).alias("calls_by_model"))
     )
-    card = rates.agg(F.collect_list(F.struct(F.col("model").alias("candidate_model"), "input_per_1k", "output_per_1k")))
+    card = rates.select(F.col("model").alias("candidate_model"), "input_per_1k", "output_per_1k")
     return (
-        groups.withColumn("card", card.scalar())
-        .select(*groups.columns, F.inline("card"))
+        groups.crossJoin(broadcast_if_small(card))
         .withColumn("candidate_cost_usd", token_cost())
         .select(
             *keys,
