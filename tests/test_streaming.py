@@ -1,7 +1,6 @@
 """The streams batch by batch: late events, restarts, and batches that are delivered again after a crash."""
 
 import logging
-from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,19 +10,35 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.building import DAY, HOUR, at, call, calls, event, frame, hourly_series, message, messages, staged, utc
+from tests.building import (
+    DAY,
+    HOUR,
+    at,
+    call,
+    calls,
+    event,
+    frame,
+    hourly_series,
+    message,
+    messages,
+    staged,
+    stored,
+    utc,
+)
 from tests.comparing import tuples
 from usage_ledger import schemas
 from usage_ledger.analytics.budgets import monthly_budgets
 from usage_ledger.operators.marts import cost_baseline, hourly_cost
 from usage_ledger.operators.pricing import rate_card
+from usage_ledger.plans.scheduled import drain_topic
+from usage_ledger.sources import inputs
 from usage_ledger.sources.databases import embedded_database
 from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable
 from usage_ledger.sources.topics import FolderTopic
 from usage_ledger.sources.warehouse import Warehouse
 from usage_ledger.streaming import alerts, charges, dedupe, ingest, live_spend
-from usage_ledger.streaming.runner import StreamRun, batch_row_counts, drain_stream, state_fits_in_memory, watch_streams
+from usage_ledger.streaming.runner import StreamRun, batch_row_counts, drain_stream, watch_streams
 
 
 class Rig:
@@ -139,14 +154,24 @@ def test_a_running_stream_takes_messages_as_they_come_until_its_time_is_up(spark
     assert rig.warehouse.events.read(spark).count() == 1
 
 
-@pytest.mark.parametrize("in_memory", [False, True])
-def test_state_is_kept_in_rocksdb_unless_it_is_known_to_fit_in_memory(spark, rig, in_memory):
-    assert state_fits_in_memory(spark, 1_000) and not state_fits_in_memory(spark, 10**9)
+def test_a_backlog_that_outlasts_the_time_limit_is_stored_over_several_runs(spark, rig, monkeypatch):
+    monkeypatch.setattr(inputs, "BATCH_BYTES_PER_CORE", 1)
+    # The latest event comes first, so the others would be late if the windows took the backlog in batches too.
+    sent = [event(seconds) for seconds in (HOUR, *range(0, 540, 60))]
+    for one in sent:
+        rig.send(one)
+    with pytest.raises(TimeoutError):
+        drain_topic(spark, rig.topic, rig.warehouse, timeout_s=0)
+    assert 0 < rig.warehouse.events.read(spark).count() < len(sent)
+    drain_topic(spark, rig.topic, rig.warehouse)
+    assert tuples(rig.warehouse.events.read(spark), "request_id") == sorted((one["request_id"],) for one in sent)
+    assert tuples(rig.warehouse.minute_windows.read(spark), "window_start") == [(at(s),) for s in range(0, 540, 60)]
+
+
+def test_state_is_kept_in_rocksdb(spark, rig):
     rig.send(event())
-    run = replace(rig.run, state_in_memory=in_memory)
-    query = drained(ingest.sink_minute_windows(rig.events(), rig.warehouse.minute_windows, run))
-    metrics = query.lastProgress.stateOperators[0].customMetrics
-    assert any(name.startswith("rocksdb") for name in metrics) != in_memory
+    query = drained(ingest.sink_minute_windows(rig.events(), rig.warehouse.minute_windows, rig.run))
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
 
 
 def test_a_failing_query_stops_its_companion(rig):
@@ -266,6 +291,7 @@ def test_each_budget_alert_is_raised_once_with_the_spend_of_its_batch(spark, rig
     rig.send(event(cost_usd=1.0))
     run()
     assert tuples(table.read(spark), "threshold_pct", "spend_at_alert_usd") == [(50, 0.5), (80, 1.2), (100, 1.2)]
+    assert table.segments(spark) == ["batch-0000000000", "batch-0000000001"]
 
 
 def test_a_charge_matches_whichever_side_came_first_and_old_rows_are_forgotten(spark, rig):
@@ -289,3 +315,17 @@ def test_a_charge_matches_whichever_side_came_first_and_old_rows_are_forgotten(s
     matches = tuples(table.read(spark), "charge_id", "delay_seconds", "amount_differs")
     assert matches == [(1, -60, False), (2, DAY, False)]
     assert 0 < state_rows(query) <= 5
+
+
+def test_countless_copies_are_combined_before_the_shuffle_and_match_once_across_a_restart(spark, rig):
+    table, lines = rig.table(schemas.CHARGE_MATCH), rig.segments(schemas.PROVIDER_CHARGE, "charges")
+    events = rig.segments(schemas.STORED_EVENT, "events")
+    hot = event(request_id="a")
+    for charge_id in (1, 2):
+        events.append(stored(spark, hot).select("*", F.explode(F.sequence(F.lit(1), F.lit(100_000)))))
+        charge = {"charge_id": charge_id, "request_id": "a", "charged_at": utc(60)}
+        lines.append(frame(spark, schemas.PROVIDER_CHARGE, [charge] * 3))
+        query = drained(charges.start_charge_match(events.read_stream(spark), lines.read_stream(spark), table, rig.run))
+        metrics = [operator.customMetrics for progress in query.recentProgress for operator in progress.stateOperators]
+        assert sum(metric.get("numDroppedDuplicateRows", 0) for metric in metrics) < 100
+    assert tuples(table.read(spark), "id", "charge_id") == [(hot["id"], 1), (hot["id"], 2)]

@@ -18,11 +18,11 @@ from usage_ledger.queries import catalog
 from usage_ledger.schemas import API_CALL
 from usage_ledger.session import build_session
 from usage_ledger.sources.databases import configured_database
-from usage_ledger.sources.inputs import stream_parquet
+from usage_ledger.sources.inputs import file_batch_bound, stream_parquet
 from usage_ledger.sources.tables import scan_table
 from usage_ledger.sources.topics import FolderTopic, KafkaTopic, Topic
 from usage_ledger.sources.warehouse import Warehouse
-from usage_ledger.streaming.ingest import read_event_stream, start_ingest, start_metering
+from usage_ledger.streaming.ingest import start_metering, start_topic_ingest
 from usage_ledger.streaming.runner import DRAIN_TIMEOUT_S, TRIGGER_INTERVAL, StreamRun, watch_streams
 
 CHECKS_FAILED = 3
@@ -42,15 +42,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _meter(spark: SparkSession, args: argparse.Namespace) -> None:
     rates = scan_table(spark, args.rates) if args.rates else rate_card(spark)
-    calls = stream_parquet(spark, args.calls, API_CALL)
+    calls = stream_parquet(spark, args.calls, API_CALL, **file_batch_bound(spark))
     watch_streams([start_metering(calls, rates, _topic(args), _stream_run(args))], args.seconds)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     store = configured_database(spark) if args.database else Warehouse(args.warehouse)
-    run = _stream_run(args)
-    events = read_event_stream(spark, _topic(args), run, args.start)
-    watch_streams(start_ingest(events, store.events, store.minute_windows, run), args.seconds)
+    tables = store.events, store.minute_windows
+    watch_streams(start_topic_ingest(spark, _topic(args), *tables, _stream_run(args), args.start), args.seconds)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from usage_ledger.plans.refresh import Refresh, gated_refresh
 from usage_ledger.sources.topics import Start, Topic
 from usage_ledger.sources.warehouse import Warehouse
-from usage_ledger.streaming.ingest import WindowRules, read_event_stream, start_ingest, start_metering
+from usage_ledger.streaming.ingest import WindowRules, start_metering, start_topic_ingest
 from usage_ledger.streaming.runner import DRAIN_TIMEOUT_S, StreamRun, drain_stream
 
 
@@ -20,10 +20,14 @@ def drain_topic(
     rules: WindowRules = WindowRules(),
     timeout_s: float | None = DRAIN_TIMEOUT_S,
 ) -> None:
-    """Take what is waiting on the topic into the event and window tables, and stop."""
-    run = StreamRun.until_drained(warehouse.checkpoints)
-    events = read_event_stream(spark, topic, run, start)
-    drain_stream(*start_ingest(events, warehouse.events, warehouse.minute_windows, run, rules), timeout_s=timeout_s)
+    """Take what is waiting on the topic into the event and window tables, and stop.
+
+    The time limit is for the event table, which commits batch by batch. The windows take the backlog
+    as one batch, and are left to finish it.
+    """
+    run, tables = StreamRun.until_drained(warehouse.checkpoints), (warehouse.events, warehouse.minute_windows)
+    storing, windowing = start_topic_ingest(spark, topic, *tables, run, start, rules)
+    drain_stream(storing, timeout_s=timeout_s, untimed=[windowing])
 
 
 def hourly_run(

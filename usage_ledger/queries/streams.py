@@ -5,7 +5,6 @@ a failure would do.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
 
@@ -42,13 +41,13 @@ from usage_ledger.schemas import (
     STORED_EVENT,
     USER_SESSION,
 )
-from usage_ledger.sources.inputs import input_path, read_input, stream_input
+from usage_ledger.sources.inputs import file_batch_bound, input_path, stream_input
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable
 from usage_ledger.sources.topics import FolderTopic, Start
 from usage_ledger.sources.warehouse import Warehouse
 from usage_ledger.streaming import alerts, charges, dedupe, ingest, live_spend
 from usage_ledger.streaming.playback import cut_at, play_back, split_backlog
-from usage_ledger.streaming.runner import DRAIN_TIMEOUT_S, StreamRun, drain_stream, state_fits_in_memory
+from usage_ledger.streaming.runner import DRAIN_TIMEOUT_S, StreamRun, drain_stream
 
 
 def _workspace(spark: SparkSession, target: str | None, job: str) -> tuple[Warehouse, StreamRun]:
@@ -56,9 +55,13 @@ def _workspace(spark: SparkSession, target: str | None, job: str) -> tuple[Wareh
     return warehouse, StreamRun.until_drained(warehouse.checkpoints)
 
 
-def _recorded_events(spark: SparkSession, data_dir: str, run: StreamRun, start: Start = "earliest") -> DataFrame:
+def _recorded_topic(data_dir: str) -> FolderTopic:
+    return FolderTopic(input_path(data_dir, "event_messages"))
+
+
+def _recorded_events(spark: SparkSession, data_dir: str, run: StreamRun) -> DataFrame:
     """The recorded topic as a stream of events."""
-    return ingest.read_event_stream(spark, FolderTopic(input_path(data_dir, "event_messages")), run, start)
+    return ingest.read_event_stream(spark, _recorded_topic(data_dir), run, "earliest")
 
 
 def _own_topic(warehouse: Warehouse) -> FolderTopic:
@@ -72,7 +75,8 @@ def meter_and_publish_stream(
     warehouse, run = _workspace(spark, target, "publish")
     landing, topic = SegmentedTable(f"{warehouse.root}/calls", API_CALL), _own_topic(warehouse)
     for _ in play_back(cut_at(call_log(spark, data_dir), "finished_at", stops), landing):
-        drain_stream(ingest.start_metering(landing.read_stream(spark), model_rates(spark, data_dir), topic, run))
+        calls = landing.read_stream(spark, **file_batch_bound(spark))
+        drain_stream(ingest.start_metering(calls, model_rates(spark, data_dir), topic, run))
     return decode_events(topic.read(spark)).select(*EVENT_FIELDS)
 
 
@@ -85,7 +89,7 @@ def ingest_raw_events(
 ) -> DataFrame:
     """Decode every message of the topic and append it to the event table, readable or not."""
     warehouse, run = _workspace(spark, target, "ingest")
-    events = _recorded_events(spark, data_dir, run, start)
+    events = ingest.read_event_stream(spark, _recorded_topic(data_dir).in_batches(spark), run, start)
     drain_stream(ingest.sink_raw_events(events, warehouse.events, run), timeout_s=timeout_s)
     return warehouse.events.read(spark)
 
@@ -124,7 +128,7 @@ def ingest_from_latest(
     topic = _own_topic(warehouse)
     backlog, later = split_backlog(topic_messages(spark, data_dir), attach_at)
     for _ in play_back([backlog, *cut_at(later, "appended_at", stops)], topic.log):
-        events = ingest.read_event_stream(spark, topic, run, "latest")
+        events = ingest.read_event_stream(spark, topic.in_batches(spark), run, "latest")
         drain_stream(ingest.sink_raw_events(events, warehouse.events, run))
     return partition_coverage(warehouse.events.read(spark), backlog)
 
@@ -150,7 +154,7 @@ def calls_to_report(
 ) -> DataFrame:
     """Go from the call log through the topic, the event table, the marts and the checks to the team report."""
     warehouse, _ = _workspace(spark, target, "report")
-    calls, rates = stream_input(spark, data_dir, "api_calls"), model_rates(spark, data_dir)
+    calls, rates = stream_input(spark, data_dir, "api_calls", **file_batch_bound(spark)), model_rates(spark, data_dir)
     refresh = scheduled.calls_to_report(calls, rates, _own_topic(warehouse), warehouse, as_of).raise_if_failed()
     alerts_raised = anomaly_count(refresh.outputs["recent_anomalies"]).first()[0]
     return finished_report(refresh.outputs["team_cost_report"], anomaly_count=alerts_raised)
@@ -221,10 +225,7 @@ def stream_budget_alerts(
 def stream_charge_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Match provider charges to metered events as both arrive, to see billing differences within a day."""
     warehouse, run = _workspace(spark, target, "charge-match")
-    sides = ("inference_events", "provider_charges")
-    waiting = sum(read_input(spark, data_dir, name).count() for name in sides)
-    run = replace(run, state_in_memory=state_fits_in_memory(spark, waiting))
-    events, lines = (stream_input(spark, data_dir, name) for name in sides)
+    events, lines = (stream_input(spark, data_dir, name) for name in ("inference_events", "provider_charges"))
     table = ParquetTable(f"{warehouse.root}/charge_matches", CHARGE_MATCH)
     drain_stream(charges.start_charge_match(events, lines, table, run))
     return table.read(spark)

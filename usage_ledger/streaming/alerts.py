@@ -82,8 +82,10 @@ def start_budget_alerts(
         # Computed first: a join may skip a side that can't match, and state is saved only as the batch is computed.
         with cached(changed):
             reached = thresholds_reached(changed, budgets, thresholds_pct)
-            new = reached.join(raised, ["team", "budget_month", "threshold_pct"], "left_anti")
-            target.append(new, batch_segment(batch_id))
+            with cached(reached.join(raised, ["team", "budget_month", "threshold_pct"], "left_anti")) as new:
+                # Most batches raise nothing, and every folder that one adds is listed by all later ones.
+                if not new.isEmpty():
+                    target.append(new, batch_segment(batch_id))
 
     target.create(events.sparkSession)
     writer = spend.writeStream.outputMode("update").foreachBatch(raise_new_alerts)

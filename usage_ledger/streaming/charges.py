@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,24 @@ CHARGED_EARLY = timedelta(minutes=1)
 CHARGED_LATE = timedelta(hours=24)
 ARRIVAL_LATENESS = "3 days"
 
+_JOIN_SETTINGS = {
+    # Every row enters three state tables, and keeping count of their sizes would add a lookup to each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop equal rows within each Arrow batch, so that an id with countless copies sends few through the shuffle.
+
+    A stream can't use an aggregate for this, as that would hold every row back until the watermark passes it.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
 
 def match_charges(
     events: DataFrame,
@@ -37,6 +56,7 @@ def match_charges(
         stage_events(events)
         .where(has_request_id())
         .select("id", "event_at", "request_id", "team", "cost_usd")
+        .transform(_without_nearby_copies)
         .withWatermark("event_at", allowed_lateness)
         .dropDuplicates(["id", "event_at"])
         .withColumn("period", period_number("event_at", period_s))
@@ -48,6 +68,7 @@ def match_charges(
     lines = (
         charges.where(has_request_id())
         .select("charge_id", "charged_at", F.col("request_id").alias("charged_request"), "amount_usd")
+        .transform(_without_nearby_copies)
         .withWatermark("charged_at", allowed_lateness)
         .dropDuplicates(["charge_id", "charged_at"])
         .withColumn("charged_period", F.explode(periods))
@@ -76,6 +97,5 @@ def start_charge_match(
     """Append each match as soon as both of its sides have arrived."""
     matches = match_charges(events, charges, allowed_lateness=allowed_lateness)
     spark = events.sparkSession
-    # Every row enters three state stores, and keeping count of their sizes would add a lookup to each write.
-    with default_settings(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}):
+    with default_settings(spark, _JOIN_SETTINGS):
         return start_stream(spark, target.stream_writer(counting_rows(matches)), run, "charge_match")

@@ -52,6 +52,20 @@ def read_event_stream(spark: SparkSession, topic: Topic, run: StreamRun, start:
     return events_from_messages(topic.read_stream(spark, start, run.checkpoint_root))
 
 
+def start_topic_ingest(
+    spark: SparkSession,
+    topic: Topic,
+    event_table: Table,
+    window_table: Table,
+    run: StreamRun,
+    start: Start = "latest",
+    rules: WindowRules = WindowRules(),
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """``start_ingest`` from a topic, with the event table fed in bounded batches."""
+    whole, in_batches = (read_event_stream(spark, source, run, start) for source in (topic, topic.in_batches(spark)))
+    return start_ingest(whole, event_table, window_table, run, rules, in_batches)
+
+
 def sink_raw_events(events: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
     """Append every event, however late, repeated or empty."""
     return start_stream(events.sparkSession, target.stream_writer(counting_rows(events)), run, "events")
@@ -68,10 +82,19 @@ def sink_minute_windows(
 
 
 def start_ingest(
-    events: DataFrame, event_table: Table, window_table: Table, run: StreamRun, rules: WindowRules = WindowRules()
+    events: DataFrame,
+    event_table: Table,
+    window_table: Table,
+    run: StreamRun,
+    rules: WindowRules = WindowRules(),
+    events_in_batches: DataFrame | None = None,
 ) -> tuple[StreamingQuery, StreamingQuery]:
-    """Feed both tables from one stream. Each query keeps its own progress, so neither holds the other back."""
-    storing = sink_raw_events(events, event_table, run)
+    """Feed both tables from one stream. Each query keeps its own progress, so neither holds the other back.
+
+    The event table may take the same events from a stream of bounded batches. The windows must not:
+    the watermark would move between the batches and make events late that were all waiting together.
+    """
+    storing = sink_raw_events(events if events_in_batches is None else events_in_batches, event_table, run)
     try:
         return storing, sink_minute_windows(events, window_table, run, rules)
     except Exception:

@@ -3,7 +3,7 @@
 import logging
 import time
 import zlib
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ TRIGGER_INTERVAL = "30 seconds"
 # Ten minutes of the hour are left for the refresh that follows a scheduled drain.
 DRAIN_TIMEOUT_S = 50 * 60
 
-_HEAP_BYTES_PER_STATE_ROW = 1_000
+_OVERDUE_POLL_S = 0.05
 _ROWS_METRIC = "batch_rows"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -30,25 +30,17 @@ class StreamRun:
     """Where a job keeps its progress, and how often it looks for input.
 
     With ``interval=None`` the job takes what is waiting when it starts and then ends by itself.
-    State is kept in RocksDB, where disk is the limit. ``state_in_memory`` is faster for joins, but
-    only for input of a size that ``state_fits_in_memory`` has checked. The first start settles the choice.
+    State is kept in RocksDB, where disk is the limit.
     """
 
     checkpoint_root: str
     interval: str | None = TRIGGER_INTERVAL
-    state_in_memory: bool = False
 
     @classmethod
     def until_drained(cls, checkpoint_root: str) -> "StreamRun":
         return cls(checkpoint_root, interval=None)
 
 
-def state_fits_in_memory(spark: SparkSession, rows: int) -> bool:
-    """Whether one machine could hold so many narrow rows as state in a quarter of its heap."""
-    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return runs_on_one_machine(spark) and rows * _HEAP_BYTES_PER_STATE_ROW <= heap_bytes // 4
-
-
 def micro_batch_trigger(writer: DataStreamWriter, interval: str | None = TRIGGER_INTERVAL) -> DataStreamWriter:
     return writer.trigger(availableNow=True) if interval is None else writer.trigger(processingTime=interval)
 
@@ -64,9 +56,8 @@ def finalized_windows(writer: DataStreamWriter) -> DataStreamWriter:
 
 
 def _stream_settings(spark: SparkSession, run: StreamRun) -> dict[str, str]:
-    store = "HDFSBackedStateStoreProvider" if run.state_in_memory else "RocksDBStateStoreProvider"
     settings = {
-        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.{store}",
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         # A batch uploads only the state that it changed.
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Each task merges its share of a session before the shuffle, so a hot user sends few rows.
@@ -100,30 +91,44 @@ def batch_row_counts(query: StreamingQuery) -> list[tuple[int, int]]:
     return [(batch_id, observed["rows"]) for batch_id, observed in counts if observed and observed["rows"]]
 
 
-def watch_streams(queries: Iterable[StreamingQuery], timeout_s: float | None = None, poll_s: float = 5) -> bool:
-    """Log the queries' batches until all have ended or the time is up, then stop them. True if they ended.
+def watch_streams(
+    queries: Iterable[StreamingQuery],
+    timeout_s: float | None = None,
+    poll_s: float = 5,
+    untimed: Collection[StreamingQuery] = (),
+) -> bool:
+    """Log the queries' batches until all have ended or were stopped at the time limit. True if they all ended.
 
-    If one query fails, the others are stopped and its error is raised.
+    A query is never stopped in its first batch, so every run advances, and ``untimed`` ones are
+    always left to finish. If one query fails, the others are stopped and its error is raised.
     """
-    queries = list(queries)
+    queries, all_ended = [*queries, *untimed], True
     deadline = float("inf") if timeout_s is None else time.monotonic() + timeout_s
     reported = dict.fromkeys((query.id for query in queries), -1)
     try:
         while True:
+            remaining = deadline - time.monotonic()
+            for query in queries:
+                if remaining <= 0 and query.isActive and query not in untimed and _has_advanced(query):
+                    query.stop()
+                    all_ended = False
             running = [query for query in queries if query.isActive]
             for query in queries:
                 if error := query.exception():
                     raise error
                 reported[query.id] = _log_batches_after(query, reported[query.id])
-            remaining = deadline - time.monotonic()
-            if not running or remaining <= 0:
-                return not running
-            running[0].awaitTermination(max(min(poll_s, remaining), 0.001))
+            if not running:
+                return all_ended
+            running[0].awaitTermination(min(poll_s, max(remaining, _OVERDUE_POLL_S)))
     finally:
         for query in queries:
             query.stop()
 
 
+def _has_advanced(query: StreamingQuery) -> bool:
+    return query.lastProgress is not None or query.status["message"].startswith("Waiting")
+
+
 def _log_batches_after(query: StreamingQuery, last_reported: int) -> int:
     for batch_id, rows in batch_row_counts(query):
         if batch_id > last_reported:
@@ -132,11 +137,13 @@ def _log_batches_after(query: StreamingQuery, last_reported: int) -> int:
     return last_reported
 
 
-def drain_stream(*queries: StreamingQuery, timeout_s: float | None = None) -> None:
+def drain_stream(
+    *queries: StreamingQuery, timeout_s: float | None = None, untimed: Collection[StreamingQuery] = ()
+) -> None:
     """Wait until queries started with ``StreamRun.until_drained`` have taken all that was waiting.
 
-    Past the time limit they are stopped and ``TimeoutError`` is raised. Finished batches are kept,
-    and the next run goes on from there.
+    Past the time limit they are stopped as ``watch_streams`` does, and ``TimeoutError`` is raised.
+    Finished batches are kept, and the next run goes on from there.
     """
-    if not watch_streams(queries, timeout_s):
+    if not watch_streams(queries, timeout_s, untimed=untimed):
         raise TimeoutError(f"the streams had not caught up after {timeout_s} seconds")
