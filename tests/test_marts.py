@@ -128,7 +128,7 @@ def test_the_grand_total_adds_the_rounded_team_totals(spark):
 
 def test_the_suite_gives_twelve_verdicts_and_names_those_that_fail(raw):
     events = stage_events(raw)
-    verdicts = quality.quality_suite(raw, events, marts.daily_team_cost(events))
+    verdicts = quality.quality_suite(raw, marts.daily_team_cost(events))
     assert verdicts.count() == 12
     assert tuples(verdicts.where("should_error AND should_warn"), "relation", "column_name", "failures") == [
         ("daily", "team", 1),

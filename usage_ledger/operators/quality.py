@@ -8,6 +8,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from usage_ledger.functions.numeric import zero_if_null
+from usage_ledger.operators.staging import fill_measures, is_timed, normalize_dimensions
+
 
 @dataclass(frozen=True)
 class Check:
@@ -88,9 +91,29 @@ def run_checks(relations: Mapping[str, DataFrame], checks: Sequence[Check]) -> D
     return reduce(DataFrame.unionByName, verdicts)
 
 
-def quality_suite(raw: DataFrame, staged: DataFrame, daily: DataFrame) -> DataFrame:
+def quality_suite(raw: DataFrame, daily: DataFrame) -> DataFrame:
     """The verdicts of all twelve checks, whether or not some fail."""
-    return run_checks({"raw": raw, "staged": staged, "daily": daily}, CHECKS)
+    return _check_events(raw).unionByName(run_checks({"daily": daily}, CHECKS))
+
+
+def _check_events(raw: DataFrame) -> DataFrame:
+    """The verdicts on the raw and staged events from one scan and one shuffle, as staging works row by row."""
+    checks = [check for check in CHECKS if check.relation in ("raw", "staged")]
+    as_stored = raw.withColumn("_raw", F.struct(*sorted({check.column for check in checks})))
+    both = fill_measures(normalize_dimensions(as_stored))
+
+    def counted(check: Check) -> Column:
+        """The rows that a check counts: those with a null, or for uniqueness those without."""
+        value = F.col("_raw")[check.column] if check.relation == "raw" else F.col(check.column)
+        belongs = F.lit(True) if check.relation == "raw" else is_timed()
+        return F.count_if(belongs & (value.isNull() if check.kind == "not_null" else value.isNotNull()))
+
+    def failures(check: Check, per_id: Column) -> Column:
+        return zero_if_null(F.sum(per_id)) if check.kind == "not_null" else F.count_if(per_id > 1)
+
+    by_id = both.groupBy("id").agg(*(counted(check).alias(f"_{i}") for i, check in enumerate(checks)))
+    verdicts = [F.struct(*_label(check), *_verdict(failures(check, F.col(f"_{i}")))) for i, check in enumerate(checks)]
+    return by_id.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
 def violating_rows(

@@ -11,8 +11,12 @@ from usage_ledger.functions.times import day_start, epoch_millis, from_epoch_mil
 from usage_ledger.schemas import DIMENSIONS, MEASURES, STAGED_EVENT
 
 
+def is_timed() -> Column:
+    return F.col("event_ts").isNotNull()
+
+
 def drop_untimed(raw: DataFrame) -> DataFrame:
-    return raw.where(F.col("event_ts").isNotNull())
+    return raw.where(is_timed())
 
 
 def normalize_dimensions(raw: DataFrame) -> DataFrame:

@@ -92,7 +92,7 @@ def gated_refresh(
         expose("stage_events", stage_events(raw))
     staged = outputs["stage_events"]
     store_together({name: build(staged) for name, build in MARTS.items()})
-    store("quality_suite", quality_suite(raw, staged, outputs["daily_team_cost"]))
+    store("quality_suite", quality_suite(raw, outputs["daily_team_cost"]))
 
     failures = outputs["quality_suite"].where("should_error").collect()
     for row in failures:

@@ -79,8 +79,7 @@ def team_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of each of the twelve checks on the raw, staged and daily relations."""
     raw = stored_events(spark, data_dir)
-    staged = staging.stage_events(raw)
-    return quality.quality_suite(raw, staged, marts.daily_team_cost(staged))
+    return quality.quality_suite(raw, marts.daily_team_cost(staging.stage_events(raw)))
 
 
 def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
