@@ -109,7 +109,7 @@ def test_each_message_is_either_an_event_or_an_untouched_dead_letter(spark, ware
 
 
 def test_backfilled_teams_are_never_passed_on_and_a_rerun_changes_nothing(spark, warehouse):
-    table = warehouse.table("events")
+    table = warehouse.table("events", day_of="event_at")
     history = [
         event(0, id=1, team="old"),
         event(0, id=2, team=None),
@@ -127,3 +127,12 @@ def test_backfilled_teams_are_never_passed_on_and_a_rerun_changes_nothing(spark,
     assert table.current(spark) == version
     teams = [team for _, team in tuples(table.read(spark), "id", "team")]
     assert teams == ["old", "new", "new", "new", "", "data", None]
+
+
+def test_a_backfill_leaves_the_files_of_days_without_a_repair_untouched(spark, tmp_path):
+    table = Warehouse(str(tmp_path)).table("attributed_events", day_of="event_at")
+    repair.store_for_repair(staged(spark, event(0), event(DAY, team=None), event(2 * DAY)), table)
+    before = table.current(spark).folders
+    repair.backfill_attribution(spark, table)
+    assert [day for day, folder in table.current(spark).folders.items() if folder != before[day]] == ["2024-01-02"]
+    assert tuples(table.read(spark), "team") == [("data",)] * 3

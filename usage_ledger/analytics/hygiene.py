@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from usage_ledger.functions.names import clean_name, has_request_id, is_known
 from usage_ledger.functions.numeric import sum_usd, zero_if_null
 from usage_ledger.functions.times import MINUTE, day_start, duration, from_epoch_millis, whole_quotient
+from usage_ledger.operators.joins import lookup_side
 from usage_ledger.operators.ordered import with_previous
 from usage_ledger.schemas import DIMENSIONS, EVENT_FIELDS
 
@@ -71,7 +72,9 @@ def missing_team_sources(events: DataFrame, memory: timedelta = TEAM_MEMORY) ->
     as_source = F.when(~F.col("lacks_team"), F.struct("team", "id", "event_at"))
     # Within one second, the events that have a team come first, so they can serve those that don't.
     order = ["event_at", "lacks_team", "id"]
-    traced = with_previous(events.where(is_known("user_id")), "source", as_source, ["user_id"], order)
+    # Only the users who ever lack a team need their events sorted.
+    in_need = lookup_side(events.where(F.col("lacks_team") & is_known("user_id")).select("user_id").distinct())
+    traced = with_previous(events.join(in_need, "user_id", "left_semi"), "source", as_source, ["user_id"], order)
     source = F.when(F.col("event_at") <= F.col("source.event_at") + duration(memory), F.col("source"))
     return (
         traced.unionByName(events.where(~is_known("user_id")), allowMissingColumns=True)

@@ -12,6 +12,7 @@ from usage_ledger.functions.json_values import json_int
 from usage_ledger.functions.names import digest
 from usage_ledger.functions.numeric import sum_usd, sum_usd_if, total_tokens, zero_if_null
 from usage_ledger.functions.times import DAY, day_start, duration, hour_start
+from usage_ledger.operators.joins import lookup_side
 from usage_ledger.operators.marts import PAIR
 from usage_ledger.operators.metering import (
     attribute_calls,
@@ -52,16 +53,17 @@ def upstream_error_rates(calls: DataFrame, rates: DataFrame) -> DataFrame:
 def retry_chains(calls: DataFrame, within: timedelta = RETRY_WITHIN) -> DataFrame:
     """Each failed call with its retries: the user's next equal request, as long as it follows a failure in time."""
     same_request = ["request", "user_id"]
-    attempts = (
+    logged = (
         attribute_calls(calls.where(F.col("request_body").isNotNull()))
         .select("call_id", "user_id", digest("request_body").alias("request"), "status", "started_at", "finished_at")
-        .distinct()
         .withColumn("failed", ~succeeded())
     )
+    # Most requests never fail and are in no chain, so they aren't sorted.
+    ever_failed = lookup_side(logged.where("failed").select(*same_request).distinct())
+    attempts = logged.join(ever_failed, same_request, "left_semi").distinct()
     linked = with_previous(attempts, "previous", F.struct("failed", "finished_at"), same_request, _CALL_ORDER)
     retries = F.col("previous.failed") & (F.col("started_at") <= F.col("previous.finished_at") + duration(within))
     marked = linked.withColumn("is_retry", F.coalesce(retries, F.lit(False))).drop("previous")
-    # Calls that succeed at once are most of the log and in no chain, so the second pass leaves them out.
     chained = marked.where("failed OR is_retry")
     opens_chain = F.when(~F.col("is_retry"), F.col("call_id"))
     last = F.max(F.struct(*_CALL_ORDER, "status", "failed", "finished_at"))

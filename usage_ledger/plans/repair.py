@@ -13,7 +13,7 @@ from usage_ledger.operators.joins import broadcast_if_small
 from usage_ledger.plans.refresh import Refresh, gated_refresh
 from usage_ledger.schemas import POSITION
 from usage_ledger.session import materialize, run_together
-from usage_ledger.sources.versioned import VersionedTable
+from usage_ledger.sources.versioned import VersionedTable, days_in
 from usage_ledger.sources.warehouse import Warehouse
 
 # The stored columns whose nulls fail a check, and the reason given for each.
@@ -72,7 +72,10 @@ def route_messages(messages: DataFrame, accepted: VersionedTable, dead_letters:
 
 
 def store_for_repair(staged: DataFrame, table: VersionedTable) -> None:
-    """Store staged events, each id once, with an empty ``source_id`` in which a repair is recorded."""
+    """Store staged events, each id once, with an empty ``source_id`` in which a repair is recorded.
+
+    ``table`` must be stored by the day of ``event_at``.
+    """
     table.replace(staged.distinct().withColumn("source_id", F.lit(None).cast("long")))
 
 
@@ -80,15 +83,16 @@ def backfill_attribution(spark: SparkSession, table: VersionedTable, memory: tim
     """Give the events of a ``store_for_repair`` table that lack a team the team their user last called for.
 
     Returns every event that came without a team, with what it was given. A repaired event is never
-    a source for another, so a second run finds the same and writes nothing.
+    a source for another, so a second run finds the same and writes nothing. Only the days that get a
+    repair are written again.
     """
     stored = table.read(spark)
     repaired = F.col("source_id").isNotNull()
     found = materialize(missing_team_sources(stored.withColumn("team", F.when(~repaired, F.col("team"))), memory))
     new = found.where(repaired).join(stored.where(repaired), ["id", "source_id"], "left_anti")
-    fills = materialize(new.select("id", "filled_team", F.col("source_id").alias("filled_from")))
-    if not fills.isEmpty():
+    fills = materialize(new.select("id", "event_at", "filled_team", F.col("source_id").alias("filled_from")))
+    if days := days_in(fills, "event_at"):
         mended = {"team": F.coalesce("filled_team", "team"), "source_id": F.coalesce("filled_from", "source_id")}
-        merged = stored.join(broadcast_if_small(fills), "id", "left").withColumns(mended)
-        table.replace(merged.select(*stored.columns))
+        merged = table.read(spark, days).join(broadcast_if_small(fills.drop("event_at")), "id", "left")
+        table.replace_days(merged.withColumns(mended).select(*stored.columns))
     return found
