@@ -4,13 +4,17 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from usage_ledger.models.backoff import on_each_rung, with_best_answer
 from usage_ledger.operators.codec import events_from_messages
 from usage_ledger.operators.metering import meter_calls
+from usage_ledger.plans.refresh import gated_refresh
 from usage_ledger.queries import catalog, marts, spend
-from usage_ledger.queries.common import call_log, model_rates, topic_messages
+from usage_ledger.queries.common import call_log, model_rates, stored_events, topic_messages
+from usage_ledger.sources.warehouse import Warehouse
 
 
 def final_plan(df) -> str:
@@ -78,6 +82,35 @@ def test_windows_over_rows_that_grow_with_the_traffic_stay_within_slices(spark,
     assert all("_slice" in window for window in windows)
 
 
-@pytest.mark.parametrize("name", ["conversation_costs", "model_switch_savings", "team_attribution_model"])
+@pytest.mark.parametrize("name", ["conversation_costs", "team_attribution_model"])
 def test_no_join_compares_all_pairs(spark, folder, name):
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", all_plans(catalog()[name], spark, folder))
+
+
+def test_only_the_totals_per_team_and_feature_meet_the_whole_card(spark, folder):
+    plan = spend.model_switch_savings(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Join Cross.*\n.*Aggregate \[team#\d+, feature#\d+\]", plan)) == plan.count("Join Cross") == 1
+
+
+def test_broad_rungs_are_broadcast_when_the_specific_ones_are_too_large(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    ladder = [["user", "feature"], ["user"], ["feature"], ["model"], []]
+    rows = session.range(2_000).selectExpr("id", "nullif(id % 500, 0) AS user", "id % 7 AS feature", "id % 3 AS model")
+    answers = on_each_rung(rows.where("id < 700"), ladder).groupBy("context").agg(F.max("id").alias("answer"))
+    found = with_best_answer(rows, ladder, answers, max_broadcast_bytes=1_000)
+    plan = final_plan(found)
+    assert (plan.count("SortMergeJoin") + plan.count("ShuffledHashJoin"), plan.count("BroadcastHashJoin")) == (2, 2)
+    assert not re.search(r"hashpartitioning\(_context_[23]", plan)
+    assert sorted(found.select("id", "answer").collect()) == sorted(
+        with_best_answer(rows, ladder, answers).select("id", "answer").collect()
+    )
+
+
+def test_the_checks_shuffle_ids_once_and_a_refresh_scans_the_events_five_times(spark, folder, tmp_path):
+    assert final_plan(marts.quality_suite(spark, folder)).count("Exchange hashpartitioning(id#") == 1
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        summary = gated_refresh(stored_events(spark, folder), Warehouse(str(tmp_path))).summary()
+    frames = [summary, *(step.args[0]._df for step in write.call_args_list)]
+    plans = "".join(df._jdf.queryExecution().optimizedPlan().toString() for df in frames)
+    assert len(re.findall(r"Relation \[[^]]*\bevent_ts#", plans)) == 5

@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.operators.joins import lookup_side
+from usage_ledger.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small
+from usage_ledger.session import materialize
 
 Ladder = Sequence[Sequence[str]]
 
@@ -20,7 +21,7 @@ def _contexts(ladder: Ladder) -> list[Column]:
     return [
         F.when(
             reduce(Column.__and__, (F.col(column).isNotNull() for column in columns), F.lit(True)),
-            F.xxhash64(F.lit(rung), *columns),
+            F.struct(F.lit(rung).alias("rung"), F.xxhash64(F.lit(rung), *columns).alias("key")),
         )
         for rung, columns in enumerate(ladder)
     ]
@@ -31,14 +32,22 @@ def on_each_rung(df: DataFrame, ladder: Ladder) -> DataFrame:
     return df.withColumn("context", F.explode(F.array(*_contexts(ladder)))).where(F.col("context").isNotNull())
 
 
-def with_best_answer(df: DataFrame, ladder: Ladder, answers: DataFrame) -> DataFrame:
-    """Add the ``answer`` of each row's most specific ``context`` that has one; null if none has."""
-    lookup = lookup_side(answers.select("context", "answer"))
-    found = df
+def with_best_answer(
+    df: DataFrame, ladder: Ladder, answers: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Add the ``answer`` of each row's most specific ``context`` that has one; null if none has.
+
+    Each rung is measured by itself, so the broad ones are broadcast however large the specific ones grow.
+    """
+    stored, found = materialize(answers.select("context.*", "answer")), df
+    # A row that skips a rung takes a key of its own that matches nothing, as nulls would all meet in one task.
+    unmatched = F.xxhash64(F.lit(len(ladder)), *df.columns)
     for rung, (columns, context) in enumerate(zip(ladder, _contexts(ladder), strict=True)):
         key, answer = f"_context_{rung}", f"_answer_{rung}"
+        lookup = stored.where(F.col("rung") == rung).drop("rung").toDF(key, answer)
         if columns:
-            found = found.join(lookup.toDF(key, answer), context == F.col(key), "left")
+            own_key = F.coalesce(context["key"], unmatched)
+            found = found.join(broadcast_if_small(lookup, max_broadcast_bytes), own_key == F.col(key), "left")
         else:
-            found = found.withColumn(answer, lookup.where(F.col("context") == context).select("answer").scalar())
+            found = found.withColumn(answer, lookup.select(answer).scalar())
     return found.select(*df.columns, F.coalesce(*(f"_answer_{rung}" for rung in range(len(ladder)))).alias("answer"))

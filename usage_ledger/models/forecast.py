@@ -9,7 +9,6 @@ from usage_ledger.analytics.spend import daily_spend
 from usage_ledger.functions.numeric import exact_usd, sum_usd, zero_if_null
 from usage_ledger.session import materialize
 
-HISTORY_DAYS = 42
 HALF_LIFE_DAYS = 14
 SPIKE_QUANTILE = 0.9
 
@@ -30,7 +29,7 @@ def team_growth(history: DataFrame) -> DataFrame:
     age, half = F.col("age"), F.col("half")
     team_age = F.max(age).over(Window.partitionBy("team"))
     halves = (
-        history.withColumn("half", F.floor(F.least(team_age, F.lit(HISTORY_DAYS)) / 14) * 7)
+        history.withColumn("half", F.floor(team_age / 14) * 7)
         .groupBy("team", "half")
         .agg(
             F.max(age).alias("age"),
@@ -48,13 +47,13 @@ def team_growth(history: DataFrame) -> DataFrame:
 def spend_forecast(staged: DataFrame, start: date) -> DataFrame:
     """Forecast the seven days from ``start`` from earlier events, beside what happened and the week before.
 
-    A day is forecast as the mean of the team's recent days of the same kind, working day or weekend,
+    A day is forecast as the mean of all the team's earlier days of its kind, working day or weekend,
     carried forward at the team's rate of growth. Newer days weigh more, idle days count as 0, and
     spikes are cut off at the team's 90th percentile, since a burst rarely comes again on schedule.
     """
     day, age = F.col("spend_date"), F.datediff(F.lit(start), "spend_date")
     daily = materialize(daily_spend(staged.where(F.col("team").isNotNull())))
-    days_back = F.greatest(F.least("age", F.lit(HISTORY_DAYS)), F.lit(7))
+    days_back = F.greatest("age", F.lit(7))
     days = F.sequence(F.date_sub(F.lit(start), days_back), F.lit(start + timedelta(days=6)))
     calendar = (
         team_growth(daily.where(day < start).withColumn("age", age))
