@@ -20,7 +20,9 @@ HOUR = 3_600
 DAY = 86_400
 
 # Deliberately broken ways to go on after a JSON object, which try to pass the whole off as one object.
-FORGED_ENDINGS = ['],"x":[1', '],"closed":true} junk', '],"items":[{"team":"b"}', ',{}],"x":[1', ',{"closed":true}]} junk']
+FORGED_ENDINGS = [
+    '],"x":[1', '],"closed":true} junk', '],"items":[{"team":"b"}', ',{}],"x":[1', ',{"closed":true}]} junk'
+]
 
 _ids = count(1)
 

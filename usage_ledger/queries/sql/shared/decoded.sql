@@ -21,7 +21,8 @@ WITH fields AS (
            if(json_type(doc, '$.latency_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE'),
                try_cast(doc ->> 'latency_ms' AS DOUBLE), NULL)
                AS latency_ms,
-           if(json_type(doc, '$.request_id') IN ('ARRAY', 'OBJECT', 'BOOLEAN'), NULL, doc ->> 'request_id') AS request_id
+           if(json_type(doc, '$.request_id') IN ('ARRAY', 'OBJECT', 'BOOLEAN'), NULL, doc ->> 'request_id')
+               AS request_id
     FROM ${shared/payloads}
 )
 SELECT *, make_timestamp(event_ts // 1000 * 1000000) AS event_at FROM fields
