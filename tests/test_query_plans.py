@@ -89,9 +89,8 @@ def test_no_join_compares_all_pairs(spark, folder, name):
 
 def test_only_the_totals_per_team_and_feature_meet_the_whole_card(spark, folder):
     plan = spend.model_switch_savings(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
-    assert len(
-        re.findall(r"Join Cross.*\n.*Aggregate \[team#\d+, feature#\d+\]", plan)
-    ) == plan.count("Join Cross") == 1
+    assert plan.count("Join Cross") == 1
+    assert re.search(r"Join Cross.*\n.*Aggregate \[team#\d+, feature#\d+\]", plan)
 
 
 def test_broad_rungs_are_broadcast_when_the_specific_ones_are_too_large(spark):
