@@ -38,7 +38,9 @@ def odd_rows() -> list[tuple]:
     ]
     rows = [(i, text, "en", f"s{i % 3}", len(text or "")) for i, text in enumerate(texts)]
     twice = (20, prose(2, 80), "de", "s0", 1)
-    others = [(None, prose(3, 70), "en", "s1", 1), (21, prose(4, 90), None, None, None), (21, prose(5, 60), "fr", "", 1)]
+    others = [
+        (None, prose(3, 70), "en", "s1", 1), (21, prose(4, 90), None, None, None), (21, prose(5, 60), "fr", "", 1)
+    ]
     return [*rows, twice, twice, *others, (None,) * 5]
 
 

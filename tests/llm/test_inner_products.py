@@ -23,12 +23,15 @@ def every_product(rows: list[tuple], every: int, k: int = 5) -> list[tuple]:
 
 def test_odd_vectors_ties_and_an_empty_table(spark):
     usable = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (-2, [0.0, 0.0]), (3, [1.0]), (4, [])]
-    unusable = [(6, None), (8, [None, 1.0]), (10, [math.nan, 1.0]), (12, [math.inf, 1.0]), (14, [1e30, 1.0]), (None, [1.0])]
+    unusable = [
+        (6, None), (8, [None, 1.0]), (10, [math.nan, 1.0]), (12, [math.inf, 1.0]), (14, [1e30, 1.0]), (None, [1.0])
+    ]
     embeddings = spark.createDataFrame(usable + unusable, "vec_id long, embedding array<float>")
     vectors = with_clashing_columns(embeddings.withColumn("vector", quantised(F.col("embedding"), 256)))
     found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, k=7)
     assert rows_of(found, *RESULT) == every_product([(i, [math.floor(256 * x) for x in v]) for i, v in usable], 2, 7)
-    assert top_inner_products(vectors, vectors.limit(0)).count() == top_inner_products(vectors.limit(0), vectors).count() == 0
+    assert top_inner_products(vectors, vectors.limit(0)).count() == 0
+    assert top_inner_products(vectors.limit(0), vectors).count() == 0
 
 
 @pytest.mark.parametrize("spread", [2, 1_000_000])
@@ -44,9 +47,11 @@ def test_many_blocks_with_uneven_lengths_and_a_very_common_vector(spark, spread)
 
 def test_the_bounds_spare_most_exact_products(monkeypatch):
     chance, scored, exact = np.random.default_rng(0), [], inner_products._exact_scores
-    vectors = (chance.normal(size=(5_000, 32)) * 0.85 ** np.arange(32) * chance.uniform(50, 400, (5_000, 1))).astype(int)
+    scales = 0.85 ** np.arange(32) * chance.uniform(50, 400, (5_000, 1))
+    vectors = (chance.normal(size=(5_000, 32)) * scales).astype(int)
     monkeypatch.setattr(inner_products, "_exact_scores", lambda *args: scored.append(len(args[1])) or exact(*args))
-    scores = search_block(-1 - np.arange(50), vectors[:50], np.arange(5_000), vectors, leading_directions(vectors, 0.9), 5)[2]
+    rotation = leading_directions(vectors, 0.9)
+    _, _, scores = search_block(-1 - np.arange(50), vectors[:50], np.arange(5_000), vectors, rotation, 5)
     assert scores.tolist() == (-np.sort(-(vectors[:50] @ vectors.T))[:, :5]).ravel().tolist()
     assert sum(scored) < 0.05 * 50 * 5_000
 

@@ -7,7 +7,13 @@ import pytest
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, rows_of, with_clashing_columns
 from usage_ledger.llm import queries
 from usage_ledger.llm.frames import read_table
-from usage_ledger.llm.language_id import FILTER_BITS, LanguageFilters, identify_languages, language_shares, learn_languages
+from usage_ledger.llm.language_id import (
+    FILTER_BITS,
+    LanguageFilters,
+    identify_languages,
+    language_shares,
+    learn_languages,
+)
 
 
 def test_odd_rows_and_empty_tables(spark):
@@ -25,7 +31,11 @@ def test_more_languages_than_a_byte_has_bits_with_wrong_labels(spark):
     letters = "abcdefghijklmnopqrstuvwxyzαβγδεжзий漢字語"
     chance = np.random.default_rng(0)
     syllables = {f"l{i}": ["".join(chance.choice(list(letters), 2)) for _ in range(12)] for i in range(11)}
-    rows = [(0, prose(seed, 200, parts), lang if seed else "l0", "s", 0) for lang, parts in syllables.items() for seed in range(25)]
+    rows = [
+        (0, prose(seed, 200, parts), lang if seed else "l0", "s", 0)
+        for lang, parts in syllables.items()
+        for seed in range(25)
+    ]
     filters = learn_languages(documents(spark, rows))
     asked = numbered(spark, [prose(99, 12, parts).upper() for parts in syllables.values()])
     assert [lang for _, lang in rows_of(identify_languages(asked, filters), "doc_id", "lang_pred")] == list(syllables)
@@ -34,7 +44,8 @@ def test_more_languages_than_a_byte_has_bits_with_wrong_labels(spark):
 def test_false_positives_of_a_crowded_filter_are_taken_off():
     masks = (np.random.default_rng(0).random((1 << FILTER_BITS, 1)) < 0.8).astype(np.uint8)
     text = " ".join(map("".join, np.random.default_rng(1).choice([chr(0x4E00 + i) for i in range(5_000)], (3_000, 6))))
-    assert language_shares(pa.array([text]), LanguageFilters(["x"], masks, np.zeros(1)))[0, 0] == pytest.approx(0.512, abs=0.02)
+    uncorrected = language_shares(pa.array([text]), LanguageFilters(["x"], masks, np.zeros(1)))
+    assert uncorrected[0, 0] == pytest.approx(0.512, abs=0.02)
     assert language_shares(pa.array([text]), LanguageFilters(["x"], masks, np.array([0.512])))[0, 0] < 0.03
 
 

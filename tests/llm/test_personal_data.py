@@ -29,6 +29,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([ -]?[0-9])+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+FRAGMENTS = [*"a_@.+- (😀", "1", "256", "0007", "1.2", "a@b.c", "4111 1111", "11111111", "+1"]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -37,7 +38,9 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         luhn = sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])
         if kind == "ip":
             return max(map(int, match.split("."))) <= 255
-        return {"email": True, "card": 14 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 10 <= len(digits) <= 15}[kind]
+        if kind == "card":
+            return 14 <= len(digits) <= 19 and luhn % 10 == 0
+        return kind == "email" or 10 <= len(digits) <= 15
 
     found = [(k, *m.span()) for k, p in PLAIN_PATTERNS.items() for m in re.finditer(p, text) if passes(k, m[0])]
     return sorted(found, key=lambda span: span[1])
@@ -58,7 +61,7 @@ def model(request):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"a_@.+- (😀", "1", "256", "0007", "1.2", "a@b.c", "4111 1111", "11111111", "+1"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_the_linear_patterns_find_what_the_plain_ones_do(parts):
     text = "".join(parts)
     assert sorted((span[:3] for span in pattern_spans(text)), key=lambda span: span[1]) == plain_spans(text)
@@ -85,13 +88,15 @@ def test_the_same_tokens_without_evidence_are_left_alone(model):
 
 def test_belief_propagation_is_exact_on_a_tree_and_close_on_a_loop():
     chance = np.random.default_rng(0)
-    model = SkipChainCrf({str(i): i for i in range(4)}, chance.normal(size=(4, 3)), chance.normal(size=(3, 3, 3)) / 2, 20)
+    model = SkipChainCrf(
+        {str(i): i for i in range(4)}, chance.normal(size=(4, 3)), chance.normal(size=(3, 3, 3)) / 2, 20
+    )
     chain = [(0, 1, NEXT), (1, 2, NEXT), (2, 3, NEXT)]
     for edges, tolerance in ((chain, 1e-9), ([*chain, (0, 3, SAME)], 0.02)):
         exact = np.zeros((4, 3))
         for labels in itertools.product(range(3), repeat=4):
-            score = model.unary[range(4), labels].sum() + sum(model.pairwise[k, labels[a], labels[b]] for a, b, k in edges)
-            exact[range(4), labels] += np.exp(score)
+            pairs = sum(model.pairwise[kind, labels[a], labels[b]] for a, b, kind in edges)
+            exact[range(4), labels] += np.exp(model.unary[range(4), labels].sum() + pairs)
         beliefs = model.marginals([Graph([[str(i)] for i in range(4)], [UNKNOWN] * 4, edges)])
         assert np.abs(beliefs - exact / exact.sum(axis=1, keepdims=True)).max() < tolerance
 

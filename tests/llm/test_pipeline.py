@@ -25,7 +25,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     texts[0] = "write to a.b@mail.example.com " + prose(0, 97)
     texts |= {10 + i: prose(10 + i, 100).replace(" ", "### ") for i in range(8)}
     texts |= {20: "too short", 21: texts[1], 22: texts[2] + " more"}
-    documents(spark, [(i, text, "en", "ab"[i < 3], len(text)) for i, text in texts.items()]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = [(i, text, "en", "ab"[i < 3], len(text)) for i, text in texts.items()]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.createDataFrame([(i, int(i < 10)) for i in texts if i < 16], "doc_id long, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 

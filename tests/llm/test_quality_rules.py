@@ -36,7 +36,8 @@ def test_the_base_test_at_its_edges(spark):
         return " ".join(f"w{i}" for i in range(count))
 
     texts = [distinct(49), distinct(50), distinct(25) + " x" * 25, distinct(25) + " x" * 26]
-    assert [kept for _, kept in rows_of(judge_quality(numbered(spark, texts), []), "doc_id", "kept")] == [False, True, True, False]
+    verdicts = rows_of(judge_quality(numbered(spark, texts), []), "doc_id", "kept")
+    assert [kept for _, kept in verdicts] == [False, True, True, False]
 
 
 def test_covering_finds_a_conjunction_and_a_second_rule_despite_wrong_labels():
@@ -56,7 +57,7 @@ def test_the_first_rule_that_holds_is_named_and_no_python_runs(spark):
     rules = [(Condition("capital_share", True, 0.5),), (Condition("symbols_per_word", True, 0.5),)]
     noisy = prose(0, 60).replace(" ", "## ")
     judged = judge_quality(numbered(spark, [noisy.upper(), noisy, prose(0, 60)]), rules)
-    assert [rule for _, rule in rows_of(judged, "doc_id", "rule")] == ["capital_share > 0.5", "symbols_per_word > 0.5", None]
+    assert rows_of(judged, "doc_id", "rule") == [(0, "capital_share > 0.5"), (1, "symbols_per_word > 0.5"), (2, None)]
     plan = judged.where("kept")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all(coalesce(text") <= 3 and "EvalPython" not in plan and "InArrow" not in plan
 

@@ -12,7 +12,9 @@ from usage_ledger.llm.token_counts import EDITS_TYPE, TokenCounter, TokenTree, c
 
 VOCABULARY = read_vocabulary(queries.RANK_FILE)
 COUNT = TokenCounter(VOCABULARY)
-FRAGMENTS = st.lists(st.sampled_from([" ", "  ", "\n", "'", "s", "ll", "word", "7", "é", "漢", "!", "\u00a0", "ab " * 60]))
+FRAGMENTS = st.lists(
+    st.sampled_from([" ", "  ", "\n", "'", "s", "ll", "word", "7", "é", "漢", "!", "\u00a0", "ab " * 60])
+)
 
 
 def whole(text: str | None) -> int:
@@ -42,7 +44,9 @@ def test_a_small_edit_encodes_little_and_a_long_insertion_gets_new_leaves():
     assert tree.total == whole("".join(tree.leaves))
 
 
-@pytest.mark.parametrize("text", ["ab" * 3_000 + "c", " " * 9_000 + "x", "é漢" * 2_500, re.sub(r"\W", "", prose(0, 2_000))])
+@pytest.mark.parametrize(
+    "text", ["ab" * 3_000 + "c", " " * 9_000 + "x", "é漢" * 2_500, re.sub(r"\W", "", prose(0, 2_000))]
+)
 def test_huge_pre_tokens_are_counted_as_the_library_counts_them(text):
     assert COUNT(text) == whole(text)
 
@@ -58,7 +62,9 @@ def test_odd_rows_and_an_empty_table(spark):
 def test_a_stored_tree_takes_further_edits_and_odd_steps_stop_at_the_end(spark):
     text = prose(0, 300)
     stored = count_tokens(numbered(spark, [text]), VOCABULARY).withColumn("text", F.lit(text))
-    steps = F.from_json(F.lit('[{"keep": -1, "delete": 2}, null, {"keep": 99999, "delete": 5, "insert": "!"}]'), EDITS_TYPE)
+    steps = F.from_json(
+        F.lit('[{"keep": -1, "delete": 2}, null, {"keep": 99999, "delete": 5, "insert": "!"}]'), EDITS_TYPE
+    )
     row = count_tokens(stored, VOCABULARY, steps, tree="token_tree").first()
     assert (row.n_edits, row.edited_text, row.n_tokens_edited) == (2, text[2:] + "!", whole(text[2:] + "!"))
 

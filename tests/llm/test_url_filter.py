@@ -56,8 +56,9 @@ def test_templates_generalise_merge_and_keep_unlike_branches_apart(spark):
 
 def test_junk_pages_are_thin_or_full_of_symbols(spark):
     bodies = [f"<p>{prose(0, 60)}</p>", f"<script>{prose(0, 60)}</script>", "a### " * 60, None]
-    pages = spark.createDataFrame(list(enumerate(bodies)), "i int, html string").withColumn("junk", is_junk_page(F.col("html")))
-    assert [junk for _, junk in rows_of(pages, "i", "junk")] == [False, True, True, None]
+    pages = spark.createDataFrame(list(enumerate(bodies)), "i int, html string")
+    labelled = pages.withColumn("junk", is_junk_page(F.col("html")))
+    assert [junk for _, junk in rows_of(labelled, "i", "junk")] == [False, True, True, None]
 
 
 def test_the_query_follows_the_rules_and_else_the_templates(spark, data_dir):

@@ -159,7 +159,7 @@ def _admit(best_scores: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scor
     """Merge new results into the sorted best of their queries."""
     touched, k = np.unique(rows), best_scores.shape[1]
     rows = np.concatenate([np.repeat(touched, k), rows])
-    scores, ids = np.concatenate([best_scores[touched].ravel(), scores]), np.concatenate([best_ids[touched].ravel(), ids])
+    scores, ids = np.append(best_scores[touched], scores), np.append(best_ids[touched], ids)
     order = np.lexsort((ids, ~scores, rows))
     top = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
     best_scores[touched], best_ids[touched] = scores[top], ids[top]

@@ -114,7 +114,8 @@ def _weighed(sized: DataFrame, weights: Weights) -> DataFrame:
         given = [F.when(F.col("source").eqNullSafe(F.lit(name)), float(value)) for name, value in weights.items()]
         weight = F.coalesce(*given, F.lit(0.0))
     else:
-        weight = F.get(F.lit([float(value) for value in weights]), ((F.col("source_no") - 1) % len(weights)).cast("int"))
+        turn = (F.col("source_no") - 1) % len(weights)
+        weight = F.get(F.lit([float(value) for value in weights]), turn.cast("int"))
     return materialize(numbered.withColumn("weight", weight))
 
 
@@ -160,7 +161,9 @@ def _ranked_slots(sources: DataFrame) -> DataFrame:
     # The cumulative weights are intervals of points; binning them makes the lookup an equi-join.
     first, last = F.col("points_end") - F.col("blocks"), F.col("points_end") - 1
     bins = F.explode(F.sequence(_div(first, _POINTS_PER_BIN), _div(last, _POINTS_PER_BIN)))
-    intervals = sources.where("blocks > 0").select("source_no", first.alias("first"), last.alias("last"), bins.alias("bin"))
+    intervals = sources.where("blocks > 0").select(
+        "source_no", first.alias("first"), last.alias("last"), bins.alias("bin")
+    )
     slots = (
         points.withColumn("bin", _div(F.col("point"), _POINTS_PER_BIN))
         .join(lookup_side(intervals), "bin")

@@ -103,3 +103,20 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from four fifths of the corpus."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold_of(F.col("doc_id")).eqNullSafe(0))
     return identify_languages(docs.select("doc_id", "held_out", "text"), learn_languages(docs.where("NOT held_out")))
+
+
+CATALOG = {
+    query.__name__: query
+    for query in (
+        token_counts,
+        personal_data,
+        sentence_pieces,
+        url_verdicts,
+        quality_verdicts,
+        source_mix,
+        near_duplicates,
+        nearest_vectors,
+        language_model_scores,
+        languages,
+    )
+}

@@ -162,7 +162,8 @@ def replacement_edits(text: Column, pattern: str, replacement: str = "") -> Colu
     matches = F.regexp_extract_all(text, F.lit(pattern), 0)
 
     def edit(before: Column, match: Column) -> Column:
-        return F.struct(F.length(before).alias("keep"), F.length(match).alias("delete"), F.lit(replacement).alias("insert"))
+        keep, delete = F.length(before).alias("keep"), F.length(match).alias("delete")
+        return F.struct(keep, delete, F.lit(replacement).alias("insert"))
 
     edits = F.zip_with(F.split(text, pattern), matches, edit)
     return F.when(text.rlike(pattern), F.filter(edits, lambda step: step["delete"].isNotNull()))
@@ -195,8 +196,8 @@ def count_tokens(
         (F.lit(None) if edits is None else edits).cast(EDITS_TYPE),
         (F.lit(None) if tree is None else named(tree)).cast("binary"),
     ]
-    results = "n_tokens long, n_edits long, n_tokens_edited long, recounted_chars long, edited_text string, token_tree binary"
-    return map_texts(docs, text, results, start_task, inputs)
+    counts = "n_tokens long, n_edits long, n_tokens_edited long, recounted_chars long"
+    return map_texts(docs, text, f"{counts}, edited_text string, token_tree binary", start_task, inputs)
 
 
 def _count_row(text: str, edits: list[dict] | None, stored: bytes | None, count: Callable[[str], int]) -> tuple:

@@ -38,7 +38,8 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Column
     case = F.when(F.lit(False), F.lit(None).cast("struct<name: string, verdict: string>"))
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        case = case.when(fits, F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")))
+        name = F.lit(rule.host + rule.path).alias("name")
+        case = case.when(fits, F.struct(name, F.lit(rule.verdict).alias("verdict")))
     return case
 
 
@@ -148,6 +149,8 @@ def _merge_branches(leaves: DataFrame, min_branches: int, critical_chi_square: f
     agreed = alike.groupBy(*fork).agg(F.count_if(F.col("labelled") > 0).alias("agreeing"))
     merging = alike.join(lookup_side(agreed.where(F.col("agreeing") >= min_branches)), fork)
     merged_at = merging.groupBy("host", "leaf_key").agg(F.max("depth").alias("fork_depth"))
-    segments = F.transform(F.split("leaf", "/"), lambda s, depth: F.when(depth == F.col("fork_depth"), "{any}").otherwise(s))
+    segments = F.transform(
+        F.split("leaf", "/"), lambda segment, depth: F.when(depth == F.col("fork_depth"), "{any}").otherwise(segment)
+    )
     templates = keyed.join(merged_at, ["host", "leaf_key"], "left").withColumn("template", F.array_join(segments, "/"))
     return materialize(templates.select("host", "leaf", "template", *_COUNTS))
