@@ -1,7 +1,6 @@
 from collections import Counter
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, rows_of, with_clashing_columns, words_of
 from usage_ledger.llm import queries
@@ -69,4 +68,4 @@ def test_the_query_counts_right_and_the_rules_hold_on_unseen_labels(spark, data_
 
     rules = learn_quality_rules(docs, labels.where("doc_id % 3 != 0"))
     unseen = judge_quality(docs, rules).join(labels.where("doc_id % 3 = 0"), "doc_id").where("NOT base_failed")
-    assert unseen.agg(F.avg((F.col("kept") == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.97
+    assert set(rows_of(unseen, "kept", "quality")) == {(False, 0), (True, 1)}

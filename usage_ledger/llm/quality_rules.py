@@ -90,6 +90,10 @@ def _repeated_words(words: Column) -> Column:
     return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)), covered)
 
 
+def _fails_base_test(counts: Column) -> Column:
+    return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
+
+
 def _features(counts: Column) -> dict[str, Column]:
     return {name: F.coalesce(F.try_divide(counts[a], counts[b]), F.lit(0.0)) for name, (a, b) in FEATURES.items()}
 
@@ -105,6 +109,7 @@ def learn_quality_rules(
     """Learn ordered rules that reject documents like those whose ``quality`` label is 0.
 
     The rules are fitted on at most ``max_labels`` labelled documents, chosen by a hash of their ids.
+    The base test heads the list, so the documents that it fails are already covered and teach nothing.
     Labels with a null id or quality are ignored, repeated ones count once, and a document with
     conflicting labels counts as good. Without bad examples there are no rules.
     """
@@ -113,7 +118,8 @@ def learn_quality_rules(
     labelled = docs.select(named(doc_id).alias("id"), named(text).alias("text")).join(F.broadcast(chosen), "id")
     measured = with_costly_column(labelled, "counts", text_statistics(F.col("text")))
     columns = [value.alias(name) for name, value in _features(F.col("counts")).items()]
-    rows = measured.select(F.xxhash64("id").alias("order"), "bad", *columns).distinct()
+    uncovered = measured.where(~_fails_base_test(F.col("counts")))
+    rows = uncovered.select(F.xxhash64("id").alias("order"), "bad", *columns).distinct()
     sample = rows.orderBy(*rows.columns).limit(max_labels).collect()
     features = {name: np.array([row[name] for row in sample]) for name in FEATURES}
     return sequential_covering(features, np.array([row["bad"] for row in sample], bool))
@@ -132,11 +138,12 @@ def sequential_covering(
     while (bad & remaining).sum() >= min_covered:
         turn = np.where(bad, np.cumsum(bad & remaining), np.cumsum(~bad & remaining))
         pruning = remaining & (turn % 3 == 0)
-        rule = _prune(_grow(features, bad, remaining & ~pruning), features, bad, pruning)
+        rule = _prune(_grow(features, bad, remaining & ~pruning), features, bad, pruning, remaining)
         covered = remaining & _matches(rule, features)
         if not rule or (covered & bad).sum() < max(min_covered, min_precision * covered.sum()):
             break
-        rules.append(rule)
+        # Of several bounds on one side of a feature, the last is the tightest.
+        rules.append(tuple({(test.feature, test.above): test for test in rule}.values()))
         remaining &= ~covered
     return rules
 
@@ -172,14 +179,14 @@ def _best_cuts(name: str, values: np.ndarray, bad: np.ndarray):
         yield gains.max(), Condition(name, above, float(values[best] + values[best + 1]) / 2)
 
 
-def _prune(rule: Rule, features: dict[str, np.ndarray], bad: np.ndarray, rows: np.ndarray) -> Rule:
-    """The shortest beginning of the rule that does best on rows it wasn't grown on."""
+def _prune(rule: Rule, features: dict[str, np.ndarray], bad: np.ndarray, *row_sets: np.ndarray) -> Rule:
+    """The beginning of the rule that is most precise on the first set of rows. Ties go to the next, then to brevity."""
 
-    def worth(candidate: Rule) -> float:
-        covered = rows & _matches(candidate, features)
-        return ((covered & bad).sum() + 1) / (covered.sum() + 2)
+    def precisions(candidate: Rule) -> list[float]:
+        covered = [rows & _matches(candidate, features) for rows in row_sets]
+        return [((rows & bad).sum() + 1) / (rows.sum() + 2) for rows in covered]
 
-    return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth, default=())
+    return max((rule[:length] for length in range(1, len(rule) + 1)), key=precisions, default=())
 
 
 def first_matching_rule(rules: Sequence[Rule], counts: Column) -> Column:
@@ -198,9 +205,7 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule], text: str = "text") ->
     """
     counts_name = spare_name(docs, "counts")
     counts = F.col(counts_name)
-    too_short = counts["n_words"] < MIN_WORDS
-    base_failed = too_short | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
-    rule = first_matching_rule(rules, counts)
+    base_failed, rule = _fails_base_test(counts), first_matching_rule(rules, counts)
     results = {name: counts[name] for name in REPORTED}
     results |= {"base_failed": base_failed, "kept": ~base_failed & rule.isNull(), "rule": rule}
     return with_results(with_costly_column(docs, counts_name, text_statistics(named(text))), results, counts_name)
