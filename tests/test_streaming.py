@@ -28,6 +28,7 @@ from tests.building import (
 from tests.comparing import tuples
 from usage_ledger import schemas
 from usage_ledger.analytics.budgets import monthly_budgets
+from usage_ledger.operators.codec import decode_events
 from usage_ledger.operators.marts import cost_baseline, hourly_cost
 from usage_ledger.operators.pricing import rate_card
 from usage_ledger.plans.scheduled import drain_topic
@@ -329,3 +330,11 @@ def test_countless_copies_are_combined_before_the_shuffle_and_match_once_across_
         metrics = [operator.customMetrics for progress in query.recentProgress for operator in progress.stateOperators]
         assert sum(metric.get("numDroppedDuplicateRows", 0) for metric in metrics) < 100
     assert tuples(table.read(spark), "id", "charge_id") == [(hot["id"], 1), (hot["id"], 2)]
+
+
+def test_a_stream_bills_a_usage_with_repeated_names_as_stated(spark, rig):
+    usage = '{"total_tokens":1,"total_tokens":2,"b":{"a":{"x":1,"x":2}},"prompt_tokens":1000,"completion_tokens":500}'
+    log = rig.segments(schemas.API_CALL, "calls")
+    log.append(calls(spark, call(response=f'{{"usage":{usage}}}')))
+    drain_stream(ingest.start_metering(log.read_stream(spark), rate_card(spark), rig.topic, rig.run))
+    assert tuples(decode_events(rig.topic.read(spark)), "input_tokens", "output_tokens") == [(1000, 500)]
