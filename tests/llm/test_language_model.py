@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, in_order, lowered, numbered, odd_rows, r
 from usage_ledger.llm import language_model, queries
 from usage_ledger.llm.frames import read_table
 from usage_ledger.llm.language_model import BUCKET_BOUNDS, expectation_maximisation, score_texts
-from usage_ledger.llm.ngram_counts import pack, unpack
+from usage_ledger.llm.ngram_counts import distinct_with_slots, pack, unpack
 
 RESULT = "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
 
@@ -29,8 +29,9 @@ def plain_scores(rows: list[tuple], weights: np.ndarray) -> list[tuple]:
     size, distinct, bounds = len(training), len({gram[2] for gram in training}), BUCKET_BOUNDS.tolist()
 
     def probability(gram: tuple) -> float:
-        bucket = bisect_right(bounds, contexts[gram[1:2]]) * (len(bounds) + 1) + bisect_right(bounds, contexts[gram[:2]])
-        return weights[bucket] @ [1 / (distinct + 1), *(counts[gram[i:]] / max(contexts[gram[i:2]], 1) for i in (2, 1, 0))]
+        short, long = (bisect_right(bounds, contexts[gram[i:2]]) for i in (1, 0))
+        estimates = [counts[gram[i:]] / max(contexts[gram[i:2]], 1) for i in (2, 1, 0)]
+        return weights[short * (len(bounds) + 1) + long] @ [1 / (distinct + 1), *estimates]
 
     def result(grams: list[tuple]) -> tuple:
         base = sum(math.log10((counts[gram[2:]] + 0.5) / (size + 0.5 * (distinct + 1))) for gram in grams)
@@ -56,7 +57,9 @@ def assert_close(found: list[tuple], expected: list[tuple]) -> None:
 def test_odd_rows_in_many_blocks(spark, weights):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     found = rows_of(score_texts(docs, F.col("doc_id") % 4 == 1, block_bytes=500), *RESULT)
-    assert_close(found, plain_scores([(i, i is not None and i % 4 == 1, text) for i, text, *_ in odd_rows()], weights[0]))
+    assert_close(
+        found, plain_scores([(i, i is not None and i % 4 == 1, text) for i, text, *_ in odd_rows()], weights[0])
+    )
     assert np.allclose(weights[0].sum(axis=1), 1)
 
 
@@ -76,7 +79,8 @@ def test_longer_contexts_earn_weight_where_they_predict(spark, order):
 def test_expectation_maximisation_recovers_a_known_mixture():
     estimates = np.array([[0.8, 0.1], [0.2, 0.9]])
     tokens = estimates @ [0.3, 0.7] * 1e6
-    assert expectation_maximisation(np.zeros(2, int), estimates, tokens, np.ones((1, 2)))[0] == pytest.approx([0.3, 0.7], abs=0.01)
+    (mixture,) = expectation_maximisation(np.zeros(2, int), estimates, tokens, np.ones((1, 2)))
+    assert mixture == pytest.approx([0.3, 0.7], abs=0.01)
 
 
 @pytest.mark.parametrize("numbers", [[], [0], [255, 256], [2**64 - 1, 3]])
@@ -84,8 +88,16 @@ def test_packing_round_trips(numbers):
     assert unpack(pack(np.array(numbers, np.uint64))).tolist() == numbers
 
 
+def test_hashes_that_differ_only_in_their_lowest_bits_are_told_apart():
+    keys = np.array([5, 2**63 + 1, 4, 5, 2**63, 0], np.uint64)
+    distinct, slots = distinct_with_slots(keys)
+    assert distinct.tolist() == sorted(set(keys.tolist())) and distinct[slots].tolist() == keys.tolist()
+
+
 def test_the_query_matches_plain_counting_and_beats_unigrams_on_held_out_texts(spark, data_dir, weights):
     texts = rows_of(read_table(spark, data_dir, "documents"), "doc_id", "text")
     found = rows_of(queries.language_model_scores(spark, data_dir), *RESULT)
-    assert_close(found, plain_scores([(i, zlib.crc32(str(i).encode()) % 5 == 1, text) for i, text in texts], weights[0]))
+    assert_close(
+        found, plain_scores([(i, zlib.crc32(str(i).encode()) % 5 == 1, text) for i, text in texts], weights[0])
+    )
     assert sum(row[6] - row[5] for row in found if row[1]) > 0

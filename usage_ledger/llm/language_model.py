@@ -6,6 +6,7 @@ expectation-maximisation on held-out counts: each training text in turn is delet
 and predicted by the rest.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -91,35 +92,38 @@ def _estimates(block: Block, counts: list[np.ndarray], texts, tokens, distinct_t
     estimates = [np.float64(1 / (distinct_tokens + 1)), counts[0] / np.maximum(tokens, 1)]
     for shorter, longer in zip(counts, counts[1:]):
         contexts = block.shifted(shorter, texts)
-        buckets = buckets * _BUCKETS + np.searchsorted(BUCKET_BOUNDS, contexts, "right").astype(np.int32)
+        buckets = buckets * _BUCKETS + sum((contexts >= bound).view(np.int8) for bound in BUCKET_BOUNDS)
         estimates.append(longer / np.maximum(contexts, 1))
     return buckets, estimates
 
 
 def _held_out_cells(block: Block, counts: list[np.ndarray], totals: _Totals) -> pa.Table:
     """How many training tokens have each bucket and rounded estimates once their own text is deleted."""
+    training = np.flatnonzero(np.repeat(block.is_training, block.lengths))
     text = np.repeat(np.arange(len(block.lengths)), block.lengths)
-    training = block.is_training[text]
     for count, slots in zip(counts, block.slots, strict=True):
-        _, same, repeats = np.unique(text << 32 | slots, return_inverse=True, return_counts=True)
-        count -= repeats[same] * training
+        # In the order of n-gram and then position, a text's own uses of an n-gram form one run.
+        uses = np.sort(slots[training].astype(np.int64) << 32 | training)
+        positions = uses & 0xFFFFFFFF
+        runs = np.diff(np.flatnonzero(np.diff(uses - positions | text[positions], prepend=-1, append=-1)))
+        count[positions] -= np.repeat(runs, runs)
     others = totals.tokens - block.lengths[text]
     buckets, estimates = _estimates(block, counts, totals.texts - 1, others, totals.distinct_tokens)
 
-    largest = np.maximum(np.maximum.reduce(estimates[1:]), estimates[0])
-    cells = buckets.astype(np.int64)
+    estimates = [np.float32(estimates[0]), *(estimate[training].astype(np.float32) for estimate in estimates[1:])]
+    largest, cells = reduce(np.maximum, estimates), buckets[training].astype(np.int64)
     for estimate in estimates:
-        level = np.rint(-np.log2(np.maximum(estimate / largest, 2.0**-_LEVELS))).astype(np.int64)
+        level = np.rint(-np.log2(np.maximum(estimate / largest, 2.0**-_LEVELS))).astype(np.int8)
         cells = cells * (_LEVELS + 1) + level
-    cells, tokens = np.unique(cells[training], return_counts=True)
+    cells, tokens = np.unique(cells, return_counts=True)
     return pa.table({"cell": cells, "tokens": tokens})
 
 
 def learn_weights(corpus: CorpusCounts) -> np.ndarray:
     """The mixture weights of each bucket. All training tokens count; the cells they fall in are a fixed grid."""
     totals = _Totals(corpus.texts, corpus.tokens, corpus.distinct_tokens)
-    partial = corpus.per_block(lambda _, block, counts: _held_out_cells(block, counts, totals), "cell long, tokens long")
-    histogram = partial.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
+    cells = corpus.per_block(lambda _, block, counts: _held_out_cells(block, counts, totals), "cell long, tokens long")
+    histogram = cells.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
     grid = (_BUCKETS ** (corpus.order - 1), *[_LEVELS + 1] * (corpus.order + 1))
     buckets, *levels = np.unravel_index(histogram["cell"].to_numpy(), grid)
     estimates = np.where(np.array(levels) < _LEVELS, 0.5 ** np.array(levels), 0).T

@@ -47,6 +47,25 @@ def unpack(packed: bytes) -> np.ndarray:
     return numbers.view("<u8").ravel()
 
 
+def distinct_with_slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, and where each of ``keys`` stands among them.
+
+    Sorting numbers is several times faster than sorting their positions. So each position rides in
+    the low bits of its hash, and a stable sort then puts right the few that this leaves out of order.
+    """
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        exact = np.argsort(ordered, kind="stable")
+        order, ordered = order[exact], ordered[exact]
+    is_new = np.ones(len(keys), bool)
+    is_new[1:] = ordered[1:] != ordered[:-1]
+    slots = np.empty(len(keys), np.int32)
+    slots[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return ordered[is_new], slots
+
+
 class Block:
     """The tokens of a block's texts, each text followed by its end, and the n-grams that end at each token."""
 
@@ -65,9 +84,9 @@ class Block:
             self._add_order(hashes | np.uint64(1))
 
     def _add_order(self, keys: np.ndarray, ids: np.ndarray | None = None) -> None:
-        distinct, slots = np.unique(keys, return_inverse=True)
+        distinct, slots = distinct_with_slots(keys)
         self.keys.append(distinct)
-        self.slots.append(slots.astype(np.int32) if ids is None else slots.astype(np.int32)[ids])
+        self.slots.append(slots if ids is None else slots[ids])
 
     def shifted(self, values: np.ndarray, at_start) -> np.ndarray:
         """For each token the value of the one before it, or ``at_start`` for the first of a text."""
@@ -178,9 +197,10 @@ def _questions(row: dict, order: int, shards: int) -> pa.RecordBatch:
 
 def _answers(questions: pa.Table) -> pa.Table:
     asked = [np.cumsum(unpack(gaps)) for gaps in questions["gaps"].to_pylist()]
-    keys, slots = np.unique(np.concatenate(asked), return_inverse=True)
+    keys, slots = distinct_with_slots(np.concatenate(asked))
     totals = np.bincount(slots, np.concatenate(list(map(unpack, questions["counts"].to_pylist())))).astype(np.int64)
     new_words = np.zeros(len(asked), np.int64)
     new_words[0] = np.count_nonzero(totals[keys & np.uint64(1) == 0])
     answers = [pack(totals[slots[a:b]]) for a, b in pairwise(offsets_of(list(map(len, asked))))]
-    return questions.select(["shard", "block"]).append_column("totals", [answers]).append_column("new_words", [new_words])
+    columns = [questions["shard"], questions["block"], pa.array(answers), pa.array(new_words)]
+    return pa.table(columns, ["shard", "block", "totals", "new_words"])
