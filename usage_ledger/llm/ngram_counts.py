@@ -1,7 +1,7 @@
 """Corpus-wide n-gram counts, delivered to the texts that need them.
 
 A row per token would cost many times the corpus in shuffles, and a table of all n-grams fits no
-machine. So texts are stored in blocks of about a million tokens. Each block sends its distinct
+machine. So texts are stored in blocks of a million or two tokens. Each block sends its distinct
 n-grams and their counts, packed, to the shards that own them. A shard adds them up and answers
 each block with the totals, in the order asked. A frequent n-gram costs one entry per block.
 
@@ -24,7 +24,7 @@ from usage_ledger.llm.batches import hash_strings, offsets_of, scramble, split_w
 from usage_ledger.llm.frames import shuffle_partitions
 from usage_ledger.session import materialize
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 10 << 20
 TOKENS_PER_SHARD = 1 << 20
 
 # What a text begins and ends with. No word holds a space, so neither can be mistaken for one.
