@@ -116,7 +116,7 @@ def near_duplicate_groups(
         spokes = members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
         links = materialize(_confirmed(spokes, sets, percent))
         roots = connected_components(links)
-        remaining = _prefix_candidates(_unsettled(members, roots, must_share).join(sets, "node"), percent)
+        remaining = prefix_candidates(_unsettled(members, roots, must_share).join(sets, "node"), percent)
         further = materialize(_confirmed(remaining, sets, percent))
         if not further.isEmpty():
             roots = connected_components(roots.toDF("a", "b").unionByName(further))
@@ -181,7 +181,8 @@ def _bucket_members(classes: DataFrame, must_share: int) -> DataFrame:
     members = materialize(places.join(lookup_side(shared), "bucket"))
     standing = members.groupBy("node").agg(F.count("*").alias("shared"), F.sum("count").alias("company"))
     members = members.join(lookup_side(standing.where(F.col("shared") >= must_share)), "node")
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"), F.count("*").alias("n"))
+    hub = F.max(F.struct("company", "node"))["node"]
+    hubs = members.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("n"))
     return materialize(members.join(lookup_side(hubs.where("n > 1")), "bucket").select("bucket", "node", "hub"))
 
 
@@ -217,7 +218,7 @@ def _unsettled(members: DataFrame, roots: DataFrame, must_share: int) -> DataFra
     return materialize(counted.where(F.col("count") >= must_share).drop("count"))
 
 
-def _prefix_candidates(nodes: DataFrame, percent: int) -> DataFrame:
+def prefix_candidates(nodes: DataFrame, percent: int) -> DataFrame:
     """Every pair of nodes in different components that can reach the threshold (Xiao et al., "PPJoin", 2008).
 
     Shingles are ordered by rarity, starting with those that only one component has. If a shingle is the
@@ -225,26 +226,32 @@ def _prefix_candidates(nodes: DataFrame, percent: int) -> DataFrame:
     here called the reach, and leaves passages that many documents hold out of the join.
     """
     postings = nodes.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    spread = postings.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("root") != F.max("root")).alias("mixed"))
-    from_end = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
-    reach = F.floor((100 + percent) * from_end.cast("long") / percent) - F.col("size")
+    spread = postings.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("node")).alias("held_by"),
+        (F.min("root") != F.max("root")).alias("mixed"),
+    )
+    # Shingles with the very same holders, such as those of one passage, stand together and are joined on once.
+    same_holders = spread.where("mixed").groupBy("holders", "held_by")
+    runs = same_holders.agg(F.min("shingle").alias("shingle"), F.count("*").alias("n"))
+    from_end = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
+    reach = F.floor((100 + percent) * from_end / percent) - F.col("size")
     prefixes = materialize(
-        postings.join(lookup_side(spread.where("mixed")), "shingle")
+        postings.join(lookup_side(runs.drop("held_by")), "shingle")
         .select("shingle", "root", "node", "size", reach.alias("reach"))
         .where(100 * F.col("reach") >= percent * F.col("size").cast("long"))
     )
 
-    # The smaller set of a pair must reach at least its own size. Components meet before their nodes do,
-    # so the pairs within a large group of copies are never formed.
+    # The smaller set of a pair must reach at least its own size. Components meet before their nodes do, each
+    # with its best size and reach, so the pairs within a large group of copies are never formed.
     smaller, larger = _side(prefixes.where("reach >= size"), "a"), _side(prefixes, "b")
     within_reach = (F.col("size_b") <= F.col("reach_a")) & (F.col("size_a") <= F.col("reach_b"))
     meetings = _best_case(smaller, "a").join(_best_case(larger, "b"), "shingle")
-    meetings = meetings.where(within_reach & (F.col("root_a") != F.col("root_b"))).select("shingle", "root_a", "root_b")
-    pairs = meetings.join(smaller, ["shingle", "root_a"]).join(larger, ["shingle", "root_b"])
-    in_order = F.struct(F.col("size_a").alias("size"), F.col("a").alias("node")) < F.struct(
-        F.col("size_b").alias("size"), F.col("b").alias("node")
-    )
-    return pairs.where(within_reach & in_order).select("a", "b").distinct()
+    pairs = meetings.where(within_reach & (F.col("root_a") != F.col("root_b")))
+    for side, members in (("a", smaller), ("b", larger)):
+        opened = pairs.drop(f"size_{side}", f"reach_{side}")
+        pairs = opened.join(members, ["shingle", f"root_{side}"]).where(within_reach)
+    return pairs.where("size_a < size_b OR (size_a = size_b AND a < b)").select("a", "b").distinct()
 
 
 def _side(prefixes: DataFrame, side: str) -> DataFrame:
