@@ -9,7 +9,7 @@ N-grams are known by 63-bit hashes.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,7 +25,8 @@ from usage_ledger.llm.frames import shuffle_partitions
 from usage_ledger.session import materialize
 
 BLOCK_BYTES = 10 << 20
-TOKENS_PER_SHARD = 1 << 20
+TOKENS_PER_SHARD = 1 << 19
+_TOKENS_AT_ONCE = 1 << 18
 
 # What a text begins and ends with. No word holds a space, so neither can be mistaken for one.
 _BEGIN, _END = " begin", " end"
@@ -66,27 +67,17 @@ def distinct_with_slots(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[is_new], slots
 
 
+@dataclass(frozen=True)
 class Block:
-    """The tokens of a block's texts, each text followed by its end, and the n-grams that end at each token."""
-
-    def __init__(self, row: dict, order: int):
-        self.lengths = unpack(row["lengths"]).astype(np.int64)
-        self.offsets = offsets_of(self.lengths)
-        self.is_training = unpack(row["is_training"]).astype(bool)
-        vocabulary, ids = np.frombuffer(row["vocabulary"], "<u8"), unpack(row["tokens"]).astype(np.int32)
-
-        # Per order: the distinct keys, sorted, and which of them each token has. Only words have even keys.
-        self.keys, self.slots = [], []
-        hashes = tokens = vocabulary[ids]
-        self._add_order(vocabulary & ~np.uint64(1), ids)
-        for padding in hash_strings(pa.array([_BEGIN * length for length in range(1, order)], pa.string())):
-            hashes = scramble(self.shifted(hashes, padding) * np.uint64(3) + tokens)
-            self._add_order(hashes | np.uint64(1))
-
-    def _add_order(self, keys: np.ndarray, ids: np.ndarray | None = None) -> None:
-        distinct, slots = distinct_with_slots(keys)
-        self.keys.append(distinct)
-        self.slots.append(slots if ids is None else slots[ids])
+    """Consecutive texts, each followed by its end. Per order, ``slots`` numbers the n-gram that ends at each token."""
+
+    lengths: np.ndarray
+    is_training: np.ndarray
+    slots: list[np.ndarray]
+
+    @property
+    def offsets(self) -> np.ndarray:
+        return offsets_of(self.lengths)
 
     def shifted(self, values: np.ndarray, at_start) -> np.ndarray:
         """For each token the value of the one before it, or ``at_start`` for the first of a text."""
@@ -94,6 +85,34 @@ class Block:
         before[self.offsets[:-1]] = at_start
         return before
 
+    def parts(self) -> Iterator[tuple[slice, "Block"]]:
+        """The block in runs of whole texts, to keep the memory of work on every token small."""
+        offsets = self.offsets
+        cuts = np.flatnonzero(np.diff(offsets[:-1] // _TOKENS_AT_ONCE)) + 1
+        for a, b in pairwise([0, *cuts, len(self.lengths)]):
+            slots = [of_order[offsets[a] : offsets[b]] for of_order in self.slots]
+            yield slice(a, b), Block(self.lengths[a:b], self.is_training[a:b], slots)
+
+
+def read_block(row: dict, order: int) -> tuple[Block, np.ndarray]:
+    """A stored block, and the sorted distinct keys of all orders that its slots refer to. Only words have even keys."""
+    block = Block(unpack(row["lengths"]).astype(np.int64), unpack(row["is_training"]).astype(bool), [])
+    vocabulary, ids = np.frombuffer(row["vocabulary"], "<u8"), unpack(row["tokens"]).astype(np.int32)
+    keys, slots = distinct_with_slots(vocabulary & ~np.uint64(1))
+    block.slots.append(slots[ids])
+    hashes = vocabulary[ids]
+    for padding in hash_strings(pa.array([_BEGIN * length for length in range(1, order)], pa.string())):
+        hashes = scramble(block.shifted(hashes, padding) * np.uint64(3) + vocabulary[ids])
+        longer, slots = distinct_with_slots(hashes | np.uint64(1))
+        block.slots.append(slots + np.int32(len(keys)))
+        keys = np.concatenate([keys, longer])
+    del hashes
+    ascending, places = np.argsort(keys, kind="stable"), np.empty(len(keys), np.int32)
+    places[ascending] = np.arange(len(keys), dtype=np.int32)
+    for slots in block.slots:
+        slots[:] = places[slots]
+    return block, keys[ascending]
+
 
 @dataclass(frozen=True)
 class CorpusCounts:
@@ -107,17 +126,16 @@ class CorpusCounts:
     distinct_tokens: int
 
     def per_block(self, compute: Callable[[pa.Array, Block, list[np.ndarray]], pa.Table], schema) -> DataFrame:
-        """Call ``compute`` with each block's carried rows, its tokens, and per order each token's training count."""
+        """Call ``compute`` with some texts' carried rows, their tokens, and per order each token's training count."""
         order = self.order
 
         def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            block = Block(stored.drop_columns("rows").to_pylist()[0], order)
-            in_order = answers.sort_by("shard")["totals"].to_pylist()
-            totals = np.empty(sum(map(len, block.keys)), np.int64)
-            totals[np.argsort(np.concatenate(block.keys), kind="stable")] = np.concatenate(list(map(unpack, in_order)))
-            starts = offsets_of([len(keys) for keys in block.keys])
-            counts = [totals[start:][slots] for start, slots in zip(starts, block.slots)]
-            return compute(stored["rows"].combine_chunks().flatten(), block, counts)
+            block = read_block(stored.drop_columns("rows").to_pylist()[0], order)[0]
+            totals = np.concatenate(list(map(unpack, answers.sort_by("shard")["totals"].to_pylist()))).view(np.int64)
+            rows = stored["rows"].combine_chunks().flatten()
+            return pa.concat_tables(
+                compute(rows[texts], part, [totals[slots] for slots in part.slots]) for texts, part in block.parts()
+            )
 
         # The groups are few but costly, so their number of tasks is fixed rather than left to their bytes.
         tasks = shuffle_partitions(self.blocks.sparkSession)
@@ -136,7 +154,9 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -
     schema += "n_tokens long, training_texts long, training_tokens long"
 
     def store(batches):
-        return map(_stored_block, text_chunks(batches, "text", block_bytes))
+        yield from map(_stored_block, text_chunks(batches, "text", block_bytes))
+        # Workers are reused, and the steps that follow need their memory for numpy rather than for Arrow.
+        pa.default_memory_pool().release_unused()
 
     blocks = materialize(texts.mapInArrow(store, schema).withColumn("block", F.monotonically_increasing_id()))
     sums = blocks.agg(*map(F.sum, ("n_tokens", "training_texts", "training_tokens"))).first()
@@ -178,14 +198,12 @@ def _stored_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 def _questions(row: dict, order: int, shards: int) -> pa.RecordBatch:
     """A block's n-grams with their training counts, in one row per shard. Sorted keys are sent as gaps."""
-    block = Block(row, order)
-    training = np.repeat(block.is_training, block.lengths)
-    counts = np.concatenate([np.bincount(s[training], minlength=len(k)) for k, s in zip(block.keys, block.slots)])
-    keys = np.concatenate(block.keys)
-    ascending = np.argsort(keys, kind="stable")
-    keys, counts = keys[ascending], counts[ascending]
+    block, keys = read_block(row, order)
+    training, counts = np.repeat(block.is_training, block.lengths), np.zeros(len(keys), np.int32)
+    for slots in block.slots:
+        np.add.at(counts, slots[training], np.int32(1))
     shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    parts = [slice(a, b) for a, b in pairwise([0, *np.flatnonzero(np.diff(shard)) + 1, len(keys)])]
+    parts = [slice(a, b) for a, b in pairwise([0, *np.flatnonzero(shard[1:] != shard[:-1]) + 1, len(keys)])]
     columns = {
         "shard": [int(shard[part.start]) for part in parts],
         "block": [row["block"]] * len(parts),
