@@ -73,3 +73,9 @@ def test_the_query_matches_encoding_everything_twice(spark, data_dir):
     texts = rows_of(read_table(spark, data_dir, "documents"), "doc_id", "text")
     expected = [(i, whole(text), whole(re.sub(queries.DEBRIS, "", text))) for i, text in texts]
     assert rows_of(queries.token_counts(spark, data_dir), "doc_id", "n_tokens", "n_tokens_edited") == expected
+
+
+def test_dense_edits_encode_their_region_once(spark):
+    text = prose(0, 2_000)
+    row = count_tokens(numbered(spark, [text]), VOCABULARY, replacement_edits(F.col("text"), " ", "  ")).first()
+    assert row.n_edits > 1_000 and row.recounted_chars == len(row.edited_text) == len(text) + row.n_edits

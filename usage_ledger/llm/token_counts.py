@@ -202,11 +202,21 @@ def count_tokens(
 
 def _count_row(text: str, edits: list[dict] | None, stored: bytes | None, count: Callable[[str], int]) -> tuple:
     tree = TokenTree.restore(text, stored) if stored else TokenTree.of(text, count)
-    before, position, recounted = tree.total, 0, 0
-    steps = [step for step in edits or () if step]
-    for step in steps:
-        start = min(position + max(step["keep"] or 0, 0), tree.chars[1])
-        end, insert = min(start + max(step["delete"] or 0, 0), tree.chars[1]), step["insert"] or ""
-        recounted += tree.replace(start, end, insert, count)
-        position = start + len(insert)
+    before, steps = tree.total, [step for step in edits or () if step]
+    # From the last region to the first, so that no edit moves the ones still to come.
+    regions = reversed(_edited_regions(text, steps))
+    recounted = sum(tree.replace(start, end, "".join(parts), count) for start, end, parts in regions)
     return before, len(steps), tree.total, recounted, "".join(tree.leaves) if steps else None, tree.store()
+
+
+def _edited_regions(text: str, steps: list[dict]) -> list[list]:
+    """[start, end, parts of the new text] per region. Edits that are close share one, so a leaf is encoded once."""
+    regions, position = [], 0
+    for step in steps:
+        start = min(position + max(step["keep"] or 0, 0), len(text))
+        if not regions or start - position >= LEAF_CHARS:
+            regions.append([start, start, []])
+            position = start
+        regions[-1][2] += [text[position:start], step["insert"] or ""]
+        regions[-1][1] = position = min(start + max(step["delete"] or 0, 0), len(text))
+    return regions
