@@ -48,6 +48,13 @@ def from_epoch_millis(millis: ColumnOrName) -> Column:
     return F.when(on_calendar, F.timestamp_seconds(whole_quotient(millis, 1000)))
 
 
+def date_of_millis(millis: ColumnOrName) -> Column:
+    """The UTC day of epoch milliseconds. A time outside the years 1 to 9999 gets the first or last day of those."""
+    millis = as_column(millis)
+    first, last = epoch_millis(datetime.min), epoch_millis(datetime.max)
+    return utc_date(F.timestamp_millis(F.when(millis < first, first).when(millis > last, last).otherwise(millis)))
+
+
 def period_number(moment: ColumnOrName, seconds: int) -> Column:
     """How many whole periods of the given length lie between the epoch and a timestamp."""
     return F.floor(F.unix_seconds(moment) / seconds)

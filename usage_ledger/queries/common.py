@@ -21,6 +21,8 @@ CURRENT_MONTH = date(2025, 3, 1)
 LAST_WEEK = date(2025, 3, 25)
 LAST_DAY = date(2025, 3, 31)
 PERIOD_CLOSE = datetime(2025, 3, 31, 23, tzinfo=UTC)
+MID_MONTH = date(2025, 3, 15)
+NEXT_MONTH = date(2025, 4, 1)
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:

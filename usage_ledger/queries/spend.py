@@ -1,10 +1,11 @@
 """Queries on spend: statements, trends, users, budgets and prices."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from usage_ledger.analytics import billing, budgets, spend, users
+from usage_ledger.plans import books
 from usage_ledger.queries.common import (
     CURRENT_MONTH,
     PREVIOUS_MONTH,
@@ -13,6 +14,7 @@ from usage_ledger.queries.common import (
     staged_events,
     stored_events,
     team_budgets,
+    topic_messages,
 )
 from usage_ledger.sources.inputs import read_input
 from usage_ledger.sources.warehouse import Warehouse
@@ -24,6 +26,26 @@ def monthly_chargeback(spark: SparkSession, data_dir: str, target: str | None =
     return Warehouse(output_folder(spark, target, "chargeback")).table("monthly_chargeback").replace(statement)
 
 
+def month_close(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    grace: timedelta = books.GRACE,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Add each closed month's statement to the ledger, with late events as adjustments, and return the ledger."""
+    ledger = books.ledger_of(Warehouse(output_folder(spark, target, "books")))
+    books.close_months(topic_messages(spark, data_dir), ledger, as_of, grace)
+    return ledger.read(spark)
+
+
+def allocate_provider_bills(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Store what each team pays of each provider's monthly bill, with the charges that no team owns shared out."""
+    table = Warehouse(output_folder(spark, target, "allocation")).table("bill_allocation")
+    charges = read_input(spark, data_dir, "provider_charges")
+    return books.publish_allocation(staged_events(spark, data_dir), charges, table)
+
+
 def rolling_team_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's daily spend without gaps, with trailing-week, prior-week and month-to-date totals."""
     return spend.rolling_team_spend(staged_events(spark, data_dir))

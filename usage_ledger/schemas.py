@@ -69,6 +69,17 @@ MINUTE_WINDOW = _struct(
     anomaly_flag=StringType(),
 )
 
+LEDGER_LINE = _struct(
+    booked_month=DateType(),
+    usage_month=DateType(),
+    team=StringType(),
+    is_adjustment=BooleanType(),
+    calls=LongType(),
+    input_tokens=LongType(),
+    output_tokens=LongType(),
+    cost_usd=DoubleType(),
+)
+
 API_CALL = _struct(
     call_id=LongType(),
     headers=ArrayType(_struct(name=StringType(), value=StringType())),

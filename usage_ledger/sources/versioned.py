@@ -3,14 +3,14 @@
 import json
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
-from usage_ledger.functions.times import utc_date
+from usage_ledger.functions.times import date_of_millis, utc_date
 from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import DAY_PARTITION
 
@@ -20,12 +20,21 @@ _NO_DAY = "none"
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its columns, the folder that holds each day, and the last batch merged in."""
+    """One state of a table: its columns, the folder that holds each day, and what was last merged in.
+
+    That is a stream's ``batch_id``, or the folders of another table that this one has ``absorbed``.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
     batch_id: int | None = None
+    absorbed: list[str] = field(default_factory=list)
+
+    @property
+    def days(self) -> dict[date | None, str]:
+        """The folder of each day, in a table that is stored by day."""
+        return {None if key == _NO_DAY else date.fromisoformat(key): folder for key, folder in self.folders.items()}
 
 
 @dataclass(frozen=True)
@@ -36,6 +45,8 @@ class VersionedTable:
     makes it current. So readers never see half a refresh, a failed job leaves the last good
     version in place, and a job may read the table that it is replacing. One job writes a table at
     a time. Old files stay until whoever runs the storage expires them; ``superseded`` lists them.
+
+    ``day_of`` names a column of timestamps, dates or epoch milliseconds by whose UTC day the rows are stored.
     """
 
     path: str
@@ -72,14 +83,20 @@ class VersionedTable:
         self._commit(spark, Version(before.number + 1, rows.schema.jsonValue(), self._write(rows)))
         return self.read(spark)
 
-    def replace_days(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def replace_days(self, rows: DataFrame, batch_id: int | None = None, absorbed: Iterable[str] = ()) -> None:
         """Replace the days that occur in ``rows``. The files of all other days stay as they are."""
         if self.day_of is None:
             raise ValueError(f"the table at {self.path} is not stored by day")
         spark = rows.sparkSession
         before = self.current(spark)
         folders = {**before.folders, **self._write(rows)}
-        self._commit(spark, Version(before.number + 1, rows.schema.jsonValue(), folders, batch_id))
+        self._commit(spark, Version(before.number + 1, rows.schema.jsonValue(), folders, batch_id, list(absorbed)))
+
+    def drop_days(self, spark: SparkSession, days: Iterable[date | None]) -> None:
+        """Take whole days out of the table, without reading or writing any row."""
+        before, dropped = self.current(spark), {_day_key(day) for day in days}
+        folders = {key: folder for key, folder in before.folders.items() if key not in dropped}
+        self._commit(spark, replace(before, number=before.number + 1, folders=folders))
 
     def withdraw(self, spark: SparkSession) -> None:
         """Stop publishing the table until it is written again."""
@@ -88,16 +105,20 @@ class VersionedTable:
             self._commit(spark, Version(before.number + 1))
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The data folders of which the current version uses nothing. Ask while no job is writing."""
-        used = {folder.split("/")[1] for folder in self.current(spark).folders.values()}
-        return [f"{self.path}/data/{name}" for name in Folder(spark, self.path).names("data") if name not in used]
+        """The folders, of whole writes or single days, that the current version doesn't use. Ask while none writes."""
+        table, used = Folder(spark, self.path), set(self.current(spark).folders.values())
+        partly_used, unused = {folder.rpartition("/")[0] for folder in used}, []
+        for data in (f"data/{name}" for name in table.names("data")):
+            parts = [f"{data}/{day}" for day in table.names(data)] if data in partly_used else [data]
+            unused += [f"{self.path}/{part}" for part in parts if part not in used]
+        return unused
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         data = f"data/{uuid.uuid4().hex}"
         if self.day_of is None:
             rows.write.parquet(f"{self.path}/{data}")
             return {_WHOLE_TABLE: data}
-        day = F.coalesce(utc_date(self.day_of).cast("string"), F.lit(_NO_DAY))
+        day = F.coalesce(_day_of(rows, self.day_of).cast("string"), F.lit(_NO_DAY))
         # A quiet day gets one file, and adaptive execution splits a busy one over several tasks.
         tasks = rows.sparkSession.sparkContext.defaultParallelism
         by_day = rows.withColumn(DAY_PARTITION, day).hint("rebalance", tasks, F.col(DAY_PARTITION))
@@ -117,6 +138,13 @@ def _day_key(day: date | None) -> str:
     return _NO_DAY if day is None else day.isoformat()
 
 
+def _day_of(rows: DataFrame, moment: str) -> Column:
+    kind = rows.schema[moment].dataType
+    if isinstance(kind, DateType):
+        return F.col(moment)
+    return date_of_millis(moment) if isinstance(kind, LongType) else utc_date(moment)
+
+
 def days_in(rows: DataFrame, moment: str) -> list[date | None]:
-    """The UTC days on which a timestamp column falls: a list that the calendar bounds, not the traffic."""
-    return [row[0] for row in rows.select(utc_date(moment)).distinct().collect()]
+    """The UTC days on which a column's times fall: a list that the calendar bounds, not the traffic."""
+    return [row[0] for row in rows.select(_day_of(rows, moment)).distinct().collect()]
