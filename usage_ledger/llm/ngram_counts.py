@@ -5,12 +5,14 @@ machine. So texts are stored in blocks of a million or two tokens. Each block se
 n-grams and their counts, packed, to the shards that own them. A shard adds them up and answers
 each block with the totals, in the order asked. A frequent n-gram costs one entry per block.
 
-N-grams are known by 63-bit hashes.
+The orders are counted one after another, so the disks hold the messages of only one at a time.
+N-grams are known by 64-bit hashes.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -25,7 +27,7 @@ from usage_ledger.llm.frames import shuffle_partitions
 from usage_ledger.session import materialize
 
 BLOCK_BYTES = 10 << 20
-TOKENS_PER_SHARD = 1 << 19
+TOKENS_PER_SHARD = 1 << 20
 _TOKENS_AT_ONCE = 1 << 18
 
 # What a text begins and ends with. No word holds a space, so neither can be mistaken for one.
@@ -94,24 +96,20 @@ class Block:
             yield slice(a, b), Block(self.lengths[a:b], self.is_training[a:b], slots)
 
 
-def read_block(row: dict, order: int) -> tuple[Block, np.ndarray]:
-    """A stored block, and the sorted distinct keys of all orders that its slots refer to. Only words have even keys."""
+def read_block(row: dict, orders: Sequence[int]) -> tuple[Block, list[np.ndarray]]:
+    """A stored block with the slots of some orders, and for each of them the sorted hashes that its slots refer to."""
     block = Block(unpack(row["lengths"]).astype(np.int64), unpack(row["is_training"]).astype(bool), [])
     vocabulary, ids = np.frombuffer(row["vocabulary"], "<u8"), unpack(row["tokens"]).astype(np.int32)
-    keys, slots = distinct_with_slots(vocabulary & ~np.uint64(1))
-    block.slots.append(slots[ids])
-    hashes = vocabulary[ids]
-    for padding in hash_strings(pa.array([_BEGIN * length for length in range(1, order)], pa.string())):
-        hashes = scramble(block.shifted(hashes, padding) * np.uint64(3) + vocabulary[ids])
-        longer, slots = distinct_with_slots(hashes | np.uint64(1))
-        block.slots.append(slots + np.int32(len(keys)))
-        keys = np.concatenate([keys, longer])
-    del hashes
-    ascending, places = np.argsort(keys, kind="stable"), np.empty(len(keys), np.int32)
-    places[ascending] = np.arange(len(keys), dtype=np.int32)
-    for slots in block.slots:
-        slots[:] = places[slots]
-    return block, keys[ascending]
+    hashes, keys = vocabulary[ids], []
+    for order in range(1, max(orders) + 1):
+        if order > 1:
+            (padding,) = hash_strings(pa.array([_BEGIN * (order - 1)]))
+            hashes = scramble(block.shifted(hashes, padding) * np.uint64(3) + vocabulary[ids])
+        if order in orders:
+            distinct, slots = distinct_with_slots(hashes if order > 1 else vocabulary)
+            keys.append(distinct)
+            block.slots.append(slots if order > 1 else slots[ids])
+    return block, keys
 
 
 @dataclass(frozen=True)
@@ -127,14 +125,14 @@ class CorpusCounts:
 
     def per_block(self, compute: Callable[[pa.Array, Block, list[np.ndarray]], pa.Table], schema) -> DataFrame:
         """Call ``compute`` with some texts' carried rows, their tokens, and per order each token's training count."""
-        order = self.order
+        orders = range(1, self.order + 1)
 
         def run(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            block = read_block(stored.drop_columns("rows").to_pylist()[0], order)[0]
-            totals = np.concatenate(list(map(unpack, answers.sort_by("shard")["totals"].to_pylist()))).view(np.int64)
+            block = read_block(stored.drop_columns("rows").to_pylist()[0], orders)[0]
+            totals = [_totals(answers.filter(pc.equal(answers["order"], order))) for order in orders]
             rows = stored["rows"].combine_chunks().flatten()
             return pa.concat_tables(
-                compute(rows[texts], part, [totals[slots] for slots in part.slots]) for texts, part in block.parts()
+                compute(rows[texts], part, list(map(np.take, totals, part.slots))) for texts, part in block.parts()
             )
 
         # The groups are few but costly, so their number of tasks is fixed rather than left to their bytes.
@@ -161,8 +159,15 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -
     blocks = materialize(texts.mapInArrow(store, schema).withColumn("block", F.monotonically_increasing_id()))
     sums = blocks.agg(*map(F.sum, ("n_tokens", "training_texts", "training_tokens"))).first()
     all_tokens, training_texts, training_tokens = (value or 0 for value in sums)
-    tasks = shuffle_partitions(texts.sparkSession)
-    shards = max(math.ceil(all_tokens / TOKENS_PER_SHARD), tasks)
+    shards = max(math.ceil(all_tokens / TOKENS_PER_SHARD), shuffle_partitions(texts.sparkSession))
+    answers = [_count_order(blocks, each, shards) for each in range(1, order + 1)]
+    distinct_tokens = answers[0].agg(F.sum("n_distinct")).first()[0] or 0
+    all_answers = reduce(DataFrame.unionByName, answers)
+    return CorpusCounts(blocks, all_answers, order, training_texts, training_tokens, distinct_tokens)
+
+
+def _count_order(blocks: DataFrame, order: int, shards: int) -> DataFrame:
+    """Each shard's answer to each block about the n-grams of one order, stored so that the questions can be freed."""
 
     def ask(batches):
         for batch in batches:
@@ -170,10 +175,9 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -
                 yield _questions(batch.slice(i, 1).to_pylist()[0], order, shards)
 
     questions = blocks.drop("rows").mapInArrow(ask, "shard long, block long, gaps binary, counts binary")
-    by_shard = questions.repartition(tasks, "shard").groupBy("shard")
-    answers = materialize(by_shard.applyInArrow(_answers, "shard long, block long, totals binary, new_words long"))
-    distinct_tokens = answers.agg(F.sum("new_words")).first()[0] or 0
-    return CorpusCounts(blocks, answers, order, training_texts, training_tokens, distinct_tokens)
+    by_shard = questions.repartition(shuffle_partitions(blocks.sparkSession), "shard").groupBy("shard")
+    answers = by_shard.applyInArrow(_answers, "shard long, block long, totals binary, n_distinct long")
+    return materialize(answers).withColumn("order", F.lit(order))
 
 
 def _stored_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -197,11 +201,9 @@ def _stored_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _questions(row: dict, order: int, shards: int) -> pa.RecordBatch:
-    """A block's n-grams with their training counts, in one row per shard. Sorted keys are sent as gaps."""
-    block, keys = read_block(row, order)
-    training, counts = np.repeat(block.is_training, block.lengths), np.zeros(len(keys), np.int32)
-    for slots in block.slots:
-        np.add.at(counts, slots[training], np.int32(1))
+    """A block's n-grams of one order with their training counts, in one row per shard. Sorted keys are sent as gaps."""
+    block, (keys,) = read_block(row, [order])
+    counts = np.bincount(block.slots[0][np.repeat(block.is_training, block.lengths)], minlength=len(keys))
     shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
     parts = [slice(a, b) for a, b in pairwise([0, *np.flatnonzero(shard[1:] != shard[:-1]) + 1, len(keys)])]
     columns = {
@@ -215,10 +217,15 @@ def _questions(row: dict, order: int, shards: int) -> pa.RecordBatch:
 
 def _answers(questions: pa.Table) -> pa.Table:
     asked = [np.cumsum(unpack(gaps)) for gaps in questions["gaps"].to_pylist()]
-    keys, slots = distinct_with_slots(np.concatenate(asked))
+    slots = distinct_with_slots(np.concatenate(asked))[1]
     totals = np.bincount(slots, np.concatenate(list(map(unpack, questions["counts"].to_pylist())))).astype(np.int64)
-    new_words = np.zeros(len(asked), np.int64)
-    new_words[0] = np.count_nonzero(totals[keys & np.uint64(1) == 0])
+    n_distinct = np.zeros(len(asked), np.int64)
+    n_distinct[0] = np.count_nonzero(totals)
     answers = [pack(totals[slots[a:b]]) for a, b in pairwise(offsets_of(list(map(len, asked))))]
-    columns = [questions["shard"], questions["block"], pa.array(answers), pa.array(new_words)]
-    return pa.table(columns, ["shard", "block", "totals", "new_words"])
+    columns = [questions["shard"], questions["block"], pa.array(answers), pa.array(n_distinct)]
+    return pa.table(columns, ["shard", "block", "totals", "n_distinct"])
+
+
+def _totals(answers: pa.Table) -> np.ndarray:
+    """A block's answers about one order, as the corpus's count for each of its slots."""
+    return np.concatenate(list(map(unpack, answers.sort_by("shard")["totals"].to_pylist()))).view(np.int64)
