@@ -76,3 +76,8 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager:
     """Within this block, Spark frees an action's shuffle files when it ends rather than at some later time."""
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     return default_settings(spark, {key: "true"})
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, rows reach Python a megabyte at a time. Both sides keep their buffers outside the heap."""
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from usage_ledger.llm.batches import hash_strings, list_array, map_texts, offsets_of, scramble, split_words
 from usage_ledger.llm.components import connected_components
-from usage_ledger.llm.frames import named, shuffles_released, spare_name
+from usage_ledger.llm.frames import named, shuffles_released, small_batches, spare_name
 from usage_ledger.operators.joins import lookup_side
 from usage_ledger.session import materialize
 
@@ -106,7 +106,7 @@ def near_duplicate_groups(
     id is never a component's smallest unless it has no other. Other columns are ignored.
     """
     texts = docs.select(_row_key(doc_id, text).alias("row_key"), named(text).alias("text"))
-    with shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession), small_batches(docs.sparkSession):
         sketches = materialize(_sketch(texts, width, bands, band_size))
         classes = _equal_sets(sketches)
         must_share = bands_to_share(percent / 100, bands, band_size)
