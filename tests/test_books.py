@@ -143,6 +143,15 @@ def test_late_events_are_adjustments_and_an_issued_statement_never_changes(spark
     assert issued and issued.items() <= files_in(ledger.path).items()
 
 
+def test_events_that_a_premature_close_missed_are_reported(spark, warehouse, caplog):
+    topic, ledger = late_topic(spark), books.ledger_of(warehouse)
+    for _ in range(2):
+        books.close_months(topic.where(F.col("appended_at") < utc(DAY)), ledger, None)
+    assert "aren't booked" not in caplog.text
+    books.close_months(topic, ledger, None)
+    assert "1 events aren't booked" in caplog.text
+
+
 def test_a_longer_grace_period_books_more_in_the_month_of_use(spark):
     lines = books.ledger_lines(late_topic(spark), grace=timedelta(days=2))
     assert tuples(lines, "booked_month", "usage_month", "calls") == [
