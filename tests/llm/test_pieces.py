@@ -65,6 +65,13 @@ def test_a_unigram_model_gives_the_ids_of_the_library_even_where_pieces_span_spa
     assert PieceModel.from_file(file).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_a_text_gets_the_same_ids_alone_as_among_many_slices_of_lattices():
+    texts = [None, "", *(prose(seed, 2_000) for seed in range(20)), "the" * 60_000, "last"]
+    assert MODEL.encode(pa.array(texts)).to_pylist() == [
+        MODEL.encode(pa.array([text], pa.string()))[0].as_py() for text in texts
+    ]
+
+
 def test_control_unknown_null_and_broken_ids_decode_to_something():
     word = LIBRARY.piece_to_id("▁word")
     lists = pa.array([[1, word, 2], [None, -1, 99_999, word], [3 + 0xC3], [], None], pa.list_(pa.int32()))

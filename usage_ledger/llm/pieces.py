@@ -1,7 +1,7 @@
 """SentencePiece encoding by unigram Viterbi over a double-array trie, and decoding.
 
 A text is cut wherever no piece could span the cut, so the best segmentation of the whole is that of
-its parts. The distinct parts of a chunk of texts are solved together, one lattice column at a time.
+its parts. The distinct parts of a chunk of texts are solved many at once, one lattice column at a time.
 """
 
 from collections.abc import Sequence
@@ -14,14 +14,23 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.functions import arrow_udf
 
-from usage_ledger.llm.batches import binary_array, list_array, map_texts, offsets_of, run_sums, string_bytes
+from usage_ledger.llm.batches import (
+    binary_array,
+    list_array,
+    map_texts,
+    offsets_of,
+    run_sums,
+    string_bytes,
+    text_chunks,
+)
 from usage_ledger.llm.double_array import DoubleArrayTrie
 from usage_ledger.llm.frames import named, with_results
 
 SPACE_MARKER = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
-_CHUNK_BYTES = 2 << 20
+# Lattices take about a hundred times the memory of their text; this much of it keeps them in the processor's cache.
+_LATTICE_BYTES = 160 << 10
 _ROWS_TO_DECODE = 256
 
 
@@ -85,7 +94,9 @@ class PieceModel:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = binary_array(data, cuts).dictionary_encode()
-        ids = self._viterbi(*string_bytes(parts.dictionary)).take(parts.indices)
+        slices = text_chunks([pa.record_batch({"part": parts.dictionary})], "part", _LATTICE_BYTES)
+        solved = [self._viterbi(*string_bytes(some["part"])) for some in slices]
+        ids = pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *solved]).take(parts.indices)
         text_offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return list_array(ids.flatten().to_numpy(), text_offsets, texts.is_null())
 
@@ -142,7 +153,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
         return ids, np.diff(offsets).astype(np.int64), byte_pieces, round_trip
 
     results = "piece_ids array<int>, n_pieces long, n_byte_pieces long, round_trip boolean"
-    return map_texts(docs, text, results, lambda: encode, max_bytes=_CHUNK_BYTES)
+    return map_texts(docs, text, results, lambda: encode)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel, ids: str = "piece_ids", text: str = "text") -> DataFrame:
