@@ -45,6 +45,18 @@ def test_many_blocks_with_uneven_lengths_and_a_very_common_vector(spark, spread)
     assert rows_of(found, *RESULT) == every_product(rows, 5)
 
 
+def test_an_id_that_most_rows_share_overfills_no_block(spark, monkeypatch):
+    def search_small_block(query_ids, query_vectors, ids, *rest):
+        assert len(ids) < 200
+        return search_block(query_ids, query_vectors, ids, *rest)
+
+    monkeypatch.setattr(inner_products, "search_block", search_small_block)
+    rows = [(i if i < 300 else 1, [i % 17 - 8, i % 23 - 11]) for i in range(900)]
+    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, block_numbers=200)
+    assert rows_of(found, *RESULT) == every_product(rows, 5)
+
+
 def test_the_bounds_spare_most_exact_products(monkeypatch):
     chance, scored, exact = np.random.default_rng(0), [], inner_products._exact_scores
     scales = 0.85 ** np.arange(32) * chance.uniform(50, 400, (5_000, 1))

@@ -50,15 +50,16 @@ def top_inner_products(
     leading coordinates that hold ``energy`` of their squared length; it affects only the speed.
 
     Rows with a null id, vector or component take no part, and short vectors are padded with zeros.
-    Repeated vector rows each count. Of queries with one id, the smallest vector is asked.
+    Repeated vector rows each count, and are spread over the blocks however many share an id. Of queries
+    with one id, the smallest vector is asked.
     """
-    items = materialize(_usable(vectors, vec_id, vector))
+    items = materialize(_usable(vectors, vec_id, vector).withColumn("row", F.monotonically_increasing_id()))
     asked = materialize(_usable(queries, vec_id, vector).groupBy("id").agg(F.min("vector").alias("vector")))
     (n_items, item_size), (n_asked, asked_size) = (
         rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (items, asked)
     )
     size = max(item_size or 1, asked_size or 1)
-    sample = bounded_sample(items, F.col("id"), sample_rows).toArrow()
+    sample = bounded_sample(items, F.col("row"), sample_rows).toArrow()
     rotation = leading_directions(_matrix(sample["vector"], size), energy)
 
     block_rows = max(block_numbers // size, 1)
@@ -69,8 +70,8 @@ def top_inner_products(
         sides = [(rows["id"].to_numpy(), _matrix(rows["vector"], size)) for rows in (query_rows, item_rows)]
         return pa.table(search_block(*sides[0], *sides[1], rotation, k), ["query_id", "vec_id", "score"])
 
-    left = _dealt(asked, "query_block", query_blocks, "item_block", item_blocks)
-    right = _dealt(items, "item_block", item_blocks, "query_block", query_blocks)
+    left = _dealt(asked, "id", "query_block", query_blocks, "item_block", item_blocks)
+    right = _dealt(items, "row", "item_block", item_blocks, "query_block", query_blocks)
     found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
     best = top_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
@@ -81,12 +82,12 @@ def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return pairs.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
 
 
-def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int):
-    """Put each row in one block of its own side, and send it to every block of the other side."""
+def _dealt(rows: DataFrame, key: str, own: str, own_blocks: int, other: str, other_blocks: int):
+    """Put each row in one block of its own side by its unique ``key``, and send it to every block of the other."""
     return rows.select(
         F.col("id").alias("id"),
         F.col("vector").alias("vector"),
-        F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int").alias(own),
+        F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
     ).groupBy("query_block", "item_block")
 
