@@ -1,7 +1,9 @@
 """Small corpora for the tests. Every text, name, number and key in them is made up."""
 
+import math
 import random
 import re
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ SYLLABLES = ["th", "er", "in", "an", "on", "re", "ha", "ed", "es", "ou", "ble",
 CLASHING = [
     *("size", "kept", "Score", "rule", "host", "spans", "counts", "row", "row_key", "row_hash", "copies", "shape"),
     *("found", "node", "n_tokens", "piece_ids", "held_out", "target", "id", "c0", "a.b", "x`y"),
+    *("key", "pool", "vector", "tier", "code", "error", "whitened", "slot", "offset", "position", "page", "template"),
 ]
 
 
@@ -52,6 +55,20 @@ def numbered(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     return documents(spark, [(i, text, "en", "web", len(text or "")) for i, text in enumerate(texts)])
 
 
+def embeddings(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    return spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(3)
+
+
+def unusable_vectors() -> list[tuple]:
+    return [(-1, None, 1), (-2, [None, 1.0], 1), (-3, [math.nan], None), (-4, [0.5] * 99 + [-math.inf], 1), (None,) * 3]
+
+
+def stored_as(df: DataFrame, folder: Path, table: str) -> str:
+    """Write a table of a data folder, and return the folder."""
+    df.write.parquet(f"{folder}/{table}.parquet")
+    return str(folder)
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 

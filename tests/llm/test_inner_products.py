@@ -2,12 +2,14 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import SparkRuntimeException
 
+from tests.comparing import assert_same_rows, duck
 from tests.llm.corpus import rows_of, with_clashing_columns
 from usage_ledger.llm import inner_products, queries
 from usage_ledger.llm.frames import read_table
-from usage_ledger.llm.inner_products import leading_directions, quantised, search_block, top_inner_products
+from usage_ledger.llm.inner_products import leading_directions, search_block, top_inner_products
+from usage_ledger.llm.vectors import Grid
 
 RESULT = "query_id", "rank", "vec_id", "score"
 
@@ -23,24 +25,46 @@ def every_product(rows: list[tuple], every: int, k: int = 5) -> list[tuple]:
 
 def test_odd_vectors_ties_and_an_empty_table(spark):
     usable = [(0, [1.0, -0.001]), (1, [0.5, 0.5]), (1, [0.5, 0.5]), (-2, [0.0, 0.0]), (3, [1.0]), (4, [])]
-    unusable = [
-        (6, None), (8, [None, 1.0]), (10, [math.nan, 1.0]), (12, [math.inf, 1.0]), (14, [1e30, 1.0]), (None, [1.0])
-    ]
-    embeddings = spark.createDataFrame(usable + unusable, "vec_id long, embedding array<float>")
-    vectors = with_clashing_columns(embeddings.withColumn("vector", quantised(F.col("embedding"), 256)))
-    found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, k=7)
+    usable += [(15, [1e7, 0.0]), (16, [0.0, 1e7])]
+    unusable = [(6, None), (8, [None, 1.0]), (10, [math.nan, 1.0]), (12, [math.inf, 1.0]), (None, [1.0])]
+    vectors = with_clashing_columns(spark.createDataFrame(usable + unusable, "vec_id long, embedding array<float>"))
+    found = top_inner_products(vectors.where("vec_id % 2 = 0"), vectors, k=7, grid=Grid(256))
     assert rows_of(found, *RESULT) == every_product([(i, [math.floor(256 * x) for x in v]) for i, v in usable], 2, 7)
     assert top_inner_products(vectors, vectors.limit(0)).count() == 0
     assert top_inner_products(vectors.limit(0), vectors).count() == 0
 
 
+def test_huge_vectors_are_scored_exactly_and_only_a_returned_overflow_is_an_error(spark):
+    huge = 2.0**100
+    rows = [(0, [1, 1, 1]), (1, [huge, -huge, 7]), (2, [2**63, -1, 0]), (3, [-(2**63), 0, 0]), (4, [-huge, 0, 0])]
+    vectors = spark.createDataFrame([(i, [*map(float, v)]) for i, v in rows], "vec_id long, embedding array<float>")
+    found = top_inner_products(vectors.where("vec_id = 0"), vectors, k=3)
+    assert rows_of(found, *RESULT) == [(0, 1, 2, 2**63 - 1), (0, 2, 1, 7), (0, 3, 3, -(2**63))]
+    with pytest.raises(SparkRuntimeException, match="vectors 0 and 4"):
+        top_inner_products(vectors.where("vec_id = 0"), vectors, k=4).collect()
+
+
+def test_no_query_is_sent_to_a_block_of_vectors_that_are_too_short(spark, monkeypatch):
+    def search_long_block(query_ids, query_vectors, ids, vectors, *rest):
+        assert not len(query_ids) or np.abs(vectors).max() > 50
+        return search_block(query_ids, query_vectors, ids, vectors, *rest)
+
+    monkeypatch.setattr(inner_products, "search_block", search_long_block)
+    matrix = np.random.default_rng(0).integers(-50, 50, (1_000, 3))
+    matrix[::5] *= 100
+    rows = list(enumerate(matrix.tolist()))
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
+    found = top_inner_products(vectors.where("vec_id % 7 = 0"), vectors, block_numbers=300)
+    assert rows_of(found, *RESULT) == every_product(rows, 7)
+
+
 @pytest.mark.parametrize("spread", [2, 1_000_000])
 def test_many_blocks_with_uneven_lengths_and_a_very_common_vector(spark, spread):
     chance = np.random.default_rng(0)
     matrix = chance.integers(-spread, spread, (900, 6)) * chance.integers(1, 20, (900, 1))
     matrix[::3] = matrix[0]
     rows = list(enumerate(matrix.tolist()))
-    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
     found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, block_numbers=600)
     assert rows_of(found, *RESULT) == every_product(rows, 5)
 
@@ -52,7 +76,7 @@ def test_an_id_that_most_rows_share_overfills_no_block(spark, monkeypatch):
 
     monkeypatch.setattr(inner_products, "search_block", search_small_block)
     rows = [(i if i < 300 else 1, [i % 17 - 8, i % 23 - 11]) for i in range(900)]
-    vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<long>")
     found = top_inner_products(vectors.where("vec_id % 5 = 0"), vectors, block_numbers=200)
     assert rows_of(found, *RESULT) == every_product(rows, 5)
 
@@ -71,4 +95,6 @@ def test_the_bounds_spare_most_exact_products(monkeypatch):
 def test_the_query_matches_every_product(spark, data_dir):
     embeddings = rows_of(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     rows = [(i, [math.floor(256 * x) for x in vector]) for i, vector in embeddings]
-    assert rows_of(queries.nearest_vectors(spark, data_dir), *RESULT) == every_product(rows, 50)
+    found = queries.nearest_vectors(spark, data_dir)
+    assert rows_of(found, *RESULT) == every_product(rows, 50)
+    assert_same_rows(found, duck(data_dir, queries.specification("nearest_vectors")))

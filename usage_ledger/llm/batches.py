@@ -1,6 +1,7 @@
 """Running numpy code over texts in Spark tasks, a few megabytes at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -48,20 +49,33 @@ def map_texts(
     ``start_task`` runs once per task. It returns a function that takes a chunk's texts and further
     ``inputs`` as Arrow arrays, and gives one sequence per result.
     """
+    cut = partial(text_chunks, max_bytes=max_bytes)
+    return map_chunks(docs, text, [valid_text(named(text)), *inputs], results, start_task, cut)
+
+
+def map_chunks(
+    rows: DataFrame,
+    replaced: str,
+    inputs: Sequence[Column],
+    results: str,
+    start_task: Callable[[], Callable[..., Sequence]],
+    cut: Callable[[Iterable[pa.RecordBatch], int], Iterator[pa.RecordBatch]],
+) -> DataFrame:
+    """Replace a column by ``results`` computed from ``inputs``. ``cut`` makes the chunks, going by the first input."""
     added = StructType.fromDDL(results)
-    carried = columns_except(docs, text, *added.names)
-    schema = StructType([*(docs.schema[name] for name in carried), *added.fields])
+    carried = columns_except(rows, replaced, *added.names)
+    schema = StructType([*(rows.schema[name] for name in carried), *added.fields])
     types, names, first = to_arrow_schema(added).types, schema.names, len(carried)
 
     def run(batches):
         step = start_task()
-        for chunk in text_chunks(batches, first, max_bytes):
+        for chunk in cut(batches, first):
             values = zip(step(*chunk.columns[first:]), types, strict=True)
             arrays = [v.cast(kind) if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in values]
             yield pa.RecordBatch.from_arrays([*chunk.columns[:first], *arrays], names)
 
-    columns = [*map(named, carried), valid_text(named(text)), *inputs]
-    return docs.select(*(column.alias(f"c{i}") for i, column in enumerate(columns))).mapInArrow(run, schema)
+    columns = [*map(named, carried), *inputs]
+    return rows.select(*(column.alias(f"c{i}") for i, column in enumerate(columns))).mapInArrow(run, schema)
 
 
 class Words(NamedTuple):

@@ -53,6 +53,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def quotient(value: Column, divisor: Column | int) -> Column:
+    """Division of whole numbers, exact where a double wouldn't be."""
+    return F.call_function("div", value, F.lit(divisor))
+
+
 def fold_of(doc_id: Column, folds: int = 5) -> Column:
     """A document's fold for evaluation, the same in any engine: the CRC-32 of its id as text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds

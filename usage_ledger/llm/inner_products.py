@@ -1,107 +1,143 @@
 """Exact top-k inner-product search with norm sorting and SVD-rotated bounds (Li et al., "FEXIPRO", 2017).
 
-Blocks of queries meet blocks of vectors, one pair of blocks per group. A block's vectors are visited by
-descending length, and a query stops once no shorter vector can reach its k-th best score. After the
-rotation most of a vector's length lies in its leading coordinates. The product over those, plus the
-Cauchy-Schwarz bound on the rest, rules out most of the remaining pairs; the others are scored exactly.
+Vectors are dealt into blocks by descending length. The longest block gives each query a score to beat,
+and the query is then sent only to the blocks whose vectors are long enough to beat it. Within a block
+too, vectors are visited by descending length until no shorter one can reach the k-th best score.
+
+After the rotation most of a vector's length lies in its leading coordinates. The product over those, plus
+the Cauchy-Schwarz bound on the rest, rules out most of the remaining pairs; the others are scored exactly.
 """
 
 import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.llm.frames import bounded_sample, named, shuffle_partitions
+from usage_ledger.llm.frames import bounded_sample, named, quotient, shuffle_partitions
+from usage_ledger.llm.vectors import LONG_MAX, Grid, count_and_width, whole_type, with_finite_vector
 from usage_ledger.operators.ordered import top_per_group
 from usage_ledger.session import materialize
 
-_MAX_SQUARED_LENGTH = 2.0**62
-_LOWEST = np.iinfo(np.int64).min
 _QUERIES_AT_ONCE = 512
 _VECTORS_AT_ONCE = 2048
 _NUMBERS_AT_ONCE = 1 << 20
+_TIERS_PER_DOUBLING = 16
 # Bounds are floating-point numbers, so they are widened by this share of the product of the lengths.
 _SLACK = 1e-9
 
 
-def quantised(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` of each component. Null if one is null or not finite, or if a score could overflow."""
-    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x.cast("double") * scale, 2))
-    return F.when(squares < _MAX_SQUARED_LENGTH, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
-
-
 def top_inner_products(
     queries: DataFrame,
     vectors: DataFrame,
     k: int = 5,
+    grid: Grid = Grid(),
     block_numbers: int = 1 << 21,
     sample_rows: int = 4096,
     energy: float = 0.9,
     vec_id: str = "vec_id",
-    vector: str = "vector",
+    vector: str = "embedding",
 ) -> DataFrame:
-    """Each query's ``k`` highest inner products of integer vectors: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` highest inner products on the ``grid``: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Ties go to the smaller id, and a query never meets a vector with its own id. A block holds about
     ``block_numbers`` components. The rotation is fitted on at most ``sample_rows`` vectors and keeps the
     leading coordinates that hold ``energy`` of their squared length; it affects only the speed.
 
-    Rows with a null id, vector or component take no part, and short vectors are padded with zeros.
-    Repeated vector rows each count, and are spread over the blocks however many share an id. Of queries
-    with one id, the smallest vector is asked.
+    Vectors of any length take part and are scored exactly. It is an error only if a score that is to be
+    returned doesn't fit a long. Rows with a null id, a null vector or a null or non-finite component take no
+    part, and short vectors go on with zeros. Repeated vector rows each count, and are spread over the blocks
+    however many share an id. Of queries with one id, the smallest vector is asked. An empty side gives no rows.
     """
-    items = materialize(_usable(vectors, vec_id, vector).withColumn("row", F.monotonically_increasing_id()))
-    asked = materialize(_usable(queries, vec_id, vector).groupBy("id").agg(F.min("vector").alias("vector")))
-    (n_items, item_size), (n_asked, asked_size) = (
-        rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (items, asked)
-    )
-    size = max(item_size or 1, asked_size or 1)
+    items, asked = (_usable(rows, vec_id, vector) for rows in (vectors, queries))
+    length = _length_bound(F.col("vector"), grid)
+    items = materialize(items.withColumns({"row": F.monotonically_increasing_id(), "tier": _tier(length)}))
+    asked = materialize(asked.groupBy("id").agg(F.min("vector").alias("vector")))
+    (n_items, item_width), (n_asked, asked_width) = (count_and_width(rows, "vector") for rows in (items, asked))
+    width = max(item_width, asked_width, 1)
     sample = bounded_sample(items, F.col("row"), sample_rows).toArrow()
-    rotation = leading_directions(_matrix(sample["vector"], size), energy)
+    rotation = leading_directions(grid.matrix(sample["vector"], width), energy)
 
-    block_rows = max(block_numbers // size, 1)
+    block_rows = max(block_numbers // width, 1)
     query_blocks = max(math.ceil(n_asked / block_rows), 1)
-    item_blocks = max(math.ceil(n_items / block_rows), math.ceil(shuffle_partitions(items.sparkSession) / query_blocks))
+    block_rows = min(block_rows, n_items * query_blocks // shuffle_partitions(items.sparkSession) + 1)
+    tiers = _TierCounts(items)
+    items = items.select("id", "vector", quotient(tiers.place("tier", "row"), block_rows).alias("item_block"))
 
     def search(query_rows: pa.Table, item_rows: pa.Table) -> pa.Table:
-        sides = [(rows["id"].to_numpy(), _matrix(rows["vector"], size)) for rows in (query_rows, item_rows)]
-        return pa.table(search_block(*sides[0], *sides[1], rotation, k), ["query_id", "vec_id", "score"])
-
-    left = _dealt(asked, "id", "query_block", query_blocks, "item_block", item_blocks)
-    right = _dealt(items, "row", "item_block", item_blocks, "query_block", query_blocks)
-    found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+        sides = [(rows["id"].to_numpy(), grid.matrix(rows["vector"], width)) for rows in (query_rows, item_rows)]
+        floors = query_rows["floor"].fill_null(-np.inf).to_numpy()
+        query_ids, ids, scores = search_block(*sides[0], *sides[1], rotation, k, floors)
+        held = np.clip(scores, -LONG_MAX - 1, LONG_MAX)
+        columns = [query_ids, ids, held.astype(np.int64), np.sign(scores - held).astype(np.int32)]
+        return pa.table(columns, ["query_id", "vec_id", "score", "excess"])
+
+    def searched(asking: DataFrame, blocks: Column, among: DataFrame) -> DataFrame:
+        own_block, every_block = F.pmod(F.xxhash64("id"), F.lit(query_blocks)), _from_to(0, F.lit(query_blocks - 1))
+        left = asking.withColumn("query_block", own_block).withColumn("item_block", F.explode(blocks))
+        right = among.withColumn("query_block", F.explode(every_block))
+        left, right = (side.toDF(*side.columns).groupBy("query_block", "item_block") for side in (left, right))
+        return left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score long, excess int")
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["query_id"], [F.desc("excess"), F.desc("score"), F.asc("vec_id")], k, "rank")
+
+    unbounded = asked.withColumn("floor", F.lit(None).cast("double"))
+    first = materialize(best(searched(unbounded, _from_to(0, F.lit(0)), items.where("item_block = 0"))))
+    kth_best = first.where((F.col("rank") == k) & (F.col("excess") >= 0))
+    floors = kth_best.select(F.col("query_id").alias("id"), F.col("score").cast("double").alias("floor"))
+    long_enough = tiers.at_least(_tier(F.greatest(F.col("floor") / length, F.lit(1.0))))
+    further_blocks = _from_to(1, quotient(long_enough - 1, block_rows))
+    rest = searched(asked.join(floors, "id", "left"), further_blocks, items.where("item_block > 0"))
+
+    overflow = F.format_string("the inner product of vectors %d and %d doesn't fit a long", "query_id", "vec_id")
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(F.raise_error(overflow))
+    return best(first.drop("rank").unionByName(rest)).select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
-    pairs = rows.select(named(vec_id).cast("long").alias("id"), named(vector).cast("array<long>").alias("vector"))
-    return pairs.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
+    pairs = rows.select(named(vec_id).cast("long").alias("id"), named(vector).alias("vector"))
+    return with_finite_vector(pairs.where("id IS NOT NULL"), "vector")
+
+
+def _length_bound(vector: Column, grid: Grid) -> Column:
+    """More than the vector's length on the grid, and more than 1."""
+    if grid.shift:
+        raise ValueError("a shifted grid would change the inner products")
+    squares = F.aggregate(vector, F.lit(1.0), lambda total, x: total + (F.abs(x.cast("double")) * grid.scale + 1) ** 2)
+    return F.sqrt(squares) * (1 + _SLACK)
+
+
+def _tier(length: Column) -> Column:
+    return F.floor(_TIERS_PER_DOUBLING * F.log2(length)).cast("int")
+
+
+def _from_to(first: int, last: Column) -> Column:
+    return F.when(last >= first, F.sequence(F.lit(first), last.cast("long")))
+
 
+class _TierCounts:
+    """How many vectors reach each tier of length. The range of doubles allows only some thousand tiers."""
 
-def _dealt(rows: DataFrame, key: str, own: str, own_blocks: int, other: str, other_blocks: int):
-    """Put each row in one block of its own side by its unique ``key``, and send it to every block of the other."""
-    return rows.select(
-        F.col("id").alias("id"),
-        F.col("vector").alias("vector"),
-        F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int").alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-    ).groupBy("query_block", "item_block")
+    def __init__(self, items: DataFrame):
+        tiers, counts = (column.to_numpy() for column in items.groupBy("tier").count().toArrow().columns)
+        per_tier = np.bincount(tiers, counts, minlength=1).astype(np.int64)
+        self.counts = F.lit(np.cumsum(per_tier[::-1])[::-1].tolist()).cast("array<long>")
 
+    def at_least(self, tier: Column) -> Column:
+        return F.coalesce(F.get(self.counts, tier), F.lit(0))
 
-def _matrix(vectors: pa.ChunkedArray, size: int) -> np.ndarray:
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), size), np.int64)
-    matrix[np.arange(size) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+    def place(self, tier: str, key: str) -> Column:
+        """A place after all vectors of the longer tiers. Within its tier it is random, which takes no sort."""
+        longer = self.at_least(F.col(tier) + 1)
+        return longer + F.pmod(F.xxhash64(key), self.at_least(F.col(tier)) - longer)
 
 
 def leading_directions(sample: np.ndarray, energy: float) -> np.ndarray:
     """The leading right singular vectors, as columns."""
-    _, singular, directions = np.linalg.svd(np.vstack([sample, np.zeros(sample.shape[1])]), full_matrices=False)
+    rows = np.vstack([sample.astype(float), np.zeros(sample.shape[1])])
+    _, singular, directions = np.linalg.svd(rows, full_matrices=False)
     held = np.cumsum(singular**2)
     return directions[: np.searchsorted(held, energy * held[-1]) + 1].T
 
@@ -118,19 +154,27 @@ def _bounding(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np
 
 
 def search_block(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, rotation: np.ndarray, k: int
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    ids: np.ndarray,
+    vectors: np.ndarray,
+    rotation: np.ndarray,
+    k: int,
+    floors: np.ndarray | float = -np.inf,
 ) -> list[np.ndarray]:
-    """The query id, vector id and score of each query's best ``k`` in one block."""
+    """The query id, vector id and score of each query's best ``k`` in one block. Any below its floor may be missing."""
     (query_lengths, query_bounds), (lengths, bounds) = _bounding(queries, rotation), _bounding(vectors, rotation)
     order = np.lexsort((ids, -lengths))
     ids, vectors, lengths, bounds = ids[order], vectors[order], lengths[order], bounds[order]
-    best_scores, best_ids = np.full((len(queries), k), _LOWEST), np.zeros((len(queries), k), np.int64)
+    lowest = -1 - int(2 * query_lengths.max(initial=0) * lengths.max(initial=0))
+    best_scores = np.full((len(queries), k), lowest, whole_type(-lowest))
+    best_ids, floors = np.zeros((len(queries), k), np.int64), np.broadcast_to(floors, len(queries))
 
     for first in range(0, len(queries), _QUERIES_AT_ONCE):
         active, start = np.arange(first, min(first + _QUERIES_AT_ONCE, len(queries))), 0
         while start < len(ids):
             ceiling = query_lengths[active] * lengths[start]
-            needed = best_scores[active, -1] - _SLACK * ceiling
+            needed = np.maximum(best_scores[active, -1].astype(float), floors[active]) - _SLACK * ceiling
             active, needed = active[ceiling >= needed], needed[ceiling >= needed]
             if not len(active):
                 break
@@ -138,21 +182,25 @@ def search_block(
             end = start + min(max(start, 2 * k), _VECTORS_AT_ONCE)
             rows, columns = np.nonzero(query_bounds[active] @ bounds[start:end].T >= needed[:, None])
             rows, columns = active[rows], columns + start
-            scores = _exact_scores(queries, rows, vectors, columns)
+            may_overflow = (query_lengths[rows] + 1) * (lengths[columns] + 1) > LONG_MAX / 2
+            scores = np.empty(len(rows), best_scores.dtype)
+            for pairs, kind in ((~may_overflow, np.int64), (may_overflow, object)):
+                scores[pairs] = _exact_scores(queries, rows[pairs], vectors, columns[pairs], kind)
             to_beat, rival = best_scores[rows, -1], ids[columns]
             better = (scores > to_beat) | ((scores == to_beat) & (rival < best_ids[rows, -1]))
             better &= rival != query_ids[rows]
             _admit(best_scores, best_ids, rows[better], scores[better], rival[better])
             start = end
 
-    filled = best_scores > _LOWEST
+    filled = best_scores > lowest
     return [np.repeat(query_ids, filled.sum(axis=1)), best_ids[filled], best_scores[filled]]
 
 
-def _exact_scores(queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    scores, step = np.empty(len(rows), np.int64), max(_NUMBERS_AT_ONCE // queries.shape[1], 1)
+def _exact_scores(queries: np.ndarray, rows: np.ndarray, vectors: np.ndarray, columns: np.ndarray, kind: type):
+    scores, step = np.empty(len(rows), kind), max(_NUMBERS_AT_ONCE // queries.shape[1], 1)
     for part in (slice(start, start + step) for start in range(0, len(rows), step)):
-        scores[part] = np.einsum("ij,ij->i", queries[rows[part]], vectors[columns[part]])
+        sides = queries[rows[part]].astype(kind, copy=False), vectors[columns[part]].astype(kind, copy=False)
+        scores[part] = np.einsum("ij,ij->i", *sides)
     return scores
 
 
@@ -161,6 +209,6 @@ def _admit(best_scores: np.ndarray, best_ids: np.ndarray, rows: np.ndarray, scor
     touched, k = np.unique(rows), best_scores.shape[1]
     rows = np.concatenate([np.repeat(touched, k), rows])
     scores, ids = np.append(best_scores[touched], scores), np.append(best_ids[touched], ids)
-    order = np.lexsort((ids, ~scores, rows))
+    order = np.lexsort((ids, -scores, rows))
     top = order[np.searchsorted(rows[order], touched)[:, None] + np.arange(k)]
     best_scores[touched], best_ids[touched] = scores[top], ids[top]

@@ -1,24 +1,34 @@
 """The corpus operators applied to a data folder. Each is a function of ``(spark, data_dir)``.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
 """
 
+import hashlib
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger.llm.frames import fold_of, read_table, read_vocabulary
-from usage_ledger.llm.inner_products import quantised, top_inner_products
+from usage_ledger.llm.inner_products import top_inner_products
 from usage_ledger.llm.language_id import identify_languages, learn_languages
 from usage_ledger.llm.language_model import score_texts
 from usage_ledger.llm.mixing import mix_sources
 from usage_ledger.llm.near_duplicates import near_duplicate_groups
+from usage_ledger.llm.packing import ID_TYPE, pack_documents
 from usage_ledger.llm.personal_data import PATTERN_KINDS, find_personal_data, learn_personal_data, spans_as_text
 from usage_ledger.llm.pieces import PieceModel, encode_pieces
 from usage_ledger.llm.quality_rules import judge_quality, learn_quality_rules
 from usage_ledger.llm.token_counts import count_tokens, replacement_edits
 from usage_ledger.llm.url_filter import UrlRule, filter_urls, is_junk_page
+from usage_ledger.llm.vector_codes import encode_vectors, learn_codebooks
+from usage_ledger.llm.vectors import Grid
+from usage_ledger.llm.whitening import fit_whitening, identity_error, whiten
+from usage_ledger.operators.joins import join_null_safe, lookup_side
+from usage_ledger.session import materialize
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 PIECE_FILE = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -89,9 +99,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest inner product, in steps of 1/256."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    vectors = embeddings.select("vec_id", quantised(F.col("embedding"), 256).alias("vector"))
-    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, grid=Grid(256))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +114,48 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs.select("doc_id", "held_out", "text"), learn_languages(docs.where("NOT held_out")))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document stands in sequences of 2,048 tokens, with a checksum of the ids found there."""
+    sequences = pack_documents(_texts(spark, data_dir), read_vocabulary(TOKENIZER_FILE, tokenizer_dir), end_id=1)
+    pieces = sequences.select("sequence_id", "token_ids", F.col("cost").alias("sequence_cost"), F.inline("pieces"))
+    first, size = ((F.col(name) * ID_TYPE.itemsize).cast("int") for name in ("offset", "length"))
+    checksum = F.crc32(F.substring("token_ids", first + 1, size)).alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "sequence_cost")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's eight leading whitened coordinates, what each explains, and how white they turn out to be."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors, components=8, grid=Grid(1024, shift=100_000))
+    whitened = materialize(whiten(vectors, model))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as eight indexes into codebooks of 16 entries, with its error and that of its whole label."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = learn_codebooks(vectors, parts=8, entries=16, rounds=6, grid=Grid(4096))
+    coded = materialize(encode_vectors(vectors, books))
+    total = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    digest = hashlib.sha256(",".join(map(str, books.entries.flat)).encode()).hexdigest()
+    return join_null_safe(coded, lookup_side(coded.groupBy("label").agg(total)), ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def specification(name: str) -> str:
+    """What ``nearest_vectors`` or ``vector_codes`` must return, as plain DuckDB SQL over ``embeddings``."""
+    return (files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
+
 CATALOG = {
     query.__name__: query
     for query in (
@@ -118,5 +169,8 @@ CATALOG = {
         nearest_vectors,
         language_model_scores,
         languages,
+        packed_sequences,
+        whitened_vectors,
+        vector_codes,
     )
 }
