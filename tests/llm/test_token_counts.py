@@ -1,3 +1,5 @@
+import json
+import random
 import re
 
 import pytest
@@ -6,9 +8,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, rows_of, with_clashing_columns
-from usage_ledger.llm import queries
+from usage_ledger.llm import queries, token_counts
 from usage_ledger.llm.frames import read_table, read_vocabulary
-from usage_ledger.llm.token_counts import EDITS_TYPE, TokenCounter, TokenTree, count_tokens, replacement_edits
+from usage_ledger.llm.token_counts import (
+    EDITS_TYPE,
+    Edit,
+    TokenCounter,
+    TokenTree,
+    count_tokens,
+    recount_tokens,
+    replacement_edits,
+    token_trees,
+)
 
 VOCABULARY = read_vocabulary(queries.RANK_FILE)
 COUNT = TokenCounter(VOCABULARY)
@@ -21,27 +32,83 @@ def whole(text: str | None) -> int:
     return len(COUNT.encoding.encode_ordinary(text or ""))
 
 
+def edited(text: str, edits: list[Edit]) -> str:
+    for start, end, insert in reversed(edits):
+        text = text[:start] + insert + text[end:]
+    return text
+
+
 @settings(deadline=None, max_examples=200)
-@given(FRAGMENTS, st.lists(st.tuples(st.floats(0, 1), st.integers(0, 700), FRAGMENTS), max_size=6))
-def test_any_edits_leave_the_count_of_a_fresh_encoding(start_with, edits):
+@given(FRAGMENTS, st.lists(st.lists(st.tuples(st.floats(0, 1), st.integers(0, 700), FRAGMENTS)), max_size=4))
+def test_any_edits_leave_the_count_of_a_fresh_encoding(start_with, revisions):
     text = "".join(start_with) * 3
     tree = TokenTree.of(text, COUNT)
-    for where, length, insert in edits:
-        start = int(where * len(text))
-        end = min(start + length, len(text))
-        tree.replace(start, end, "".join(insert), COUNT)
-        text = text[:start] + "".join(insert) + text[end:]
-        tree = TokenTree.restore(text, tree.store())
-        assert (tree.total, "".join(tree.leaves)) == (whole(text), text)
+    for revision in revisions:
+        edits, end = [], 0
+        for where, length, insert in revision:
+            start = end + int(where * (len(text) - end))
+            edits.append(Edit(start, end := min(start + length, len(text)), "".join(insert)))
+        text = edited(text, edits)
+        assert tree.edit(edits) <= len(text)
+        tree = TokenTree.restore(text, tree.store(), COUNT)
+        assert (tree.total, tree.text) == (whole(text), text)
+
+
+@pytest.mark.parametrize("file", [queries.RANK_FILE, "byte_bpe_multi_50k.tiktoken"])
+def test_every_permitted_cut_keeps_the_count_even_beside_an_edit(monkeypatch, file):
+    monkeypatch.setattr(token_counts, "LEAF_CHARS", 1)
+    count, chance = TokenCounter(read_vocabulary(file)), random.Random(0)
+    parts = [*" \n\x1c\u00a0\u3000'.…，é的是之のさ½7😀\U00010940\u0301", "re", "ll", "s", "the", "20", '":']
+    for _ in range(3_000):
+        text = "".join(chance.choices(parts, k=20))
+        tree, places = TokenTree.of(text, count), sorted(chance.choices(range(len(text) + 1), k=6))
+        assert tree.total == count(text)
+        inserts = ["".join(chance.choices(parts, k=size)) for size in chance.choices([0, 1, 30], k=3)]
+        edits = list(map(Edit, places[::2], places[1::2], inserts))
+        tree.edit(edits)
+        assert (tree.text, tree.total) == (edited(text, edits), count(edited(text, edits)))
+
+
+def ideographs(pauses: str) -> str:
+    return "".join(random.Random(0).choices([*map(chr, range(0x4E00, 0x4E40)), *pauses], k=61_600))
 
 
-def test_a_small_edit_encodes_little_and_a_long_insertion_gets_new_leaves():
-    text = prose(0, 20_000)
-    tree = TokenTree.of(text, COUNT)
-    assert tree.replace(50_000, 50_005, "changed", COUNT) < 600
-    tree.replace(10, 10, prose(1, 5_000), COUNT)
-    assert max(map(len, tree.leaves)) < 600
-    assert tree.total == whole("".join(tree.leaves))
+@pytest.mark.parametrize(
+    "text",
+    [prose(0, 12_000), ideographs("，。"), ideographs(""), json.dumps([{"k": i} for i in range(7_000)], separators=",:")],
+    ids=["prose", "clauses", "one pre-token", "minified"],
+)
+def test_edits_encode_only_their_surroundings_with_or_without_spaces(text):
+    for number in (1, 20, 200):
+        tree, edits = TokenTree.of(text, COUNT), [Edit(i, i + 2, "改") for i in range(99, 60_000, 60_000 // number)]
+        assert tree.edit(edits) < min(600 * number, len(text))
+        assert tree.total == whole(edited(text, edits))
+
+
+def test_long_insertions_get_new_leaves_and_the_tree_stays_in_proportion():
+    tree = TokenTree.of(prose(0, 200), COUNT)
+    for seed in range(40):
+        tree.edit([Edit(10, 10, prose(seed, 500))])
+    assert max(map(len, tree.leaves)) < 600 and tree.width < len(tree.text) / 100
+    assert tree.total == whole(tree.text)
+
+
+def test_a_tree_of_another_text_or_vocabulary_is_refused(spark):
+    stored = TokenTree.of("the the", COUNT).store()
+    for text, count in (("x,y;z.w", COUNT), ("the the", TokenCounter(read_vocabulary("byte_bpe_multi_50k.tiktoken")))):
+        with pytest.raises(ValueError, match="another text"):
+            TokenTree.restore(text, stored, count)
+    docs = numbered(spark, ["the the", "x,y;z.w"]).withColumn("tree", F.lit(stored))
+    assert rows_of(count_tokens(docs, VOCABULARY, tree="tree"), "n_tokens", "tree_reused") == [(2, True), (7, False)]
+
+
+def test_kept_trees_serve_odd_rows_and_new_documents_get_their_own(spark):
+    trees = token_trees(with_clashing_columns(documents(spark, odd_rows())), VOCABULARY)
+    rows = [*odd_rows(), (3, "no longer the same", "en", "s", 0)]
+    docs = with_clashing_columns(documents(spark, rows))
+    counted = recount_tokens(docs, trees, VOCABULARY, replacement_edits(F.col("text"), "no"))
+    expected = [(row[0], whole((row[1] or "").replace("no", "")), row != rows[-1]) for row in rows]
+    assert rows_of(counted, "doc_id", "n_tokens_edited", "tree_reused") == in_order(expected)
 
 
 @pytest.mark.parametrize(
@@ -72,7 +139,9 @@ def test_a_stored_tree_takes_further_edits_and_odd_steps_stop_at_the_end(spark):
 def test_the_query_matches_encoding_everything_twice(spark, data_dir):
     texts = rows_of(read_table(spark, data_dir, "documents"), "doc_id", "text")
     expected = [(i, whole(text), whole(re.sub(queries.DEBRIS, "", text))) for i, text in texts]
-    assert rows_of(queries.token_counts(spark, data_dir), "doc_id", "n_tokens", "n_tokens_edited") == expected
+    counted = queries.token_counts(spark, data_dir)
+    assert rows_of(counted, "doc_id", "n_tokens", "n_tokens_edited") == expected
+    assert set(rows_of(counted.where("n_edits > 0"), "tree_reused")) == {(True,)}
 
 
 def test_dense_edits_encode_their_region_once(spark):

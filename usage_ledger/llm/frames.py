@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usage_ledger.session import default_settings
+from usage_ledger.session import default_settings, materialize
 from usage_ledger.sources.inputs import input_path
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -48,6 +48,11 @@ def spare_name(df: DataFrame, stem: str) -> str:
     return stem
 
 
+def row_key(doc_id: str, text: str) -> Column:
+    """Tells rows apart even where ids are null or repeated, since structs with null fields compare equal."""
+    return F.struct(named(doc_id).alias("doc_id"), F.xxhash64(named(text)).alias("text_hash"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body's lambdas use it."""
     return F.transform(F.array(value), body)[0]
@@ -83,6 +88,16 @@ def shuffles_released(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {key: "true"})
 
 
+def shuffle_side(df: DataFrame) -> DataFrame:
+    """Store a table that grows with the corpus, for a join by shuffle in which hot keys can be split."""
+    return materialize(df).hint("merge")
+
+
+def hot_keys_split(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, a join splits a hot key over tasks even if the next step then has to shuffle again."""
+    return default_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager:
     """Within this block, rows reach Python a megabyte at a time. Both sides keep their buffers outside the heap."""
     return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"})

@@ -10,7 +10,7 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usage_ledger.llm.frames import fold_of, read_table, read_vocabulary
+from usage_ledger.llm.frames import fold_of, read_table, read_vocabulary, row_key, shuffle_side
 from usage_ledger.llm.inner_products import top_inner_products
 from usage_ledger.llm.language_id import identify_languages, learn_languages
 from usage_ledger.llm.language_model import score_texts
@@ -20,7 +20,7 @@ from usage_ledger.llm.packing import ID_TYPE, pack_documents
 from usage_ledger.llm.personal_data import PATTERN_KINDS, find_personal_data, learn_personal_data, spans_as_text
 from usage_ledger.llm.pieces import PieceModel, encode_pieces
 from usage_ledger.llm.quality_rules import judge_quality, learn_quality_rules
-from usage_ledger.llm.token_counts import count_tokens, replacement_edits
+from usage_ledger.llm.token_counts import recount_tokens, replacement_edits, token_trees
 from usage_ledger.llm.url_filter import UrlRule, filter_urls, is_junk_page
 from usage_ledger.llm.vector_codes import encode_vectors, learn_codebooks
 from usage_ledger.llm.vectors import Grid
@@ -48,10 +48,15 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each document's tokens before and after its debris is deleted, and how little had to be encoded again."""
-    edits = replacement_edits(F.col("text"), DEBRIS)
-    counted = count_tokens(_texts(spark, data_dir), read_vocabulary(RANK_FILE, tokenizer_dir), edits)
-    return counted.select("doc_id", "n_tokens", "n_edits", "n_tokens_edited", "recounted_chars")
+    """Store each document's token tree, then delete its debris and count again from that tree, encoding little."""
+    docs, vocabulary = _texts(spark, data_dir), read_vocabulary(RANK_FILE, tokenizer_dir)
+    trees = token_trees(docs, vocabulary)
+    revised = docs.where(F.col("text").rlike(DEBRIS)).withColumn("row_key", row_key("doc_id", "text"))
+    recounted = recount_tokens(revised, trees, vocabulary, replacement_edits(F.col("text"), DEBRIS))
+    unedited = {"n_edits": 0, "n_tokens_edited": F.col("n_tokens"), "recounted_chars": 0, "tree_reused": True}
+    counts = trees.join(shuffle_side(recounted.select("row_key", *unedited).distinct()), "row_key", "left")
+    after = (F.coalesce(name, F.lit(value)).alias(name) for name, value in unedited.items())
+    return counts.select("row_key.doc_id", "n_tokens", *after)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +93,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document go into a mix as large as the corpus, with sources weighted 1, 2, 3 in turn."""
+    """Each document's words and slots in a mix as large as the corpus, with sources weighted 1, 2, 3 in turn."""
     return mix_sources(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).documents.drop("row_hash")
 
 
@@ -111,7 +116,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, as learned from four fifths of the corpus."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold_of(F.col("doc_id")).eqNullSafe(0))
-    return identify_languages(docs.select("doc_id", "held_out", "text"), learn_languages(docs.where("NOT held_out")))
+    filters = learn_languages(docs.where("NOT held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), filters).drop("shares")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -4,40 +4,80 @@ A byte-level BPE tokenizer first cuts a text into pre-tokens and encodes each by
 therefore kept as leaves of whole pre-tokens under a segment tree whose nodes sum characters and
 tokens. An edit descends by characters to the leaves that it touches, encodes only those and the
 leaves at its two ends, and corrects the sums on the way back to the root.
+
+A leaf ends only where the two neighbouring characters prove that no token spans them. That includes places
+inside the endless pre-tokens of scripts without spaces, so edits are as local there as anywhere.
 """
 
 import base64
 import heapq
-import re
-from collections.abc import Callable
-from itertools import pairwise
+import unicodedata
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.llm.batches import map_texts
-from usage_ledger.llm.frames import named
+from usage_ledger.llm.frames import named, row_key, shuffle_side, spare_name
+from usage_ledger.session import materialize
 
 # The pre-token pattern of the byte-level vocabularies.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 256
 EDITS_TYPE = "array<struct<keep: int, delete: int, insert: string>>"
 
-# A pre-token always ends where white space follows anything else, whatever stands further away.
-_LEAF_END = re.compile(r"\S(?=[ \t\r\n])")
+# The group is a character that ends a pre-token whatever stands beyond its next neighbour, which white space and
+# an apostrophe before a letter don't. The rest is one before a non-ASCII character, which no contraction holds.
+_LEAF_END = regex.compile(
+    r"(\S(?=\s)|\p{L}(?=\P{L})|\p{N}(?=\P{N})|[^\s\p{L}\p{N}'](?=[\p{L}\p{N}]))|\S(?=[^\x00-\x7F])"
+)
 _LONG_CHARS = 4096
 
 
+class Edit(NamedTuple):
+    """``insert`` takes the place of the characters from ``start`` to ``end``."""
+
+    start: int
+    end: int
+    insert: str
+
+
 class TokenCounter:
     """Counts tokens by a vocabulary in the rank format: a base64 token and its rank on each line."""
 
     def __init__(self, vocabulary: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={})
+        self.joined_bytes = {pair for token in self.ranks if not token.isascii() for pair in pairwise(token)}
+        self.fingerprint = xxhash.xxh3_64_intdigest(vocabulary)
+
+    def digest(self, text: str) -> bytes:
+        """Tells this text under this vocabulary from any other."""
+        return xxhash.xxh3_128_digest(text.encode(), self.fingerprint)
+
+    def cut_leaves(self, text: str) -> list[str]:
+        """Runs of ``LEAF_CHARS`` characters or a little more, whose counts add up to that of the text."""
+        leaves, start, position = [], 0, LEAF_CHARS - 1
+        while found := _LEAF_END.search(text, position):
+            position = found.end()
+            if self._may_cut(text[position - 1], text[position], ends_pre_token=found.lastindex == 1):
+                leaves.append(text[start:position])
+                start, position = position, position + LEAF_CHARS - 1
+        return [*leaves, text[start:]]
+
+    def _may_cut(self, before: str, after: str, ends_pre_token: bool) -> bool:
+        if ends_pre_token:
+            # Libraries disagree on the kind of a character that is newer than their Unicode tables.
+            return unicodedata.category(before) != "Cn" != unicodedata.category(after)
+        # Even inside a pre-token, no merge can join two bytes that stand side by side in no token.
+        return (before.encode()[-1], after.encode()[0]) not in self.joined_bytes
 
     def __call__(self, text: str) -> int:
         if len(text) <= _LONG_CHARS:
@@ -72,19 +112,11 @@ class TokenCounter:
         return count
 
 
-def cut_leaves(text: str) -> list[str]:
-    """Runs of whole pre-tokens, each of ``LEAF_CHARS`` characters or a little more."""
-    leaves, start = [], 0
-    while found := _LEAF_END.search(text, start + LEAF_CHARS - 1):
-        leaves.append(text[start : found.end()])
-        start = found.end()
-    return [*leaves, text[start:]]
-
-
 class TokenTree:
     """A text with its segment tree. Node 1 is the root, and node ``i`` sums the nodes ``2i`` and ``2i + 1``."""
 
-    def __init__(self, leaves: list[str], leaf_tokens: list[int]):
+    def __init__(self, leaves: list[str], leaf_tokens: list[int], count: TokenCounter):
+        self.count = count
         self._build(leaves, leaf_tokens)
 
     def _build(self, leaves: list[str], leaf_tokens: list[int]) -> None:
@@ -97,44 +129,72 @@ class TokenTree:
             self._add_up(node)
 
     @classmethod
-    def of(cls, text: str, count: Callable[[str], int]) -> "TokenTree":
-        leaves = cut_leaves(text)
-        return cls(leaves, [count(leaf) for leaf in leaves])
+    def of(cls, text: str, count: TokenCounter) -> "TokenTree":
+        leaves = count.cut_leaves(text)
+        return cls(leaves, [count(leaf) for leaf in leaves], count)
 
     @classmethod
-    def restore(cls, text: str, stored: bytes) -> "TokenTree":
-        """The tree that ``store`` gave for this very text."""
-        chars, tokens = np.frombuffer(stored, "<i4").reshape(2, -1).tolist()
-        if sum(chars) != len(text):
-            raise ValueError("the stored token tree belongs to another text")
-        return cls([text[a:b] for a, b in pairwise([0, *np.cumsum(chars).tolist()])], tokens)
+    def restore(cls, text: str, stored: bytes, count: TokenCounter) -> "TokenTree":
+        """The tree that ``store`` gave for this very text and vocabulary. Any other is refused."""
+        digest = count.digest(text)
+        if not stored.startswith(digest):
+            raise ValueError("the stored token tree belongs to another text or vocabulary")
+        chars, tokens = np.frombuffer(stored, "<i4", offset=len(digest)).reshape(2, -1).tolist()
+        return cls([text[a:b] for a, b in pairwise(accumulate(chars, initial=0))], tokens, count)
 
     def store(self) -> bytes:
-        """The leaves' sums, from which the inner nodes follow."""
-        return np.array([self.chars[self.width :], self.tokens[self.width :]], "<i4").tobytes()
+        """A digest of the text, and the leaves' sums, from which the inner nodes follow."""
+        sums = np.array([self.chars[self.width :], self.tokens[self.width :]], "<i4")
+        return self.count.digest(self.text) + sums.tobytes()
+
+    @property
+    def text(self) -> str:
+        return "".join(self.leaves)
 
     @property
     def total(self) -> int:
         return self.tokens[1]
 
-    def replace(self, start: int, end: int, insert: str, count: Callable[[str], int]) -> int:
-        """Put ``insert`` in place of the characters from ``start`` to ``end``; return how many were encoded."""
-        # Taking in the character on each side leaves both outer cuts between unchanged characters.
-        first, offset = self._leaf_at(start - 1)
-        last, _ = self._leaf_at(end)
-        old = "".join(self.leaves[first : last + 1])
-        new = old[: start - offset] + insert + old[end - offset :]
-        leaves, slots = cut_leaves(new), last - first + 1
-        if len(leaves) > 2 * slots + 2:
-            # A long insertion needs more leaves. The others keep their counts.
-            tokens = self.tokens[self.width :]
-            tokens[first : last + 1] = map(count, leaves)
-            self._build(self.leaves[:first] + leaves + self.leaves[last + 1 :], tokens)
-        else:
+    def edit(self, edits: Sequence[Edit]) -> int:
+        """Make edits that are in order and don't overlap, and return how many characters were encoded.
+
+        No leaf is encoded twice, so that is never more than the edited text has.
+        """
+        encoded, outgrown = 0, {}
+        for first, last, text in list(self._edited_regions(edits)):
+            leaves, slots = self.count.cut_leaves(text), last - first + 1
+            if len(leaves) > 2 * slots + 2:
+                outgrown[first], leaves = leaves, []
             for slot in range(slots):
                 leaf = "".join(leaves[slot * len(leaves) // slots : (slot + 1) * len(leaves) // slots])
-                self._set_leaf(first + slot, leaf, count(leaf))
-        return len(new)
+                self._set_leaf(first + slot, leaf, self.count(leaf))
+            encoded += len(text)
+        if outgrown:
+            self._widen(outgrown)
+        return encoded
+
+    def _edited_regions(self, edits: Sequence[Edit]) -> Iterator[tuple[int, int, str]]:
+        """The first leaf, last leaf and new text of each run of edits that share leaves."""
+        text, done = self.text, 0
+        while done < len(edits):
+            # Taking in the character on each side leaves both outer cuts between unchanged characters.
+            first, position = self._leaf_at(edits[done].start - 1)
+            last, reach, parts = first, position + len(self.leaves[first]), []
+            while done < len(edits) and edits[done].start <= reach:
+                parts += [text[position : edits[done].start], edits[done].insert]
+                position, done = edits[done].end, done + 1
+                if position >= reach:
+                    last, offset = self._leaf_at(position)
+                    reach = offset + len(self.leaves[last])
+            yield first, last, "".join([*parts, text[position:reach]])
+
+    def _widen(self, inserted: dict[int, list[str]]) -> None:
+        """Put further leaves after some of the present ones, which keep their counts. Empty leaves go."""
+        counted = []
+        for index, leaf in enumerate(self.leaves):
+            counted += [(leaf, self.tokens[self.width + index])] if leaf else []
+            counted += [(new, self.count(new)) for new in inserted.get(index, ())]
+        self._build(*map(list, zip(*counted, strict=True)))
 
     def _leaf_at(self, position: int) -> tuple[int, int]:
         """The leaf that holds a character, or the nearest one, and where that leaf starts."""
@@ -169,6 +229,24 @@ def replacement_edits(text: Column, pattern: str, replacement: str = "") -> Colu
     return F.when(text.rlike(pattern), F.filter(edits, lambda step: step["delete"].isNotNull()))
 
 
+def token_trees(docs: DataFrame, vocabulary: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """A table to keep beside a corpus, of about a twentieth its size: each row's ``row_key``, ``n_tokens`` and
+    ``token_tree``. It is stored in the shared folder. Odd rows are counted as ``count_tokens`` says.
+    """
+    keyed = docs.select(row_key(doc_id, text).alias("row_key"), named(text).alias("text"))
+    return materialize(count_tokens(keyed, vocabulary).select("row_key", "n_tokens", "token_tree"))
+
+
+def recount_tokens(
+    docs: DataFrame, trees: DataFrame, vocabulary: bytes, edits: Column, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """``count_tokens`` for some documents of a corpus, from its ``token_trees``. Those without a tree get one."""
+    key, tree = spare_name(docs, "row_key"), spare_name(docs, "stored_tree")
+    stored = shuffle_side(trees.groupBy(F.col("row_key").alias(key)).agg(F.min("token_tree").alias(tree)))
+    found = docs.withColumn(key, row_key(doc_id, text)).join(stored, key, "left").drop(key)
+    return count_tokens(found, vocabulary, edits, tree, text).drop(tree)
+
+
 def count_tokens(
     docs: DataFrame, vocabulary: bytes, edits: Column | None = None, tree: str | None = None, text: str = "text"
 ) -> DataFrame:
@@ -177,10 +255,12 @@ def count_tokens(
     ``edits`` is a list of (keep, delete, insert) steps that pass over the text once, in code points.
     ``tree`` names a column with the ``token_tree`` of an earlier run; a text that has one isn't encoded
     again. The text gives way to ``n_tokens``, ``n_edits``, ``n_tokens_edited``, ``recounted_chars``,
-    ``edited_text`` (null without edits) and the updated ``token_tree``.
+    ``tree_reused``, ``edited_text`` (null without edits) and the updated ``token_tree``. A tree of another
+    text or vocabulary is refused: that text is counted afresh, and ``tree_reused`` is false.
 
-    A null text is empty and has 0 tokens. Null steps are skipped, null or negative fields are 0 or
-    empty, and steps stop at the end of the text. Each row is counted by itself.
+    A null text is empty and has 0 tokens. Null steps are skipped, null or negative fields are 0 or empty,
+    and steps stop at the end of the text. However long a text is and however many edits it has, they encode
+    it once at most. Each row is counted by itself, and an empty table stays empty.
     """
 
     def start_task():
@@ -196,27 +276,21 @@ def count_tokens(
         (F.lit(None) if edits is None else edits).cast(EDITS_TYPE),
         (F.lit(None) if tree is None else named(tree)).cast("binary"),
     ]
-    counts = "n_tokens long, n_edits long, n_tokens_edited long, recounted_chars long"
+    counts = "n_tokens long, n_edits long, n_tokens_edited long, recounted_chars long, tree_reused boolean"
     return map_texts(docs, text, f"{counts}, edited_text string, token_tree binary", start_task, inputs)
 
 
-def _count_row(text: str, edits: list[dict] | None, stored: bytes | None, count: Callable[[str], int]) -> tuple:
-    tree = TokenTree.restore(text, stored) if stored else TokenTree.of(text, count)
-    before, steps = tree.total, [step for step in edits or () if step]
-    # From the last region to the first, so that no edit moves the ones still to come.
-    regions = reversed(_edited_regions(text, steps))
-    recounted = sum(tree.replace(start, end, "".join(parts), count) for start, end, parts in regions)
-    return before, len(steps), tree.total, recounted, "".join(tree.leaves) if steps else None, tree.store()
-
-
-def _edited_regions(text: str, steps: list[dict]) -> list[list]:
-    """[start, end, parts of the new text] per region. Edits that are close share one, so a leaf is encoded once."""
-    regions, position = [], 0
-    for step in steps:
-        start = min(position + max(step["keep"] or 0, 0), len(text))
-        if not regions or start - position >= LEAF_CHARS:
-            regions.append([start, start, []])
-            position = start
-        regions[-1][2] += [text[position:start], step["insert"] or ""]
-        regions[-1][1] = position = min(start + max(step["delete"] or 0, 0), len(text))
-    return regions
+def _count_row(text: str, steps: list[dict] | None, stored: bytes | None, count: TokenCounter) -> tuple:
+    reused = bool(stored) and stored.startswith(count.digest(text))
+    tree = TokenTree.restore(text, stored, count) if reused else TokenTree.of(text, count)
+    before, edits = tree.total, list(_edits_of(steps or (), len(text)))
+    recounted = tree.edit(edits)
+    return before, len(edits), tree.total, recounted, reused, tree.text if edits else None, tree.store()
+
+
+def _edits_of(steps: Sequence[dict | None], length: int) -> Iterator[Edit]:
+    end = 0
+    for step in filter(None, steps):
+        start = min(end + max(step["keep"] or 0, 0), length)
+        end = min(start + max(step["delete"] or 0, 0), length)
+        yield Edit(start, end, step["insert"] or "")
