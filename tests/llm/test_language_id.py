@@ -1,19 +1,25 @@
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
+import regex
 
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, rows_of, with_clashing_columns
-from usage_ledger.llm import queries
+from usage_ledger.llm import language_id, queries
 from usage_ledger.llm.frames import read_table
-from usage_ledger.llm.language_id import (
-    FILTER_BITS,
-    LanguageFilters,
-    identify_languages,
-    language_shares,
-    learn_languages,
-)
+from usage_ledger.llm.language_id import identify_languages, learn_languages
+
+
+def ngrams_of(text: str) -> list[str]:
+    runs = [f" {run.lower()} " for run in regex.findall(r"[\p{L}\p{M}]+", text)]
+    grams = [run[i : i + n] for run in runs for n in range(1, 5) for i in range(len(run) - n + 1)]
+    return [gram for gram in grams if gram != " "]
+
+
+def ideographs(seed: int, words: int, first: int = 0x4E00) -> str:
+    points = first + np.random.default_rng(seed).integers(0, 5_000, (words, 6))
+    return " ".join("".join(map(chr, word)) for word in points)
 
 
 def test_odd_rows_and_empty_tables(spark):
@@ -21,7 +27,8 @@ def test_odd_rows_and_empty_tables(spark):
     found = identify_languages(docs, learn_languages(docs)).collect()
     undetermined = [(i, not any(map(str.isalpha, text or ""))) for i, text, *_ in odd_rows()]
     assert in_order((row.doc_id, row.lang_pred == "und") for row in found) == in_order(undetermined)
-    assert all(row.lang_pred in ("en", "de", "fr") and 0 <= row.score <= 1 or row[-2:] == ("und", 0) for row in found)
+    assert {row.lang_pred for row in found} <= {"en", "de", "fr", "und"}
+    assert all(0 <= row.score <= (row.lang_pred != "und") for row in found)
     untrained = learn_languages(docs.limit(0))
     assert set(rows_of(identify_languages(docs, untrained), "lang_pred", "score")) == {("und", 0)}
     assert identify_languages(docs.limit(0), untrained).count() == 0
@@ -41,12 +48,47 @@ def test_more_languages_than_a_byte_has_bits_with_wrong_labels(spark):
     assert [lang for _, lang in rows_of(identify_languages(asked, filters), "doc_id", "lang_pred")] == list(syllables)
 
 
-def test_false_positives_of_a_crowded_filter_are_taken_off():
-    masks = (np.random.default_rng(0).random((1 << FILTER_BITS, 1)) < 0.8).astype(np.uint8)
-    text = " ".join(map("".join, np.random.default_rng(1).choice([chr(0x4E00 + i) for i in range(5_000)], (3_000, 6))))
-    uncorrected = language_shares(pa.array([text]), LanguageFilters(["x"], masks, np.zeros(1)))
-    assert uncorrected[0, 0] == pytest.approx(0.512, abs=0.02)
-    assert language_shares(pa.array([text]), LanguageFilters(["x"], masks, np.array([0.512])))[0, 0] < 0.03
+def test_the_shares_are_those_of_plain_sets_of_all_ngrams(spark, data_dir):
+    docs = read_table(spark, data_dir, "documents")
+    training, asked, counts = docs.where("doc_id % 5 = 0"), docs.where("doc_id % 25 = 1"), defaultdict(Counter)
+    for lang, text in rows_of(training, "lang", "text"):
+        counts[lang].update(ngrams_of(text))
+    filters = learn_languages(training)
+    totals = {lang: counts[lang].total() for lang in filters.languages}
+    rates = [{gram: uses / total for gram, uses in counts[lang].items()} for lang, total in totals.items()]
+    typical = [{gram for gram in own if own[gram] >= 0.2 * max(of.get(gram, 0) for of in rates)} for own in rates]
+    texts = [ngrams_of(text) for _, text in rows_of(asked, "doc_id", "text")]
+    expected = np.array([[np.mean([gram in known for gram in grams]) for known in rates + typical] for grams in texts])
+    found = np.array([shares for _, shares in rows_of(identify_languages(asked, filters), "doc_id", "shares")])
+    assert np.abs(found - expected).mean() < max(filters.false_positive_rates) <= 0.01
+    assert np.abs(found - expected).max() < 0.03
+    own = identify_languages(training, filters).collect()
+    assert all(row.shares[filters.languages.index(row.lang)] == 1 for row in own)
+
+
+def test_the_filters_grow_with_the_ngrams_and_false_positives_are_taken_off(spark):
+    training, unknown = numbered(spark, [ideographs(0, 30_000)]), numbered(spark, [ideographs(1, 3_000, first=0x7000)])
+    for rate, least_pages in ((0.01, 80), (0.5, 13)):
+        filters = learn_languages(training, false_positive_rate=rate)
+        assert filters.page_count >= least_pages and 0.7 * rate < filters.false_positive_rates[0] < 1.02 * rate
+        assert identify_languages(training, filters).first().score == 1
+        assert identify_languages(unknown, filters).first().score < 0.03
+
+
+def test_filters_too_large_to_broadcast_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_NGRAMS_PER_GROUP", 2_000)
+    docs = with_clashing_columns(documents(spark, [*odd_rows(), (50, ideographs(0, 500), "zh", "s", 0)]))
+    filters, columns = learn_languages(docs), ("doc_id", "lang_pred", "score", "shares")
+    far, near = identify_languages(docs, filters, max_broadcast_bytes=0), identify_languages(docs, filters)
+    assert filters.page_count > 1 and far.columns == near.columns
+    assert rows_of(far, *columns) == rows_of(near, *columns)
+
+
+def test_a_tie_goes_to_the_language_with_most_text_and_countless_labels_are_an_error(spark):
+    docs = documents(spark, [(0, "same words", lang, "s", 0) for lang in ("aa", "zz", "zz", "zzz")])
+    assert set(rows_of(identify_languages(docs, learn_languages(docs)), "lang_pred", "score")) == {("zz", 1)}
+    with pytest.raises(ValueError, match="more than 2 languages"):
+        learn_languages(docs, max_languages=2)
 
 
 def test_the_query_is_right_on_held_out_documents(spark, data_dir):

@@ -1,10 +1,15 @@
 """Language identification with bit-sliced Bloom filters of character n-grams.
 
-Each language has a Bloom filter of the n-grams that are typical of it. The filters share their hash
-functions and are stored side by side, so one lookup gives the bitmask of all languages that have an
-n-gram. A text goes to the language with the most set bits, after allowing for false positives.
+Each language has a Bloom filter of all its n-grams. In a large corpus, quotations and wrong labels give
+every language nearly all n-grams of its neighbours, so it has a second one of those that are typical of it.
+The filters share their hash functions and are stored side by side, so one lookup gives the bitmask of all
+languages that have an n-gram. A text goes to the language with the most set bits, less the false positives.
+
+The filters are a table of equal pages, as many as the richest language needs, and all cells of an
+n-gram lie in one page. Small filters are broadcast; to large ones the n-grams travel, with the same result.
 """
 
+import math
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,32 +21,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usage_ledger.llm.batches import CHUNK_BYTES, map_texts, run_sums, scramble, split_words, text_chunks, valid_text
-from usage_ledger.llm.frames import named
-from usage_ledger.operators.joins import lookup_side
+from usage_ledger.llm.frames import named, quotient, shuffle_side, spare_name, with_results
+from usage_ledger.llm.vectors import rows_as_lists
+from usage_ledger.operators.joins import MAX_BROADCAST_BYTES, lookup_side
 from usage_ledger.session import materialize
 
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 2, 3, 4)
-FILTER_BITS = 20
 HASHES = 3
+_PAGE_BITS = 16
+PAGE_CELLS = 1 << _PAGE_BITS
+_NGRAMS_PER_GROUP = 1 << 18
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit ``i`` of ``masks[cell]`` is that cell of the filter of ``languages[i]``. Larger languages come first."""
+    """``pages`` has the packed ``masks`` of each ``page``, a bit per filter in each cell. Larger languages come first.
+
+    Filter ``i`` holds all n-grams of ``languages[i]``, and filter ``len(languages) + i`` the typical ones.
+    """
 
     languages: list[str]
-    masks: np.ndarray
-    false_positive_rates: np.ndarray
+    pages: DataFrame
+    page_count: int
+    false_positive_rates: list[float]
 
-    def lookup(self, ngrams: np.ndarray) -> np.ndarray:
-        """For each n-gram, the packed bitmask of the languages that seem to have it."""
-        return np.bitwise_and.reduce([self.masks[cells] for cells in _cells(ngrams)])
+    @property
+    def mask_bytes(self) -> int:
+        return math.ceil(len(self.false_positive_rates) / 8)
 
 
 def _cells(ngrams: np.ndarray) -> list[np.ndarray]:
-    """An n-gram's hash has enough bits for all of its cells."""
-    return [(ngrams.view(np.int64) >> (FILTER_BITS * i)) & ((1 << FILTER_BITS) - 1) for i in range(HASHES)]
+    """An n-gram's hash has enough bits for all of its cells, above those that mostly decide its page."""
+    return [(ngrams.view(np.int64) >> (_PAGE_BITS * i)) & (PAGE_CELLS - 1) for i in range(1, HASHES + 1)]
+
+
+def _lookup(ngrams: np.ndarray, masks: np.ndarray) -> np.ndarray:
+    """For each n-gram, the packed bitmask of the filters that seem to have it. ``masks`` is its page or all pages."""
+    page_start = ngrams.view(np.int64) % (len(masks) // PAGE_CELLS) * PAGE_CELLS
+    return np.bitwise_and.reduce([masks.take(page_start + cells, axis=0) for cells in _cells(ngrams)])
 
 
 def word_ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -71,13 +89,18 @@ def word_ngrams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def learn_languages(
-    docs: DataFrame, min_rate: float = 1e-5, min_share_of_top: float = 0.2, text: str = "text", lang: str = "lang"
+    docs: DataFrame,
+    false_positive_rate: float = 0.01,
+    min_share_of_top: float = 0.2,
+    max_languages: int = 1_000,
+    text: str = "text",
+    lang: str = "lang",
 ) -> LanguageFilters:
-    """Count the n-grams of all labelled texts and build one filter of 128 KB per language.
+    """Put every n-gram of every labelled text, however long, in filters that are sized for ``false_positive_rate``.
 
-    A language gets the n-grams that make up ``min_rate`` of its own, which bounds their number, unless
-    another language uses them over ``1 / min_share_of_top`` times as often. That keeps quotations and
-    wrong labels out. Rows with a null text or language teach nothing, and repeated rows each count.
+    An n-gram is typical of a language that uses it at least ``min_share_of_top`` times as often as any other.
+    Rows with a null text or language teach nothing, repeated rows each count, and an empty table gives no
+    language. More than ``max_languages`` distinct labels are taken for a wrong column, and are an error.
     """
 
     def count(batches):
@@ -91,58 +114,120 @@ def learn_languages(
                     columns = [pa.repeat(language, len(counts)), distinct.dictionary, counts]
                     yield pa.record_batch(columns, ["lang", "ngram", "uses"])
 
-    def build_filter(rows: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << FILTER_BITS, bool)
-        bits[np.concatenate(_cells(rows["ngram"].to_numpy()))] = True
-        return rows.select(["lang", "total"]).slice(0, 1).append_column("bits", [[np.packbits(bits).tobytes()]])
-
     labelled = docs.select(valid_text(named(lang)).alias("lang"), valid_text(named(text)).alias("text")).dropna()
     partial = labelled.mapInArrow(count, "lang string, ngram long, uses long")
     counts = materialize(partial.groupBy("lang", "ngram").agg(F.sum("uses").alias("uses")))
-    rates = counts.join(lookup_side(counts.groupBy("lang").agg(F.sum("uses").alias("total"))), "lang")
-    common = rates.withColumn("rate", F.col("uses") / F.col("total")).where(F.col("rate") >= min_rate)
-    top_rate = F.max("rate").over(Window.partitionBy("ngram"))
-    typical = common.withColumn("top", top_rate).where(F.col("rate") >= min_share_of_top * F.col("top"))
-    built = typical.groupBy("lang").applyInArrow(build_filter, "lang string, total long, bits binary").collect()
-
-    built.sort(key=lambda row: (-row.total, row.lang))
-    masks, rates = np.zeros((1 << FILTER_BITS, -(-len(built) // 8)), np.uint8), np.zeros(len(built))
-    for i, row in enumerate(built):
-        bits = np.unpackbits(np.frombuffer(row.bits, np.uint8))
-        masks[:, i // 8] |= bits << (i % 8)
-        rates[i] = bits.mean() ** HASHES
-    return LanguageFilters([row.lang for row in built], masks, rates)
-
-
-def language_shares(texts: pa.Array, filters: LanguageFilters) -> np.ndarray:
-    """For each text and language, the estimated share of the text's n-grams that the language has."""
-    words, languages = split_words(texts), len(filters.languages)
-    size = len(words.vocabulary)
-    totals, popcounts = np.zeros(size, np.int64), np.zeros((languages, size), np.int32)
-    for ngrams, word in word_ngrams(words.vocabulary):
-        masks, offsets = filters.lookup(ngrams), np.searchsorted(word, np.arange(size + 1))
-        totals += np.diff(offsets)
-        for i in range(languages):
-            popcounts[i] += run_sums(masks[:, i // 8] >> (i % 8) & 1, offsets)
-    hits = np.stack([run_sums(of_word[words.ids], words.offsets) for of_word in popcounts], axis=1)
-    seen = hits / np.maximum(run_sums(totals[words.ids], words.offsets), 1)[:, None]
-    # A filter also answers yes for its false-positive rate of the n-grams that it doesn't have.
-    return np.clip((seen - filters.false_positive_rates) / (1 - filters.false_positive_rates), 0, 1)
-
-
-def identify_languages(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
-    """Replace the text by ``lang_pred`` and ``score``, the share of its n-grams that this language has.
-
-    A null text or one without a letter is ``und`` with score 0, as is every text if no language was
-    learned. Ties go to the language with the most training text. Each row is judged by itself, whole.
+    per_language = counts.groupBy("lang").agg(F.sum("uses").alias("total"), F.count("*").alias("ngrams"))
+    sizes = per_language.orderBy(F.desc("total"), "lang").limit(max_languages + 1).collect()
+    if len(sizes) > max_languages:
+        raise ValueError(f"the column {lang} names more than {max_languages} languages")
+    languages, richest = [row.lang for row in sizes], max((row.ngrams for row in sizes), default=0)
+    cells = -HASHES * richest / math.log1p(-(false_positive_rate ** (1 / HASHES)))
+    # An odd number of pages keeps an n-gram's page independent of its cells.
+    page_count = math.ceil(cells / PAGE_CELLS) | 1
+
+    def build_page(rows: pa.Table) -> pa.Table:
+        masks = np.zeros((PAGE_CELLS, math.ceil(2 * len(languages) / 8)), np.uint8)
+        byte, bit = np.divmod(rows["filter"].to_numpy(), 8)
+        for of_hash in _cells(rows["ngram"].to_numpy()):
+            np.bitwise_or.at(masks, (of_hash, byte), (1 << bit).astype(np.uint8))
+        chances = [int(np.count_nonzero(_bit(masks, i))) ** HASHES for i in range(2 * len(languages))]
+        return pa.table({"page": rows["page"][:1], "masks": [masks.tobytes()], "chances": [chances]})
+
+    number = (F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1).cast("int")
+    rate = F.col("uses") / F.get(F.lit([row.total for row in sizes]).cast("array<long>"), number)
+    is_typical = rate >= min_share_of_top * F.max(rate).over(Window.partitionBy("page", "ngram"))
+    by_page = counts.withColumn("page", F.pmod("ngram", F.lit(page_count))).repartition("page")
+    own_filters = F.when(F.col("typical"), F.array(number, number + len(languages))).otherwise(F.array(number))
+    members = by_page.withColumn("typical", is_typical).select("page", "ngram", F.explode(own_filters).alias("filter"))
+    schema = "page long, masks binary, chances array<long>"
+    pages = materialize(members.groupBy("page").applyInArrow(build_page, schema))
+
+    # A false positive is a choice of cells that are all set, so each filter's true rate follows from its bits.
+    chances = pages.select(F.posexplode("chances")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(38,0)")))
+    rates = [int(total) / (page_count * PAGE_CELLS**HASHES) for _, total in sorted(chances.collect())]
+    return LanguageFilters(languages, pages.drop("chances"), page_count, rates)
+
+
+def _bit(masks: np.ndarray, i: int) -> np.ndarray:
+    return masks[:, i // 8] >> (i % 8) & 1
+
+
+def identify_languages(
+    docs: DataFrame, filters: LanguageFilters, text: str = "text", max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Replace the text by ``lang_pred``, its ``score``, and the ``shares`` of its n-grams that each filter has.
+
+    A language scores the mean of its two shares, and ties go to the one with the most training text.
+    A null or empty text or one without a letter is ``und`` with score 0, as is every text if no language
+    was learned. Each row is judged by itself and whole, however long, and an empty table stays empty.
     """
-
-    def identify(texts: pa.Array):
-        if not filters.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        shares = language_shares(texts, filters)
-        has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        predicted = pa.array(filters.languages).take(shares.argmax(axis=1))
-        return pc.if_else(has_letter, predicted, UNDETERMINED), pc.if_else(has_letter, shares.max(axis=1), 0.0)
-
-    return map_texts(docs, text, "lang_pred string, score double", lambda: identify)
+    has_letter, found, shares = (spare_name(docs, name) for name in ("has_letter", "found", "corrected"))
+    rows, count = docs.withColumn(has_letter, named(text).rlike(r"\p{L}")), len(filters.languages)
+    is_small = filters.page_count * PAGE_CELLS * filters.mask_bytes <= max_broadcast_bytes
+    counted = (_popcounts_by_broadcast if is_small else _popcounts_by_shuffle)(rows, filters, text, found)
+
+    def corrected(hits, rate):
+        """A filter also answers yes for its false-positive rate of the n-grams that it doesn't have."""
+        return F.greatest((F.try_divide(hits, F.get(found, 2 * count)) - rate) / (1 - rate), F.lit(0.0))
+
+    rates = F.lit(filters.false_positive_rates).cast("array<double>")
+    counted = counted.withColumn(shares, F.transform(rates, lambda rate, i: corrected(F.get(found, i), rate)))
+    scores = F.zip_with(F.slice(shares, 1, count), F.slice(shares, count + 1, count), lambda a, b: (a + b) / 2)
+    best = F.when(F.col(has_letter), F.array_max(scores))
+    winner = F.get(F.lit(filters.languages).cast("array<string>"), (F.array_position(scores, best) - 1).cast("int"))
+    results = {"lang_pred": F.coalesce(winner, F.lit(UNDETERMINED)), "score": F.coalesce(best, F.lit(0.0))}
+    return with_results(counted, results | {"shares": F.col(shares)}, has_letter, found, shares)
+
+
+def _popcounts_by_broadcast(docs: DataFrame, filters: LanguageFilters, text: str, found: str) -> DataFrame:
+    """Replace the text by ``found``: how many of its n-grams each filter has, and last how many there are."""
+    pages, count = np.zeros((filters.page_count, PAGE_CELLS * filters.mask_bytes), np.uint8), 2 * len(filters.languages)
+    for row in filters.pages.collect():
+        pages[row.page] = np.frombuffer(row.masks, np.uint8)
+    masks = docs.sparkSession.sparkContext.broadcast(pages.reshape(len(pages) * PAGE_CELLS, filters.mask_bytes))
+
+    def popcounts(texts: pa.Array):
+        words = split_words(texts)
+        lookups = [
+            (_lookup(ngrams, masks.value), np.searchsorted(word, np.arange(len(words.vocabulary) + 1)))
+            for ngrams, word in word_ngrams(words.vocabulary)
+        ]
+        hits = (sum(run_sums(_bit(bits, i), offsets) for bits, offsets in lookups) for i in range(count))
+        columns = [run_sums(per_word[words.ids], words.offsets) for per_word in hits]
+        columns.append(run_sums(sum(np.diff(offsets) for _, offsets in lookups)[words.ids], words.offsets))
+        return [rows_as_lists(np.column_stack(columns))]
+
+    return map_texts(docs, text, f"{found} array<long>", lambda: popcounts)
+
+
+def _popcounts_by_shuffle(docs: DataFrame, filters: LanguageFilters, text: str, found: str) -> DataFrame:
+    """The same where the n-grams go to their pages. Equal texts ask only once."""
+    count = 2 * len(filters.languages)
+
+    def list_ngrams(texts: pa.Array):
+        words = split_words(texts)
+        each = (word_ngrams(words.vocabulary.take(ids)) for ids in np.split(words.ids, words.offsets[1:-1]))
+        hashes = (np.concatenate([ngrams for ngrams, _ in of_text]).view(np.int64) for of_text in each)
+        return list(zip(*(np.unique(ngrams, return_counts=True) for ngrams in hashes), strict=True))
+
+    def look_up(asked: pa.Table, page: pa.Table) -> pa.Table:
+        masks = np.frombuffer(b"".join(page["masks"].to_pylist()), np.uint8).reshape(PAGE_CELLS, -1)
+        bits = _lookup(asked["ngram"].to_numpy(), masks)
+        return asked.select(["key", "uses"]).append_column("bits", rows_as_lists(bits.astype(np.int32)))
+
+    texts = docs.select(F.md5(named(text)).alias("key"), named(text).alias("text"))
+    lists = materialize(map_texts(texts, "text", "ngram array<long>, uses array<long>", lambda: list_ngrams))
+    asked = lists.select("key", F.inline(F.arrays_zip("ngram", "uses")))
+    asked = asked.withColumn("page", F.pmod("ngram", F.lit(filters.page_count)))
+    # A page is repeated as often as the demand for it needs, so a frequent n-gram fills no single group.
+    copies = lookup_side(asked.groupBy("page").agg((quotient(F.count("*"), _NGRAMS_PER_GROUP) + 1).alias("copies")))
+    left = asked.join(copies, "page").withColumn("copy", F.pmod(F.xxhash64("key", "ngram"), "copies"))
+    right = filters.pages.join(copies, "page").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    left, right = (side.toDF(*side.columns).groupBy("page", "copy") for side in (left.distinct(), right))
+    answered = left.cogroup(right).applyInArrow(look_up, "key string, uses long, bits array<int>")
+
+    hits = [F.sum(F.col("uses") * F.getbit(F.get("bits", i // 8), F.lit(i % 8))) for i in range(count)]
+    key = spare_name(docs, "text_key")
+    totals = answered.groupBy(F.col("key").alias(key)).agg(F.array(*hits, F.sum("uses")).alias(found))
+    return docs.withColumn(key, F.md5(named(text))).join(shuffle_side(totals), key, "left").drop(key, text)
