@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.llm.frames import WORD, named, spare_name
-from usage_ledger.operators.joins import join_null_safe, lookup_side
+from usage_ledger.llm.frames import WORD, named, quotient, shuffle_side, spare_name
+from usage_ledger.llm.ordering import ordered_by_place
+from usage_ledger.operators.joins import broadcast_if_small, join_null_safe, lookup_side
 from usage_ledger.operators.ordered import running_count, running_sum, with_running
 from usage_ledger.session import materialize
 
@@ -26,12 +27,14 @@ _POINTS_PER_BIN = 1024
 @dataclass(frozen=True)
 class Mix:
     """``documents`` has a row per input row, with its ``size``, its source's ``source_size`` and ``target``,
-    and the words ``taken`` from it. ``schedule`` is the mix itself: at ``offset`` of block ``slot`` stand
-    ``n_words`` words of a document from ``first_word`` on, in that document's ``epoch``, all counted from 0.
+    the words ``taken`` from it and the ``slots`` that hold them. ``schedule`` is the mix itself, of ``n_slots``
+    blocks: at ``offset`` of block ``slot`` stand ``n_words`` words of a document from ``first_word`` on, in that
+    document's ``epoch``, all counted from 0. ``mostly_taken`` says that this epoch takes at least half of it.
     """
 
     documents: DataFrame
     schedule: DataFrame
+    n_slots: int
 
 
 def mix_sources(
@@ -51,8 +54,9 @@ def mix_sources(
     code point order. No source gives more than ``max_epochs`` times its size; the excess is shared
     again by weight. Each source gives its target to the nearest word, so its last block may be short.
 
-    Null is a source of its own and comes last. A null or empty text has size 0 and is never taken.
-    Repeated rows are separate documents, other columns are ignored, and reruns agree.
+    Null is a source of its own and comes last. A null or empty text has size 0 and no slot, and a very long
+    one fills many. Repeated rows are separate documents, other columns are ignored, an empty table gives an
+    empty mix, and reruns agree.
     """
     size = F.coalesce(F.regexp_count(named(text), F.lit(WORD)), F.lit(0)).cast("long")
     sized = materialize(
@@ -65,7 +69,7 @@ def mix_sources(
     )
     sources = _targets(_weighed(sized, weights), budget_share, max_epochs)
     quota = F.least(F.round("target").cast("long"), max_epochs * F.col("source_size"))
-    sources = sources.withColumn("quota", quota).withColumn("blocks", _div(quota + block_words - 1, block_words))
+    sources = sources.withColumns({"quota": quota, "blocks": quotient(quota + block_words - 1, block_words)})
     sources = materialize(with_running(sources, {"points_end": running_sum("blocks")}, ["source_no"]))
 
     shuffled = join_null_safe(sized, lookup_side(sources.drop("weight", "blocks", "points_end")), ["source"])
@@ -73,39 +77,50 @@ def mix_sources(
     order = [F.xxhash64("row_hash", F.lit(seed)), "doc_id", "size"]
     laid_out = materialize(with_running(shuffled, totals, order, ["source_no"]))
 
-    scheduled = _block_pieces(laid_out, max_epochs, block_words).join(_ranked_slots(sources), ["source_no", "block"])
-    taken = scheduled.groupBy("source_no", "place").agg(F.sum("n_words").alias("taken"))
-    documents = laid_out.join(taken, ["source_no", "place"], "left").fillna(0, ["taken"])
+    n_slots = sources.agg(F.max("points_end")).first()[0] or 0
+    slots = _ranked_slots(sources, n_slots).hint("merge")
+    scheduled = _block_pieces(laid_out, max_epochs, block_words).join(slots, ["source_no", "block"])
+    # A document has only as many slots as its own words fill.
+    uses = F.sum("n_words").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots")
+    documents = laid_out.join(scheduled.groupBy("source_no", "place").agg(*uses), ["source_no", "place"], "left")
+    documents = documents.fillna(0, ["taken"]).withColumn("slots", F.coalesce("slots", F.array()))
+    mostly_taken = (2 * (F.col("stop") - F.col("start")) >= F.col("size")).alias("mostly_taken")
+    pieces = "slot", "offset", "source", "doc_id", "epoch", "first_word", "n_words", mostly_taken, "row_hash"
     return Mix(
-        documents.select("doc_id", "size", "source_size", "target", "taken", "source", "row_hash"),
-        scheduled.select("slot", "offset", "source", "doc_id", "epoch", "first_word", "n_words"),
+        documents.select("doc_id", "size", "source_size", "target", "taken", "source", "slots", "row_hash"),
+        scheduled.select(*pieces),
+        n_slots,
     )
 
 
 def repeat_as_mixed(
     docs: DataFrame, mix: Mix, doc_id: str = "doc_id", text: str = "text", source: str = "source"
 ) -> DataFrame:
-    """The rows of ``docs``, whole, each as often as the mix takes it.
+    """The rows of ``docs``, whole and in the order of the schedule: a row stands wherever one of its epochs begins.
 
-    The one document of a source that the mix takes in part is rounded to the nearest number of
-    copies, and equal rows share their copies evenly.
+    The order runs through the partitions, and so through the files that they are written to. The one document
+    of a source that the mix takes in part stays if that is at least half of it. Of rows with equal id,
+    source and text, one stands for all. Texts without words go, and an empty table stays empty.
     """
-    key, copies = spare_name(docs, "row_hash"), spare_name(docs, "copies")
-    times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-    wanted = mix.documents.groupBy(F.struct("doc_id", "row_hash").alias(key)).agg(times.alias(copies))
+    key, place = spare_name(docs, "row_hash"), spare_name(docs, "place")
     own_key = F.struct(named(doc_id).alias("doc_id"), _row_hash(doc_id, text, source).alias("row_hash"))
-    chosen = docs.withColumn(key, own_key).join(lookup_side(wanted.where(F.col(copies) > 0)), key)
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(*map(named, docs.columns))
+    keyed, mixed_key = docs.withColumn(key, own_key), F.struct("doc_id", "row_hash").alias(key)
+    repeated = materialize(mix.documents.groupBy(mixed_key).count().where("count > 1").select(key))
+    if repeated.count():
+        repeated = broadcast_if_small(repeated)
+        once = keyed.join(repeated, key, "left_semi").dropDuplicates([key])
+        keyed = keyed.join(repeated, key, "left_anti").union(once)
+
+    beginnings = mix.schedule.where("first_word = 0 AND mostly_taken")
+    placed = keyed.join(shuffle_side(beginnings.select(mixed_key, F.struct("slot", "offset").alias(place))), key)
+    in_order = ordered_by_place(placed, F.col(place)["slot"], mix.n_slots, F.col(place)["offset"])
+    return in_order.select(*map(named, docs.columns))
 
 
 def _row_hash(doc_id: str, text: str, source: str) -> Column:
     return F.xxhash64(named(doc_id), F.struct(named(source).isNull(), named(source)), named(text))
 
 
-def _div(value: Column, divisor: int) -> Column:
-    return F.call_function("div", value, F.lit(divisor))
-
-
 def _weighed(sized: DataFrame, weights: Weights) -> DataFrame:
     """One row per source, with its number in code point order, its size and its weight."""
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -152,20 +167,19 @@ def golden_stride(slots: int) -> int:
     return min(nearby, key=lambda step: (unevenness(step), abs(step - ideal)))
 
 
-def _ranked_slots(sources: DataFrame) -> DataFrame:
+def _ranked_slots(sources: DataFrame, count: int) -> DataFrame:
     """Each slot with its source and its rank among that source's slots, which is the block that it takes."""
-    count = sources.agg(F.max("points_end")).first()[0] or 0
     point = (F.col("slot").cast("decimal(19,0)") * golden_stride(max(count, 1)) % max(count, 1)).cast("long")
     points = sources.sparkSession.range(count).toDF("slot").withColumn("point", point)
 
     # The cumulative weights are intervals of points; binning them makes the lookup an equi-join.
     first, last = F.col("points_end") - F.col("blocks"), F.col("points_end") - 1
-    bins = F.explode(F.sequence(_div(first, _POINTS_PER_BIN), _div(last, _POINTS_PER_BIN)))
+    bins = F.explode(F.sequence(quotient(first, _POINTS_PER_BIN), quotient(last, _POINTS_PER_BIN)))
     intervals = sources.where("blocks > 0").select(
         "source_no", first.alias("first"), last.alias("last"), bins.alias("bin")
     )
     slots = (
-        points.withColumn("bin", _div(F.col("point"), _POINTS_PER_BIN))
+        points.withColumn("bin", quotient(F.col("point"), _POINTS_PER_BIN))
         .join(lookup_side(intervals), "bin")
         .where(F.col("point").between(F.col("first"), F.col("last")))
         .select("source_no", "slot")
@@ -182,7 +196,7 @@ def _block_pieces(laid_out: DataFrame, max_epochs: int, block_words: int) -> Dat
         .withColumns({"start": start, "stop": F.least(start + F.col("size"), "quota")})
         .where("start < stop")
     )
-    blocks = F.sequence(_div(F.col("start"), block_words), _div(F.col("stop") - 1, block_words))
+    blocks = F.sequence(quotient(F.col("start"), block_words), quotient(F.col("stop") - 1, block_words))
     block_start = F.col("block") * block_words
     begin, end = F.greatest("start", block_start), F.least("stop", block_start + block_words)
     return passes.withColumn("block", F.explode(blocks)).withColumns(
