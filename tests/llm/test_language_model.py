@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, lowered, numbered, odd_rows, rows_of, with_clashing_columns, words_of
-from usage_ledger.llm import language_model, queries
+from usage_ledger.llm import language_model, ngram_counts, queries
 from usage_ledger.llm.frames import read_table
 from usage_ledger.llm.language_model import BUCKET_BOUNDS, expectation_maximisation, score_texts
-from usage_ledger.llm.ngram_counts import distinct_with_slots, pack, unpack
+from usage_ledger.llm.ngram_counts import MAX_FAN_OUT, Network, distinct_with_slots, pack, unpack
 
 RESULT = "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
 
@@ -54,15 +54,29 @@ def assert_close(found: list[tuple], expected: list[tuple]) -> None:
     assert np.allclose([row[5:] for row in found], [row[5:] for row in expected], rtol=1e-9)
 
 
-def test_odd_rows_in_many_blocks(spark, weights):
+@pytest.mark.parametrize("max_fan_out", [MAX_FAN_OUT, 5, 3])
+def test_odd_rows_in_many_blocks_through_up_to_three_levels(spark, weights, monkeypatch, max_fan_out):
+    monkeypatch.setattr(ngram_counts, "TOKENS_PER_SHARD", 2_000)
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    found = rows_of(score_texts(docs, F.col("doc_id") % 4 == 1, block_bytes=500), *RESULT)
+    found = rows_of(score_texts(docs, F.col("doc_id") % 4 == 1, block_bytes=500, max_fan_out=max_fan_out), *RESULT)
     assert_close(
         found, plain_scores([(i, i is not None and i % 4 == 1, text) for i, text, *_ in odd_rows()], weights[0])
     )
     assert np.allclose(weights[0].sum(axis=1), 1)
 
 
+@pytest.mark.parametrize("shards", [1, 76, 512, 4_529, 150_929, 15_092_900])
+def test_no_node_has_many_partners_even_with_the_shards_of_100_terabytes(shards):
+    network, keys = Network.reaching(shards), np.sort(np.random.default_rng(0).integers(0, 2**64, 200_000, np.uint64))
+    assert shards <= network.fan_out**network.levels < 1.1 * shards + 1
+    sender, first_key = 7, keys[0]
+    for level in range(network.levels):
+        sent = network.questions(keys, np.ones(len(keys), int), sender, level)
+        assert len(sent) <= network.fan_out <= MAX_FAN_OUT
+        sender, keys = sent["receiver"][-1].as_py(), np.cumsum(unpack(sent["gaps"][-1].as_py()))
+    assert keys[-1] > first_key and sender == (int(keys[-1]) >> 32) * network.fan_out**network.levels >> 32
+
+
 def test_without_training_rows_or_any_rows(spark):
     docs = numbered(spark, ["a b", None])
     assert rows_of(score_texts(docs, F.lit(True)), *RESULT) == [(0, True, 3, 0, 0, 0, 0), (1, True, 1, 0, 0, 0, 0)]
@@ -76,6 +90,34 @@ def test_longer_contexts_earn_weight_where_they_predict(spark, order):
     assert perplexity == pytest.approx({1: 3.3, 2: 1.55, 4: 1.15}[order], rel=0.1)
 
 
+def plain_weights(texts: list[str]) -> np.ndarray:
+    """EM over the unrounded estimates of every single token, with its own text taken out of the counts."""
+    corpus, bounds = list(map(trigrams, texts)), BUCKET_BOUNDS.tolist()
+
+    def tally(grams) -> Counter:
+        return Counter((end, gram[i:end]) for gram in grams for i in range(3) for end in (2, 3))
+
+    whole, buckets, estimates = tally(gram for grams in corpus for gram in grams), [], []
+    uniform = 1 / (len({gram[2] for grams in corpus for gram in grams}) + 1)
+    for grams in corpus:
+        own = tally(grams)
+        for gram in grams:
+            contexts, counts = ([whole[end, gram[i:end]] - own[end, gram[i:end]] for i in (2, 1, 0)] for end in (2, 3))
+            buckets.append(bisect_right(bounds, contexts[1]) * (len(bounds) + 1) + bisect_right(bounds, contexts[2]))
+            estimates.append([uniform, *(count / max(context, 1) for count, context in zip(counts, contexts))])
+    usable = [[1, 1, short > 0, long > 0] for short in range(len(bounds) + 1) for long in range(len(bounds) + 1)]
+    return expectation_maximisation(np.array(buckets), np.array(estimates), np.ones(len(buckets)), np.array(usable))
+
+
+def test_pooling_like_tokens_gives_the_weights_of_unrounded_leave_one_out_estimates(spark, data_root, weights):
+    docs = read_table(spark, str(data_root / "sf0.001"), "documents")
+    rows = [(i, i % 5 == 1, text) for i, text in rows_of(docs, "doc_id", "text")]
+    found = rows_of(score_texts(docs, F.col("doc_id") % 5 == 1), *RESULT)
+    exact = plain_weights([text for _, held_out, text in rows if not held_out])
+    assert np.abs(weights[0] - exact).max() < 0.005
+    assert np.allclose([row[6] for row in found], [row[6] for row in plain_scores(rows, exact)], rtol=0.001)
+
+
 def test_expectation_maximisation_recovers_a_known_mixture():
     estimates = np.array([[0.8, 0.1], [0.2, 0.9]])
     tokens = estimates @ [0.3, 0.7] * 1e6

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from usage_ledger.llm.batches import valid_text
 from usage_ledger.llm.frames import named, shuffles_released
-from usage_ledger.llm.ngram_counts import BLOCK_BYTES, Block, CorpusCounts, count_ngrams
+from usage_ledger.llm.ngram_counts import BLOCK_BYTES, MAX_FAN_OUT, Block, CorpusCounts, count_ngrams
 
 # A context's bucket is the number of these that its count reaches; bucket 0 is an unseen context.
 BUCKET_BOUNDS = np.array([1, 2, 3, 5, 10, 30, 100, 1_000, 10_000, 100_000, 1_000_000])
 MAX_ORDER = 4
 _BUCKETS = len(BUCKET_BOUNDS) + 1
-# Held-out tokens are counted by their estimates, rounded to this many powers of two below the largest.
+# Held-out tokens are pooled if their estimates lie the same powers of two below the largest, up to this many.
 _LEVELS = 20
 
 
@@ -39,6 +39,7 @@ def score_texts(
     doc_id: str = "doc_id",
     text: str = "text",
     block_bytes: int = BLOCK_BYTES,
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Learn from all rows that aren't ``held_out``, and score every row.
 
@@ -46,8 +47,9 @@ def score_texts(
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability under add-half unigrams), ``score`` (under the model) and ``perplexity``.
 
-    A null or empty text is its end token alone. Where ``held_out`` is null it is false. Repeated rows
-    each count and are each scored. With no training rows every token has probability 1, as the one unknown word.
+    A null or empty text is its end token alone, and a very long one is scored whole. Where ``held_out`` is null it
+    is false. Repeated rows each count and are each scored, and an empty table gives no rows. With no training
+    rows every token has probability 1, as the one unknown word.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 1 and {MAX_ORDER}")
@@ -58,7 +60,7 @@ def score_texts(
         valid_text(named(text)).alias("text"),
     )
     with shuffles_released(docs.sparkSession):
-        corpus = count_ngrams(texts, order, block_bytes)
+        corpus = count_ngrams(texts, order, block_bytes, max_fan_out)
         weights = learn_weights(corpus)
     totals = _Totals(corpus.texts, corpus.tokens, corpus.distinct_tokens)
 
@@ -98,7 +100,7 @@ def _estimates(block: Block, counts: list[np.ndarray], texts, tokens, distinct_t
 
 
 def _held_out_cells(block: Block, counts: list[np.ndarray], totals: _Totals) -> pa.Table:
-    """How many training tokens have each bucket and rounded estimates once their own text is deleted."""
+    """The training tokens' estimates once their own text is deleted: the number and sums of those that are alike."""
     training = np.flatnonzero(np.repeat(block.is_training, block.lengths))
     text = np.repeat(np.arange(len(block.lengths)), block.lengths)
     for count, slots in zip(counts, block.slots, strict=True):
@@ -110,23 +112,32 @@ def _held_out_cells(block: Block, counts: list[np.ndarray], totals: _Totals) ->
     others = totals.tokens - block.lengths[text]
     buckets, estimates = _estimates(block, counts, totals.texts - 1, others, totals.distinct_tokens)
 
-    estimates = [np.float32(estimates[0]), *(estimate[training].astype(np.float32) for estimate in estimates[1:])]
+    # Only the ratios of a token's estimates matter for the weights.
+    estimates = [estimates[0], *(estimate[training] for estimate in estimates[1:])]
     largest, cells = reduce(np.maximum, estimates), buckets[training].astype(np.int64)
-    for estimate in estimates:
-        level = np.rint(-np.log2(np.maximum(estimate / largest, 2.0**-_LEVELS))).astype(np.int8)
-        cells = cells * (_LEVELS + 1) + level
-    cells, tokens = np.unique(cells, return_counts=True)
-    return pa.table({"cell": cells, "tokens": tokens})
+    ratios = [(estimate / largest).astype(np.float32) for estimate in estimates]
+    for ratio in ratios:
+        cells = cells * (_LEVELS + 1) + np.rint(-np.log2(np.maximum(ratio, 2.0**-_LEVELS))).astype(np.int8)
+    pooled = pa.array(cells).dictionary_encode()
+    members = pooled.indices.to_numpy()
+    sums = {f"sum_{i}": np.bincount(members, ratio).astype(float) for i, ratio in enumerate(ratios)}
+    return pa.table({"cell": pooled.dictionary, "tokens": np.bincount(members), **sums})
 
 
 def learn_weights(corpus: CorpusCounts) -> np.ndarray:
-    """The mixture weights of each bucket. All training tokens count; the cells they fall in are a fixed grid."""
+    """The mixture weights of each bucket, from one pass over all training tokens.
+
+    The tokens of each cell of a fixed grid stand in with their mean estimates, so what is collected is bounded.
+    """
     totals = _Totals(corpus.texts, corpus.tokens, corpus.distinct_tokens)
-    cells = corpus.per_block(lambda _, block, counts: _held_out_cells(block, counts, totals), "cell long, tokens long")
-    histogram = cells.groupBy("cell").agg(F.sum("tokens").alias("tokens")).toArrow().sort_by("cell")
+    sums = [f"sum_{i}" for i in range(corpus.order + 1)]
+    schema = ", ".join(["cell long, tokens long", *(f"{name} double" for name in sums)])
+    cells = corpus.per_block(lambda _, block, counts: _held_out_cells(block, counts, totals), schema)
+    histogram = cells.groupBy("cell").agg(*(F.sum(name).alias(name) for name in ("tokens", *sums)))
+    histogram = histogram.toArrow().sort_by("cell")
     grid = (_BUCKETS ** (corpus.order - 1), *[_LEVELS + 1] * (corpus.order + 1))
-    buckets, *levels = np.unravel_index(histogram["cell"].to_numpy(), grid)
-    estimates = np.where(np.array(levels) < _LEVELS, 0.5 ** np.array(levels), 0).T
+    buckets = np.unravel_index(histogram["cell"].to_numpy(), grid)[0]
+    estimates = np.column_stack([histogram[name].to_numpy() / histogram["tokens"].to_numpy() for name in sums])
 
     # An order whose context was never seen has no estimate, and so no weight.
     contexts = np.indices([_BUCKETS] * (corpus.order - 1)).reshape(corpus.order - 1, grid[0]).T

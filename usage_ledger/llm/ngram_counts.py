@@ -5,6 +5,10 @@ machine. So texts are stored in blocks of a million or two tokens. Each block se
 n-grams and their counts, packed, to the shards that own them. A shard adds them up and answers
 each block with the totals, in the order asked. A frequent n-gram costs one entry per block.
 
+Blocks and shards both grow with the corpus, so a message between every two would be quadratic. Beyond
+``MAX_FAN_OUT`` shards the messages therefore pass through levels of relays, as in a butterfly network. A relay
+adds up what it gets for its range of n-grams, divides that among narrower ranges, and later hands the totals back.
+
 The orders are counted one after another, so the disks hold the messages of only one at a time.
 N-grams are known by 64-bit hashes.
 """
@@ -28,7 +32,10 @@ from usage_ledger.session import materialize
 
 BLOCK_BYTES = 10 << 20
 TOKENS_PER_SHARD = 1 << 20
+MAX_FAN_OUT = 512
 _TOKENS_AT_ONCE = 1 << 18
+_QUESTION = "receiver long, sender long, gaps binary, counts binary"
+_ANSWER = "receiver long, sender long, totals binary, n_distinct long"
 
 # What a text begins and ends with. No word holds a space, so neither can be mistaken for one.
 _BEGIN, _END = " begin", " end"
@@ -112,6 +119,47 @@ def read_block(row: dict, orders: Sequence[int]) -> tuple[Block, list[np.ndarray
     return block, keys
 
 
+@dataclass(frozen=True)
+class Network:
+    """``levels`` of nodes, each numbered with that many digits in base ``fan_out``. The last level are the shards.
+
+    A message starts at a random number, and each step replaces one more digit by that of its n-grams' shard.
+    So a node sends to at most ``fan_out`` others, hears from about as many, and holds about a shard's worth.
+    """
+
+    fan_out: int
+    levels: int
+
+    @classmethod
+    def reaching(cls, shards: int, max_fan_out: int = MAX_FAN_OUT) -> "Network":
+        levels = max(math.ceil(math.log(shards, max_fan_out)), 1)
+        return cls(min(math.ceil(shards ** (1 / levels)), max_fan_out), levels)
+
+    def questions(self, keys: np.ndarray, counts: np.ndarray, sender: int, level: int) -> pa.RecordBatch:
+        """Sorted n-grams and their counts, in one row per receiver. Blocks are level 0. Keys are sent as gaps."""
+        span = self.fan_out ** (self.levels - level - 1)
+        shard = ((keys >> np.uint64(32)) * np.uint64(self.fan_out**self.levels) >> np.uint64(32)).view(np.int64)
+        branch = shard // span
+        own_digits = (sender if level else int(scramble(np.array([sender], np.uint64))[0])) % span
+        parts = [slice(a, b) for a, b in pairwise([0, *np.flatnonzero(np.diff(branch)) + 1, len(keys)])]
+        columns = {
+            "receiver": [int(branch[part.start]) * span + own_digits for part in parts],
+            "sender": [sender] * len(parts),
+            "gaps": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
+            "counts": [pack(counts[part]) for part in parts],
+        }
+        return pa.record_batch(columns)
+
+    def relay(self, level: int) -> Callable[[pa.Table], pa.Table]:
+        """What a node of this level does with the questions that it gets."""
+
+        def pass_on(questions: pa.Table) -> pa.Table:
+            merged = _Merged(questions)
+            return pa.table(self.questions(merged.keys, merged.counts(), questions["receiver"][0].as_py(), level))
+
+        return pass_on
+
+
 @dataclass(frozen=True)
 class CorpusCounts:
     """The stored blocks and answers, with the numbers of training texts, tokens and distinct tokens."""
@@ -141,7 +189,9 @@ class CorpusCounts:
         return blocks.cogroup(answers).applyInArrow(run, schema)
 
 
-def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -> CorpusCounts:
+def count_ngrams(
+    texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES, max_fan_out: int = MAX_FAN_OUT
+) -> CorpusCounts:
     """Count the n-grams up to ``order`` in the rows (row, is_training, text) that are for training.
 
     ``row`` is a struct that is carried along for the caller. Blocks are stored before they are numbered
@@ -160,24 +210,34 @@ def count_ngrams(texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES) -
     sums = blocks.agg(*map(F.sum, ("n_tokens", "training_texts", "training_tokens"))).first()
     all_tokens, training_texts, training_tokens = (value or 0 for value in sums)
     shards = max(math.ceil(all_tokens / TOKENS_PER_SHARD), shuffle_partitions(texts.sparkSession))
-    answers = [_count_order(blocks, each, shards) for each in range(1, order + 1)]
+    network = Network.reaching(shards, max_fan_out)
+    answers = [_count_order(blocks, each, network) for each in range(1, order + 1)]
     distinct_tokens = answers[0].agg(F.sum("n_distinct")).first()[0] or 0
     all_answers = reduce(DataFrame.unionByName, answers)
     return CorpusCounts(blocks, all_answers, order, training_texts, training_tokens, distinct_tokens)
 
 
-def _count_order(blocks: DataFrame, order: int, shards: int) -> DataFrame:
-    """Each shard's answer to each block about the n-grams of one order, stored so that the questions can be freed."""
+def _count_order(blocks: DataFrame, order: int, network: Network) -> DataFrame:
+    """The answers to each block about the n-grams of one order, stored so that the questions can be freed."""
 
     def ask(batches):
         for batch in batches:
             for i in range(len(batch)):
-                yield _questions(batch.slice(i, 1).to_pylist()[0], order, shards)
+                row = batch.slice(i, 1).to_pylist()[0]
+                block, (keys,) = read_block(row, [order])
+                counts = np.bincount(block.slots[0][np.repeat(block.is_training, block.lengths)], minlength=len(keys))
+                yield network.questions(keys, counts, row["block"], level=0)
+
+    def delivered(messages: DataFrame):
+        return messages.repartition(shuffle_partitions(blocks.sparkSession), "receiver").groupBy("receiver")
 
-    questions = blocks.drop("rows").mapInArrow(ask, "shard long, block long, gaps binary, counts binary")
-    by_shard = questions.repartition(shuffle_partitions(blocks.sparkSession), "shard").groupBy("shard")
-    answers = by_shard.applyInArrow(_answers, "shard long, block long, totals binary, n_distinct long")
-    return materialize(answers).withColumn("order", F.lit(order))
+    levels = [delivered(blocks.drop("rows").mapInArrow(ask, _QUESTION))]
+    for level in range(1, network.levels):
+        levels.append(delivered(levels[-1].applyInArrow(network.relay(level), _QUESTION)))
+    answers = levels.pop().applyInArrow(_answer, _ANSWER)
+    for relays in reversed(levels):
+        answers = relays.cogroup(delivered(answers)).applyInArrow(_hand_back, _ANSWER)
+    return materialize(answers).withColumnRenamed("receiver", "block").withColumn("order", F.lit(order))
 
 
 def _stored_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
@@ -200,32 +260,35 @@ def _stored_block(chunk: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _questions(row: dict, order: int, shards: int) -> pa.RecordBatch:
-    """A block's n-grams of one order with their training counts, in one row per shard. Sorted keys are sent as gaps."""
-    block, (keys,) = read_block(row, [order])
-    counts = np.bincount(block.slots[0][np.repeat(block.is_training, block.lengths)], minlength=len(keys))
-    shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-    parts = [slice(a, b) for a, b in pairwise([0, *np.flatnonzero(shard[1:] != shard[:-1]) + 1, len(keys)])]
-    columns = {
-        "shard": [int(shard[part.start]) for part in parts],
-        "block": [row["block"]] * len(parts),
-        "gaps": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts],
-        "counts": [pack(counts[part]) for part in parts],
-    }
-    return pa.record_batch(columns)
+class _Merged:
+    """The distinct n-grams that one node is asked about."""
+
+    def __init__(self, questions: pa.Table):
+        asked = [np.cumsum(unpack(gaps)) for gaps in questions["gaps"].to_pylist()]
+        self.questions, self.offsets = questions, offsets_of(list(map(len, asked)))
+        self.keys, self.slots = distinct_with_slots(np.concatenate(asked))
+
+    def counts(self) -> np.ndarray:
+        sent = np.concatenate(list(map(unpack, self.questions["counts"].to_pylist())))
+        return np.bincount(self.slots, sent).astype(np.int64)
+
+    def answers(self, totals: np.ndarray, n_distinct: int) -> pa.Table:
+        """Each sender's totals in the order that it asked. The first also gets the count of n-grams that occur."""
+        packed = [pack(totals[self.slots[a:b]]) for a, b in pairwise(self.offsets)]
+        columns = {"receiver": self.questions["sender"], "sender": self.questions["receiver"], "totals": packed}
+        return pa.table(columns | {"n_distinct": [n_distinct] + [0] * (len(packed) - 1)})
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    merged = _Merged(questions)
+    totals = merged.counts()
+    return merged.answers(totals, int(np.count_nonzero(totals)))
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    asked = [np.cumsum(unpack(gaps)) for gaps in questions["gaps"].to_pylist()]
-    slots = distinct_with_slots(np.concatenate(asked))[1]
-    totals = np.bincount(slots, np.concatenate(list(map(unpack, questions["counts"].to_pylist())))).astype(np.int64)
-    n_distinct = np.zeros(len(asked), np.int64)
-    n_distinct[0] = np.count_nonzero(totals)
-    answers = [pack(totals[slots[a:b]]) for a, b in pairwise(offsets_of(list(map(len, asked))))]
-    columns = [questions["shard"], questions["block"], pa.array(answers), pa.array(n_distinct)]
-    return pa.table(columns, ["shard", "block", "totals", "n_distinct"])
+def _hand_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    return _Merged(questions).answers(_totals(answers), pc.sum(answers["n_distinct"]).as_py())
 
 
 def _totals(answers: pa.Table) -> np.ndarray:
-    """A block's answers about one order, as the corpus's count for each of its slots."""
-    return np.concatenate(list(map(unpack, answers.sort_by("shard")["totals"].to_pylist()))).view(np.int64)
+    """The answers to one block or relay, as the corpus's count for each n-gram that it asked about."""
+    return np.concatenate(list(map(unpack, answers.sort_by("sender")["totals"].to_pylist()))).view(np.int64)
