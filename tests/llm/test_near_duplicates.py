@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from usage_ledger.llm import queries
+from usage_ledger.llm import near_duplicates, queries, set_join
 from usage_ledger.llm.components import connected_components
 from usage_ledger.llm.frames import read_table
 from usage_ledger.llm.near_duplicates import (
@@ -24,17 +24,17 @@ from usage_ledger.llm.near_duplicates import (
     circulant_signatures,
     drop_near_duplicates,
     near_duplicate_groups,
-    prefix_candidates,
     ring_permutations,
     shingle_sets,
 )
+from usage_ledger.llm.set_join import compare_tiles, prefix_candidates
 
 RESULT = "doc_id", "n_shingles", "component_id", "kept"
 
 
 def shingles_of(text: str | None) -> set:
     words = words_of(lowered(text))
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
+    return {" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
 def linked(a: set, b: set) -> bool:
@@ -79,14 +79,53 @@ def test_the_threshold_chains_shared_passages_and_a_large_group(spark):
     assert rows_of(near_duplicate_groups(numbered(spark, texts)), *RESULT) == all_pairs(list(enumerate(texts)))
 
 
-@pytest.mark.parametrize("seed", range(2))
-def test_prefix_filtering_loses_no_link_between_components(spark, seed):
+def templated_pages(count: int, slots: int, header_words: int) -> list[str]:
+    """One header, and in each slot one of three stock passages."""
+    chance, stock = random.Random(0), [[prose(3 * slot + i, 30) for i in range(3)] for slot in range(slots)]
+    return [" ".join([prose(99, header_words), *map(chance.choice, stock)]) for _ in range(count)]
+
+
+@pytest.mark.parametrize("count, slots, header_words", [(1_000, 12, 60), (500, 9, 250)])
+def test_few_pairs_of_templated_pages_are_compared_in_full(spark, monkeypatch, count, slots, header_words):
+    texts, compared, confirmed = templated_pages(count, slots, header_words), [], near_duplicates._confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    expected = all_pairs(list(enumerate(texts)))
+    assert rows_of(near_duplicate_groups(numbered(spark, texts)), *RESULT) == expected
+    assert not all(row[3] for row in expected) and sum(compared) < 0.02 * count * (count - 1) / 2
+
+
+def test_a_hot_shingle_is_compared_in_tiles_and_never_within_its_main_component(spark, monkeypatch):
+    def compare_small_tiles(rows, percent):
+        cells = rows.to_pandas().assign(in_main=lambda df: df.root == 0).groupby(["cell", "is_smaller"]).in_main
+        assert cells.size().max() < 50 and cells.any().groupby("cell").sum().max() < 2
+        return compare_tiles(rows, percent)
+
+    monkeypatch.setattr(set_join, "compare_tiles", compare_small_tiles)
+    rows = [(i, 0 if i < 300 else i, [*range(20), 100 + i]) for i in range(400)]
+    pairs = prefix_candidates(spark.createDataFrame(rows, "node long, root long, shingles array<long>"), 75, 20)
+    assert rows_of(pairs, "a", "b") == [(a, b) for a in range(400) for b in range(max(a + 1, 300), 400)]
+
+
+def test_only_the_texts_of_repeated_rows_are_shuffled_to_drop_duplicates(spark):
+    kept = drop_near_duplicates(spark.range(9).selectExpr("id AS doc_id", "string(id % 3) AS text"))
+    assert rows_of(kept, "doc_id") == [(0,), (1,), (2,)]
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("seed, members_per_passage", [(0, 1), (1, 1), (2, 8)])
+def test_prefix_filtering_loses_no_link_between_components(spark, seed, members_per_passage):
     chance = random.Random(seed)
-    sets = [set(chance.sample(range(14), chance.randint(1, 12))) | {100 + i} for i in range(120)]
+    passages = [set(chance.sample(range(14), chance.randint(1, 12))) | {100 + i} for i in range(120)]
+    sets = [{10 * passage + i for passage in chosen for i in range(members_per_passage)} for chosen in passages]
     nodes = spark.createDataFrame(
         [(i, i // 3, sorted(s)) for i, s in enumerate(sets)], "node long, root long, shingles array<long>"
     )
-    candidates = {frozenset(pair) for pair in prefix_candidates(nodes, 75).collect()}
+    candidates = {frozenset(pair[:2]) for pair in prefix_candidates(nodes, 75, tile_rows=5).collect()}
     links = {frozenset((i, j)) for i in range(120) for j in range(i) if i // 3 != j // 3 and linked(sets[i], sets[j])}
     assert links and links <= candidates and len(candidates) < 3_000
 

@@ -59,7 +59,7 @@ def map_chunks(
     inputs: Sequence[Column],
     results: str,
     start_task: Callable[[], Callable[..., Sequence]],
-    cut: Callable[[Iterable[pa.RecordBatch], int], Iterator[pa.RecordBatch]],
+    cut: Callable[[Iterable[pa.RecordBatch], int], Iterable[pa.RecordBatch]] = lambda batches, _: batches,
 ) -> DataFrame:
     """Replace a column by ``results`` computed from ``inputs``. ``cut`` makes the chunks, going by the first input."""
     added = StructType.fromDDL(results)

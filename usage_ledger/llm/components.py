@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.operators.joins import lookup_side
+from usage_ledger.llm.frames import shuffle_side
 from usage_ledger.session import materialize
 
 
@@ -24,7 +24,7 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return lookup_side(edges.groupBy("a").agg(F.min("b").alias("lowest")).withColumnRenamed("a", "centre"))
+    return shuffle_side(edges.groupBy("a").agg(F.min("b").alias("lowest")).withColumnRenamed("a", "centre"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ circular shift of it gives one signature coordinate. Texts that agree on a band
 
 No bucket is capped, and none is expanded into all of its pairs. Each member is first compared with
 the bucket's most central member, which joins groups of copies in linear time. Texts whose buckets
-then still span several components are settled exactly, by prefix filtering on their rarest shingles.
+then still span several components are settled by exact filters, which leave few pairs to compare in full.
 """
 
 import math
@@ -16,18 +16,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.llm.batches import hash_strings, list_array, map_texts, offsets_of, scramble, split_words
 from usage_ledger.llm.components import connected_components
-from usage_ledger.llm.frames import named, shuffles_released, small_batches, spare_name
-from usage_ledger.operators.joins import lookup_side
+from usage_ledger.llm.frames import (
+    hot_keys_split,
+    named,
+    row_key,
+    shuffle_side,
+    shuffles_released,
+    small_batches,
+    spare_name,
+)
+from usage_ledger.llm.set_join import close_by_bitmaps, parity_bitmaps, prefix_candidates
+from usage_ledger.operators.joins import broadcast_if_small, lookup_side
+from usage_ledger.operators.ordered import top_per_group
 from usage_ledger.session import materialize
 
 RING_BITS = 20
 MISS_CHANCE = 1e-5
 _SHINGLES_AT_ONCE = 2048
+_PARTNERS_TRIED_FIRST = 4
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -102,11 +113,12 @@ def near_duplicate_groups(
     defaults, a link right at the threshold is missed three times in a million, and a closer one far less.
     ``component_id`` is the smallest id that links reach, and the document with that id is kept.
 
-    A null text or one without words is linked with nothing. Repeated rows each get their result. A null
-    id is never a component's smallest unless it has no other. Other columns are ignored.
+    A null text or one without words is linked with nothing, and a very long one is shingled whole. Repeated
+    rows each get their result. A null id is never a component's smallest unless it has no other. Other columns
+    are ignored, and an empty table gives no rows.
     """
-    texts = docs.select(_row_key(doc_id, text).alias("row_key"), named(text).alias("text"))
-    with shuffles_released(docs.sparkSession), small_batches(docs.sparkSession):
+    texts, spark = docs.select(row_key(doc_id, text).alias("row_key"), named(text).alias("text")), docs.sparkSession
+    with shuffles_released(spark), small_batches(spark), hot_keys_split(spark):
         sketches = materialize(_sketch(texts, width, bands, band_size))
         classes = _equal_sets(sketches)
         must_share = bands_to_share(percent / 100, bands, band_size)
@@ -114,13 +126,10 @@ def near_duplicate_groups(
         sets = _sets_of(members.select("node").distinct(), classes, texts, width)
 
         spokes = members.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-        links = materialize(_confirmed(spokes, sets, percent))
-        roots = connected_components(links)
+        spokes = close_by_bitmaps(spokes, shuffle_side(parity_bitmaps(sets)), percent)
+        roots = connected_components(_confirmed(spokes, sets, percent))
         remaining = prefix_candidates(_unsettled(members, roots, must_share).join(sets, "node"), percent)
-        further = materialize(_confirmed(remaining, sets, percent))
-        if not further.isEmpty():
-            roots = connected_components(roots.toDF("a", "b").unionByName(further))
-        smallest = _smallest_ids(classes, roots)
+        smallest = _smallest_ids(classes, _settled(materialize(remaining), roots, sets, percent))
 
     own_id = F.col("row_key.doc_id")
     component_id = F.coalesce("component_id", own_id)
@@ -134,17 +143,18 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps. Of rows with equal id and text, one stays."""
+    """The rows that ``near_duplicate_groups`` keeps. Of rows with equal id and text, one stays.
+
+    As long as the keys of the rows to drop can be broadcast, no text is shuffled but those of such repeated rows.
+    """
     key = spare_name(docs, "row_key")
     groups = near_duplicate_groups(docs, doc_id=doc_id, text=text, **options)
-    winners = groups.where("kept").select(F.col("row_key").alias(key)).distinct()
-    kept = docs.withColumn(key, _row_key(doc_id, text)).join(lookup_side(winners), key, "left_semi")
-    return kept.dropDuplicates([key]).select(*map(named, docs.columns))
-
-
-def _row_key(doc_id: str, text: str) -> Column:
-    """Tells rows apart even where ids are null or repeated, since structs with null fields compare equal."""
-    return F.struct(named(doc_id).alias("doc_id"), F.xxhash64(named(text)).alias("text_hash"))
+    exceptions = materialize(groups.groupBy(F.col("row_key").alias(key), "kept").count().where("count > 1 OR NOT kept"))
+    keyed, repeated = docs.withColumn(key, row_key(doc_id, text)), exceptions.where("kept").select(key)
+    kept = keyed.join(broadcast_if_small(exceptions.select(key)), key, "left_anti")
+    if repeated.count():
+        kept = kept.union(keyed.join(broadcast_if_small(repeated), key, "left_semi").dropDuplicates([key]))
+    return kept.select(*map(named, docs.columns))
 
 
 def _sketch(texts: DataFrame, width: int, bands: int, band_size: int) -> DataFrame:
@@ -178,12 +188,12 @@ def _bucket_members(classes: DataFrame, must_share: int) -> DataFrame:
     """(bucket, node, hub) for shared buckets. The hub is the member that has the most company over all bands."""
     places = classes.select("node", F.explode("buckets").alias("bucket"))
     shared = places.groupBy("bucket").count().where("count > 1")
-    members = materialize(places.join(lookup_side(shared), "bucket"))
+    members = materialize(places.join(shuffle_side(shared), "bucket"))
     standing = members.groupBy("node").agg(F.count("*").alias("shared"), F.sum("count").alias("company"))
-    members = members.join(lookup_side(standing.where(F.col("shared") >= must_share)), "node")
+    members = members.join(shuffle_side(standing.where(F.col("shared") >= must_share)), "node")
     hub = F.max(F.struct("company", "node"))["node"]
     hubs = members.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("n"))
-    return materialize(members.join(lookup_side(hubs.where("n > 1")), "bucket").select("bucket", "node", "hub"))
+    return materialize(members.join(shuffle_side(hubs.where("n > 1")), "bucket").select("bucket", "node", "hub"))
 
 
 def _sets_of(nodes: DataFrame, classes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -193,78 +203,54 @@ def _sets_of(nodes: DataFrame, classes: DataFrame, texts: DataFrame, width: int)
         sets = shingle_sets(chunk, width)
         return [list_array(np.concatenate(sets).view(np.int64), offsets_of(list(map(len, sets))))]
 
-    wanted = texts.join(lookup_side(classes.select("node", "row_key").join(nodes, "node")), "row_key")
+    wanted = texts.join(lookup_side(classes.select("node", "row_key").join(nodes.hint("merge"), "node")), "row_key")
     once = wanted.select("node", "text").dropDuplicates(["node"])
-    return materialize(map_texts(once, "text", "shingles array<long>", lambda: shingle))
+    return shuffle_side(map_texts(once, "text", "shingles array<long>", lambda: shingle))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose exact similarity reaches the threshold. Side ``a`` may be hot and is joined last."""
-    both = pairs.join(sets.toDF("b", "set_b").hint("merge"), "b").join(sets.toDF("a", "set_a").hint("merge"), "a")
+    both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")
     sizes = (F.size("set_a") + F.size("set_b")).cast("long")
     return both.where((100 + percent) * common >= percent * sizes).select("a", "b")
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return nodes.join(roots.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _unsettled(members: DataFrame, roots: DataFrame, must_share: int) -> DataFrame:
     """(node, root) of nodes that share enough buckets with other components, hubs aside, to have a link untested."""
     others = materialize(_with_roots(members.where("node != hub"), roots))
     mixed = others.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed")
-    counted = others.join(lookup_side(mixed), "bucket").groupBy("node", "root").count()
+    counted = others.join(shuffle_side(mixed), "bucket").groupBy("node", "root").count()
     return materialize(counted.where(F.col("count") >= must_share).drop("count"))
 
 
-def prefix_candidates(nodes: DataFrame, percent: int) -> DataFrame:
-    """Every pair of nodes in different components that can reach the threshold (Xiao et al., "PPJoin", 2008).
+def _settled(candidates: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The components once every candidate pair is confirmed, refuted or connected by other links.
 
-    Shingles are ordered by rarity, starting with those that only one component has. If a shingle is the
-    first that two sets share, they share at most what follows it. That bounds the size of any partner,
-    here called the reach, and leaves passages that many documents hold out of the join.
+    Where nodes have many candidates, their closest few go first, which leaves most others within one component.
     """
-    postings = nodes.select("node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    spread = postings.groupBy("shingle").agg(
-        F.count("*").alias("holders"),
-        F.bit_xor(F.xxhash64("node")).alias("held_by"),
-        (F.min("root") != F.max("root")).alias("mixed"),
-    )
-    # Shingles with the very same holders, such as those of one passage, stand together and are joined on once.
-    same_holders = spread.where("mixed").groupBy("holders", "held_by")
-    runs = same_holders.agg(F.min("shingle").alias("shingle"), F.count("*").alias("n"))
-    from_end = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("holders"), "shingle"))
-    reach = F.floor((100 + percent) * from_end / percent) - F.col("size")
-    prefixes = materialize(
-        postings.join(lookup_side(runs.drop("held_by")), "shingle")
-        .select("shingle", "root", "node", "size", reach.alias("reach"))
-        .where(100 * F.col("reach") >= percent * F.col("size").cast("long"))
-    )
-
-    # The smaller set of a pair must reach at least its own size. Components meet before their nodes do, each
-    # with its best size and reach, so the pairs within a large group of copies are never formed.
-    smaller, larger = _side(prefixes.where("reach >= size"), "a"), _side(prefixes, "b")
-    within_reach = (F.col("size_b") <= F.col("reach_a")) & (F.col("size_a") <= F.col("reach_b"))
-    meetings = _best_case(smaller, "a").join(_best_case(larger, "b"), "shingle")
-    pairs = meetings.where(within_reach & (F.col("root_a") != F.col("root_b")))
-    for side, members in (("a", smaller), ("b", larger)):
-        opened = pairs.drop(f"size_{side}", f"reach_{side}")
-        pairs = opened.join(members, ["shingle", f"root_{side}"]).where(within_reach)
-    return pairs.where("size_a < size_b OR (size_a = size_b AND a < b)").select("a", "b").distinct()
-
-
-def _side(prefixes: DataFrame, side: str) -> DataFrame:
-    return prefixes.toDF("shingle", f"root_{side}", side, f"size_{side}", f"reach_{side}")
 
+    def merged(known: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = materialize(_confirmed(pairs, sets, percent))
+        return connected_components(known.toDF("a", "b").unionByName(links)) if links.count() else known
 
-def _best_case(prefixes: DataFrame, side: str) -> DataFrame:
-    size, reach = f"size_{side}", f"reach_{side}"
-    return prefixes.groupBy("shingle", f"root_{side}").agg(F.min(size).alias(size), F.max(reach).alias(reach))
+    pairs, nodes = candidates.agg(F.count("*"), F.count_distinct("a")).first()
+    if pairs > _PARTNERS_TRIED_FIRST * nodes:
+        roots = merged(roots, top_per_group(candidates, ["a"], ["gap", "b"], _PARTNERS_TRIED_FIRST, "rank"))
+        for end in "ab":
+            rooted = _with_roots(candidates.withColumn("node", F.col(end)), roots)
+            candidates = rooted.withColumnRenamed("root", f"root_{end}")
+        candidates = candidates.where("root_a != root_b")
+    return merged(roots, candidates) if pairs else roots
 
 
 def _smallest_ids(classes: DataFrame, roots: DataFrame) -> DataFrame:
     """(set_key, component_id) for the sets whose component has more than one row."""
     rooted = materialize(_with_roots(classes.select("node", "set_key", "first_id", "copies"), roots))
     components = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("rows"))
-    return lookup_side(rooted.join(lookup_side(components.where("rows > 1")), "root").select("set_key", "component_id"))
+    in_groups = rooted.join(shuffle_side(components.where("rows > 1")), "root")
+    return shuffle_side(in_groups.select("set_key", "component_id"))

@@ -162,4 +162,4 @@ def decode_vectors(rows: DataFrame, books: Codebooks, code: str = "code") -> Dat
         return [rows_as_lists(values[np.arange(len(values)), indexes].reshape(len(codes), books.width))]
 
     coded = rows.where(named(code).isNotNull())
-    return map_chunks(coded, code, [named(code)], "decoded array<double>", lambda: decode, lambda batches, _: batches)
+    return map_chunks(coded, code, [named(code)], "decoded array<double>", lambda: decode)
