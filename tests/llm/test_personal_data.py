@@ -2,6 +2,7 @@
 
 import hashlib
 import itertools
+import random
 import re
 
 import numpy as np
@@ -21,7 +22,7 @@ from usage_ledger.llm.personal_data import (
     prior_model,
     spans_in,
 )
-from usage_ledger.llm.skip_chain import NEXT, SAME, UNKNOWN, Graph, SkipChainCrf
+from usage_ledger.llm.skip_chain import EDGE_KINDS, NEXT, SAME, UNKNOWN, Graph, SkipChainCrf
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -69,6 +70,8 @@ def test_the_linear_patterns_find_what_the_plain_ones_do(parts):
 
 def test_long_runs_take_no_quadratic_time():
     assert spans_in(pa.array(["a" * 500_000 + " @ " + "1" * 500_000 + ".1.1.1"]), prior_model()) == [[]]
+    assert spans_in(pa.array(['key="' + "." * 500_000 + " key" + " " * 500_000]), prior_model()) == [[]]
+    assert len(found_in(" ".join(f"pwd=x&{i}!abc or x&{i}!abc" for i in range(5_000)), prior_model())) == 10_000
 
 
 def test_a_label_reaches_distant_mentions_that_have_no_cue(model):
@@ -81,6 +84,60 @@ def test_a_label_reaches_distant_mentions_that_have_no_cue(model):
     assert found_in(text, model) == [("phone", "+1 (202) 555-0143"), ("phone", "5550143")]
 
 
+@pytest.mark.parametrize(
+    "text, secrets",
+    [
+        ("password: Tr0ub4dor&3xyz!Q", ["Tr0ub4dor&3xyz!Q"]),
+        ("password: correcthorsebattery", ["correcthorsebattery"]),
+        ("My password is Tr0ub4dor&3xyz!Q. Type (Tr0ub4dor&3xyz!Q) twice.", ["Tr0ub4dor&3xyz!Q"] * 2),
+        ('{"db_password": "correct horse \\" battery", "user": "root"}', ['correct horse \\" battery']),
+        ("API_KEY='#q~Zr' and Bearer eyJh1.c2Vj-cmV0==", ["#q~Zr", "eyJh1.c2Vj-cmV0=="]),
+        ("Passwort = 10.0.0.1&more", ["10.0.0.1&more"]),
+    ],
+)
+def test_a_credential_is_found_whole_whatever_it_holds(model, text, secrets):
+    assert [word for kind, word in found_in(text, model) if kind == "secret"] == secrets
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("Alma Verhoven <alma.verhoven@example.com>", ["Alma Verhoven"]),
+        ("Ask José Müller (jmuller7@example.com). Müller knows.", ["José Müller", "Müller"]),
+        ("Verhoven wrote from alma_verhoven@example.com", ["Verhoven"]),
+        ('From: "Alma Verhoven" <x17@example.com>', ["Alma Verhoven"]),
+        ("Customer Support <customer.support@example.com>. Support is free. That was that.30@example.com", []),
+    ],
+)
+def test_an_address_gives_away_the_name_that_goes_with_it(model, text, names):
+    assert [word for kind, word in found_in(text, model) if kind != "email"] == names
+
+
+def test_talk_of_credentials_is_left_alone(model):
+    text = "The password is incorrect. password: ******** pwd=${PWD} password: null, key: value, the secret is love"
+    assert found_in(f"{text} password: [SECRET] sorted(rows, key=itemgetter(1))", model) == []
+
+
+def test_the_fit_beats_the_starting_weights_on_held_out_documents(spark):
+    chance = random.Random(0)
+
+    def document(cue_rate: float) -> tuple[str, set]:
+        key, phone = f"sk-{chance.randbytes(16).hex()}", f"0{chance.randrange(20, 99)} {chance.randrange(10**7, 10**8)}"
+        entities = {("secret", key): "token: ", ("phone", phone): "phone: "}
+        parts = [cue * (chance.random() < cue_rate) + value for (_, value), cue in entities.items()]
+        parts += [f"in {chance.randrange(1900, 2030)}", f"order {chance.randrange(10**6)}", "v2.1"]
+        return f" {prose(chance.random(), 9)} ".join(chance.sample(parts, 5)), set(entities)
+
+    fitted = learn_personal_data(numbered(spark, [document(0.8)[0] for _ in range(400)]))
+    held_out = [document(0.3) for _ in range(100)]
+
+    def f1(model: SkipChainCrf) -> float:
+        found = [(set(found_in(text, model)), truth) for text, truth in held_out]
+        return 2 * sum(len(got & truth) for got, truth in found) / sum(len(got) + len(truth) for got, truth in found)
+
+    assert f1(prior_model()) < 0.6 and f1(fitted) > 0.9
+
+
 def test_the_same_tokens_without_evidence_are_left_alone(model):
     text = "Later Verhoven tried x7k2m9q4 and 5550143 in 2024, 2024 and 2024. Version 2.0 of order 4111111111111112."
     assert found_in(text, model) == []
@@ -89,7 +146,7 @@ def test_the_same_tokens_without_evidence_are_left_alone(model):
 def test_belief_propagation_is_exact_on_a_tree_and_close_on_a_loop():
     chance = np.random.default_rng(0)
     model = SkipChainCrf(
-        {str(i): i for i in range(4)}, chance.normal(size=(4, 3)), chance.normal(size=(3, 3, 3)) / 2, 20
+        {str(i): i for i in range(4)}, chance.normal(size=(4, 3)), chance.normal(size=(len(EDGE_KINDS), 3, 3)) / 2, 20
     )
     chain = [(0, 1, NEXT), (1, 2, NEXT), (2, 3, NEXT)]
     for edges, tolerance in ((chain, 1e-9), ([*chain, (0, 3, SAME)], 0.02)):

@@ -3,11 +3,13 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers. The field then labels the other
 tokens that could be personal, by their shape and context. Its skip edges tie together the repeated
 and similar tokens of a document, so a name, key or number that is recognised once is also found
-where it recurs without any cue. Plain words are fixed as not personal and need no variable.
+where it recurs without any cue. Others lead from an e-mail address to the name that it spells.
+The remaining words are fixed as not personal and need no variable.
 """
 
 import json
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from typing import NamedTuple
 
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 
 from usage_ledger.llm.batches import map_texts
 from usage_ledger.llm.frames import named, thinned
-from usage_ledger.llm.skip_chain import EDGE_KINDS, NEXT, SAME, SIMILAR, UNKNOWN, Graph, SkipChainCrf
+from usage_ledger.llm.mentions import MAY_HOLD_MENTION, Mentions, find_mentions
+from usage_ledger.llm.skip_chain import EDGE_KINDS, NEXT, SAME, SIMILAR, SPELLS, UNKNOWN, Graph, SkipChainCrf
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*PATTERN_KINDS, "secret", "name")
@@ -28,7 +31,6 @@ _LABELS = {kind: label for label, kind in enumerate(KINDS, 1)}
 _CHUNK_BYTES = 1 << 20
 
 # Words that announce an entity, in English, German, French and Spanish.
-_TITLES = r"(?:Mrs?|Ms|Dr|Prof|Mme|Mlle|Sra?|Herrn?|Frau|Madame|Monsieur|Señora?|[Nn]ame is|[Nn]ame:)"
 _CUE_WORDS = {
     "secret": "token|secret|password|passwd|passwort|contraseña|key|bearer",
     "phone": "phone|tel|telefon|téléphone|teléfono|mobile|fax|call",
@@ -39,10 +41,6 @@ _CUE = re.compile(
     r"(?: (?:number|no|is|at|me|us))*\W{1,6}\Z",
     re.IGNORECASE,
 )
-_TITLED = re.compile(rf"\b{_TITLES}\.? (?=(\w+(?:[ -]\w+){{0,2}}))")
-_MAY_HOLD_ENTITY = rf"[0-9@]|\b{_TITLES}\.? "
-_TOKEN = re.compile(r"\w++(?:[.@%+/-]\w++)*+")
-_DIGIT_OR_AT = re.compile("[0-9@]")
 _JOINER = re.compile(r"[ ().-]{1,3}")
 
 # A run that can't be completed is matched without its group and skipped, which keeps the search linear.
@@ -56,7 +54,8 @@ _PATTERNS = {
 # The fixed weights, which decide alone where the corpus has no evidence: (label, weight) by feature.
 _BIAS = 4.0
 _PRIOR = {"bias": (0, _BIAS), **{f"cued-{kind}": (_LABELS[kind], 20.0) for kind in (*_CUE_WORDS, "name")}}
-_PRIOR_AGREEMENT = {NEXT: 3.5, SAME: 8.0, SIMILAR: 7.0}
+_PRIOR_AGREEMENT = {NEXT: 3.5, SAME: 8.0, SIMILAR: 7.0, SPELLS: 0.0}
+_PRIOR_SPELLING = 12.0
 
 
 class Span(NamedTuple):
@@ -95,24 +94,14 @@ def pattern_spans(text: str) -> list[Span]:
 
 def document_graph(text: str, known: list[Span]) -> tuple[list[tuple[int, int]], Graph]:
     """The places of the tokens that could be personal, and their graph, with the labels of ``known`` fixed."""
-    names, titled = set(), set()
-    for match in _TITLED.finditer(text):
-        for part in _TOKEN.finditer(text, *match.span(1)):
-            if not part[0][0].isupper() or re.fullmatch(_TITLES, part[0]):
-                break
-            names.add(part[0].casefold())
-            titled.add(part.start())
-    places = [
-        match.span()
-        for match in _TOKEN.finditer(text)
-        if (not (word := match[0]).isalpha() and _DIGIT_OR_AT.search(word))
-        or (names and word[0].isupper() and word.casefold() in names)
-    ]
+    mentions = find_mentions(text, [(span.start, span.end) for span in known if span.kind == "email"])
+    places = mentions.places
     words = [text[start:end] for start, end in places]
     marks = bytearray(len(text))
     for span in known:
         marks[span.start : span.end] = bytes([_LABELS[span.kind]]) * (span.end - span.start)
-    labels = [max(marks[start:end]) or UNKNOWN for start, end in places]
+    # A pattern that matches only part of a credential says nothing about the whole of it.
+    labels = [(min if start in mentions.values else max)(marks[start:end]) or UNKNOWN for start, end in places]
 
     runs: list[list[int]] = []
     for i, word in enumerate(words):
@@ -127,10 +116,11 @@ def document_graph(text: str, known: list[Span]) -> tuple[list[tuple[int, int]],
         setting, cued = _run_features(text[start:end], text[max(start - 40, 0) : start])
         for i in run:
             form = f"{_shape(words[i])}|{setting}"
-            cues = ["cued-name"] if places[i][0] in titled else cued
+            cues = [f"cued-{kind}"] if (kind := mentions.cued_kinds.get(places[i][0])) else cued
             features.append(["bias", form, f"{form}|after {text[start - 1 : start]}", *cues])
     edges = [(i - 1, i, NEXT) for run in runs for i in run[1:]]
-    return places, Graph(features, labels, edges + _skip_edges(words, features, labels))
+    skip_edges = _skip_edges(words, features, labels)
+    return places, Graph(features, labels, edges + _spelling_edges(mentions, words) + skip_edges)
 
 
 def _run_features(run: str, before: str) -> tuple[str, list[str]]:
@@ -176,6 +166,15 @@ def _skip_edges(words: list[str], features: list[list[str]], labels: list[int])
     return edges
 
 
+def _spelling_edges(mentions: Mentions, words: list[str]) -> list[tuple[int, int, int]]:
+    """Tie each word of a name, where it first comes, to the address that gives it away."""
+    ends, edges = [end for _, end in mentions.places], {}
+    for i, (start, _) in enumerate(mentions.places):
+        if (email := mentions.spelling_emails.get(start)) is not None and email < ends[-1]:
+            edges.setdefault(words[i].casefold(), (bisect_right(ends, email), i, SPELLS))
+    return list(edges.values())
+
+
 def _cued_label(features: list[str]) -> int:
     return next((_LABELS[name.removeprefix("cued-")] for name in features if name.startswith("cued-")), 0)
 
@@ -188,7 +187,7 @@ def weakly_labelled(graph: Graph) -> Graph:
     labels = [_cued_label(names) if label == UNKNOWN else label for label, names in zip(graph.labels, graph.features)]
     for a, b, kind in graph.edges:
         if kind != NEXT:
-            labels[b] = labels[b] or labels[a]
+            labels[b] = labels[b] or (_LABELS["name"] if kind == SPELLS else labels[a])
     features = [[name for name in names if not name.startswith("cued-")] for names in graph.features]
     return Graph(features, labels, graph.edges)
 
@@ -199,6 +198,7 @@ def prior_model() -> SkipChainCrf:
     pairwise = np.stack([np.eye(size) * _PRIOR_AGREEMENT[kind] for kind in EDGE_KINDS])
     # A mention without evidence then follows its anchor, but many of them can't outvote it.
     pairwise[[SAME, SIMILAR], 0, 0] -= _BIAS
+    pairwise[SPELLS, _LABELS["email"], _LABELS["name"]] = _PRIOR_SPELLING
     return SkipChainCrf({name: row for row, name in enumerate(_PRIOR)}, unary, pairwise)
 
 
@@ -228,7 +228,7 @@ def learn_personal_data(
 
 def _suspects(texts: pa.Array) -> list[tuple[int, str]]:
     """The rows that have a candidate token at all."""
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, _MAY_HOLD_ENTITY).fill_null(False))
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, MAY_HOLD_MENTION).fill_null(False))
     return list(zip(rows.to_pylist(), texts.take(rows).to_pylist(), strict=True))
 
 
@@ -258,7 +258,7 @@ def find_personal_data(docs: DataFrame, model: SkipChainCrf, text: str = "text")
     """Replace the text by its ``spans``: kind, start and end in code points, and whether a pattern found it.
 
     Pattern spans always stay, and those of different kinds may overlap. A null or empty text has no
-    spans. Each row is searched by itself, whole.
+    spans. Each row is searched by itself and whole, however long, and an empty table stays empty.
     """
 
     def find(texts: pa.Array):
@@ -270,7 +270,8 @@ def find_personal_data(docs: DataFrame, model: SkipChainCrf, text: str = "text")
 def mask_personal_data(docs: DataFrame, model: SkipChainCrf, text: str = "text") -> DataFrame:
     """Put a marker such as ``[EMAIL]`` in place of each span. Overlapping spans take the first one's marker.
 
-    Texts without spans, null ones included, stay as they are, and so do the other columns.
+    Texts without spans, null ones included, stay as they are, and so do the other columns and an
+    empty table. A very long text is masked to its end.
     """
 
     def mask(texts: pa.Array):

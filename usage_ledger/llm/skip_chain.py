@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-NEXT, SAME, SIMILAR = EDGE_KINDS = range(3)
+NEXT, SAME, SIMILAR, SPELLS = EDGE_KINDS = range(4)
 UNKNOWN = -1
 _CERTAIN = 60.0
 
