@@ -1,11 +1,13 @@
+import random
 import re
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_order, lowered, prose, rows_of, with_clashing_columns
 from usage_ledger.llm import queries
 from usage_ledger.llm.frames import read_table
-from usage_ledger.llm.url_filter import filter_urls, is_junk_page
+from usage_ledger.llm.url_filter import UrlRule, filter_urls, is_junk_page
 
 PAGE = "page_id long, url string, junk boolean"
 
@@ -18,6 +20,49 @@ def by_rules(url: str | None) -> tuple:
     return host, path, rule and rule.host + rule.path, rule and rule.verdict
 
 
+def plain_trie(visits: list[tuple]) -> dict[tuple, list]:
+    """The visits (remaining segments, label, id) below one node, by what remains of their template."""
+    children, branches = defaultdict(list), defaultdict(list)
+    for visit in filter(lambda visit: visit[0], visits):
+        children[visit[0][0]].append((visit[0][1:], *visit[1:]))
+    for name, below in children.items():
+        branches[name if len(below) >= 3 or name in ("", "{n}", "{id}") else "*"] += below
+    forks, templates = defaultdict(dict), defaultdict(list)
+    for name, below in branches.items():
+        for rest, members in plain_trie(below).items():
+            forks[rest][name] = members
+    for rest, fork in forks.items():
+        labelled = {name: labels for name, members in fork.items() if (labels := labels_of(members))}
+        mostly_bad = [name for name, labels in labelled.items() if sum(labels) > len(labels) / 2]
+        camp = mostly_bad if len(mostly_bad) > len(labelled) / 2 else labelled.keys() - mostly_bad
+        p = smoothed([label for name in camp for label in labelled[name]])
+        unlike = {name for name, x in labelled.items() if (sum(x) - len(x) * p) ** 2 > 3.84 * len(x) * p * (1 - p)}
+        for name, members in fork.items():
+            templates["{any}" if len(labelled) - len(unlike) >= 3 and name not in unlike else name, *rest] += members
+    return templates | ({(): ended} if (ended := [visit for visit in visits if not visit[0]]) else {})
+
+
+def labels_of(visits: list[tuple]) -> list[bool]:
+    return [label for _, label, _ in visits if label is not None]
+
+
+def smoothed(labels: list[bool]) -> float:
+    return (sum(labels) + 1) / (len(labels) + 2)
+
+
+def plain_verdicts(pages: list[tuple]) -> list[tuple]:
+    """(id, verdict, template, bad share) for pages (id, url, junk) whose paths hold no long hexadecimal ids."""
+    hosts, ruled, found = defaultdict(list), {}, []
+    for i, url, junk in pages:
+        host, path, _, ruled[i] = by_rules(url)
+        hosts[host].append((re.sub("[0-9]+", "{n}", path).split("/", 8), ruled[i] == "block" if ruled[i] else junk, i))
+    for template, members in (leaf for visits in hosts.values() for leaf in plain_trie(visits).items()):
+        share = smoothed(labels_of(members))
+        learned = "block" if share >= 0.8 else "allow"
+        found += [(i, ruled[i] or learned, "/".join(template), share) for *_, i in members]
+    return sorted(found)
+
+
 def test_odd_urls_and_an_empty_table(spark):
     urls = [
         *(None, "", "example.com/en/1", "://", "http://example.com", "HTTP://WWW.Example.COM/en/X?a=/b#c"),
@@ -54,6 +99,31 @@ def test_templates_generalise_merge_and_keep_unlike_branches_apart(spark):
     assert {url: tuple(rest) for url, *rest in rows_of(judged, "url", "verdict", "template")} == asked
 
 
+def test_support_is_counted_under_the_parent_and_merging_goes_on_up_the_tree(spark):
+    chance, words = random.Random(0), ["spam", "ads", "junk", "news", "docs", "blog", "7", "", *"uvwxyz"]
+    urls = [("a.org/user/news/x", None), ("b.org/t/one/1", None)]
+    urls += [(f"a.org/docs/news/{i}", False) for i in range(5)] + [(f"a.org/user/{name}/x", True) for name in "abcdef"]
+    urls += [(f"b.org/{top}/{sub}/{i}", True) for top in "pqrs" for sub in ("one", "two", "six") for i in range(3)]
+    for _ in range(3_000):
+        path = chance.choices(words, [9] * 8 + [1] * 6, k=chance.choice([0, 1, 2, 3, 3, 3, 10]))
+        junk = chance.random() < (0.95 if set(path[:1]) & set(words[:3]) else 0.1)
+        urls.append(("/".join([chance.choice(["c.org", "d.org"]), *path]), chance.choice([junk, junk, None])))
+    pages = [(i, f"http://{url}", junk) for i, (url, junk) in enumerate(urls)]
+    judged = filter_urls(spark.createDataFrame(pages, PAGE), queries.URL_RULES, F.col("junk"))
+    found = rows_of(judged, "page_id", "verdict", "template", "bad_share")
+    assert found == plain_verdicts(pages)
+    assert found[0][1:3] == ("block", "/user/*/x")
+    assert {row[1:3] for row in found[13:49]} == {("block", "/{any}/{any}/{n}")}
+    assert 500 < sum(row[1] == "block" for row in found) < 1_200
+
+
+def test_the_first_of_equally_long_rules_wins_and_a_share_right_at_the_limit_blocks(spark):
+    pages = [(0, "http://a.org/xy", None), *((1, f"http://b.net/{i}", True) for i in range(3))]
+    rules = [UrlRule("allow", "org", "/xy"), UrlRule("block", "a.org", "/")]
+    judged = filter_urls(spark.createDataFrame(pages, PAGE), rules, F.col("junk"))
+    assert set(rows_of(judged, "rule", "verdict", "bad_share")) == {("org/xy", "allow", 1 / 3), (None, "block", 0.8)}
+
+
 def test_junk_pages_are_thin_or_full_of_symbols(spark):
     bodies = [f"<p>{prose(0, 60)}</p>", f"<script>{prose(0, 60)}</script>", "a### " * 60, None]
     pages = spark.createDataFrame(list(enumerate(bodies)), "i int, html string")
@@ -61,9 +131,8 @@ def test_junk_pages_are_thin_or_full_of_symbols(spark):
     assert [junk for _, junk in rows_of(labelled, "i", "junk")] == [False, True, True, None]
 
 
-def test_the_query_follows_the_rules_and_else_the_templates(spark, data_dir):
-    urls = dict(rows_of(read_table(spark, data_dir, "pages"), "page_id", "url"))
-    for row in queries.url_verdicts(spark, data_dir).collect():
-        *expected, verdict = by_rules(urls.pop(row.page_id))
-        assert list(row[1:5]) == [*expected, verdict or ("block" if row.bad_share >= 0.8 else "allow")]
-    assert not urls
+def test_the_query_follows_the_rules_and_else_a_plain_trie(spark, data_dir):
+    labelled = read_table(spark, data_dir, "pages").withColumn("junk", is_junk_page(F.col("html")))
+    pages, judged = rows_of(labelled, "page_id", "url", "junk"), queries.url_verdicts(spark, data_dir)
+    assert rows_of(judged, "page_id", "host", "path", "rule") == [(i, *by_rules(url)[:3]) for i, url, _ in pages]
+    assert rows_of(judged, "page_id", "verdict", "template", "bad_share") == plain_verdicts(pages)

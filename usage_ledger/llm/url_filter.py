@@ -1,6 +1,8 @@
 """URL filtering by fixed rules and, where none fits, by a learned tree of path templates per host.
 
-The tree is held as a table with one row per leaf and is built by aggregates, so a host with a third
+The tree is held as a table with one row per leaf, in which a node is the list of segments that leads to it.
+Going down level by level, segments that are rare under their parent become wildcards. Going up again, sibling
+branches with like labels merge. Each level is a few aggregates over all hosts at once, so a host with a third
 of all URLs is spread over the cluster like any other.
 """
 
@@ -16,7 +18,10 @@ from usage_ledger.operators.joins import lookup_side
 from usage_ledger.session import materialize
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_COUNTS = ("urls", "labelled", "bad")
+_COUNTS = ("labelled", "bad")
+_CHI_SQUARE_AT_5_PERCENT = 3.84
+# Each level has lookups of its own, and all of them together must be small enough to broadcast.
+_LOOKUP_BYTES = 4 << 20
 
 
 class UrlRule(NamedTuple):
@@ -64,22 +69,25 @@ def filter_urls(
     min_support: int = 3,
     min_branches: int = 3,
     block_from: float = 0.8,
+    levels: int = 8,
 ) -> DataFrame:
     """Add ``host``, ``path``, the fitting ``rule``, the ``verdict``, the ``template`` and its ``bad_share``.
 
     A URL's label is its rule's verdict, or else ``bad``, which is null where unknown. In each host's
-    tree, a segment that fewer than ``min_support`` URLs have in that place becomes ``*``, and sibling
+    tree, a segment that fewer than ``min_support`` URLs have under its parent becomes ``*``, and sibling
     branches whose labels agree merge into ``{any}`` if there are ``min_branches`` of them. A URL without
     a rule is blocked if its template's Laplace-smoothed share of bad labels reaches ``block_from``.
+    In a path of more than ``levels`` segments, however long, the last of those is all the rest.
 
     A template without labels has the share 0.5 and is allowed. Null and malformed URLs have an empty
-    host and path, no template, and are allowed. Repeated rows each count and each get a verdict.
+    host and path, no template, and are allowed. Repeated rows each count and each get a verdict, and
+    an empty table stays empty.
     """
     host, path = url_parts(named(url))
     rule = fitting_rule(host, path, rules)
     label = F.coalesce(rule["verdict"] == "block", F.lit(None).cast("boolean") if bad is None else bad)
     examples = pages.select(host.alias("host"), path_shape(path).alias("shape"), label.alias("bad")).where("host != ''")
-    templates = learn_templates(examples, min_support, min_branches)
+    templates = learn_templates(examples, min_support, min_branches, levels)
 
     key, found = spare_name(pages, "shape"), spare_name(pages, "found")
     lookup = templates.select(F.struct("host", "shape").alias(key), F.struct("template", "bad_share").alias(found))
@@ -91,66 +99,73 @@ def filter_urls(
     return with_results(matched, results | {"template": F.col(found)["template"], "bad_share": share}, key, found)
 
 
-def learn_templates(examples: DataFrame, min_support: int = 3, min_branches: int = 3) -> DataFrame:
+def learn_templates(examples: DataFrame, min_support: int = 3, min_branches: int = 3, levels: int = 8) -> DataFrame:
     """Each (host, shape) of the examples with its ``template`` and that template's smoothed ``bad_share``."""
     counts = [F.count("*").alias("urls"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")]
-    shapes = _generalise(materialize(examples.groupBy("host", "shape").agg(*counts)), min_support)
-    leaves = _merge_branches(materialize(shapes.groupBy("host", "leaf").agg(*_totals())), min_branches)
-    share = (F.sum("bad") + 1) / (F.sum("labelled") + 2)
-    purity = leaves.groupBy("host", "template").agg(share.alias("bad_share"))
-    judged = leaves.join(lookup_side(purity), ["host", "template"]).select("host", "leaf", "template", "bad_share")
-    return shapes.join(lookup_side(judged), ["host", "leaf"]).select("host", "shape", "template", "bad_share")
-
-
-def _totals(prefix: str = "") -> list[Column]:
-    return [F.sum(name).alias(prefix + name) for name in _COUNTS]
-
-
-def _generalise(shapes: DataFrame, min_support: int) -> DataFrame:
-    """Add each shape's ``leaf``: the shape with a wildcard for every segment that is rare at its depth."""
-    node = ["host", "depth", "segment"]
-    keyed = shapes.withColumn("shape_key", F.md5("shape"))
-    steps = keyed.select("host", "shape_key", "urls", F.posexplode(F.split("shape", "/")).alias("depth", "segment"))
-    common = steps.groupBy(*node).agg(F.sum("urls").alias("support")).where(F.col("support") >= min_support)
-    is_literal = F.col("support").isNotNull() | (F.col("segment") == "") | F.col("segment").rlike(r"^\{(n|id)\}$")
-    step = F.struct("depth", F.when(is_literal, F.col("segment")).otherwise("*").alias("segment"))
-    leaves = (
-        steps.join(lookup_side(common), node, "left")
-        .groupBy("host", "shape_key")
-        .agg(F.array_join(F.sort_array(F.collect_list(step))["segment"], "/").alias("leaf"))
+    # A path begins with a slash, so segment 0 is empty and stands for the root.
+    segments = F.split("shape", "/", levels + 1)
+    shapes = materialize(examples.groupBy("host", "shape").agg(*counts).withColumn("leaf", segments))
+    depths = range(1, shapes.agg(F.max(F.size("leaf"))).first()[0] or 0)
+    for depth in depths:
+        shapes = _generalise(shapes, depth, min_support)
+    leaves = materialize(shapes.groupBy("host", "leaf").agg(*_totals()).withColumn("template", F.col("leaf")))
+    for depth in reversed(depths):
+        leaves = _merge_branches(leaves, depth, min_branches)
+
+    purity = leaves.groupBy("host", "template").agg(_smoothed(F.sum("bad"), F.sum("labelled")).alias("bad_share"))
+    judged = leaves.drop(*_COUNTS).join(lookup_side(purity, _LOOKUP_BYTES), ["host", "template"])
+    return shapes.join(lookup_side(judged, _LOOKUP_BYTES), ["host", "leaf"]).select(
+        "host", "shape", F.array_join("template", "/").alias("template"), "bad_share"
     )
-    return materialize(keyed.join(leaves, ["host", "shape_key"]).drop("shape_key"))
 
 
-def _merge_branches(leaves: DataFrame, min_branches: int, critical_chi_square: float = 3.84) -> DataFrame:
-    """Add each leaf's ``template``, merging it with its like siblings at the deepest fork that has enough of them.
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _COUNTS]
 
-    Siblings differ in one segment only. A branch is like them unless its share of bad labels differs
-    from that of the others at the 5% level, so an unlabelled branch follows siblings that agree.
+
+def _smoothed(bad: Column, labelled: Column) -> Column:
+    return (bad + 1) / (labelled + 2)
+
+
+def _with_segment(path: str, depth: int, segment: str) -> Column:
+    return F.transform(path, lambda own, at: F.when(at == depth, segment).otherwise(own))
+
+
+def _generalise(shapes: DataFrame, depth: int, min_support: int) -> DataFrame:
+    """Put a wildcard for each node at ``depth`` that few URLs pass through. The levels above are done already."""
+    nodes = shapes.withColumn("node", F.slice("leaf", 1, depth + 1))
+    is_word = ~F.coalesce(F.get("leaf", depth), F.lit("")).isin("", "{n}", "{id}")
+    support = nodes.where(is_word).groupBy("host", "node").agg(F.sum("urls").alias("support"))
+    common = lookup_side(support.where(F.col("support") >= min_support), _LOOKUP_BYTES)
+    leaf = F.when(is_word & F.col("support").isNull(), _with_segment("leaf", depth, "*")).otherwise(F.col("leaf"))
+    return materialize(nodes.join(common, ["host", "node"], "left").withColumn("leaf", leaf).select(*shapes.columns))
+
+
+def _merge_branches(leaves: DataFrame, depth: int, min_branches: int) -> DataFrame:
+    """Merge the like branches of each fork: templates that differ only at ``depth``, once those below have merged.
+
+    A fork's usual share of bad labels is that of its mostly bad branches if those are more, else that of the
+    others, so one large outlier doesn't shift it. A branch is alike unless it differs from that share at the 5%
+    level, so one without labels follows siblings that agree.
     """
-    keyed = leaves.withColumn("leaf_key", F.md5("leaf"))
-    steps = F.transform(F.split("leaf", "/"), lambda segment, depth: F.xxhash64(depth, segment))
-    whole = F.aggregate("steps", F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-    branches = (
-        keyed.withColumn("steps", steps)
-        .withColumn("whole", whole)
-        .select("host", "leaf_key", *_COUNTS, "whole", F.posexplode("steps").alias("depth", "step"))
-        .withColumn("others", F.col("whole").bitwiseXOR(F.col("step")))
-    )
-    fork = ["host", "depth", "others"]
-    forks = branches.groupBy(*fork).agg(F.count("*").alias("width"), *_totals("fork_"))
-    own, total = F.col("labelled").cast("double"), F.col("fork_labelled")
-    rate = F.try_divide("fork_bad", total)
-    variance = own * rate * (1 - rate) * (1 - F.try_divide(own, total))
-    differs = F.try_divide(F.pow(F.col("bad") - own * rate, 2), variance) > critical_chi_square
-    wide_forks = lookup_side(forks.where(F.col("width") >= min_branches))
-    alike = materialize(branches.join(wide_forks, fork).where(~F.coalesce(differs, F.lit(False))))
-
-    agreed = alike.groupBy(*fork).agg(F.count_if(F.col("labelled") > 0).alias("agreeing"))
-    merging = alike.join(lookup_side(agreed.where(F.col("agreeing") >= min_branches)), fork)
-    merged_at = merging.groupBy("host", "leaf_key").agg(F.max("depth").alias("fork_depth"))
-    segments = F.transform(
-        F.split("leaf", "/"), lambda segment, depth: F.when(depth == F.col("fork_depth"), "{any}").otherwise(segment)
+    fork, is_labelled = ["host", "fork"], F.col("labelled") > 0
+    branches = leaves.where(F.size("template") > depth).groupBy("host", "template").agg(*_totals())
+    branches = branches.withColumn("fork", _with_segment("template", depth, "{any}"))
+    mostly_bad = 2 * F.col("bad") > F.col("labelled")
+    of_bad, of_good = (
+        _smoothed(*(F.sum(F.when(camp, F.col(name))) for name in ("bad", "labelled")))
+        for camp in (mostly_bad, ~mostly_bad)
     )
-    templates = keyed.join(merged_at, ["host", "leaf_key"], "left").withColumn("template", F.array_join(segments, "/"))
-    return materialize(templates.select("host", "leaf", "template", *_COUNTS))
+    usual = F.when(2 * F.count_if(mostly_bad) > F.count_if(is_labelled), of_bad).otherwise(of_good)
+    is_wide = (F.count_if(is_labelled) >= min_branches).alias("is_wide")
+    forks = lookup_side(branches.groupBy(*fork).agg(usual.alias("usual"), is_wide).where("is_wide"), _LOOKUP_BYTES)
+    if not forks.count():
+        return leaves
+
+    expected = F.col("labelled") * F.col("usual")
+    is_alike = (F.col("bad") - expected) ** 2 <= _CHI_SQUARE_AT_5_PERCENT * expected * (1 - F.col("usual"))
+    alike = materialize(branches.join(forks, fork).where(is_alike))
+    agreed = lookup_side(alike.groupBy(*fork).agg(is_wide).where("is_wide"), _LOOKUP_BYTES)
+    moves = lookup_side(alike.join(agreed, fork, "left_semi").select("host", "template", "fork"), _LOOKUP_BYTES)
+    moved = leaves.join(moves, ["host", "template"], "left").withColumn("template", F.coalesce("fork", "template"))
+    return materialize(moved.drop("fork"))
