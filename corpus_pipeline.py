@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, mask, mix and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder. All but the
-last return the columns that they were given. An empty table passes through every stage.
+last return the columns that they were given. An empty table passes through every stage, and
+every stage works on whole texts, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from usage_ledger.llm.frames import named, read_table, read_vocabulary, spare_name
 from usage_ledger.llm.mixing import mix_sources, repeat_as_mixed
 from usage_ledger.llm.near_duplicates import drop_near_duplicates
+from usage_ledger.llm.ordering import in_stored_order
 from usage_ledger.llm.personal_data import learn_personal_data, mask_personal_data
 from usage_ledger.llm.pieces import PieceModel, encode_pieces
 from usage_ledger.llm.quality_rules import judge_quality, learn_quality_rules
@@ -37,13 +39,16 @@ def mask_personal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that the sources meet their weights. Texts without words go."""
+    """Leave out, repeat and interleave documents so that every stretch meets the weights. Texts without words go."""
     return repeat_as_mixed(docs, mix_sources(docs, SOURCE_WEIGHTS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ids; a null text gets null."""
-    return encode_pieces(docs, PieceModel.from_file(read_vocabulary(PIECE_FILE)))
+    """Replace each row's text by its SentencePiece ids, in the order of the mix and with its ``position`` there.
+
+    A null text gets null ids and an empty one none.
+    """
+    return encode_pieces(in_stored_order(docs), PieceModel.from_file(read_vocabulary(PIECE_FILE)))
 
 
 STAGES = [
@@ -56,10 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's output is written to the shared folder and read by the next."""
+    """Apply the stages to ``documents``, and give the encoded rows in training order.
+
+    Each stage's output is written to the shared folder and read by the next.
+    """
     folder = new_run_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    return docs.orderBy("position")
