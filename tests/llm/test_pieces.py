@@ -91,3 +91,8 @@ def test_the_library_decodes_the_query_and_needs_about_as_many_pieces(spark, dat
     ids = [ids for _, ids in rows_of(queries.sentence_pieces(spark, data_dir), "doc_id", "piece_ids")]
     assert LIBRARY.decode(ids) == texts
     assert sum(map(len, ids)) == pytest.approx(sum(map(len, LIBRARY.encode(texts))), rel=0.03)
+
+
+def test_of_equally_likely_segmentations_the_one_with_the_longer_last_piece_wins():
+    model = PieceModel.from_file(unigram_file({"▁": -0.5, "a": -1.5, "c": -1.5, "ab": -2.5, "bc": -2.5}))
+    assert model.surfaces.take(model.encode(pa.array(["abc"])).flatten()).to_pylist() == [b" ", b"a", b"bc"]

@@ -1,25 +1,57 @@
 """The address and the texts here are made up for the tests."""
 
+from collections import Counter
+from itertools import groupby
+
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, odd_rows, prose, rows_of, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, rows_of, with_clashing_columns, words_of
 from usage_ledger.llm.frames import read_vocabulary
-from usage_ledger.llm.pieces import PieceModel
-from usage_ledger.llm.queries import PIECE_FILE
+from usage_ledger.llm.mixing import mix_sources
+from usage_ledger.llm.pieces import PieceModel, decode_pieces
+from usage_ledger.llm.queries import PIECE_FILE, SOURCE_WEIGHTS
+
+MODEL = PieceModel.from_file(read_vocabulary(PIECE_FILE))
+ROWS = [*odd_rows(), (30, "ONE", "en", "s2", 3), (31, "password: Tr0ub4dor&3xyz!Q", None, None, None)]
+TEXTS = Counter(row[:2] for row in ROWS)
+# The long text makes up most of the corpus, so the mix takes it once and all other sources as often as it may.
+EXPECTED = {
+    "quality_rules": Counter(row[:2] for row in ROWS if len(words_of(row[1])) >= 50),
+    "near_duplicates": Counter(set(TEXTS) - {(30, "ONE")}),
+    "personal_data": Counter((i, "password: [SECRET]" if i == 31 else text) for i, text in TEXTS.elements()),
+    "source_mix": Counter([row[:2] for row in ROWS if words_of(row[1]) and row[3] != "s2"] * 3 + [ROWS[11][:2]]),
+    "sentence_pieces": TEXTS,
+}
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_each_stage_takes_odd_rows_and_an_empty_table(spark, data_dir, name):
-    stage, docs = dict(corpus_pipeline.STAGES)[name], with_clashing_columns(documents(spark, odd_rows()))
+    stage, docs = dict(corpus_pipeline.STAGES)[name], with_clashing_columns(documents(spark, ROWS))
     result = stage(spark, docs, data_dir)
-    assert result.collect()
-    if name != corpus_pipeline.STAGES[-1][0]:
+    if name == corpus_pipeline.STAGES[-1][0]:
+        result = decode_pieces(result, MODEL)
+    else:
         assert result.dtypes == docs.dtypes
+    left_to_chance = Counter(row[:2] for row in ROWS if name == "source_mix" and row[0] in (5, 8, 30))
+    assert Counter(rows_of(result, "doc_id", "text")) - left_to_chance == EXPECTED[name]
     assert not stage(spark, docs.limit(0), data_dir).collect()
 
 
+def test_the_encoded_files_follow_the_schedule(spark, tmp_path):
+    docs = documents(spark, [(i, prose(i, 500 + i), "en", "abc"[i // 50], 0) for i in range(150)])
+    beginnings = mix_sources(docs, SOURCE_WEIGHTS).schedule.where("first_word = 0 AND mostly_taken")
+    for name, stage in corpus_pipeline.STAGES[-2:]:
+        stage(spark, docs, "").write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    stored = pa.concat_tables(map(pq.read_table, sorted(tmp_path.glob("sentence_pieces/*.parquet")))).to_pydict()
+    assert stored["doc_id"] == [doc_id for *_, doc_id in rows_of(beginnings, "slot", "offset", "doc_id")]
+    assert stored["position"] == list(range(len(stored["position"])))
+    assert max(len(list(run)) for _, run in groupby(stored["source"])) < 10
+
+
 def test_every_stage_takes_effect(spark, tmp_path):
     texts = {i: prose(i, 100) for i in range(9)}
     texts[0] = "write to a.b@mail.example.com " + prose(0, 97)
@@ -30,8 +62,10 @@ def test_every_stage_takes_effect(spark, tmp_path):
     labels = spark.createDataFrame([(i, int(i < 10)) for i in texts if i < 16], "doc_id long, quality int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
 
-    result = rows_of(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "piece_ids")
+    encoded = corpus_pipeline.run(spark, str(tmp_path))
+    assert [row.position for row in encoded.collect()] == list(range(9))
+    result = rows_of(encoded, "doc_id", "piece_ids")
     ids = [doc_id for doc_id, _ in result]
     assert ids[:6] == [0, 0, 1, 1, 2, 2] and len(ids) == 9 and set(ids[6:]) < set(range(3, 9))
-    decoded = PieceModel.from_file(read_vocabulary(PIECE_FILE)).decode(pa.array([pieces for _, pieces in result]))
+    decoded = MODEL.decode(pa.array([pieces for _, pieces in result]))
     assert decoded.to_pylist() == [texts[i].replace("a.b@mail.example.com", "[EMAIL]") for i in ids]

@@ -142,7 +142,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text") -> Dat
     """Replace the text by ``piece_ids``, ``n_pieces``, ``n_byte_pieces`` and ``round_trip``.
 
     ``round_trip`` says that decoding the ids gave the text back. A null text has null ids, an empty one
-    an empty list, and both have 0 pieces. Each row is encoded by itself, whole.
+    an empty list, and both have 0 pieces. Of equally likely segmentations, the one with the longer last piece
+    wins. Each row is encoded by itself and whole, however long, and an empty table stays empty.
     """
 
     def encode(texts: pa.Array):

@@ -201,7 +201,8 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule], text: str = "text") ->
     """Add each document's counts, ``base_failed``, the learned ``rule`` that rejects it, and ``kept``.
 
     The base test fails a text of under 50 words, or with over half of its words in repeated windows.
-    So a null or empty text has counts of 0 and isn't kept. Every row is judged by itself, whole.
+    So a null or empty text has counts of 0 and isn't kept. Every row is judged by itself and whole,
+    however long, and an empty table stays empty.
     """
     counts_name = spare_name(docs, "counts")
     counts = F.col(counts_name)
