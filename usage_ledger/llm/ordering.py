@@ -1,14 +1,12 @@
 """Tables whose rows have an order that runs through their partitions, and through the files they are stored in."""
 
-from itertools import accumulate
-
-import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.llm.frames import quotient, shuffle_partitions, spare_name, with_results
-from usage_ledger.operators.joins import broadcast_if_small
+from usage_ledger.operators.joins import lookup_side
+from usage_ledger.operators.ordered import running_sum, with_running
 from usage_ledger.session import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
@@ -35,10 +33,9 @@ def in_stored_order(df: DataFrame) -> DataFrame:
         in_partition = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
         rows = materialize(df.withColumns({part: F.spark_partition_id().cast("string"), index: in_partition}))
 
-    # One row per file is collected. A name with more digits is longer, and comes later.
-    sizes = sorted(rows.groupBy(part).agg(F.max(index) + 1).collect(), key=lambda row: (len(row[0]), row[0]))
-    *starts, total = accumulate((size for _, size in sizes), initial=0)
-    parts = pa.table({part: pa.array([name for name, _ in sizes], pa.string()), before: pa.array(starts, pa.int64())})
-    placed = rows.join(broadcast_if_small(df.sparkSession.createDataFrame(parts)), part)
+    sizes = rows.groupBy(part).agg((F.max(index) + 1).alias("rows"))
+    # A name with more digits is longer, and comes later.
+    ends = lookup_side(with_running(sizes, {"end": running_sum("rows")}, [F.length(part), part]))
+    placed = rows.join(ends.select(part, (F.col("end") - F.col("rows")).alias(before)), part)
     numbered = with_results(placed, {"position": F.col(before) + F.col(index)}, part, index, before)
-    return ordered_by_place(numbered, F.col("position"), total)
+    return ordered_by_place(numbered, F.col("position"), ends.agg(F.max("end")).first()[0] or 0)
