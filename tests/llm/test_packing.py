@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +16,7 @@ from usage_ledger.llm.token_ids import TokenEncoder
 
 DEFINITION = read_vocabulary(queries.TOKENIZER_FILE)
 TOKENIZER, ENCODER = Tokenizer.from_buffer(DEFINITION), TokenEncoder(DEFINITION)
+FRAGMENTS = [" ", "  ", "\n", "'s", "'", "s", " the", "the", "\u00a0", "\x85", "\x1c", "20", "é"]
 
 
 def ids_of(text: str | None) -> list[int]:
@@ -57,17 +59,17 @@ def assert_holds_every_id_once(sequences: list, rows: list[tuple], capacity: int
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.text(max_size=6) | st.sampled_from([" ", "\n", "'s", "'", " the", "\u00a0", "\x85", "\x1c", "20"])))
-def test_the_encoder_gives_the_ids_of_the_tokenizer(parts):
-    assert ENCODER.ranks and ENCODER("".join(parts)).tolist() == ids_of("".join(parts))[:-1]
+@given(st.lists(st.lists(st.text(max_size=6) | st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+def test_the_encoder_gives_the_ids_of_the_tokenizer(texts):
+    assert ENCODER.ranks and [[*ids, 1] for ids in ENCODER.encode_all(pa.array(texts))] == list(map(ids_of, texts))
 
 
 def test_special_tokens_endless_blanks_and_other_kinds_of_tokenizer():
-    for text in ("a<|endoftext|>b", " " * 1_100_000 + "x"):
-        assert ENCODER(text).tolist() == ids_of(text)[:-1]
+    for texts in (["a<|endoftext|>b", "a b"], ["a b" + " " * 1_100_000 + "x b"]):
+        assert [[*ids, 1] for ids in ENCODER.encode_all(pa.array(texts))] == list(map(ids_of, texts))
     other = read_vocabulary("word_bpe_49k.json")
     expected = Tokenizer.from_buffer(other).encode("Some  Words", add_special_tokens=False).ids
-    assert TokenEncoder(other)("Some  Words").tolist() == expected
+    assert TokenEncoder(other).encode_all(pa.array(["Some  Words"]))[0].tolist() == expected
 
 
 @settings(deadline=None, max_examples=300)

@@ -121,11 +121,11 @@ def pack_documents(
         raise ValueError("capacity and min_cut must be at least 1")
     texts = docs.select(named(doc_id).alias("doc_id"), F.coalesce(valid_text(named(text)), F.lit("")).alias("text"))
     pooled, pools = _deal_to_pools(texts.withColumn("key", F.xxhash64("doc_id", "text", F.lit(seed))), pool_bytes)
-    encode, end = TokenEncoder(tokenizer), np.array([end_id], ID_TYPE)
+    encoder, end = TokenEncoder(tokenizer), np.array([end_id], ID_TYPE)
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("key")
-        tokens = [np.concatenate([encode(value), end]) for value in pool["text"].to_pylist()]
+        tokens = [np.concatenate([ids, end]) for ids in encoder.encode_all(pool["text"].combine_chunks())]
         sequences = sorted(balance(list(map(len, tokens)), capacity, cost, min_cut), key=lambda each: -each.cost)
         columns = {
             "sequence_id": np.arange(len(sequences)) * pools + pool["pool"][0].as_py(),

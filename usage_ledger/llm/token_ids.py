@@ -6,9 +6,11 @@ from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
+from usage_ledger.llm.batches import binary_array, list_array, offsets_of, string_bytes
 from usage_ledger.llm.token_counts import PRE_TOKEN
 
 # Byte-level vocabularies spell these bytes, which don't print, as the characters from U+0100 on.
@@ -39,6 +41,27 @@ class TokenEncoder:
     def _by_rank(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=self.ranks, special_tokens={})
 
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.bincount(list(self.ranks.values()), list(map(len, self.ranks))).astype(np.int64)
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text. Where no token can span two words, each distinct word is encoded only once."""
+        data, offsets = string_bytes(texts)
+        if not self.ranks or any(token.encode() in data.tobytes() for token in self.special):
+            return list(map(self, texts.to_pylist()))
+        is_cut = _word_ends(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).dictionary_encode()
+
+        # The distinct words are encoded in long runs, which break only where two neighbours could fuse.
+        spelled, ends = string_bytes(words.dictionary)
+        runs = binary_array(spelled, ends[~_word_ends(spelled)[ends]]).cast(pa.large_string())
+        ids = np.concatenate([np.zeros(0, np.uint32), *map(self, runs.to_pylist())])
+        of_words = list_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), ends)).take(words.indices)
+        return np.split(of_words.values.to_numpy(), of_words.offsets.to_numpy()[np.searchsorted(cuts, offsets[1:-1])])
+
     def __call__(self, text: str) -> np.ndarray:
         if self.ranks and not any(token in text for token in self.special):
             # Its pattern matcher gives up on a million blanks in a row.
@@ -47,6 +70,13 @@ class TokenEncoder:
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """For each place from the start of the bytes to their end, whether a space follows a printing character there."""
+    ends = np.zeros(len(data) + 1, bool)
+    ends[1:-1] = (data[:-1] > 0x20) & (data[:-1] < 0x7F) & (data[1:] == 0x20)
+    return ends
+
+
 def _merge_ranks(settings: dict, tokenizer: Tokenizer, special: list[str]) -> dict[bytes, int] | None:
     """Each token's bytes and id, if always merging to the lowest id is just what the tokenizer does."""
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
