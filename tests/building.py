@@ -24,6 +24,17 @@ FORGED_ENDINGS = [
     '],"x":[1', '],"closed":true} junk', '],"items":[{"team":"b"}', ',{}],"x":[1', ',{"closed":true}]} junk'
 ]
 
+# Deliberately awkward payloads, and the team that each of them names.
+TEAMS_BESIDE_REPEATED_NAMES = {
+    '{"team":"[ops]","x":1,"x":2}': "[ops]",
+    '{"team":"true","x":{"a":1,"a":2}}': "true",
+    '{"team":true,"team":"true"}': "true",
+    '{"team":"true","team":true}': None,
+    '{"team":["a"],"x":{"team":"[a]"},"x":"b"}': None,
+    '{"x":["\\":\\"",{"a":"\\\\"}], "\\u0074eam" :\n"\\u005bops]","x":1}': "[ops]",
+    '{"x":"' + "\\n:" * 50_000 + '",' + '"x":1,' * 50_000 + '"team":"{"}': "{",
+}
+
 _ids = count(1)
 
 

@@ -1,6 +1,6 @@
 import json
 
-from tests.building import FORGED_ENDINGS, at, event, message, messages, stored
+from tests.building import FORGED_ENDINGS, TEAMS_BESIDE_REPEATED_NAMES, at, event, message, messages, stored
 from tests.comparing import assert_same_rows, only, records, tuples
 from usage_ledger.analytics.topic_health import lost_offsets, payload_schema_drift
 from usage_ledger.operators.codec import decode_events, encode_events, events_from_messages
@@ -77,6 +77,11 @@ def test_lists_objects_and_booleans_are_no_names_but_texts_that_look_like_them_a
     assert [row[1:] for row in decoded] == [(team, "m") for team in [*[None] * 4, "true", "[a]", '{"x":1}', "1.5"]]
 
 
+def test_repeated_names_turn_no_string_into_null(spark):
+    topic = messages(spark, *(message(payload, i) for i, payload in enumerate(TEAMS_BESIDE_REPEATED_NAMES)))
+    assert tuples(decode_events(topic), "topic_offset", "team") == list(enumerate(TEAMS_BESIDE_REPEATED_NAMES.values()))
+
+
 def test_text_after_the_object_cannot_pass_for_the_end_of_the_frame(spark):
     topic = messages(spark, *(message('{"team":"a"}' + ending) for ending in FORGED_ENDINGS))
     assert tuples(decode_events(topic), "is_object", "team") == [(False, None)] * len(FORGED_ENDINGS)

@@ -9,6 +9,8 @@ from usage_ledger.functions.columns import ColumnOrName, as_column, with_costly_
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = f"s{uuid.uuid4().hex[:15]}"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_STRING_MEMBER = rf'\G(?:[^":]++|{_STRING}|:(?!\s*+"))*+:\s*+{_STRING}'
 
 
 def with_json_object(df: DataFrame, name: str, text: ColumnOrName, data_type: str) -> DataFrame:
@@ -44,8 +46,17 @@ def text_or_number(value: Column, json_object: Column, name: str) -> Column:
     Spark hands those over as their JSON text. Only a value that looks like such text is looked up again.
     """
     looks_like_json = value.startswith("[") | value.startswith("{") | value.isin("true", "false")
-    kind = variant_kind(F.try_variant_get(F.try_parse_json(json_object), f"$.{name}", "variant"))
-    return F.when(~looks_like_json, value).when(kind == "STR", value)
+    return F.when(~looks_like_json | _holds_string(json_object, name), value)
+
+
+def _holds_string(json_object: Column, name: str) -> Column:
+    """Whether the last top-level field of this name is a string, whatever other names are repeated.
+
+    A further name is put in after every string value, so that the list of names tells the strings apart.
+    """
+    names = F.json_object_keys(F.regexp_replace(json_object, _UP_TO_STRING_MEMBER, f'$0,"{_SEAL}":0'))
+    from_end = F.array_position(F.reverse(names), name).cast("int")
+    return F.get(F.reverse(names), from_end - 2) == _SEAL
 
 
 def json_int(value: Column) -> Column:
