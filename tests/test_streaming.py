@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.building import (
     DAY,
     HOUR,
+    TEAMS_BESIDE_REPEATED_NAMES,
     at,
     call,
     calls,
@@ -28,7 +29,7 @@ from tests.building import (
 from tests.comparing import tuples
 from usage_ledger import schemas
 from usage_ledger.analytics.budgets import monthly_budgets
-from usage_ledger.operators.codec import decode_events
+from usage_ledger.operators.codec import decode_events, events_from_messages
 from usage_ledger.operators.marts import cost_baseline, hourly_cost
 from usage_ledger.operators.pricing import rate_card
 from usage_ledger.plans.scheduled import drain_topic
@@ -39,7 +40,7 @@ from usage_ledger.sources.tables import ParquetTable, SegmentedTable
 from usage_ledger.sources.topics import FolderTopic
 from usage_ledger.sources.warehouse import Warehouse
 from usage_ledger.streaming import alerts, charges, dedupe, ingest, live_spend
-from usage_ledger.streaming.runner import StreamRun, batch_row_counts, drain_stream, watch_streams
+from usage_ledger.streaming.runner import StreamRun, batch_row_counts, drain_stream, start_stream, watch_streams
 
 
 class Rig:
@@ -338,3 +339,31 @@ def test_a_stream_bills_a_usage_with_repeated_names_as_stated(spark, rig):
     log.append(calls(spark, call(response=f'{{"usage":{usage}}}')))
     drain_stream(ingest.start_metering(log.read_stream(spark), rate_card(spark), rig.topic, rig.run))
     assert tuples(decode_events(rig.topic.read(spark)), "input_tokens", "output_tokens") == [(1000, 500)]
+
+
+def test_a_stream_keeps_strings_beside_repeated_names(spark, rig):
+    topic, table = rig.segments(schemas.MESSAGE, "messages"), rig.table(schemas.INGESTED_EVENT)
+    topic.append(messages(spark, *(message(payload, i) for i, payload in enumerate(TEAMS_BESIDE_REPEATED_NAMES))))
+    drained(start_stream(spark, table.stream_writer(events_from_messages(topic.read_stream(spark))), rig.run, "events"))
+    assert tuples(table.read(spark), "topic_offset", "team") == list(enumerate(TEAMS_BESIDE_REPEATED_NAMES.values()))
+
+
+@pytest.mark.parametrize("hot_from_start", [True, False])
+def test_a_hot_request_id_is_matched_on_several_tasks_and_in_full_across_restarts(spark, rig, hot_from_start):
+    table, lines = rig.table(schemas.CHARGE_MATCH), rig.segments(schemas.PROVIDER_CHARGE, "charges")
+    events, ids, charge_ids = rig.segments(schemas.STORED_EVENT, "events"), {0: [], 9: []}, {0: [], 9: []}
+    for run, day in enumerate([0, 0, 9]):
+        calls_made = [event(day * DAY, request_id="hot") for _ in range(40)]
+        billed = [{"charge_id": 9 * run + i, "request_id": "hot", "charged_at": utc(day * DAY)} for i in range(6)]
+        events.append(stored(spark, *calls_made))
+        lines.append(frame(spark, schemas.PROVIDER_CHARGE, billed))
+        ids[day] += [row["id"] for row in calls_made]
+        charge_ids[day] += [row["charge_id"] for row in billed]
+        if run or hot_from_start:
+            charges.spread_hot_requests(events.read(spark), lines.read(spark), rig.run, rows_per_task=5)
+        drained(charges.start_charge_match(events.read_stream(spark), lines.read_stream(spark), table, rig.run))
+
+    matches = table.read(spark)
+    assert tuples(matches, "id", "charge_id") == [(i, c) for day in ids for i in ids[day] for c in charge_ids[day]]
+    tasks = dict(tuples(matches.groupBy("charge_id").agg(F.count_distinct("_metadata.file_path").alias("tasks"))))
+    assert tasks[charge_ids[9][0]] > 2 and (tasks[0] > 2) == hot_from_start

@@ -41,7 +41,7 @@ from usage_ledger.schemas import (
     STORED_EVENT,
     USER_SESSION,
 )
-from usage_ledger.sources.inputs import file_batch_bound, input_path, stream_input
+from usage_ledger.sources.inputs import file_batch_bound, input_path, read_input, stream_input
 from usage_ledger.sources.tables import ParquetTable, SegmentedTable
 from usage_ledger.sources.topics import FolderTopic, Start
 from usage_ledger.sources.warehouse import Warehouse
@@ -225,7 +225,9 @@ def stream_budget_alerts(
 def stream_charge_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Match provider charges to metered events as both arrive, to see billing differences within a day."""
     warehouse, run = _workspace(spark, target, "charge-match")
-    events, lines = (stream_input(spark, data_dir, name) for name in ("inference_events", "provider_charges"))
+    sides = "inference_events", "provider_charges"
+    charges.spread_hot_requests(*(read_input(spark, data_dir, name) for name in sides), run)
+    events, lines = (stream_input(spark, data_dir, name) for name in sides)
     table = ParquetTable(f"{warehouse.root}/charge_matches", CHARGE_MATCH)
     drain_stream(charges.start_charge_match(events, lines, table, run))
     return table.read(spark)

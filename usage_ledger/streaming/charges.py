@@ -1,30 +1,107 @@
 """Matching provider charges to metered events while both arrive."""
 
+import json
+from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from usage_ledger.functions.names import has_request_id
 from usage_ledger.functions.numeric import to_units
-from usage_ledger.functions.times import duration, period_number, whole_quotient
+from usage_ledger.functions.times import duration, from_epoch_millis, period_number, whole_quotient
 from usage_ledger.operators.staging import stage_events
 from usage_ledger.session import default_settings
+from usage_ledger.sources.files import Folder
 from usage_ledger.sources.tables import Table
 from usage_ledger.streaming.runner import StreamRun, counting_rows, start_stream
 
 CHARGED_EARLY = timedelta(minutes=1)
 CHARGED_LATE = timedelta(hours=24)
 ARRIVAL_LATENESS = "3 days"
+ROWS_PER_TASK = 100_000
 
+_QUERY = "charge_match"
+_NEW_SPREADS = 100
+_MAX_WAYS = 64
+_ALL_PERIODS = -(1 << 62)
 _JOIN_SETTINGS = {
     # Every row enters three state tables, and keeping count of their sizes would add a lookup to each write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
+class Spread(NamedTuple):
+    """From ``first_period`` on, the request id with this hash is matched in a grid of cells instead of in one task."""
+
+    request_hash: int
+    first_period: int
+    event_ways: int
+    charge_ways: int
+
+
+def _period_seconds(early: timedelta, late: timedelta) -> int:
+    return int(4 * (early + late).total_seconds())
+
+
+def _spread_folder(spark: SparkSession, run: StreamRun) -> Folder:
+    return Folder(spark, f"{run.checkpoint_root}/{_QUERY}_spreads")
+
+
+def recorded_spreads(spark: SparkSession, run: StreamRun) -> list[Spread]:
+    folder = _spread_folder(spark, run)
+    return [Spread(*fields) for name in folder.names() for fields in json.loads(folder.read_text(name))]
+
+
+def spread_hot_requests(
+    events: DataFrame, charges: DataFrame, run: StreamRun, rows_per_task: int = ROWS_PER_TASK
+) -> list[Spread]:
+    """Before the match starts, record a spread for each request id with more than ``rows_per_task`` on either side.
+
+    The two tables must hold all that the streams have delivered so far. Rows that wait in the stream's state can't
+    move, so a spread is never changed, and on a stream that has run it begins after the last period that has rows.
+    Each call takes up the hundred hottest ids; any other has under a hundredth of the rows.
+    """
+    spark, request = events.sparkSession, F.xxhash64("request_id").alias("request")
+    called = events.where(has_request_id()).select(request, from_epoch_millis("event_ts"), F.lit(True))
+    latest_call = F.col("charged_at") + duration(CHARGED_EARLY)
+    rows = called.union(charges.where(has_request_id()).select(request, latest_call, F.lit(False)))
+    rows, known = rows.toDF("request", "at", "is_event"), [each.request_hash for each in recorded_spreads(spark, run)]
+
+    sizes = F.count_if("is_event").alias("events"), F.count_if(~F.col("is_event")).alias("charges")
+    counts, larger = rows.groupBy("request").agg(*sizes), F.greatest("events", "charges")
+    hot = counts.where((larger > rows_per_task) & ~F.col("request").isin(known)).orderBy(larger.desc(), "request")
+    if not (hottest := hot.limit(_NEW_SPREADS).collect()):
+        return []
+    first_period = _ALL_PERIODS
+    if Folder(spark, run.checkpoint_root).exists(_QUERY):
+        first_period = rows.agg(F.max(period_number("at", _period_seconds(CHARGED_EARLY, CHARGED_LATE)))).first()[0] + 1
+    spreads = [
+        Spread(request_hash, first_period, *(min(size // rows_per_task + 1, _MAX_WAYS) for size in of_sides))
+        for request_hash, *of_sides in hottest
+    ]
+    _spread_folder(spark, run).write_text(f"{len(known):010d}.json", json.dumps(spreads))
+    return spreads
+
+
+def _cells(spreads: Sequence[Spread], request: str, period: str, row_id: str, of_events: bool) -> Column:
+    """Where a row waits: an event in one row of its id's grid and a charge in one column, so that they meet once."""
+    if not spreads:
+        return F.array(F.lit(0).cast("long"))
+    hashes = [each.request_hash for each in spreads]
+    place = (F.array_position(F.lit(hashes).cast("array<long>"), F.xxhash64(request)) - 1).cast("int")
+    _, first_period, rows, columns = (F.get(F.lit(list(values)), place).cast("long") for values in zip(*spreads))
+    own = F.pmod(F.xxhash64(row_id), rows if of_events else columns)
+    if of_events:
+        cells = F.sequence(own * columns, (own + 1) * columns - 1)
+    else:
+        cells = F.sequence(own, rows * columns - 1, columns)
+    return F.when(F.xxhash64(request).isin(hashes) & (F.col(period) >= first_period), cells).otherwise(F.lit([0]))
+
+
 def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     """Drop equal rows within each Arrow batch, so that an id with countless copies sends few through the shuffle.
 
@@ -44,14 +121,16 @@ def match_charges(
     early: timedelta = CHARGED_EARLY,
     late: timedelta = CHARGED_LATE,
     allowed_lateness: str = ARRIVAL_LATENESS,
+    spreads: Sequence[Spread] = (),
 ) -> DataFrame:
     """One row per event and charge of one request id, charged from ``early`` before the call to ``late`` after.
 
     The time condition lets Spark forget rows that nothing can match any more. The join key also
     holds the period in which the call finished, so a request id that a faulty upstream hands out
     for weeks is spread over tasks, and its rows are compared only with those near them in time.
+    One that is hot even within a period is divided further by its entry in ``spreads``.
     """
-    period_s = int(4 * (early + late).total_seconds())
+    period_s = _period_seconds(early, late)
     calls = (
         stage_events(events)
         .where(has_request_id())
@@ -60,11 +139,13 @@ def match_charges(
         .withWatermark("event_at", allowed_lateness)
         .dropDuplicates(["id", "event_at"])
         .withColumn("period", period_number("event_at", period_s))
+        .withColumn("cell", F.explode(_cells(spreads, "request_id", "period", "id", of_events=True)))
     )
     charged_at, event_at = F.col("charged_at"), F.col("event_at")
     periods = F.sequence(
         period_number(charged_at - duration(late), period_s), period_number(charged_at + duration(early), period_s)
     )
+    charged_cells = _cells(spreads, "charged_request", "charged_period", "charge_id", of_events=False)
     lines = (
         charges.where(has_request_id())
         .select("charge_id", "charged_at", F.col("request_id").alias("charged_request"), "amount_usd")
@@ -72,10 +153,12 @@ def match_charges(
         .withWatermark("charged_at", allowed_lateness)
         .dropDuplicates(["charge_id", "charged_at"])
         .withColumn("charged_period", F.explode(periods))
+        .withColumn("charged_cell", F.explode(charged_cells))
     )
     matches = [
         F.col("request_id") == F.col("charged_request"),
         F.col("period") == F.col("charged_period"),
+        F.col("cell") == F.col("charged_cell"),
         charged_at >= event_at - duration(early),
         charged_at <= event_at + duration(late),
     ]
@@ -94,8 +177,8 @@ def match_charges(
 def start_charge_match(
     events: DataFrame, charges: DataFrame, target: Table, run: StreamRun, allowed_lateness: str = ARRIVAL_LATENESS
 ) -> StreamingQuery:
-    """Append each match as soon as both of its sides have arrived."""
-    matches = match_charges(events, charges, allowed_lateness=allowed_lateness)
+    """Append each match as soon as both of its sides have arrived, under the spreads recorded for this run."""
     spark = events.sparkSession
+    matches = match_charges(events, charges, allowed_lateness=allowed_lateness, spreads=recorded_spreads(spark, run))
     with default_settings(spark, _JOIN_SETTINGS):
-        return start_stream(spark, target.stream_writer(counting_rows(matches)), run, "charge_match")
+        return start_stream(spark, target.stream_writer(counting_rows(matches)), run, _QUERY)
