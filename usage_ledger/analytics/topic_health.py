@@ -20,15 +20,19 @@ REQUIRED_FIELDS = {"event_ts": "no_time", "team": "no_team", "cost_usd": "no_cos
 _BLOCK_BITS = 16
 
 
-def triage_messages(messages: DataFrame) -> DataFrame:
-    """Decode messages and add ``payload_bytes`` and ``reason``: why one is unusable, or null if it is fine."""
-    reason = F.coalesce(
+def rejection_reason() -> Column:
+    """Why a decoded message of ``payload_bytes`` is unusable, or null if it is fine."""
+    return F.coalesce(
         F.when(F.col("payload_bytes") == 0, "empty"),
         F.when(~F.col("is_object"), "not_object"),
         *(F.when(F.col(field).isNull(), why) for field, why in REQUIRED_FIELDS.items()),
     )
+
+
+def triage_messages(messages: DataFrame) -> DataFrame:
+    """Decode messages and add ``payload_bytes`` and ``reason``: why one is unusable, or null if it is fine."""
     sized = messages.withColumn("payload_bytes", zero_if_null(F.octet_length("payload")))
-    return decode_events(sized).withColumn("reason", reason)
+    return decode_events(sized).withColumn("reason", rejection_reason())
 
 
 def payload_schema_drift(messages: DataFrame) -> DataFrame:

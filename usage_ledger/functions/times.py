@@ -36,7 +36,7 @@ def duration(length: timedelta) -> Column:
     return F.make_interval(secs=F.lit(Decimal(length // timedelta(microseconds=1)).scaleb(-6)))
 
 
-def whole_quotient(dividend: ColumnOrName, divisor: int) -> Column:
+def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division, cut toward zero."""
     return F.call_function("div", as_column(dividend), F.lit(divisor))
 

@@ -1,10 +1,12 @@
 """Queries on unusual hours, latency and load."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
-from usage_ledger.analytics import anomalies, latency, traffic
+from usage_ledger.analytics import anomalies, backtest, latency, rate_limits, traffic
 from usage_ledger.operators.marts import cost_anomalies
-from usage_ledger.queries.common import staged_events, stored_events
+from usage_ledger.queries.common import staged_events, stored_events, topic_messages
 
 
 def trailing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +34,11 @@ def clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.clipped_baseline(staged_events(spark, data_dir))
 
 
+def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly alert on what had arrived by each run: which alerts held up, were retracted, or never came."""
+    return backtest.alert_backtest(topic_messages(spark, data_dir))
+
+
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and tail latency per day and model."""
     return latency.latency_percentiles(stored_events(spark, data_dir))
@@ -45,3 +52,13 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_token_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's busiest sixty seconds per model and day, to hold against providers' limits."""
     return traffic.peak_token_rate(staged_events(spark, data_dir))
+
+
+def rate_limit_replay(
+    spark: SparkSession,
+    data_dir: str,
+    allowance: int = rate_limits.ALLOWANCE,
+    tokens_per_ms: int | Fraction = rate_limits.TOKENS_PER_MS,
+) -> DataFrame:
+    """Whose calls a token rate limit per user would have rejected, and how much spend that would have stopped."""
+    return rate_limits.rate_limit_replay(stored_events(spark, data_dir), allowance, tokens_per_ms)

@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usage_ledger.analytics import billing, budgets, spend, users
+from usage_ledger.analytics import billing, budgets, migrations, spend, users
 from usage_ledger.plans import books
 from usage_ledger.queries.common import (
     CURRENT_MONTH,
@@ -58,6 +58,11 @@ def spend_change_drivers(
     return spend.spend_change_drivers(stored_events(spark, data_dir), before, after)
 
 
+def model_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The teams that moved from one main model to another, on which day, and what that did to cost and latency."""
+    return migrations.model_migrations(staged_events(spark, data_dir))
+
+
 def costliest_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty most expensive calls."""
     return spend.costliest_calls(staged_events(spark, data_dir))

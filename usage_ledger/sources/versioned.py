@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
@@ -66,7 +66,9 @@ class VersionedTable:
 
     def read(self, spark: SparkSession, days: Iterable[date | None] | None = None) -> DataFrame:
         """The current rows, or those of some days. Later writes don't change the returned frame."""
-        version = self.current(spark)
+        return self._read(spark, self.current(spark), days)
+
+    def _read(self, spark: SparkSession, version: Version, days: Iterable[date | None] | None = None) -> DataFrame:
         if version.schema is None:
             raise FileNotFoundError(f"no table is published at {self.path}")
         schema = StructType.fromJson(version.schema)
@@ -74,7 +76,7 @@ class VersionedTable:
         paths = [f"{self.path}/{folder}" for key, folder in version.folders.items() if key in wanted]
         if not paths:
             return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
-        return spark.read.schema(schema).parquet(*paths)
+        return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -92,6 +94,27 @@ class VersionedTable:
         folders = {**before.folders, **self._write(rows)}
         self._commit(spark, Version(before.number + 1, rows.schema.jsonValue(), folders, batch_id, list(absorbed)))
 
+    def append(self, rows: DataFrame, absorbed: Iterable[str] = ()) -> None:
+        """Add rows to a table that isn't stored by day. Its present files stay as they are."""
+        if self.day_of is not None:
+            raise ValueError(f"the table at {self.path} is stored by day")
+        spark = rows.sparkSession
+        before, data = self.current(spark), self._write(rows)[_WHOLE_TABLE]
+        folders = {**before.folders, data: data}
+        self._commit(spark, Version(before.number + 1, rows.schema.jsonValue(), folders, absorbed=list(absorbed)))
+
+    def lay_out_days(self, rows: DataFrame, part: str, check: Callable[[DataFrame], None] | None = None) -> None:
+        """``replace_days`` for a caller that decides on the files: each task writes one per day and ``part``.
+
+        That column isn't stored. ``check`` is given the new days as read back, and raises to keep the old ones.
+        """
+        spark = rows.sparkSession
+        before = self.current(spark)
+        draft = Version(before.number + 1, rows.drop(part).schema.jsonValue(), self._write(rows, part))
+        if check:
+            check(self._read(spark, draft))
+        self._commit(spark, replace(draft, folders={**before.folders, **draft.folders}))
+
     def drop_days(self, spark: SparkSession, days: Iterable[date | None]) -> None:
         """Take whole days out of the table, without reading or writing any row."""
         before, dropped = self.current(spark), {_day_key(day) for day in days}
@@ -113,16 +136,17 @@ class VersionedTable:
             unused += [f"{self.path}/{part}" for part in parts if part not in used]
         return unused
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, *parts: str) -> dict[str, str]:
         data = f"data/{uuid.uuid4().hex}"
         if self.day_of is None:
             rows.write.parquet(f"{self.path}/{data}")
             return {_WHOLE_TABLE: data}
         day = F.coalesce(_day_of(rows, self.day_of).cast("string"), F.lit(_NO_DAY))
-        # A quiet day gets one file, and adaptive execution splits a busy one over several tasks.
-        tasks = rows.sparkSession.sparkContext.defaultParallelism
-        by_day = rows.withColumn(DAY_PARTITION, day).hint("rebalance", tasks, F.col(DAY_PARTITION))
-        by_day.write.partitionBy(DAY_PARTITION).parquet(f"{self.path}/{data}")
+        by_day = rows.withColumn(DAY_PARTITION, day)
+        if not parts:
+            # A quiet day gets one file, and adaptive execution splits a busy one over several tasks.
+            by_day = by_day.hint("rebalance", rows.sparkSession.sparkContext.defaultParallelism, F.col(DAY_PARTITION))
+        by_day.write.partitionBy(DAY_PARTITION, *parts).parquet(f"{self.path}/{data}")
         written = Folder(rows.sparkSession, self.path).names(data)
         return {name.removeprefix(f"{DAY_PARTITION}="): f"{data}/{name}" for name in written}
 
