@@ -1,6 +1,9 @@
 """Strict reading of JSON text that may be broken in any way."""
 
 import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,23 +43,26 @@ def names_field(json_object: Column, name: str) -> Column:
     return F.coalesce(F.array_contains(F.json_object_keys(json_object), name), F.lit(False))
 
 
-def text_or_number(value: Column, json_object: Column, name: str) -> Column:
-    """A field that was read as a string, or null if the object really has a list, an object or a boolean there.
+def only_text_or_numbers(df: DataFrame, json_object: Column, fields: Sequence[str]) -> DataFrame:
+    """Of fields that were read as strings, null those for which the object really has a list, object or boolean.
 
-    Spark hands those over as their JSON text. Only a value that looks like such text is looked up again.
+    Spark hands those over as their JSON text, so only an object with a value that looks like such text is read
+    again. A further name is then put in after every string value, and the list of names tells the strings apart.
+    Unlike a parse into variants, that works whatever names are repeated.
     """
-    looks_like_json = value.startswith("[") | value.startswith("{") | value.isin("true", "false")
-    return F.when(~looks_like_json | _holds_string(json_object, name), value)
-
-
-def _holds_string(json_object: Column, name: str) -> Column:
-    """Whether the last top-level field of this name is a string, whatever other names are repeated.
-
-    A further name is put in after every string value, so that the list of names tells the strings apart.
-    """
-    names = F.json_object_keys(F.regexp_replace(json_object, _UP_TO_STRING_MEMBER, f'$0,"{_SEAL}":0'))
-    from_end = F.array_position(F.reverse(names), name).cast("int")
-    return F.get(F.reverse(names), from_end - 2) == _SEAL
+    is_suspect = {
+        name: F.col(name).startswith("[") | F.col(name).startswith("{") | F.col(name).isin("true", "false")
+        for name in fields
+    }
+    marked = F.regexp_replace(json_object, _UP_TO_STRING_MEMBER, f'$0,"{_SEAL}":0')
+    names = F.when(reduce(or_, is_suspect.values()), F.reverse(F.json_object_keys(marked)))
+
+    def checked(name: str) -> Column:
+        next_name = F.get("_last_names_first", F.array_position("_last_names_first", name).cast("int") - 2)
+        return F.when(~is_suspect[name] | (next_name == _SEAL), F.col(name))
+
+    listed = with_costly_column(df, "_last_names_first", names)
+    return listed.withColumns({name: checked(name) for name in fields}).drop("_last_names_first")
 
 
 def json_int(value: Column) -> Column:
