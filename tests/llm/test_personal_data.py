@@ -93,6 +93,7 @@ def test_a_label_reaches_distant_mentions_that_have_no_cue(model):
         ('{"db_password": "correct horse \\" battery", "user": "root"}', ['correct horse \\" battery']),
         ("API_KEY='#q~Zr' and Bearer eyJh1.c2Vj-cmV0==", ["#q~Zr", "eyJh1.c2Vj-cmV0=="]),
         ("Passwort = 10.0.0.1&more", ["10.0.0.1&more"]),
+        ("/login?key=name&password=open~sesame", ["open~sesame"]),
     ],
 )
 def test_a_credential_is_found_whole_whatever_it_holds(model, text, secrets):

@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import ahocorasick
@@ -29,12 +29,12 @@ MAY_HOLD_MENTION = rf"[0-9@]|\b{_TITLES}\.? |(?i:{'|'.join(_CREDENTIAL_STEMS)})"
 _TOKEN = re.compile(r"\w++(?:[.@%+/-]\w++)*+")
 _DIGIT_ONWARDS = re.compile(r"[0-9@]\S*")
 _TITLED = re.compile(rf"\b{_TITLES}\.? (?=(\w+(?:[ -]\w+){{0,2}}))")
-_ASSIGNMENT = re.compile(
-    rf"""(?:(?P<certain>{_CREDENTIALS})|(?<![^\W_])(?:{_AMBIGUOUS_CREDENTIALS}))["']?"""
-    r"""(?:[ \t]*+(?::=|=>|[:=])[ \t]*+|(?P<in_prose> (?:is|ist|est|es) |(?<=bearer) ))"""
-    r"""(?:"((?:[^"\\\n]|\\.)++)"|'([^'\n]++)'|(\S*[^\s.,;]))""",
-    re.IGNORECASE,
+_ASSIGNED = (
+    r"""["']?(?:[ \t]*+(?::=|=>|[:=])[ \t]*+|(?P<in_prose> (?:is|ist|est|es) |(?<=bearer) ))"""
+    r"""(?:"((?:[^"\\\n]|\\.)++)"|'([^'\n]++)'|(\S*[^\s.,;]))"""
 )
+_CERTAIN_ASSIGNMENT = re.compile(rf"(?:{_CREDENTIALS}){_ASSIGNED}", re.IGNORECASE)
+_AMBIGUOUS_ASSIGNMENT = re.compile(rf"(?<![^\W_])(?:{_AMBIGUOUS_CREDENTIALS}){_ASSIGNED}", re.IGNORECASE)
 
 
 class Mentions(NamedTuple):
@@ -91,11 +91,13 @@ def _titled_words(text: str) -> Iterator[re.Match]:
 def _assigned_values(text: str) -> Iterator[tuple[int, int]]:
     """Whatever is assigned to a password. After an ambiguous word, or in a sentence, it must also look like one."""
     lowered = text.lower()
-    for match in _ASSIGNMENT.finditer(text) if any(stem in lowered for stem in _CREDENTIAL_STEMS) else ():
+    if not any(stem in lowered for stem in _CREDENTIAL_STEMS):
+        return
+    for match in chain(_CERTAIN_ASSIGNMENT.finditer(text), _AMBIGUOUS_ASSIGNMENT.finditer(text)):
         value = match[match.lastindex]
         is_mixed = any(map(str.isdigit, value)) and any(map(str.isalpha, value)) and not {" ", "("} & set(value)
         looks_secret = (len(value) >= 8 and is_mixed) or (len(value) >= 16 and value.isalpha())
-        is_stated = match["certain"] and not match["in_prose"] and len(value) >= 4
+        is_stated = match.re is _CERTAIN_ASSIGNMENT and not match["in_prose"] and len(value) >= 4
         if (looks_secret or is_stated) and not _PLACEHOLDER.fullmatch(value):
             yield match.span(match.lastindex)
 
