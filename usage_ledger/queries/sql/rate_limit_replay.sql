@@ -1,6 +1,7 @@
 -- After a minute without calls the allowance is full again, so each such call begins a replay of its own.
 WITH RECURSIVE calls AS MATERIALIZED (
-    SELECT staged.user_id, staged.event_at, usd, greatest(staged.input_tokens::BIGINT + staged.output_tokens, 0) AS need,
+    SELECT staged.user_id, staged.event_at, usd,
+           greatest(staged.input_tokens::BIGINT + staged.output_tokens, 0) AS need,
            row_number() OVER in_order AS place, coalesce(event_ts - lag(event_ts) OVER in_order, 60000) AS pause
     FROM ${shared/staged_once} AS staged JOIN (SELECT DISTINCT id, event_ts FROM inference_events) USING (id)
     WHERE staged.user_id NOT IN ('', 'unknown')
