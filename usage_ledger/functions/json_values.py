@@ -3,12 +3,11 @@
 import uuid
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.functions.columns import ColumnOrName, as_column, with_costly_column
+from usage_ledger.functions.columns import ColumnOrName, as_column
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = f"s{uuid.uuid4().hex[:15]}"
@@ -16,53 +15,65 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _UP_TO_STRING_MEMBER = rf'\G(?:[^":]++|{_STRING}|:(?!\s*+"))*+:\s*+{_STRING}'
 
 
-def with_json_object(df: DataFrame, name: str, text: ColumnOrName, data_type: str) -> DataFrame:
+def with_json_object(
+    df: DataFrame, name: str, text: ColumnOrName, data_type: str, text_fields: Sequence[str] = ()
+) -> DataFrame:
     """Add ``text`` parsed as ``data_type`` (a struct or map); null unless it is one complete JSON object.
 
     A field of the wrong type becomes null and leaves the others intact. Of a repeated name the last counts.
+    A string field takes any value as its JSON text, but those in ``text_fields`` take only strings and numbers.
 
     ``from_json`` alone stops at the first closing brace and gives the same row for ``{}`` as for
     garbage. So the text is read as the first of two items in a list. The list and the second item
     bear a random name, which a text that closes the list early can't know and so can't forge.
     """
-    is_map = data_type.startswith("map")
+    text, is_map = as_column(text), data_type.startswith("map")
     item_type = data_type if is_map else f"{data_type.removesuffix('>')}, {_SEAL} boolean>"
-    framed = F.concat(F.lit(f'{{"{_SEAL}":['), as_column(text), F.lit(f',{{"{_SEAL}":true}}]}}'))
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
     parsed = F.from_json(framed, f"{_SEAL} array<{item_type}>", _STRICT)
-    items = F.col("_framed")[_SEAL]
-    first, is_sealed = F.get(items, 0), (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
-    return (
-        with_costly_column(df, "_framed", parsed)
-        .withColumn(name, F.when(is_sealed, first if is_map else first.dropFields(_SEAL)))
-        .drop("_framed")
-    )
 
+    def unframed(frame: Column) -> Column:
+        items = frame[_SEAL]
+        first, is_sealed = F.get(items, 0), (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+        return F.when(is_sealed, first if is_map else first.dropFields(_SEAL))
 
-def names_field(json_object: Column, name: str) -> Column:
-    """Whether an object's text has the name, even with a null. It parses, so ask only where a field came out null."""
-    return F.coalesce(F.array_contains(F.json_object_keys(json_object), name), F.lit(False))
+    # Inside a generator of one item, all this is done once per row and stays out of later steps' generated code.
+    only_item = F.transform(F.array(parsed), unframed)
+    if text_fields:
+        only_item = F.transform(only_item, lambda struct: _only_text_or_numbers(struct, text, text_fields))
+    return df.withColumn(name, F.explode(only_item))
 
 
-def only_text_or_numbers(df: DataFrame, json_object: Column, fields: Sequence[str]) -> DataFrame:
-    """Of fields that were read as strings, null those for which the object really has a list, object or boolean.
+def _only_text_or_numbers(parsed: Column, text: Column, fields: Sequence[str]) -> Column:
+    """The struct, with a null in those string ``fields`` for which ``text`` really has a list, object or boolean.
 
     Spark hands those over as their JSON text, so only an object with a value that looks like such text is read
     again. A further name is then put in after every string value, and the list of names tells the strings apart.
     Unlike a parse into variants, that works whatever names are repeated.
     """
-    is_suspect = {
-        name: F.col(name).startswith("[") | F.col(name).startswith("{") | F.col(name).isin("true", "false")
-        for name in fields
-    }
-    marked = F.regexp_replace(json_object, _UP_TO_STRING_MEMBER, f'$0,"{_SEAL}":0')
-    names = F.when(reduce(or_, is_suspect.values()), F.reverse(F.json_object_keys(marked)))
-
-    def checked(name: str) -> Column:
-        next_name = F.get("_last_names_first", F.array_position("_last_names_first", name).cast("int") - 2)
-        return F.when(~is_suspect[name] | (next_name == _SEAL), F.col(name))
-
-    listed = with_costly_column(df, "_last_names_first", names)
-    return listed.withColumns({name: checked(name) for name in fields}).drop("_last_names_first")
+    values = F.array(*(parsed[name] for name in fields))
+
+    def is_suspect(value: Column) -> Column:
+        return value.startswith("[") | value.startswith("{") | value.isin("true", "false")
+
+    def checked(last_names_first: Column) -> Column:
+        def if_text(value: Column, name: Column) -> Column:
+            next_name = F.get(last_names_first, F.array_position(last_names_first, name).cast("int") - 2)
+            return F.when(~is_suspect(value) | (next_name == _SEAL), value)
+
+        return F.zip_with(values, F.lit(list(fields)), if_text)
+
+    def replaced(texts: Column) -> Column:
+        return reduce(lambda struct, i: struct.withField(fields[i], texts[i]), range(len(fields)), parsed)
+
+    names = F.reverse(F.json_object_keys(F.regexp_replace(text, _UP_TO_STRING_MEMBER, f'$0,"{_SEAL}":0')))
+    mended = F.transform(F.transform(F.array(names), checked), replaced)[0]
+    return F.when(F.exists(values, is_suspect), mended).otherwise(parsed)
+
+
+def names_field(json_object: Column, name: str) -> Column:
+    """Whether an object's text has the name, even with a null. It parses, so ask only where a field came out null."""
+    return F.coalesce(F.array_contains(F.json_object_keys(json_object), name), F.lit(False))
 
 
 def json_int(value: Column) -> Column:

@@ -5,7 +5,7 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.functions.json_values import only_text_or_numbers, with_json_object
+from usage_ledger.functions.json_values import with_json_object
 from usage_ledger.operators.staging import event_time
 from usage_ledger.schemas import DIMENSIONS, EVENT, EVENT_FIELDS, INGESTED_EVENT
 
@@ -29,13 +29,12 @@ def decode_events(messages: DataFrame) -> DataFrame:
     A field that is missing or of the wrong type is null, except that a number in a text field becomes
     its text. If the payload isn't a JSON object, all fields are null.
     """
-    parsed = with_json_object(messages, "_event", payload_text(), EVENT.simpleString())
-    fields = {name: F.col("_event")[name] for name in EVENT_FIELDS}
+    parsed = with_json_object(messages, "_event", payload_text(), EVENT.simpleString(), (*DIMENSIONS, "request_id"))
+    fields = {name: F.col(f"_event.{name}") for name in EVENT_FIELDS}
     for name in ("cost_usd", "latency_ms"):
         # A number like 1e999 is valid JSON, but as infinity it would swallow every sum.
         fields[name] = F.when(F.abs(fields[name]) <= sys.float_info.max, fields[name])
-    events = parsed.withColumns({**fields, "is_object": F.col("_event").isNotNull()}).drop("_event")
-    return only_text_or_numbers(events, payload_text(), (*DIMENSIONS, "request_id"))
+    return parsed.withColumns({**fields, "is_object": F.col("_event").isNotNull()}).drop("_event")
 
 
 def message_id() -> Column:
