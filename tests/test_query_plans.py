@@ -49,6 +49,11 @@ def test_filters_on_decoded_fields_do_not_parse_a_message_again(spark, folder):
     assert final_plan(events.where(F.col("team").isNotNull() & (F.col("cost_usd") > 0))).count("from_json") == 1
 
 
+def test_decoding_leaves_room_under_the_largest_method_that_the_jvm_compiles(spark, folder, capsys):
+    events_from_messages(topic_messages(spark, folder)).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000 / 2
+
+
 def test_the_anomaly_mart_scans_the_events_once_and_only_the_columns_it_needs(spark, folder):
     plan = final_plan(marts.cost_anomalies(spark, folder))
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan)
@@ -108,6 +113,12 @@ def test_broad_rungs_are_broadcast_when_the_specific_ones_are_too_large(spark):
     )
 
 
+def test_an_id_crosses_the_shuffle_of_the_checks_with_two_counts(spark, folder):
+    plan = final_plan(marts.quality_suite(spark, folder))
+    (counts,) = re.findall(r"HashAggregate\(keys=\[id#.*functions=\[(partial_.*?)\]", plan)
+    assert counts.count("partial_") == 2
+
+
 def test_the_checks_shuffle_ids_once_and_a_refresh_scans_the_events_five_times(spark, folder, tmp_path):
     assert final_plan(marts.quality_suite(spark, folder)).count("Exchange hashpartitioning(id#") == 1
     with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:

@@ -97,23 +97,36 @@ def quality_suite(raw: DataFrame, daily: DataFrame) -> DataFrame:
 
 
 def _check_events(raw: DataFrame) -> DataFrame:
-    """The verdicts on the raw and staged events from one scan and one shuffle, as staging works row by row."""
+    """The verdicts on the raw and staged events from one scan and one shuffle, as staging works row by row.
+
+    Every row is counted under its id. One that fails not-null checks is also counted under the bitmask of
+    those, of which there are few, so an id crosses the shuffle with just its raw and its staged count.
+    """
     checks = [check for check in CHECKS if check.relation in ("raw", "staged")]
     as_stored = raw.withColumn("_raw", F.struct(*sorted({check.column for check in checks})))
     both = fill_measures(normalize_dimensions(as_stored))
 
-    def counted(check: Check) -> Column:
-        """The rows that a check counts: those with a null, or for uniqueness those without."""
+    def null_bit(place: int, check: Check) -> Column:
         value = F.col("_raw")[check.column] if check.relation == "raw" else F.col(check.column)
-        belongs = F.lit(True) if check.relation == "raw" else is_timed()
-        return F.count_if(belongs & (value.isNull() if check.kind == "not_null" else value.isNotNull()))
-
-    def failures(check: Check, per_id: Column) -> Column:
-        return zero_if_null(F.sum(per_id)) if check.kind == "not_null" else F.count_if(per_id > 1)
-
-    by_id = both.groupBy("id").agg(*(counted(check).alias(f"_{i}") for i, check in enumerate(checks)))
-    verdicts = [F.struct(*_label(check), *_verdict(failures(check, F.col(f"_{i}")))) for i, check in enumerate(checks)]
-    return by_id.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
+        return F.when(value.isNull(), 1 << place).otherwise(0)
+
+    def failures(place: int, check: Check) -> Column:
+        rows = F.col(check.relation)
+        if check.kind == "unique":
+            return F.count_if(F.col("id").isNotNull() & (rows > 1))
+        return zero_if_null(F.sum(rows * F.getbit("nulls", F.lit(place))))
+
+    nulls = sum(null_bit(place, check) for place, check in enumerate(checks) if check.kind == "not_null")
+    masks = F.when(F.col("nulls") == 0, F.lit([0])).otherwise(F.array(F.lit(0), "nulls"))
+    counts = (
+        both.select("id", is_timed().alias("is_staged"), nulls.alias("nulls"))
+        .withColumn("nulls", F.explode(masks))
+        .withColumn("id", F.when(F.col("nulls") == 0, F.col("id")))
+        .groupBy("id", "nulls")
+        .agg(F.count("*").alias("raw"), F.count_if("is_staged").alias("staged"))
+    )
+    verdicts = [F.struct(*_label(check), *_verdict(failures(place, check))) for place, check in enumerate(checks)]
+    return counts.agg(F.array(*verdicts).alias("verdicts")).select(F.inline("verdicts"))
 
 
 def violating_rows(
