@@ -8,7 +8,7 @@ import regex
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, rows_of, with_clashing_columns
 from usage_ledger.llm import language_id, queries
 from usage_ledger.llm.frames import read_table
-from usage_ledger.llm.language_id import identify_languages, learn_languages
+from usage_ledger.llm.language_id import block_ngrams, identify_languages, learn_languages, text_blocks
 
 
 def ngrams_of(text: str) -> list[str]:
@@ -84,6 +84,21 @@ def test_filters_too_large_to_broadcast_give_the_same_result(spark, monkeypatch)
     assert rows_of(far, *columns) == rows_of(near, *columns)
 
 
+def test_large_filters_with_no_language_no_letter_or_no_row(spark):
+    docs = numbered(spark, ["some words", "12 34", None])
+    trained, untrained = learn_languages(docs), learn_languages(docs.limit(0))
+    for filters, first in ((trained, "en"), (untrained, "und")):
+        found = identify_languages(docs.repartition(8, "doc_id"), filters, max_broadcast_bytes=-1)
+        assert rows_of(found, "doc_id", "lang_pred") == [(0, first), (1, "und"), (2, "und")]
+    assert identify_languages(docs.limit(0), trained, max_broadcast_bytes=-1).collect() == []
+
+
+def test_a_block_asks_for_each_ngram_once_however_many_texts_have_it(spark):
+    texts = [prose(seed, 100) for seed in range(300)]
+    asked = block_ngrams(text_blocks(numbered(spark, texts).coalesce(1)))
+    assert asked.count() == len({gram for text in texts for gram in ngrams_of(text)})
+
+
 def test_a_tie_goes_to_the_language_with_most_text_and_countless_labels_are_an_error(spark):
     docs = documents(spark, [(0, "same words", lang, "s", 0) for lang in ("aa", "zz", "zz", "zzz")])
     assert set(rows_of(identify_languages(docs, learn_languages(docs)), "lang_pred", "score")) == {("zz", 1)}

@@ -6,22 +6,36 @@ The filters share their hash functions and are stored side by side, so one looku
 languages that have an n-gram. A text goes to the language with the most set bits, less the false positives.
 
 The filters are a table of equal pages, as many as the richest language needs, and all cells of an
-n-gram lie in one page. Small filters are broadcast; to large ones the n-grams travel, with the same result.
+n-gram lie in one page. Small filters are broadcast. Large ones stay where they are, and each few
+megabytes of text send them their distinct n-grams, with the same result.
 """
 
+import itertools
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from usage_ledger.llm.batches import CHUNK_BYTES, map_texts, run_sums, scramble, split_words, text_chunks, valid_text
-from usage_ledger.llm.frames import named, quotient, shuffle_side, spare_name, with_results
+from pyspark.sql.types import ArrayType, LongType, StructType
+
+from usage_ledger.llm.batches import (
+    CHUNK_BYTES,
+    binary_array,
+    map_texts,
+    run_sums,
+    scramble,
+    split_words,
+    string_bytes,
+    text_chunks,
+    valid_text,
+)
+from usage_ledger.llm.frames import columns_except, named, quotient, spare_name, with_results
 from usage_ledger.llm.vectors import rows_as_lists
 from usage_ledger.operators.joins import MAX_BROADCAST_BYTES, lookup_side
 from usage_ledger.session import materialize
@@ -180,54 +194,88 @@ def identify_languages(
     return with_results(counted, results | {"shares": F.col(shares)}, has_letter, found, shares)
 
 
+def _popcounts(texts: pa.Array, masks_of: Callable[[np.ndarray], np.ndarray], filter_count: int) -> pa.Array:
+    """Per text, how many of its n-grams each filter has, and last how many there are."""
+    words = split_words(texts)
+    lookups = [
+        (masks_of(ngrams), np.searchsorted(word, np.arange(len(words.vocabulary) + 1)))
+        for ngrams, word in word_ngrams(words.vocabulary)
+    ]
+    hits = (sum(run_sums(_bit(bits, i), offsets) for bits, offsets in lookups) for i in range(filter_count))
+    columns = [run_sums(per_word[words.ids], words.offsets) for per_word in hits]
+    columns.append(run_sums(sum(np.diff(offsets) for _, offsets in lookups)[words.ids], words.offsets))
+    return rows_as_lists(np.column_stack(columns))
+
+
 def _popcounts_by_broadcast(docs: DataFrame, filters: LanguageFilters, text: str, found: str) -> DataFrame:
-    """Replace the text by ``found``: how many of its n-grams each filter has, and last how many there are."""
+    """Replace the text by its ``_popcounts``, named ``found``, without a shuffle."""
     pages, count = np.zeros((filters.page_count, PAGE_CELLS * filters.mask_bytes), np.uint8), 2 * len(filters.languages)
     for row in filters.pages.collect():
         pages[row.page] = np.frombuffer(row.masks, np.uint8)
     masks = docs.sparkSession.sparkContext.broadcast(pages.reshape(len(pages) * PAGE_CELLS, filters.mask_bytes))
 
     def popcounts(texts: pa.Array):
-        words = split_words(texts)
-        lookups = [
-            (_lookup(ngrams, masks.value), np.searchsorted(word, np.arange(len(words.vocabulary) + 1)))
-            for ngrams, word in word_ngrams(words.vocabulary)
-        ]
-        hits = (sum(run_sums(_bit(bits, i), offsets) for bits, offsets in lookups) for i in range(count))
-        columns = [run_sums(per_word[words.ids], words.offsets) for per_word in hits]
-        columns.append(run_sums(sum(np.diff(offsets) for _, offsets in lookups)[words.ids], words.offsets))
-        return [rows_as_lists(np.column_stack(columns))]
+        return [_popcounts(texts, lambda ngrams: _lookup(ngrams, masks.value), count)]
 
     return map_texts(docs, text, f"{found} array<long>", lambda: popcounts)
 
 
 def _popcounts_by_shuffle(docs: DataFrame, filters: LanguageFilters, text: str, found: str) -> DataFrame:
-    """The same where the n-grams go to their pages. Equal texts ask only once."""
-    count = 2 * len(filters.languages)
-
-    def list_ngrams(texts: pa.Array):
-        words = split_words(texts)
-        each = (word_ngrams(words.vocabulary.take(ids)) for ids in np.split(words.ids, words.offsets[1:-1]))
-        hashes = (np.concatenate([ngrams for ngrams, _ in of_text]).view(np.int64) for of_text in each)
-        return list(zip(*(np.unique(ngrams, return_counts=True) for ngrams in hashes), strict=True))
-
-    def look_up(asked: pa.Table, page: pa.Table) -> pa.Table:
-        masks = np.frombuffer(b"".join(page["masks"].to_pylist()), np.uint8).reshape(PAGE_CELLS, -1)
-        bits = _lookup(asked["ngram"].to_numpy(), masks)
-        return asked.select(["key", "uses"]).append_column("bits", rows_as_lists(bits.astype(np.int32)))
-
-    texts = docs.select(F.md5(named(text)).alias("key"), named(text).alias("text"))
-    lists = materialize(map_texts(texts, "text", "ngram array<long>, uses array<long>", lambda: list_ngrams))
-    asked = lists.select("key", F.inline(F.arrays_zip("ngram", "uses")))
+    """The same for filters of any size. Each block of texts fetches the bitmasks of its distinct n-grams."""
+    carried, count, width = columns_except(docs, text), 2 * len(filters.languages), filters.mask_bytes
+    blocks = text_blocks(docs.select(F.struct(*map(named, carried)).alias("row"), named(text).alias("text")))
+
+    def popcounts(block: pa.Table, answers: pa.Table) -> pa.Table:
+        answers = answers.sort_by("ngram")
+        known = answers["ngram"].to_numpy()
+        masks = string_bytes(answers["mask"].combine_chunks())[0].reshape(len(known), width)
+        texts = block["text"].combine_chunks()
+        counts = _popcounts(texts, lambda ngrams: masks[np.searchsorted(known, ngrams.view(np.int64))], count)
+        return pa.table({"row": block["row"], found: counts})
+
+    schema = StructType([blocks.schema["row"]]).add(found, ArrayType(LongType()))
+    answered = _fetch_masks(block_ngrams(blocks), filters).groupBy("block")
+    return blocks.groupBy("block").cogroup(answered).applyInArrow(popcounts, schema).select("row.*", found)
+
+
+def text_blocks(rows: DataFrame) -> DataFrame:
+    """Give each few megabytes of ``text`` a ``block``. The rows are stored, so a task that is run again agrees."""
+
+    def start_task():
+        numbers = itertools.count(TaskContext.get().partitionId() << 32)
+        return lambda texts: [texts, np.full(len(texts), next(numbers))]
+
+    return materialize(map_texts(rows, "text", "text string, block long", start_task))
+
+
+def block_ngrams(blocks: DataFrame) -> DataFrame:
+    """(block, ngram) for the n-grams of each block: once each, or once per Arrow batch if the block spans several."""
+
+    def ask(batches):
+        for batch in batches:
+            for block in pc.unique(batch["block"]):
+                words = split_words(batch["text"].filter(pc.equal(batch["block"], block)))
+                for ngrams, _ in word_ngrams(words.vocabulary):
+                    distinct = pc.unique(pa.array(ngrams.view(np.int64)))
+                    yield pa.record_batch([pa.repeat(block, len(distinct)), distinct], ["block", "ngram"])
+
+    return blocks.select("block", "text").mapInArrow(ask, "block long, ngram long")
+
+
+def _fetch_masks(asked: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """Add each n-gram's ``mask``. A page is repeated as often as its demand needs, so no group outgrows a task."""
+    width = filters.mask_bytes
+
+    def look_up(questions: pa.Table, page: pa.Table) -> pa.Table:
+        # A page on which no learned n-gram fell isn't stored.
+        stored = page["masks"][0].as_py() if len(page) else bytes(PAGE_CELLS * width)
+        masks = _lookup(questions["ngram"].to_numpy(), np.frombuffer(stored, np.uint8).reshape(PAGE_CELLS, width))
+        packed = binary_array(masks.ravel(), np.arange(len(masks) + 1) * width).cast(pa.binary())
+        return questions.select(["block", "ngram"]).append_column("mask", packed)
+
     asked = asked.withColumn("page", F.pmod("ngram", F.lit(filters.page_count)))
-    # A page is repeated as often as the demand for it needs, so a frequent n-gram fills no single group.
     copies = lookup_side(asked.groupBy("page").agg((quotient(F.count("*"), _NGRAMS_PER_GROUP) + 1).alias("copies")))
-    left = asked.join(copies, "page").withColumn("copy", F.pmod(F.xxhash64("key", "ngram"), "copies"))
+    left = asked.join(copies, "page").withColumn("copy", F.pmod(F.xxhash64("block", "ngram"), "copies"))
     right = filters.pages.join(copies, "page").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    left, right = (side.toDF(*side.columns).groupBy("page", "copy") for side in (left.distinct(), right))
-    answered = left.cogroup(right).applyInArrow(look_up, "key string, uses long, bits array<int>")
-
-    hits = [F.sum(F.col("uses") * F.getbit(F.get("bits", i // 8), F.lit(i % 8))) for i in range(count)]
-    key = spare_name(docs, "text_key")
-    totals = answered.groupBy(F.col("key").alias(key)).agg(F.array(*hits, F.sum("uses")).alias(found))
-    return docs.withColumn(key, F.md5(named(text))).join(shuffle_side(totals), key, "left").drop(key, text)
+    left, right = (side.toDF(*side.columns).drop("copies").groupBy("page", "copy") for side in (left, right))
+    return left.cogroup(right).applyInArrow(look_up, "block long, ngram long, mask binary")
