@@ -64,6 +64,15 @@ def test_elimination_finds_what_a_full_search_does(data, width, largest):
     assert list(zip(distances, indexes)) == [plain_nearest(part, book) for part in parts]
 
 
+@pytest.mark.parametrize("width, step", [(17, 1), (96, 1), (96, 2**70), (128, 1_000)])
+def test_long_parts_with_tied_entries_get_what_a_full_search_gives(width, step):
+    parts = np.random.default_rng(0).integers(0, 2, (80, width)).astype(object) * step
+    book = np.vstack([parts[:10], parts[5::-1]])
+    indexes, distances, terms = nearest_entries(parts, book)
+    assert list(zip(distances, indexes)) == [plain_nearest(part, book.tolist()) for part in parts.tolist()]
+    assert terms < len(book) * walsh_hadamard(parts).size
+
+
 def test_most_terms_are_never_summed_where_neighbouring_components_are_alike():
     parts = np.random.default_rng(0).integers(-100, 100, (2_000, 16)).cumsum(axis=1)
     assert nearest_entries(parts, parts[:64])[2] < 64 * parts.size / 5

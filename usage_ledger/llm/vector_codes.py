@@ -2,10 +2,11 @@
 
 A vector is cut into parts, and each part is replaced by the index of the nearest entry of its codebook.
 The Walsh-Hadamard transform needs only additions, and multiplies every squared distance by its length.
-Summing a distance over the coefficients in sequency order, an entry is given up as soon as it has
+Summing a distance over the coefficients in sequency order, an entry is given up once it has
 passed the best so far (Lu, Pan and Sun, 2000). No step uses floating point, so every run gives the same codes.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,6 +48,18 @@ def walsh_hadamard(rows: np.ndarray) -> np.ndarray:
     return spectra[0]
 
 
+def _stretches(size: int) -> Iterator[slice]:
+    """The coefficients that are summed between two tests: one at first, later a quarter as many as came before.
+
+    A long part then takes few tests, and at most a quarter more terms than with a test after each.
+    """
+    start = 0
+    while start < size:
+        end = start + max(start // 4, 1)
+        yield slice(start, end)
+        start = end
+
+
 def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Each part's nearest entry, the lowest of equally near ones; its squared distance; and the terms summed."""
     width = parts.shape[1]
@@ -60,10 +73,14 @@ def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray,
         alive = np.flatnonzero(guess != index)
         wins_ties = (index < nearest).astype(np.int64)
         lead = (least + wins_ties)[alive]
-        for coefficients, own in zip(spectra, entry, strict=True):
-            terms += len(alive)
-            lead -= (coefficients[alive] - own) ** 2
-            ahead = np.flatnonzero(lead > 0)
+        for stretch in _stretches(len(spectra)):
+            if not len(alive):
+                break
+            gaps = spectra[stretch].take(alive, axis=1)
+            gaps -= entry[stretch, None]
+            lead -= np.einsum("ij,ij->j", gaps, gaps)
+            terms += gaps.size
+            (ahead,) = (lead > 0).nonzero()
             alive, lead = alive[ahead], lead[ahead]
         least[alive] += wins_ties[alive] - lead
         nearest[alive] = index
