@@ -25,14 +25,14 @@ def plain_covariance(deviations: np.ndarray) -> np.ndarray:
     return np.array([[float(Fraction(x, len(deviations) ** 3)) for x in row] for row in deviations.T @ deviations])
 
 
-@pytest.mark.parametrize("mean, spread", [(0, 100), (2**60, 3), (0, 2**61)])
+@pytest.mark.parametrize("mean, spread", [(0, 100), (0, 2**40), (2**60, 3), (0, 2**61)])
 def test_the_covariance_is_exact_at_any_magnitude_and_under_any_partitioning(spark, mean, spread):
     vectors = (np.random.default_rng(0).integers(-spread, spread, (200, 5)) + mean).tolist()
     rows = spark.createDataFrame([(v,) for v in vectors], "embedding array<long>")
     for partitions in (1, 7):
         model = fit_whitening(rows.repartition(partitions), grid=Grid(16))
         assert model.covariance.tolist() == plain_covariance(centred(vectors, 16)).tolist()
-    expected = [(d if d < 2**63 else None,) for d in (centred(vectors, 16) ** 2).sum(axis=1)]
+    expected = [(d if d < 10**38 else None,) for d in (centred(vectors, 16) ** 2).sum(axis=1)]
     assert rows_of(whiten(rows, model), "deviation") == in_order(expected)
     assert identity_error(whiten(rows, model)) < 1e-12
 
@@ -58,12 +58,20 @@ def test_odd_rows_equal_eigenvalues_and_a_dimension_without_variance(spark):
     )
 
 
-@pytest.mark.parametrize("rows, expected", [([], []), ([(7, [0.5], 0)], [(7, 1, 1, 0, 0, 0, 1)])])
+@pytest.mark.parametrize("rows, expected", [([], []), ([(7, [0.5], 0)], [(7, 1, 1, 0, 0, 0, 1, 0)])])
 def test_the_query_on_no_vector_or_one(spark, tmp_path, rows, expected):
     folder = stored_as(embeddings(spark, rows + unusable_vectors()), tmp_path, "embeddings")
     assert queries.whitened_vectors(spark, folder).collect() == expected
 
 
+def test_the_query_keeps_a_deviation_that_no_long_holds(spark, tmp_path):
+    vectors = [[-(2.0**30)], [1.0], [2.0**30]]
+    folder = stored_as(embeddings(spark, [(i, v, 0) for i, v in enumerate(vectors)]), tmp_path, "embeddings")
+    low, middle, high = (centred(vectors, 1024) ** 2).sum(axis=1)
+    found = rows_of(queries.whitened_vectors(spark, folder), "vec_id", "deviation", "wide_deviation")
+    assert found == [(0, None, low), (1, middle, middle), (2, None, high)]
+
+
 def test_the_query_matches_the_eigenvectors_of_the_plain_covariance(spark, data_dir):
     ids, vectors = zip(*rows_of(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding"))
     deviations, n = centred(vectors, 1024), len(ids)
@@ -71,8 +79,8 @@ def test_the_query_matches_the_eigenvectors_of_the_plain_covariance(spark, data_
     whitened = (deviations / n).astype(float) @ (directions / np.sqrt(variances))[:, :-9:-1]
 
     result = queries.whitened_vectors(spark, data_dir)
-    assert ", ".join(map(" ".join, result.dtypes)) == f"{COLUMNS}, identity_error double"
-    found = rows_of(result, *result.columns)
+    assert ", ".join(map(" ".join, result.dtypes)) == f"{COLUMNS}, identity_error double, wide_deviation decimal(38,0)"
+    found = rows_of(result, *result.columns[:7])
     squares = (deviations**2).sum(axis=1)
     assert [row[:4] for row in found] == [(i, c, n, d) for i, d in zip(ids, squares) for c in range(1, 9)]
     coordinates, explained, error = np.array([row[4:] for row in found]).reshape(n, 8, 3).transpose(2, 0, 1)

@@ -130,7 +130,10 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's eight leading whitened coordinates, what each explains, and how white they turn out to be."""
+    """Each vector's eight leading whitened coordinates, what each explains, and how white they turn out to be.
+
+    ``deviation`` is null where a long can't hold it; ``wide_deviation`` is the same number in 38 digits.
+    """
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     model = fit_whitening(vectors, components=8, grid=Grid(1024, shift=100_000))
     whitened = materialize(whiten(vectors, model))
@@ -138,10 +141,11 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.centre.n).cast("long").alias("n"),
-        "deviation",
+        F.col("deviation").try_cast("long").alias("deviation"),
         "whitened",
         F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
         F.lit(identity_error(whitened)).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
     )
 
 

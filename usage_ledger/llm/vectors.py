@@ -18,6 +18,7 @@ from usage_ledger.llm.batches import list_array, map_chunks
 from usage_ledger.llm.frames import named
 
 LONG_MAX = (1 << 63) - 1
+DECIMAL_DIGITS = 38
 _NUMBERS_AT_ONCE = 1 << 19
 _DIGIT_BITS = 32
 # Far above any 32-bit float, and low enough that sums of squares are still finite doubles.
@@ -64,6 +65,12 @@ def longs_or_nulls(numbers: np.ndarray) -> pa.Array:
     return pa.array(np.where(too_large, 0, numbers).astype(np.int64), mask=too_large)
 
 
+def decimals_or_nulls(numbers: np.ndarray) -> pa.Array:
+    """Unbounded integers that aren't negative as Spark's widest decimals, with a null for each that is too large."""
+    too_large = numbers >= 10**DECIMAL_DIGITS
+    return pa.array(np.where(too_large, None, numbers), pa.decimal128(DECIMAL_DIGITS))
+
+
 def rows_as_lists(matrix: np.ndarray) -> pa.Array:
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from usage_ledger.llm.frames import named
 from usage_ledger.llm.vectors import (
+    DECIMAL_DIGITS,
     Grid,
     count_and_width,
+    decimals_or_nulls,
     exact_totals,
-    longs_or_nulls,
     magnitude,
     map_vectors,
     rows_as_lists,
@@ -112,8 +113,9 @@ def polarised_covariance(squares: np.ndarray, centre: Centre) -> np.ndarray:
 def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> DataFrame:
     """Replace each vector by its ``whitened`` coordinates and its ``deviation``, without a shuffle.
 
-    The deviation is the squared distance from the mean times ``n`` squared, which makes it a whole number. It
-    is exact, or null if a long can't hold it. Along a component without variance every coordinate is 0.
+    The deviation is the squared distance from the mean times ``n`` squared, which makes it a whole number. That
+    outgrows a long at a few million vectors, so it is an exact decimal, null only beyond 38 digits. Along a
+    component without variance every coordinate is 0.
 
     Rows whose vector is null or holds a null or non-finite entry are dropped, and an empty table stays
     empty. Shorter vectors go on with zeros; one longer than any that the model saw is an error.
@@ -126,9 +128,9 @@ def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding") -> Data
         offsets = centre.offsets(matrix)
         # Unlike a matrix product, this rounds a row in the same way whatever rows stand beside it.
         whitened = np.einsum("ij,jk->ik", offsets.astype(float) - fraction, projection)
-        return rows_as_lists(whitened), longs_or_nulls(_deviations(offsets, centre))
+        return rows_as_lists(whitened), decimals_or_nulls(_deviations(offsets, centre))
 
-    results = "whitened array<double>, deviation long"
+    results = f"whitened array<double>, deviation decimal({DECIMAL_DIGITS}, 0)"
     return map_vectors(rows, vector, model.grid, len(centre.whole), results, project)
 
 
