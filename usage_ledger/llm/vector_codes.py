@@ -78,7 +78,7 @@ def nearest_entries(parts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray,
                 break
             gaps = spectra[stretch].take(alive, axis=1)
             gaps -= entry[stretch, None]
-            lead -= np.einsum("ij,ij->j", gaps, gaps)
+            lead -= gaps[0] ** 2 if len(gaps) == 1 else np.einsum("ij,ij->j", gaps, gaps)
             terms += gaps.size
             (ahead,) = (lead > 0).nonzero()
             alive, lead = alive[ahead], lead[ahead]
