@@ -34,14 +34,15 @@ def with_json_object(
 
     def unframed(frame: Column) -> Column:
         items = frame[_SEAL]
-        first, is_sealed = F.get(items, 0), (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
-        return F.when(is_sealed, first if is_map else first.dropFields(_SEAL))
+        return F.when((F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull(), F.get(items, 0))
 
     # Inside a generator of one item, all this is done once per row and stays out of later steps' generated code.
     only_item = F.transform(F.array(parsed), unframed)
     if text_fields:
         only_item = F.transform(only_item, lambda struct: _only_text_or_numbers(struct, text, text_fields))
-    return df.withColumn(name, F.explode(only_item))
+    with_item = df.withColumn(name, F.explode(only_item))
+    # Dropping a field copies all the others, which is slow inside a lambda because Spark interprets those.
+    return with_item if is_map else with_item.withColumn(name, F.col(name).dropFields(_SEAL))
 
 
 def _only_text_or_numbers(parsed: Column, text: Column, fields: Sequence[str]) -> Column:
