@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, in_order, numbered, odd_rows, prose, rows_of, with_clashing_columns, words_of
 from usage_ledger.llm import queries
@@ -39,6 +40,21 @@ def test_the_base_test_at_its_edges(spark):
     assert [kept for _, kept in verdicts] == [False, True, True, False]
 
 
+def test_repeats_are_counted_exactly_in_texts_of_few_different_words(spark):
+    chance, vocabulary = np.random.default_rng(0), ["a", "b", "ab", "A", "é", "\u00a0", "ba"]
+    texts = [" ".join(chance.choice(vocabulary[: 1 + i % 7], i % 60)) for i in range(420)]
+    found = rows_of(judge_quality(numbered(spark, texts), []), "doc_id", *REPORTED, "base_failed")
+    assert found == [(i, *plain_statistics(text)) for i, text in enumerate(texts)]
+
+
+def test_windows_that_only_share_their_hash_are_no_repeats(spark):
+    word = F.col("id").cast("string")
+    by_hash = spark.range(400_000).groupBy(F.shiftleft(F.xxhash64(word, F.lit("x"), F.lit("y")), 32))
+    one, other, *_ = by_hash.agg(F.collect_list(word).alias("words")).where("size(words) > 1").first()["words"]
+    texts = [f"{one} x y {other} x y", f"{one} x y {other} x y {one} x y"]
+    assert rows_of(judge_quality(numbered(spark, texts), []), "doc_id", "n_repeat_words") == [(0, 0), (1, 6)]
+
+
 def test_covering_finds_a_conjunction_and_a_second_rule_despite_wrong_labels():
     chance = np.random.default_rng(0)
     features, fresh = ({name: chance.random(3_000) for name in "abc"} for _ in range(2))

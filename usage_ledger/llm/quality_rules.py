@@ -5,7 +5,7 @@ as ``symbols_per_word > 0.41 AND mean_word_length <= 6.2`` from labelled documen
 one ordered ``CASE`` expression, so filtering is a single scan that can say why each document went.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -21,6 +21,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 REPORTED = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_START_BITS = 32
 
 # What rules may test: each is one count over another, and 0 where the second is 0.
 FEATURES = {
@@ -74,20 +75,35 @@ def text_statistics(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting by hash puts equal windows side by side."""
+    """How many words lie in a window that occurs twice or more.
+
+    All windows are sorted as plain numbers, with a hash in the upper half and the start in the lower. Only
+    those that share their hash are then spelled out and sorted again, so a collision never counts as a repeat.
+    """
+
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + i) for i in range(REPEAT_WINDOW)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), _START_BITS).bitwiseOR(start)
+
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hashed)
+    suspects = _with_twins(numbers, lambda number: F.shiftright(number, _START_BITS))
+    starts = _with_twins(F.transform(suspects, spelled), lambda window: window["words"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(i, i + REPEAT_WINDOW - 1)))))
 
-    def window_at(start: Column) -> Column:
-        key = F.xxhash64(*(F.get(words, start + i) for i in range(REPEAT_WINDOW)))
-        return F.struct(key.alias("key"), start.alias("start"))
 
-    def covered(windows: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return (window["key"] == F.get(windows, i - 1)["key"]) | (window["key"] == F.get(windows, i + 1)["key"])
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, the part that they are sorted by first, with another."""
 
-        starts = F.filter(windows, has_twin)["start"]
-        return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(i, i + REPEAT_WINDOW - 1)))))
+    def twins(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, i: key(item).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
 
-    return let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)), covered)
+    return let(F.sort_array(items), twins)
 
 
 def _fails_base_test(counts: Column) -> Column:
