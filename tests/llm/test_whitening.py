@@ -1,5 +1,6 @@
 import math
 from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from tests.llm.corpus import embeddings, in_order, rows_of, stored_as, unusable_
 from usage_ledger.llm import queries
 from usage_ledger.llm.frames import read_table
 from usage_ledger.llm.vectors import Grid
-from usage_ledger.llm.whitening import fit_whitening, identity_error, whiten
+from usage_ledger.llm.whitening import fit_whitening, identity_error, squared_sums, whiten
 
 COLUMNS = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double"
 
@@ -37,6 +38,15 @@ def test_the_covariance_is_exact_at_any_magnitude_and_under_any_partitioning(spa
     assert identity_error(whiten(rows, model)) < 1e-12
 
 
+@pytest.mark.parametrize("bits", range(20, 33))
+def test_squared_sums_are_exact_on_both_sides_of_what_doubles_and_longs_hold(bits):
+    offsets = 2**bits - np.random.default_rng(bits).integers(0, 9, (31, 4))
+    dimensions = list(offsets.T.astype(object))
+    expected = [sum(values**2) for values in dimensions + [a + b for a, b in combinations(dimensions, 2)]]
+    found = squared_sums(offsets).tolist()
+    assert found == expected and all(isinstance(total, int) for total in found)
+
+
 def test_a_model_whitens_vectors_that_it_has_not_seen(spark):
     chance = np.random.default_rng(0)
     vectors = (chance.normal(size=(8_000, 4)) @ chance.normal(size=(4, 4)) + 5).tolist()

@@ -89,9 +89,11 @@ def _column_sums(matrix: np.ndarray) -> np.ndarray:
 
 def squared_sums(offsets: np.ndarray) -> np.ndarray:
     """Summed over the rows: the square of each dimension, then that of the sum of each pair ``i < j``."""
-    dimensions = np.ascontiguousarray(offsets.T, whole_type(len(offsets) * (2 * magnitude(offsets)) ** 2))
+    bound = len(offsets) * (2 * magnitude(offsets)) ** 2
+    # Doubles are multiplied faster than longs, and are just as exact while every sum stays below 2 ** 53.
+    dimensions = np.ascontiguousarray(offsets.T, float if bound < 2**53 else whole_type(bound))
     pair_sums = (dimensions[i] + dimensions[i + 1 :] for i in range(len(dimensions)))
-    return np.concatenate([_squares(dimensions), *map(_squares, pair_sums)])
+    return np.concatenate([_squares(dimensions), *map(_squares, pair_sums)]).astype(whole_type(bound), copy=False)
 
 
 def _squares(matrix: np.ndarray) -> np.ndarray:
