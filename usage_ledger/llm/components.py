@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.llm.frames import shuffle_side
-from usage_ledger.session import materialize
+from usage_ledger.session import materialize, new_run_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,12 +13,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate until the graph is a forest of stars. The number of
     rounds is polylogarithmic even for a long chain, and a node's neighbours are never gathered.
     """
-    edges = materialize(_downward(links))
+    edges = _written(_downward(links))
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = _written(_small_star(materialize(_large_star(edges))))
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _written(edges: DataFrame) -> DataFrame:
+    """A table has a measured size. A checkpoint keeps Spark's estimate, whose digits every self-join would double."""
+    folder = new_run_folder(edges.sparkSession, "components")
+    edges.write.parquet(folder)
+    return edges.sparkSession.read.schema(edges.schema).parquet(folder)
+
+
 def _downward(links: DataFrame) -> DataFrame:
     return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
